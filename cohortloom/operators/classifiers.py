@@ -1,0 +1,129 @@
+"""Logistic regression, linear SVM and random forest from ``pyspark.ml``, and cross-validation, on sparse rows.
+
+The linear models minimize ``C`` times the summed loss plus half the squared weights, on features as they are and
+with a free intercept. Spark averages the loss instead, so its penalty is set to ``1 / (C * samples)``.
+"""
+
+from __future__ import annotations
+
+import functools
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.ml.classification import LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from cohortloom import limits
+from cohortloom.functions.numeric import decide, sigmoid
+from cohortloom.operators import metrics, scoring
+from cohortloom.operators.blocks import PinnedRows, pin_rows
+from cohortloom.operators.frames import small_table, union_all
+from cohortloom.operators.vectors import to_cells
+from cohortloom.session import run_together
+
+SEED = 545510477
+INTERCEPT = -1
+
+# With only one label the best intercept is infinite; this finite one predicts the same.
+CERTAIN = 40.0
+
+
+class LinearModel(NamedTuple):
+    weights: np.ndarray
+    intercept: float
+
+
+class TrainingSet(NamedTuple):
+    """Pinned sparse rows that also hold their vector as ``features``, and the vectors' width."""
+
+    rows: PinnedRows
+    width: int
+
+
+def ml_vector(width: int) -> Column:
+    """A sparse row as a ``pyspark.ml`` vector. The JSON reader is the one built-in that can construct one."""
+    fields = F.struct(F.lit(0).alias("type"), F.lit(width).alias("size"), "indices", F.col("feature_values").alias("values"))
+    return F.from_json(F.to_json(F.struct(fields.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+
+
+def training_set(samples: DataFrame, width: int) -> TrainingSet:
+    limits.require_model_fits(samples.sparkSession, width)
+    return TrainingSet(pin_rows(samples.withColumn("features", ml_vector(width))), width)
+
+
+def fit_logistic(data: TrainingSet, c: float = 1.0, where: Column | None = None, tol: float = 1e-6) -> LinearModel:
+    """Fit L2-regularized logistic regression to all rows, or to those ``where`` a condition holds."""
+    return _fit_linear(LogisticRegression(family="binomial", maxIter=1000, tol=tol), data, c, where)
+
+
+def fit_svm(data: TrainingSet, c: float = 1.0) -> LinearModel:
+    """Fit a linear support vector machine with the hinge loss."""
+    return _fit_linear(LinearSVC(maxIter=1000, tol=2e-4), data, c, None)
+
+
+def coefficients(spark: SparkSession, model: LinearModel) -> DataFrame:
+    """Rows of (idx, weight), with the intercept under ``idx`` -1."""
+    indices = np.arange(INTERCEPT, len(model.weights))
+    return small_table(spark, "idx bigint, weight double", indices, np.append(model.intercept, model.weights))
+
+
+def predict_cells(cells: DataFrame, models: Sequence[LinearModel], keys: Sequence[str]) -> DataFrame:
+    """Each subject's ``probability`` and ``predicted`` class under every model, numbered from 0 as ``model_id``."""
+    stacked = np.array([model.weights for model in models])
+    model_ids, indices = np.nonzero(stacked)
+    weights = small_table(
+        cells.sparkSession, "model_id bigint, idx bigint, weight double", model_ids, indices, stacked[model_ids, indices]
+    )
+    intercept = F.get(F.lit([model.intercept for model in models]), F.col("model_id").cast("int"))
+    scores = scoring.score_cells(cells, weights, keys, range(len(models)))
+    probability = sigmoid(F.col("margin") + intercept)
+    return scores.select(*keys, "model_id", probability.alias("probability"), decide(probability).alias("predicted"))
+
+
+def cross_validate(data: TrainingSet, key: str, tests: Sequence[Column], at_once: int = 10) -> DataFrame:
+    """For each test set, fit logistic regression to all other rows and measure it on the test set.
+
+    The result has a row per ``model_id``, the test's position from 0. Up to ``at_once`` fits run side by side, and
+    all models are then judged in a single pass.
+    """
+    spark, keys = data.rows.frame.sparkSession, [key, "label"]
+    fits = (functools.partial(fit_logistic, data, where=~test, tol=1e-4) for test in tests)
+    predictions = predict_cells(to_cells(data.rows.frame, keys, keep_empty=True), run_together(spark, fits, at_once), keys)
+    held_out = predictions.where(F.get(F.array(*tests), F.col("model_id").cast("int")))
+    every_test = small_table(spark, "model_id bigint", range(len(tests)))
+    measured = metrics.with_measures(metrics.confusion_counts(union_all([held_out, every_test]), ["model_id"]))
+    return measured.select(
+        "model_id",
+        metrics.sample_count().alias("test_size"),
+        metrics.positive_count().alias("positives"),
+        F.when(metrics.sample_count() > 0, F.col("accuracy")).alias("accuracy"),
+        "auc",
+    )
+
+
+def forest_probabilities(data: TrainingSet, samples: DataFrame, trees: int = 30, depth: int = 6) -> DataFrame:
+    """Fit a random forest and add its ``probability`` of label 1 to ``samples``."""
+    count, positives = _label_counts(data.rows.frame)
+    if positives in (0, count):
+        return samples.withColumn("probability", F.lit(positives / count if count else 0.5))
+    forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, seed=SEED, probabilityCol="shares")
+    scored = forest.fit(data.rows.frame).transform(samples.withColumn("features", ml_vector(data.width)))
+    return scored.select(*samples.columns, vector_to_array("shares")[1].alias("probability"))
+
+
+def _fit_linear(estimator, data: TrainingSet, c: float, where: Column | None) -> LinearModel:
+    rows = data.rows.compacted() if where is None else data.rows.compacted().where(where)
+    count, positives = _label_counts(rows)
+    if positives in (0, count):
+        return LinearModel(np.zeros(data.width), CERTAIN * float(np.sign(2 * positives - count)))
+    fitted = estimator.setParams(regParam=1 / (c * count), standardization=False).fit(rows)
+    return LinearModel(fitted.coefficients.toArray(), fitted.intercept)
+
+
+def _label_counts(rows: DataFrame) -> tuple[int, int]:
+    return tuple(rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first())

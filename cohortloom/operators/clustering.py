@@ -1,0 +1,88 @@
+"""K-means and Gaussian mixtures from ``pyspark.ml`` on members' principal-component scores."""
+
+from __future__ import annotations
+
+import functools
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.ml.clustering import GaussianMixture, KMeans
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cohortloom import limits
+from cohortloom.functions.numeric import first_largest
+from cohortloom.operators import pca
+from cohortloom.operators.frames import one_row_each
+from cohortloom.operators.joins import lookup_join
+from cohortloom.operators.matrix import KEY, FeatureMatrix
+from cohortloom.scratch import pin
+from cohortloom.session import run_together
+
+CLUSTERS = 3
+ITERATIONS = 20
+SEED = 0
+
+# Spark's default of two seeding steps can be used up by two extreme outliers, leaving fewer centres than asked for.
+SEEDING_STEPS = 5
+
+
+class Points(NamedTuple):
+    """Pinned rows of ``member_id``, ``point`` and the same point as the vector ``features``."""
+
+    frame: DataFrame
+    count: int
+    dimensions: int
+    variance: float
+
+
+def reduced_points(matrix: FeatureMatrix) -> Points:
+    """Component scores in a layout that depends only on the members, since seeding samples by position."""
+    reduced = pca.reduce(matrix)
+    dimensions = len(reduced.variances)
+    partitions = math.ceil(matrix.height * dimensions / limits.task_entries(reduced.points.sparkSession))
+    laid_out = reduced.points.repartition(max(partitions, 1), KEY).sortWithinPartitions(KEY)
+    frame = pin(laid_out.withColumn("features", array_to_vector("point")))
+    return Points(frame, matrix.height, dimensions, float(reduced.variances.sum()))
+
+
+def kmeans(points: Points, cluster_counts: Sequence[int] = (CLUSTERS,)) -> DataFrame:
+    """Each member's ``point`` and ``cluster`` for every ``k``. The fits run side by side and share one last pass."""
+    assigned = points.frame
+    if points.count:
+        estimators = (
+            KMeans(k=k, maxIter=ITERATIONS, initSteps=SEEDING_STEPS, seed=SEED, predictionCol=f"cluster_{k}")
+            for k in cluster_counts
+        )
+        fits = [functools.partial(estimator.fit, points.frame) for estimator in estimators]
+        for model in run_together(points.frame.sparkSession, fits):
+            assigned = model.transform(assigned)
+    else:
+        assigned = assigned.withColumns({f"cluster_{k}": F.lit(0) for k in cluster_counts})
+    return assigned.select(KEY, "point", one_row_each("k", "cluster", {k: F.col(f"cluster_{k}") for k in cluster_counts}))
+
+
+def with_squared_distance(clustered: DataFrame, dimensions: int) -> DataFrame:
+    """Add each point's ``squared_distance`` from the mean of the points in its cluster."""
+    centre = F.array(*(F.avg(F.col("point")[axis]) for axis in range(dimensions))).cast("array<double>")
+    centres = clustered.groupBy("k", "cluster").agg(centre.alias("centre"))
+    gaps = (F.col("point")[axis] - F.col("centre")[axis] for axis in range(dimensions))
+    distance = sum((gap * gap for gap in gaps), F.lit(0.0))
+    return lookup_join(clustered, centres, ["k", "cluster"]).withColumn("squared_distance", distance).drop("centre")
+
+
+def cluster_cost(dimensions: int) -> Column:
+    """An aggregate: the summed squared distance of a group's points from their mean."""
+    return F.count("*") * sum((F.var_pop(F.col("point")[axis]) for axis in range(dimensions)), F.lit(0.0))
+
+
+def gaussian_mixture(points: Points, clusters: int = CLUSTERS) -> DataFrame:
+    """Each member's ``memberships`` in Gaussians with full covariances, and the likeliest as ``cluster``."""
+    if points.variance:
+        mixture = GaussianMixture(k=clusters, maxIter=ITERATIONS, seed=SEED).fit(points.frame)
+        members = mixture.transform(points.frame).select(KEY, vector_to_array("probability").alias("memberships"))
+    else:
+        members = points.frame.select(KEY, F.lit([1 / clusters] * clusters).alias("memberships"))
+    return members.select(KEY, first_largest(F.col("memberships")).alias("cluster"), "memberships")
