@@ -43,7 +43,7 @@ class PinnedRows(NamedTuple):
 
 
 class Block(NamedTuple):
-    """Some sparse rows laid end to end. ``labels`` is empty if the rows have none."""
+    """Some sparse rows laid end to end, and likewise their labels, of which a row may have none, one or several."""
 
     lengths: np.ndarray
     indices: np.ndarray
@@ -52,12 +52,12 @@ class Block(NamedTuple):
 
     @classmethod
     def of(cls, batch: pa.RecordBatch) -> Block:
-        labels = batch["label"].to_numpy() if "label" in batch.column_names else ()
+        labels = batch["label"] if "label" in batch.column_names else pa.array([], pa.int32())
         return cls(
             batch["indices"].value_lengths().to_numpy().astype(np.int64),
             batch["indices"].flatten().to_numpy().astype(np.int64),
             batch["feature_values"].flatten().to_numpy().astype(np.float64),
-            np.asarray(labels, np.float64),
+            (labels.flatten() if isinstance(labels, pa.ListArray) else labels).to_numpy().astype(np.float64),
         )
 
     def times(self, matrix: np.ndarray) -> np.ndarray:

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from cohortloom import limits
 from cohortloom.operators.blocks import PACKED, Block, PinnedRows, pack, passes_over, pin_rows
 from cohortloom.operators.frames import small_table
+from cohortloom.operators.scoring import WEIGHTS
 from cohortloom.scratch import scratch_path
 
-WEIGHTS = "model_id bigint, idx bigint, weight double"
 LEG_RESULT = f"{WEIGHTS}, position bigint, label int, probability double"
 TASKS_PER_LEG = 4
 

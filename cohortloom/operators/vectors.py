@@ -8,8 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def to_sparse_rows(cells: DataFrame, keys: Sequence[str], **extras: Column) -> DataFrame:
@@ -42,6 +44,15 @@ def absent_indices(indices: Column, width: int) -> Column:
     return F.array_except(everything.cast("array<long>"), indices.cast("array<long>"))
 
 
+def ml_vector(width: int) -> Column:
+    """A sparse row as a ``pyspark.ml`` vector. The JSON reader is the one built-in that can construct one."""
+    sparse = F.named_struct(
+        *(F.lit("type"), F.lit(0), F.lit("size"), F.lit(width)),
+        *(F.lit("indices"), F.col("indices"), F.lit("values"), F.col("feature_values")),
+    )
+    return F.from_json(F.to_json(F.struct(sparse.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]
+
+
 def value_at(idx: int) -> Column:
     """One feature of a sparse row, 0 where it is absent."""
     slot = (F.array_position("indices", idx) - 1).cast("int")

@@ -7,7 +7,8 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.operators import classifiers, event_features, metrics, scoring, sgd, splits, timeline
+from cohortloom.operators import event_features, linear, metrics, scoring, sgd, splits, timeline
+from cohortloom.operators.blocks import pin_rows
 from cohortloom.operators.event_features import LABELLED
 from cohortloom.operators.frames import union_all
 from cohortloom.operators.vectors import to_sparse_rows
@@ -51,17 +52,17 @@ def predict_mortality(
     training, holdout = (Extract(spark, folder, layout, multiline) for folder in (training_dir, holdout_dir))
     feature_map = training.read("event_feature_map")
 
-    def fit() -> classifiers.LinearModel:
+    def fit() -> linear.LinearModel:
         kept = timeline.kept_events(training.read("patient_events"), training.read("mortality"))
         rows = to_sparse_rows(event_features.mapped_features(kept, feature_map, "mixed"), LABELLED)
-        return classifiers.fit_logistic(classifiers.training_set(rows, event_features.width_of(feature_map)))
+        return linear.fit_logistic(pin_rows(rows), event_features.width_of(feature_map))
 
     def describe() -> DataFrame:
         events = timeline.usable(holdout.read("holdout_events"))
         return event_features.mapped_features(events, feature_map, "sum", ["patient_id"])
 
     model, cells = run_together(spark, [fit, describe])
-    scored = classifiers.predict_cells(cells, [model], ["patient_id"])
+    scored = linear.predict_cells(cells, [model], ["patient_id"])
     predictions = pin(scored.select("patient_id", "probability", F.col("predicted").alias("label")))
     write_csv(predictions.drop("probability"), f"{output_dir}/predictions", header=True)
     return predictions

@@ -51,20 +51,20 @@ def train_test_split(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def bagging_subsamples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each ensemble member's subsample of the training lines as ``model<tab>line``, and list what arrived.
+    """Write each ensemble member's share of the training lines, in order, as ``model<tab>line``; list what arrived.
 
     The text holds no line numbers, so what is read back is matched to the draw by model and a digest of the line.
     """
     output_dir = output_dir or scratch_path(spark, "subsamples")
-    lines = read_line_table(spark, data_dir, "sample_lines").where(F.col("file_name") == "train")
+    lines = read_table(spark, data_dir, "sample_lines").where(F.col("file_name") == "train")
     model_id = F.explode(splits.bags_of(F.col("line_no")).cast("array<bigint>")).alias("model_id")
-    drawn = lines.select(model_id, "line_no", F.btrim("line", F.lit(" \t")).alias("line"))
+    drawn = (model_id, "line_no", F.btrim("line", F.lit(" \t")).alias("line"))
     keyed_line = F.concat_ws("\t", "model_id", "line").alias("keyed_line")
-    svmlight.write_lines(drawn, keyed_line, output_dir)
+    svmlight.write_lines(lines.orderBy("line_no").select(*drawn), keyed_line, output_dir)
 
     digest = F.xxhash64("model_id", "line").alias("digest")
     received = svmlight.read_keyed_lines(spark, output_dir, "model_id").select(digest).distinct()
-    sent = drawn.select("model_id", "line_no", keyed_line, digest)
+    sent = lines.select(*drawn).select("model_id", "line_no", keyed_line, digest)
     return lookup_join(sent, received, "digest", "left_semi").drop("digest")
 
 

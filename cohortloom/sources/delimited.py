@@ -15,6 +15,9 @@ QUOTING = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignor
 # stays an empty string, and tables survive a round trip unchanged.
 NULL_STAND_IN = chr(0xFDD0)
 
+# The spellings of C and Python. Java's, ``NaN`` and ``Infinity``, are understood in any case.
+NON_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
+
 
 def read_csv(
     spark: SparkSession, paths: str | list[str], schema: str | None, header: bool, multiline: bool = False
@@ -24,7 +27,7 @@ def read_csv(
     Without a schema, the header names the columns and all are text. ``multiline`` allows line breaks inside
     quotes, at the price that each file is read by one task, so such exports should come in many files.
     """
-    reader = spark.read.options(**QUOTING, header=header, multiLine=multiline, nullValue=NULL_STAND_IN)
+    reader = spark.read.options(**QUOTING, **NON_FINITE, header=header, multiLine=multiline, nullValue=NULL_STAND_IN)
     return reader.csv(paths, schema=schema)
 
 

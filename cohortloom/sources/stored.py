@@ -146,7 +146,7 @@ class KeyedTable:
 
 def read_folders(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
     """Several Parquet folders as one table, which is empty if there are none."""
-    return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, schema)
+    return spark.read.schema(schema).parquet(*map(files.escape_glob, paths)) if paths else small_table(spark, schema)
 
 
 def unseen_lines(lines: DataFrame, seen: DataFrame, first: int | None, last: int | None) -> DataFrame:

@@ -7,11 +7,13 @@ import math
 import uuid
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from cohortloom.sources import files
 from cohortloom.sources.schemas import TABLES
 
 ARROW_TYPES = {
@@ -30,10 +32,11 @@ def arrow_table(name, rows) -> pa.Table:
 
 
 def add_file(folder, name, table: pa.Table) -> None:
-    """Add one more part file to a table's folder."""
+    """Add one more part file to a table's folder. It is hidden while being written, as a stream may be watching."""
     path = Path(folder, f"{name}.parquet")
     path.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, path / f"part-{uuid.uuid4().hex}.parquet")
+    pq.write_table(table, path / "_arriving")
+    (path / "_arriving").rename(path / f"part-{uuid.uuid4().hex}.parquet")
 
 
 def write_tables(folder, **tables) -> str:
@@ -102,6 +105,20 @@ def session_settings(spark, settings):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_publication(moment: str):
+    """Make every stored output fail just ``before`` or just ``after`` it is marked as published."""
+    touch = files.touch
+
+    def fail(spark, location):
+        if moment == "after":
+            touch(spark, location)
+        raise InterruptedError
+
+    with mock.patch.object(files, "touch", fail):
+        yield
+
+
 def day(offset: int) -> datetime.date:
     """A day relative to one far enough in the future to overflow nanosecond timestamps."""
     return datetime.date(3000, 1, 1) + datetime.timedelta(offset)
