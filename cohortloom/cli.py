@@ -60,6 +60,7 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cohortloom", description="Clinical cohort analytics on Spark.")
+    parser.add_argument("--master", help="such as local[*]; leave it out under spark-submit")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in commands().items():
         about = inspect.getdoc(function)
@@ -73,10 +74,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    command, save, show = (options.pop(key) for key in ("command", "save", "show"))
+    master, command, save, show = (options.pop(key) for key in ("master", "command", "save", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("cohortloom").setLevel(logging.INFO)
-    result = commands()[command](build_session(), **options)
+    result = commands()[command](build_session(master), **options)
     if save:
         result.write.parquet(save)
     else:

@@ -9,6 +9,9 @@ TASK_ROWS = "spark.cohortloom.taskRows"
 TASK_ENTRIES = "spark.cohortloom.taskEntries"
 MODEL_BYTES = "spark.cohortloom.modelBytes"
 
+# Estimators of ``pyspark.ml`` draw rows by position, so their input is laid out by this constant and by no setting.
+CELLS_PER_PARTITION = 500_000
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured table that is copied to every executor instead of being shuffled."""
@@ -22,7 +25,7 @@ def task_rows(spark: SparkSession) -> int:
 
 def task_entries(spark: SparkSession) -> int:
     """The number of sparse-vector entries that one training task should hold."""
-    return int(spark.conf.get(TASK_ENTRIES, "1000000"))
+    return int(spark.conf.get(TASK_ENTRIES, "250000"))
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -8,8 +8,7 @@ executor costs only the repacking of its own blocks.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,13 +16,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cohortloom import limits
 from cohortloom.functions.numeric import or_zero
 from cohortloom.scratch import pin_observing
 
 PACKED = "lengths binary, indices binary, values binary, labels binary"
-PARTIAL_SUM = "part bigint, chunk bigint, total binary"
+PACKED_TYPES = (np.int64, np.int64, np.float64, np.float64)
+PARTIAL_SUM = StructType().add("part", "long").add("chunk", "long").add("total", "binary")
 CHUNK_LENGTH = 1 << 17
 FAN_IN = 64
 DENSE_CELLS = 1 << 22
@@ -62,28 +63,27 @@ class Block(NamedTuple):
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The product with a matrix that has one row per feature."""
-        owners, height = self._owners(), len(self.lengths)
-        columns = [np.bincount(owners, self.values * column[self.indices], height) for column in matrix.T]
-        return np.array(columns, np.float64).reshape(-1, height).T
+        filled = self.lengths > 0
+        starts = (np.cumsum(self.lengths) - self.lengths)[filled]
+        product = np.zeros((matrix.shape[1], len(self.lengths)))
+        for sums, column in zip(product, np.ascontiguousarray(matrix.T)):
+            sums[filled] = np.add.reduceat(self.values * column.take(self.indices), starts)
+        return product.T
 
     def transposed_times(self, matrix: np.ndarray, width: int) -> np.ndarray:
         """The transpose's product with a matrix that has one row per row of the block."""
-        owners = self._owners()
-        columns = [np.bincount(self.indices, self.values * column[owners], width) for column in matrix.T]
+        columns = [np.bincount(self.indices, self.values * column.repeat(self.lengths), width) for column in matrix.T]
         return np.array(columns, np.float64).T
 
     def dense_slices(self, width: int) -> Iterator[np.ndarray]:
         """The rows written out with zeros, a bounded number of cells at a time."""
-        owners, step = self._owners(), max(DENSE_CELLS // max(width, 1), 1)
+        owners, step = np.arange(len(self.lengths)).repeat(self.lengths), max(DENSE_CELLS // max(width, 1), 1)
         for top in range(0, len(self.lengths), step):
             entries = slice(*np.searchsorted(owners, [top, top + step]))
             dense = np.zeros((min(step, len(self.lengths) - top), width))
             dense[owners[entries] - top, self.indices[entries]] = self.values[entries]
             yield dense
 
-    def _owners(self) -> np.ndarray:
-        return np.repeat(np.arange(len(self.lengths)), self.lengths)
-
 
 def pin_rows(rows: DataFrame) -> PinnedRows:
     pinned, seen = pin_observing(rows, height=F.count("*"), entries=or_zero(F.sum(F.size("indices") + 1)))
@@ -95,35 +95,43 @@ def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({name: [array.tobytes()] for name, array in Block.of(batch)._asdict().items()})
 
 
-def packed(rows: PinnedRows) -> DataFrame:
-    vectors = rows.compacted().select(*({"label"} & set(rows.frame.columns)), "indices", "feature_values")
-    return vectors.mapInArrow(lambda batches: map(pack, batches), PACKED)
-
+class Passes:
+    """A context in which packed blocks stay cached, so that ``total`` can pass over them again and again."""
 
-@contextmanager
-def passes_over(blocks: DataFrame) -> Iterator[Callable[[Callable[[Block], np.ndarray], int], np.ndarray]]:
-    """Cache packed blocks and give a function ``total(kernel, length)`` that adds up ``kernel(block)`` over them."""
-    spark = blocks.sparkSession
-    blocks.persist()
+    def __init__(self, packed: DataFrame) -> None:
+        self.packed = packed
 
-    def total(kernel: Callable[[Block], np.ndarray], length: int) -> np.ndarray:
+    @classmethod
+    def over(cls, rows: PinnedRows, label: Column | None = None) -> Passes:
+        labels = [] if label is None else [label.alias("label")]
+        vectors = rows.compacted().select(*labels, "indices", "feature_values")
+        return cls(vectors.mapInArrow(lambda batches: map(pack, batches), PACKED))
+
+    def __enter__(self) -> Passes:
+        self.partitions = self.packed.persist().rdd.getNumPartitions()
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.packed.unpersist()
+
+    def total(self, kernel: Callable[[Block], np.ndarray], *shape: int) -> np.ndarray:
+        """The sum over all blocks of ``kernel(block)``, an array of the given shape."""
+        return self.totals(lambda block: [kernel(block)], shape)[0]
+
+    def totals(self, kernel: Callable[[Block], Sequence[np.ndarray]], *shapes: tuple[int, ...]) -> list[np.ndarray]:
+        """Like ``total`` for a kernel that gives several arrays. Many or large sums are first combined in a tree."""
+        spark, ends = self.packed.sparkSession, np.cumsum([math.prod(shape) for shape in shapes])
+        parts, length = self.partitions, int(ends[-1])
         limits.require_model_fits(spark, length)
-        partial_sums = blocks.mapInArrow(lambda batches: _sum_partition(batches, kernel, length), PARTIAL_SUM)
-        parts = partitions
-        while parts > 1 and parts * length * 8 > limits.broadcast_bytes(spark):
+        partial_sums = self.packed.mapInArrow(lambda batches: _sum_partition(batches, kernel, length), PARTIAL_SUM)
+        while parts > 1 and (parts > FAN_IN or parts * length * 8 > limits.broadcast_bytes(spark)):
             parts = math.ceil(parts / FAN_IN)
             regrouped = partial_sums.withColumn("part", F.col("part") % parts).groupBy("part", "chunk")
             partial_sums = regrouped.applyInArrow(_sum_group, PARTIAL_SUM)
         result = np.zeros(length)
         for _, chunk, values in sorted(partial_sums.collect()):
             result[chunk : chunk + CHUNK_LENGTH] += np.frombuffer(values)
-        return result
-
-    try:
-        partitions = blocks.rdd.getNumPartitions()
-        yield total
-    finally:
-        blocks.unpersist()
+        return [array.reshape(shape) for array, shape in zip(np.split(result, ends[:-1]), shapes)]
 
 
 def project(rows: DataFrame, key: str, name: str, kernel: Callable[[Block], np.ndarray]) -> DataFrame:
@@ -142,8 +150,8 @@ def _sum_partition(batches, kernel, length):
     total, part = np.zeros(length), TaskContext.get().partitionId()
     for batch in batches:
         for buffers in zip(*batch.columns):
-            types = (np.int64, np.int64, np.float64, np.float64)
-            total += kernel(Block(*(np.frombuffer(raw.as_buffer(), kind) for raw, kind in zip(buffers, types)))).ravel()
+            block = Block(*(np.frombuffer(raw.as_buffer(), kind) for raw, kind in zip(buffers, PACKED_TYPES)))
+            total += np.concatenate([np.ravel(array) for array in kernel(block)])
     for chunk in range(0, length, CHUNK_LENGTH):
         values = total[chunk : chunk + CHUNK_LENGTH].tobytes()
         yield pa.RecordBatch.from_pydict({"part": [part], "chunk": [chunk], "total": [values]})

@@ -42,7 +42,7 @@ def reduced_points(matrix: FeatureMatrix) -> Points:
     """Component scores in a layout that depends only on the members, since seeding samples by position."""
     reduced = pca.reduce(matrix)
     dimensions = len(reduced.variances)
-    partitions = math.ceil(matrix.height * dimensions / limits.task_entries(reduced.points.sparkSession))
+    partitions = math.ceil(matrix.height * dimensions / limits.CELLS_PER_PARTITION)
     laid_out = reduced.points.repartition(max(partitions, 1), KEY).sortWithinPartitions(KEY)
     frame = pin(laid_out.withColumn("features", array_to_vector("point")))
     return Points(frame, matrix.height, dimensions, float(reduced.variances.sum()))

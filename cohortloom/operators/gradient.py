@@ -5,16 +5,16 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cohortloom.operators.blocks import Block, packed, passes_over, pin_rows
+from cohortloom.operators.blocks import Block, Passes, pin_rows
 
 
 def train(samples: DataFrame, width: int, steps: int = 20, step_size: float = 1.0) -> np.ndarray:
     """The weights after ``steps`` moves along the mean gradient. Each is one parallel pass without a shuffle."""
     rows = pin_rows(samples.select("label", "indices", "feature_values"))
     weights = np.zeros(width)
-    with passes_over(packed(rows)) as total:
+    with Passes.over(rows, rows.frame["label"]) as passes:
         for _ in range(steps if rows.height else 0):
-            weights = weights + step_size * total(lambda block: _gradient(block, weights), width) / rows.height
+            weights = weights + step_size * passes.total(lambda block: _gradient(block, weights), width) / rows.height
     return weights
 
 

@@ -1,4 +1,4 @@
-"""Attach a per-key table to many rows, safely whatever the table's size and however uneven the keys."""
+"""Joins that are safe whatever the size of their tables and however uneven their keys."""
 
 from __future__ import annotations
 
@@ -38,6 +38,22 @@ def lookup_join(rows: DataFrame, table: DataFrame | Sized, on: str | list[str],
     return salted.join(copied.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
 
 
+def many_to_many_join(left: Sized, right: Sized, on: str) -> DataFrame:
+    """An inner join in which a key may be hot on either side. Each key is looked up from the side where it is."""
+    small, large = sorted((left, right), key=lambda side: side.bytes)
+    if small.bytes <= limits.broadcast_bytes(small.frame.sparkSession):
+        return lookup_join(large.frame, small, on)
+    hot = _hot_keys(small.frame, [on])
+    if not hot.rows:
+        return lookup_join(large.frame, small, on)
+
+    def part(side: Sized, how: str) -> DataFrame:
+        return side.frame.join(F.broadcast(hot.frame), F.xxhash64(on) == F.col("_key"), how)
+
+    usual = lookup_join(part(large, "left_anti"), small._replace(frame=part(small, "left_anti")), on)
+    return usual.unionByName(lookup_join(part(small, "left_semi"), part(large, "left_semi"), on))
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> Sized:
     """Fingerprints of the heaviest keys, each with the number of tasks it deserves.
 

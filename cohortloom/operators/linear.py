@@ -8,8 +8,8 @@ logistic regression to its optimum in about twenty passes.
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Generator, Sequence
+import functools
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,14 +18,19 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.numeric import decide, sigmoid
 from cohortloom.operators import metrics, scoring
-from cohortloom.operators.blocks import Block, PinnedRows, packed, passes_over
+from cohortloom.operators.blocks import Block, Passes, PinnedRows
 from cohortloom.operators.frames import small_table, union_all
+from cohortloom.operators.lbfgs import Search
 from cohortloom.operators.vectors import to_cells
 
+Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+
 INTERCEPT = -1
-MAX_STEPS = 1000
-REMEMBERED_STEPS = 20
-TYPICAL_CURVATURE = 0.2
+MAX_PASSES = 2000
+
+# Curvature doubles the cost of a pass and settles quickly, so it is measured at growing intervals.
+CURVATURE_PASSES = (0, 3, 6, 12, 24, 48, 96)
+LEAST_CURVATURE = 1e-9
 
 # With only one label the best intercept is infinite; this finite one predicts the same.
 CERTAIN = 40.0
@@ -36,15 +41,16 @@ class LinearModel(NamedTuple):
     intercept: float
 
 
-def logistic(agreement: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A loss and its slope, given each sample's margin times the sign of its label."""
+def logistic(agreement: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A loss and its first two derivatives, given each sample's margin times the sign of its label."""
     loss = np.logaddexp(0, -agreement)
-    return loss, np.expm1(-loss)
+    slope = np.expm1(-loss)
+    return loss, slope, -slope * (1 + slope)
 
 
-def squared_hinge(agreement: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def squared_hinge(agreement: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     shortfall = np.maximum(1 - agreement, 0)
-    return shortfall**2, -2 * shortfall
+    return shortfall**2, -2 * shortfall, 2.0 * (shortfall > 0)
 
 
 def fit_logistic(rows: PinnedRows, width: int, c: float = 1.0) -> LinearModel:
@@ -55,40 +61,35 @@ def fit_svm(rows: PinnedRows, width: int, c: float = 1.0) -> LinearModel:
     return fit(rows, width, [F.lit(True)], squared_hinge, c, tolerance=1e-4)[0]
 
 
-def fit(rows: PinnedRows, width: int, parts: Sequence[Column], loss, c: float, tolerance: float) -> list[LinearModel]:
+def fit(rows: PinnedRows, width: int, parts: Sequence[Column], loss: Loss, c: float, tolerance: float) -> list[LinearModel]:
     """One model per condition in ``parts``, fitted to the rows that meet it.
 
     A fit ends once its objective is estimated to lie within the share ``tolerance`` of the minimum.
     """
     signs = F.array(*(F.when(part, 2.0 * F.col("label") - 1).otherwise(0.0) for part in parts))
-    count = len(parts)
-
-    def describe(block: Block) -> np.ndarray:
-        sign = block.labels.reshape(-1, count)
-        used, squared = np.abs(sign), block._replace(values=block.values**2)
-        return np.vstack([used.sum(0), sign.sum(0), block.transposed_times(used, width), squared.transposed_times(used, width)])
-
-    def evaluate(block: Block, active: list[int], weights: np.ndarray, intercepts: np.ndarray) -> np.ndarray:
-        sign = block.labels.reshape(-1, count)[:, active]
-        losses, slopes = loss(sign * (block.times(weights) + intercepts))
-        pull = sign * slopes
-        return c * np.vstack([(losses * np.abs(sign)).sum(0), pull.sum(0), block.transposed_times(pull, width)])
-
-    with passes_over(packed(rows._replace(frame=rows.frame.withColumn("label", signs)))) as total:
-        summaries = total(describe, (2 + 2 * width) * count).reshape(-1, count).T
-        searches = [_search(size, balance, *np.split(np.array(sums), 2), c, tolerance) for size, balance, *sums in summaries]
-        models, active = [next(search) for search in searches], list(range(count))
-        while active:
-            weights = np.column_stack([models[n].weights for n in active])
-            intercepts = np.array([models[n].intercept for n in active])
-            sums = total(lambda block: evaluate(block, active, weights, intercepts), (2 + width) * len(active))
-            for n, answer in zip(list(active), sums.reshape(-1, len(active)).T):
-                try:
-                    models[n] = searches[n].send(answer)
-                except StopIteration as finished:
-                    models[n] = finished.value
-                    active.remove(n)
-    return models
+    searches = {number: Search(1 + width, tolerance) for number in range(len(parts))}
+    models: dict[int, LinearModel] = {}
+    with Passes.over(rows, signs) as passes:
+        for pass_no in range(MAX_PASSES):
+            trials = {number: search.trial for number, search in searches.items() if number not in models}
+            if not trials:
+                return [models[number] for number in searches]
+            with_curvature = pass_no in CURVATURE_PASSES
+            kernel = functools.partial(_sum_losses, trials=trials, loss=loss, c=c, with_curvature=with_curvature)
+            totals, sums = passes.totals(kernel, (len(trials), 3), (len(trials), 3 if with_curvature else 1, 1 + width))
+            if not np.isfinite(sums).all():
+                raise ArithmeticError("feature values are too large to be squared")
+            if with_curvature:
+                flatteners = {number: _flattener(*curvature) for number, curvature in zip(trials, sums[:, 1:])}
+            for number, (summed_loss, size, balance), slopes in zip(trials, totals, sums[:, 0]):
+                if abs(balance) == size:
+                    models[number] = LinearModel(np.zeros(width), CERTAIN * float(np.sign(balance)))
+                    continue
+                search, weights = searches[number], np.append(0, trials[number][1:])
+                search.report(summed_loss + weights @ weights / 2, slopes + weights, flatteners[number])
+                if search.done:
+                    models[number] = LinearModel(search.best[1:], float(search.best[0]))
+    raise ArithmeticError(f"the linear model did not converge in {MAX_PASSES} passes")
 
 
 def coefficients(spark: SparkSession, model: LinearModel) -> DataFrame:
@@ -114,7 +115,7 @@ def cross_validate(rows: PinnedRows, width: int, key: str, tests: Sequence[Colum
     """
     keys, models = [key, "label"], fit(rows, width, [~test for test in tests], logistic, c, tolerance=1e-6)
     predictions = predict_cells(to_cells(rows.frame, keys, keep_empty=True), models, keys)
-    held_out = predictions.where(F.get(F.array(*tests), "model_id"))
+    held_out = predictions.where(F.coalesce(*(F.when(F.col("model_id") == n, test) for n, test in enumerate(tests))))
     every_test = small_table(rows.frame.sparkSession, "model_id int", range(len(tests)))
     measured = metrics.with_measures(metrics.confusion_counts(union_all([held_out, every_test]), ["model_id"]))
     return measured.select(
@@ -126,56 +127,30 @@ def cross_validate(rows: PinnedRows, width: int, key: str, tests: Sequence[Colum
     )
 
 
-def _search(
-    size: float, balance: float, sums: np.ndarray, squares: np.ndarray, c: float, tolerance: float
-) -> Generator[LinearModel, np.ndarray, LinearModel]:
-    """L-BFGS for one model. It yields each model to try, is sent the summed loss and slopes, and returns the best."""
-    if abs(balance) == size:
-        only_answer = LinearModel(np.zeros(len(sums)), CERTAIN * float(np.sign(balance)))
-        yield only_answer
-        return only_answer
-
-    means = sums / size
-    curvature = np.append(c * TYPICAL_CURVATURE * size, 1 + c * TYPICAL_CURVATURE * np.maximum(squares - sums * means, 0))
-
-    def model_at(point: np.ndarray) -> LinearModel:
-        return LinearModel(point[1:], float(point[0] - means @ point[1:]))
-
-    def objective(point: np.ndarray):
-        answer = yield model_at(point)
-        loss, intercept_slope, slopes, weights = answer[0], answer[1], answer[2:], point[1:]
-        return loss + weights @ weights / 2, np.append(intercept_slope, slopes - means * intercept_slope + weights)
-
-    point, history = np.zeros(len(curvature)), deque(maxlen=REMEMBERED_STEPS)
-    value, gradient = yield from objective(point)
-    for _ in range(MAX_STEPS):
-        if gradient @ (gradient / curvature) <= tolerance * value:
-            return model_at(point)
-        move = _newton_move(gradient, curvature, history)
-        while True:
-            next_value, next_gradient = yield from objective(point + move)
-            promised = gradient @ move
-            if not next_value > value + 1e-4 * promised:
-                break
-            move = move * np.clip(promised / 2 / (value + promised - next_value), 0.1, 0.5)
-        if move @ (next_gradient - gradient) > 0:
-            history.append((move, next_gradient - gradient))
-        point, value, gradient = point + move, next_value, next_gradient
-        if not np.isfinite(value):
-            break
-    raise ArithmeticError("the linear model did not converge; its features may be too large to square")
-
-
-def _newton_move(gradient: np.ndarray, curvature: np.ndarray, history: Sequence[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-    """The two-loop recursion (Nocedal, 1980) over earlier moves and the changes of gradient that they caused."""
-    move, shares = -gradient, []
-    for step, change in reversed(history):
-        shares.append(step @ move / (step @ change))
-        move = move - shares[-1] * change
-    if history:
-        step, change = history[-1]
-        move = move * (step @ change) / (change @ (change / curvature))
-    move = move / curvature
-    for (step, change), share in zip(history, reversed(shares)):
-        move = move + (share - change @ move / (step @ change)) * step
-    return move
+def _sum_losses(block: Block, trials: Mapping[int, np.ndarray], loss: Loss, c: float, with_curvature: bool):
+    """Per trial model, whose first parameter is the intercept: loss, rows and label balance; and per parameter
+    the slope and, if asked for, the feature and its square weighted by curvature."""
+    signs = block.labels.reshape(len(block.lengths), -1)[:, list(trials)]
+    parameters, used = np.column_stack(list(trials.values())), np.abs(signs)
+    losses, slopes, curvatures = loss(signs * (parameters[0] + block.times(parameters[1:])))
+
+    def per_parameter(cells: Block, amounts: np.ndarray) -> np.ndarray:
+        return c * np.vstack([amounts.sum(axis=0), cells.transposed_times(amounts, len(parameters) - 1)]).T
+
+    sums = [per_parameter(block, signs * slopes)]
+    if with_curvature:
+        bends = used * np.maximum(curvatures, LEAST_CURVATURE)
+        sums += [per_parameter(block, bends), per_parameter(block._replace(values=block.values**2), bends)]
+    return np.stack([c * used * losses, used, signs]).sum(axis=1).T, np.stack(sums, axis=1)
+
+
+def _flattener(sums: np.ndarray, squares: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """The inverse of the objective's second derivatives, were the centred features uncorrelated."""
+    means = sums[1:] / sums[0]
+    curvatures = 1 + np.maximum(squares[1:] - sums[1:] * means, 0)
+
+    def flatten(slopes: np.ndarray) -> np.ndarray:
+        weights = (slopes[1:] - means * slopes[0]) / curvatures
+        return np.append(slopes[0] / sums[0] - means @ weights, weights)
+
+    return flatten

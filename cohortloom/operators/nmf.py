@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cohortloom.operators.blocks import Block, packed, passes_over, project
+from cohortloom.operators.blocks import Block, Passes, project
 from cohortloom.operators.matrix import KEY, FeatureMatrix
 
 PATTERNS = 3
@@ -41,21 +41,19 @@ def factorize(
         start = np.zeros((len(block.lengths), patterns))
         return scaled, _non_negative_least_squares(scaled.times(loadings), loadings.T @ loadings, start)
 
-    def sums(block: Block, loadings: np.ndarray) -> np.ndarray:
+    def sums(block: Block, loadings: np.ndarray) -> tuple[np.ndarray, ...]:
         scaled, factors = solve_rows(block, loadings)
-        parts = (scaled.transposed_times(factors, width), factors.T @ factors, scaled.values @ scaled.values)
-        return np.concatenate([np.ravel(part) for part in parts])
+        return scaled.transposed_times(factors, width), factors.T @ factors, scaled.values @ scaled.values
 
     random = np.random.default_rng(seed)
     proposed, errors = random.random((width, patterns)) ** 4, [math.inf]
-    with passes_over(packed(matrix.rows)) as total:
+    with Passes.over(matrix.rows) as passes:
         for _ in range(max_passes):
             loadings = _unit_columns(proposed, random)
-            summed = total(lambda block: sums(block, loadings), (width + patterns) * patterns + 1)
-            targets, gram = np.split(summed[:-1].reshape(-1, patterns), [width])
-            squared_error = summed[-1] - 2 * np.sum(targets * loadings) + np.sum(gram * (loadings.T @ loadings))
+            targets, gram, norm = passes.totals(lambda block: sums(block, loadings), loadings.shape, (patterns,) * 2, ())
+            squared_error = norm - 2 * np.sum(targets * loadings) + np.sum(gram * (loadings.T @ loadings))
             errors.append(max(float(squared_error), 0.0) / 2)
-            if abs(errors[-2] - errors[-1]) <= tolerance * errors[-1] + 1e-12 * summed[-1]:
+            if abs(errors[-2] - errors[-1]) <= tolerance * errors[-1] + 1e-12 * norm:
                 break
             proposed = _non_negative_least_squares(targets, gram, loadings)
     members = project(matrix.rows.frame, KEY, "factors", lambda block: solve_rows(block, loadings)[1])

@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from cohortloom.operators.blocks import Block, packed, passes_over, project
+from cohortloom.operators.blocks import Block, Passes, project
 from cohortloom.operators.matrix import KEY, FeatureMatrix, standardized_products
 
 COMPONENTS = 10
@@ -47,15 +47,14 @@ def reduce(matrix: FeatureMatrix, components: int = COMPONENTS, covariance_width
         points = scores(block, directions)
         return (block.transposed_times(points, width) - np.outer(means, points.sum(0))) * inverse_deviations[:, None]
 
-    with passes_over(packed(matrix.rows)) as total:
+    with Passes.over(matrix.rows) as passes:
 
         def covariance_times(directions: np.ndarray) -> np.ndarray:
-            summed = total(lambda block: back_projected(block, directions), directions.size)
-            return summed.reshape(directions.shape) / degrees_of_freedom
+            return passes.total(lambda block: back_projected(block, directions), *directions.shape) / degrees_of_freedom
 
         if width <= covariance_width:
-            products = total(lambda block: standardized_products(block, means, inverse_deviations), width * width)
-            variances, axes = _falling_eigenpairs(products.reshape(width, width) / degrees_of_freedom, count)
+            products = passes.total(lambda block: standardized_products(block, means, inverse_deviations), width, width)
+            variances, axes = _falling_eigenpairs(products / degrees_of_freedom, count)
         else:
             variances, axes = _leading_eigenpairs(covariance_times, width, count)
 

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from cohortloom.functions.numeric import or_zero
 from cohortloom.functions.text import clean_name, to_instant, to_measurement
 from cohortloom.operators.frames import compute_once, one_row_each, union_all
+from cohortloom.operators.joins import lookup_join, many_to_many_join
+from cohortloom.scratch import pin_sized
+from cohortloom.session import run_together
 
 
 class Exports(NamedTuple):
@@ -51,12 +54,13 @@ def visit_codes(encounter_dx: DataFrame) -> DataFrame:
 def diagnoses(encounters: DataFrame, encounter_dx: DataFrame) -> DataFrame:
     """One row per visit and code, and a row without a name for a visit that has none.
 
-    This left join is written as an inner join plus an anti join, because adaptive execution can split a hot
-    placeholder id on either side of those but only on the left side of an outer join.
+    This left join is written as an inner join plus an anti join, so that a placeholder id shared by very many
+    visits or very many diagnoses can be spread over tasks.
     """
-    seen, codes = visits(encounters), visit_codes(encounter_dx)
-    undiagnosed = seen.join(codes.select("encounter_id").distinct().hint("rebalance"), "encounter_id", "left_anti")
-    return union_all([seen.join(codes, "encounter_id"), undiagnosed]).drop("encounter_id")
+    sides = [lambda: pin_sized(visits(encounters)), lambda: pin_sized(visit_codes(encounter_dx))]
+    seen, codes = run_together(encounters.sparkSession, sides)
+    undiagnosed = lookup_join(seen.frame, codes.frame.select("encounter_id").distinct(), "encounter_id", "left_anti")
+    return union_all([many_to_many_join(seen, codes, "encounter_id"), undiagnosed]).select("member_id", "recorded_at", "name")
 
 
 def medications(medication_orders: DataFrame) -> DataFrame:

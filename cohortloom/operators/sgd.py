@@ -19,13 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom import limits
-from cohortloom.operators.blocks import PACKED, Block, PinnedRows, pack, passes_over, pin_rows
+from cohortloom.operators.blocks import PACKED, Block, Passes, PinnedRows, pack, pin_rows
 from cohortloom.operators.frames import small_table
 from cohortloom.operators.scoring import WEIGHTS
 from cohortloom.scratch import scratch_path
 
 LEG_RESULT = f"{WEIGHTS}, position bigint, label int, probability double"
-TASKS_PER_LEG = 4
+TASKS_PER_LEG = 16
 
 
 class Step(NamedTuple):
@@ -82,9 +82,9 @@ def train_averaged(
     shard = F.pmod(F.xxhash64(key), F.lit(max(math.ceil(rows.height / shard_size), 1)))
     shards = rows.frame.groupBy(shard).applyInArrow(lambda lines: pa.table(pack(_in_order(lines, key))), PACKED)
     weights = np.zeros(width)
-    with passes_over(shards) as total:
+    with Passes(shards) as passes:
         for _ in range(epochs if rows.height else 0):
-            mixed = total(lambda block: descend(block, weights, step)[0] * len(block.labels), width)
+            mixed = passes.total(lambda block: descend(block, weights, step)[0] * len(block.labels), width)
             weights = mixed / rows.height
     return weights
 
@@ -99,12 +99,12 @@ def descend(block: Block, weights: np.ndarray, step: Step) -> tuple[np.ndarray,
     probabilities, first = [], 0
     for last, label in zip(np.cumsum(block.lengths).tolist(), block.labels.tolist()):
         indices, values = block.indices[first:last], block.values[first:last]
-        margin = scale * float(held[indices] @ values)
+        margin = scale * float(values.dot(held.take(indices)))
         probability = 1 / (1 + math.exp(-margin)) if margin > -700 else 0.0
         scale *= shrink
         if not 1e-100 < abs(scale) < 1e100:
             held, scale = held * scale, 1.0
-        held[indices] += step.eta * (label - probability) / scale * values
+        np.add.at(held, indices, values * (step.eta * (label - probability) / scale))
         probabilities.append(probability)
         first = last
     return held * scale, np.array(probabilities, np.float64)

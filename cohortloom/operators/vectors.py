@@ -6,29 +6,27 @@ and matching ``feature_values``. A sparse row is never longer than the feature d
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortloom.operators.frames import compute_once
+
 
 def to_sparse_rows(cells: DataFrame, keys: Sequence[str], **extras: Column) -> DataFrame:
-    """Gather cells into sparse rows. Each of ``extras`` is evaluated per cell and becomes one more array."""
-    cell = F.struct("idx", "feature_value", *(column.alias(name) for name, column in extras.items()))
-    gathered = cells.groupBy(*keys).agg(F.sort_array(F.collect_list(cell)).alias("cells"))
-    return gathered.select(
-        *keys,
-        F.col("cells.idx").alias("indices"),
-        F.col("cells.feature_value").alias("feature_values"),
-        *(F.col(f"cells.{name}").alias(name) for name in extras),
-    )
+    """Gather cells into sparse rows. Each of ``extras`` is evaluated per cell and becomes one more array.
+
+    Gathering does not shrink cells, so they are shuffled as they are rather than as many short lists.
+    """
+    return _gather(cells.repartition(keys[0]), keys, extras)
 
 
 def to_sorted_sparse_rows(cells: DataFrame, keys: Sequence[str], **extras: Column) -> DataFrame:
     """Sparse rows in global order of their first key. One range shuffle serves both grouping and sorting."""
-    return to_sparse_rows(cells.repartitionByRange(keys[0]), keys, **extras).sortWithinPartitions(keys[0])
+    return _gather(cells.repartitionByRange(keys[0]), keys, extras).sortWithinPartitions(keys[0])
 
 
 def to_cells(rows: DataFrame, keys: Sequence[str], keep_empty: bool = False) -> DataFrame:
@@ -57,3 +55,15 @@ def value_at(idx: int) -> Column:
     """One feature of a sparse row, 0 where it is absent."""
     slot = (F.array_position("indices", idx) - 1).cast("int")
     return F.coalesce(F.get("feature_values", slot), F.lit(0.0))
+
+
+def _gather(cells: DataFrame, keys: Sequence[str], extras: Mapping[str, Column]) -> DataFrame:
+    cell = F.struct("idx", "feature_value", *(column.alias(name) for name, column in extras.items()))
+    # Projected beforehand, the cell is computed by generated code; inside ``collect_list`` it would be interpreted.
+    gathered = cells.select(*keys, cell.alias("cell")).groupBy(*keys).agg(F.collect_list("cell").alias("cells"))
+    return compute_once(gathered, cells=F.sort_array("cells")).select(
+        *keys,
+        F.col("cells.idx").alias("indices"),
+        F.col("cells.feature_value").alias("feature_values"),
+        *(F.col(f"cells.{name}").alias(name) for name in extras),
+    )

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from cohortloom.scratch import scratch_path
 from cohortloom.sources import event_feed
-from cohortloom.sources.tables import read_line_table
+from cohortloom.sources.tables import read_table
 from cohortloom.stores.events import EventStore
 
 
 def event_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file, how many lines are valid, why the others are not, and how many came again."""
-    lines = read_line_table(spark, data_dir, "event_feed").groupBy("delivery_id", "line_no", "line").count()
+    lines = read_table(spark, data_dir, "event_feed").groupBy("delivery_id", "line_no", "line").count()
     return (
         event_feed.parse_feed(lines)
         .groupBy("delivery_id", "status")
@@ -27,7 +27,7 @@ def event_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_feed_lenient_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines as a typed table in which a bad cell is null and no event line is lost."""
-    parsed = event_feed.parse_feed(read_line_table(spark, data_dir, "event_feed").select("line_no", "line").distinct())
+    parsed = event_feed.parse_feed(read_table(spark, data_dir, "event_feed").select("line_no", "line").distinct())
     lines = parsed.where(~F.col("status").isin(*event_feed.SKIPPED))
     return lines.select("line_no", (F.col("status") == "fields").alias("malformed"), *event_feed.FIELDS)
 
@@ -35,5 +35,5 @@ def event_feed_lenient_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_feed_ingest_job(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Add each valid delivered line once to a stored event table, set faulty ones aside, and return the table."""
     store = EventStore(spark, store_dir or scratch_path(spark, "events"))
-    store.ingest(read_line_table(spark, data_dir, "event_feed"))
+    store.ingest(read_table(spark, data_dir, "event_feed"))
     return store.events.read()

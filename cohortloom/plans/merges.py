@@ -11,7 +11,7 @@ from cohortloom.operators.frames import union_all
 from cohortloom.plans.inputs import events_and_deaths
 from cohortloom.scratch import pin, pin_sized, scratch_path
 from cohortloom.sources.svmlight import read_sample_table
-from cohortloom.sources.tables import read_line_table, read_table, read_tables
+from cohortloom.sources.tables import read_table, read_tables
 from cohortloom.stores.cohort import CohortStore
 from cohortloom.stores.count_features import CountFeatureStore
 from cohortloom.stores.dictionary import DictionaryStore
@@ -35,7 +35,7 @@ def count_features_feed_merge(spark: SparkSession, data_dir: str, store_dir: str
     events, mortality = events_and_deaths(spark, data_dir)
     store = CountFeatureStore(spark, store_dir or scratch_path(spark, "count-features"), mortality, history=events)
     store.refresh()
-    store.merge_feed(read_line_table(spark, data_dir, "event_feed"))
+    store.merge_feed(read_table(spark, data_dir, "event_feed"))
 
     states = {"old_count": store.features.read(as_of=0), "new_count": store.features.read()}
     counts = union_all(rows.withColumnRenamed("feature_value", name) for name, rows in states.items())

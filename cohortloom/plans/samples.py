@@ -12,19 +12,19 @@ from cohortloom.operators.joins import lookup_join
 from cohortloom.scratch import pin, scratch_path
 from cohortloom.session import run_together
 from cohortloom.sources import svmlight
-from cohortloom.sources.tables import read_line_table, read_table
+from cohortloom.sources.tables import read_sample_lines, read_table
 
 
 def svmlight_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid line as a label and a sparse vector, including feature 0 and lines without features."""
-    lines = read_line_table(spark, data_dir, "sample_lines").withColumn("width", svmlight.width_of(F.col("file_name")))
+    lines = read_sample_lines(spark, data_dir).withColumn("width", svmlight.width_of(F.col("file_name")))
     samples = svmlight.valid_samples(lines, F.col("width"))
     return samples.select("line_no", "file_name", "width", "label", "indices", "feature_values")
 
 
 def svmlight_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file, the lines with each kind of fault, and the class balance and size of the valid ones."""
-    lines = read_line_table(spark, data_dir, "sample_lines")
+    lines = read_sample_lines(spark, data_dir)
     valid = F.col("status") == "valid"
     return (
         svmlight.parse_lines(lines, svmlight.width_of(F.col("file_name")))

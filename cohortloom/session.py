@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -22,11 +23,23 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# On one machine tables are small and queries short, so fixed costs matter: small files are still split among the
+# cores, memory pages are small, and generated code is kept for reuse.
+ONE_MACHINE_SETTINGS = {
+    "spark.sql.shuffle.partitions": str(os.cpu_count()),
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. No result depends on them; any session will do."""
-    builder = SparkSession.builder.appName("cohortloom").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    chosen = SETTINGS | ({"spark.master": master} if master else {})
+    if master and master.startswith("local"):
+        chosen |= ONE_MACHINE_SETTINGS
+    return SparkSession.builder.appName("cohortloom").config(map={**chosen, **(settings or {})}).getOrCreate()
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:

@@ -14,6 +14,7 @@ FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 SKIPPED = ("blank", "header")
 FAULTS = ("fields", "patient", "date", "value")
+QUARANTINE = "line_no bigint, line string, reason string"
 
 
 def parse_feed(lines: DataFrame) -> DataFrame:
@@ -24,10 +25,10 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     own, so a faulty line keeps the fields that fit. Empty fields are null and nothing is trimmed.
     """
     line = F.col("line")
-    five_fields = matches(line, ",".join([FIELD] * len(FIELDS)))
-    cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    cut = compute_once(lines, _cells=F.when(five_fields, cells))
-    texts = compute_once(cut, **{f"_{name}": _unquoted(F.get("_cells", slot)) for slot, name in enumerate(FIELDS)})
+    cut = compute_once(lines, _cells=_cells(line))
+    five_fields = F.array_size("_cells").eqNullSafe(len(FIELDS))
+    unquoted = {f"_{name}": F.when(five_fields, _unquoted(F.get("_cells", slot))) for slot, name in enumerate(FIELDS)}
+    texts = compute_once(cut, **unquoted)
     typed = compute_once(
         texts,
         patient_id=to_identifier(F.col("_patient_id")),
@@ -39,7 +40,7 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     status = (
         F.when(line == "", "blank")
         .when(line == HEADER, "header")
-        .when(F.isnull("_cells"), "fields")
+        .when(~five_fields, "fields")
         .when(F.isnull("patient_id"), "patient")
         .when(F.isnotnull("_event_date") & F.isnull("event_date"), "date")
         .when(F.isnotnull("_value") & F.isnull("value"), "value")
@@ -57,6 +58,13 @@ def faulty_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status").isin(*FAULTS)).select("line_no", "line", F.col("status").alias("reason"))
 
 
+def _cells(line: Column) -> Column:
+    """The fields of a line, still quoted, or null if its quotes are amiss. Most lines have none and need no regex."""
+    well_quoted = matches(line, f"{FIELD}(?:,{FIELD})*+")
+    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_quoted, quoted_cells)
+
+
 def _unquoted(cell: Column) -> Column:
     inner = F.replace(cell.substr(F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return empty_to_null(F.when(cell.startswith('"'), inner).otherwise(cell))

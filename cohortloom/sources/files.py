@@ -17,10 +17,14 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
-def size(spark: SparkSession, location: str) -> int:
-    """The bytes in a file, or in all files of a folder."""
+def are_few_and_small(spark: SparkSession, location: str, count: int, total_bytes: int) -> bool:
+    """Whether a file, or the files of a folder, stay below both limits. Listing stops as soon as they do not."""
     system, path = _open(spark, location)
-    return system.getContentSummary(path).getLength()
+    listing = system.listStatusIterator(path)
+    while listing.hasNext() and count > 0 and total_bytes > 0:
+        entry = listing.next()
+        count, total_bytes = (count - 1 if entry.isFile() else 0), total_bytes - entry.getLen()
+    return count > 0 and total_bytes > 0
 
 
 def touch(spark: SparkSession, location: str) -> None:

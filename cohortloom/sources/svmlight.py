@@ -12,7 +12,7 @@ from cohortloom.functions.numeric import fixed_decimals, is_finite
 from cohortloom.functions.text import NUMBER, matches, to_number
 from cohortloom.operators.frames import compute_once
 from cohortloom.operators.ordering import number_runs
-from cohortloom.sources.tables import read_line_table
+from cohortloom.sources.tables import read_sample_lines
 
 # Feature counts of sample files: the supplied dictionary's, and that of files whose name starts with "wide".
 WIDTH = 3190
@@ -58,14 +58,10 @@ def valid_samples(lines: DataFrame, width: Column | int = WIDTH) -> DataFrame:
     return parse_lines(lines, width).where(F.col("status") == "valid").drop("status", "line")
 
 
-def samples_of_files(sample_lines: DataFrame, *file_names: str) -> DataFrame:
-    """The valid samples that the ``sample_lines`` table or stream holds for the named files."""
-    chosen = sample_lines.where(F.col("file_name").isin(*file_names))
-    return valid_samples(chosen, width_of(F.col("file_name")))
-
-
-def read_sample_table(spark: SparkSession, data_dir: str, *file_names: str) -> DataFrame:
-    return samples_of_files(read_line_table(spark, data_dir, "sample_lines"), *file_names)
+def read_sample_table(spark: SparkSession, data_dir: str, *file_names: str, streaming: bool = False) -> DataFrame:
+    """The valid samples that the ``sample_lines`` table holds for the named files, as a table or as a stream."""
+    lines = read_sample_lines(spark, data_dir, streaming).where(F.col("file_name").isin(*file_names))
+    return valid_samples(lines, width_of(F.col("file_name")))
 
 
 def read_samples(spark: SparkSession, path: str, width: int = WIDTH, key: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortloom.sources import files
 from cohortloom.sources.schemas import TABLES
 
-SMALL_BYTES_PER_CORE = 16 << 20
+SPLIT_BYTES = 32 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -22,25 +22,22 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_spread_table(spark: SparkSession, data_dir: str, name: str, *keys: str) -> DataFrame:
-    """Read a table for work that costs far more than the scan, such as parsing its text.
+def read_sample_lines(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+    """Read ``sample_lines`` for parsing, which costs ten times what a shuffle does.
 
-    A table too small to give every core a split of its own is dealt out first, by ``keys`` or else in turn. A
-    larger one is never shuffled.
+    A table too small to give every core a split of its own is dealt out first; a larger one is never shuffled.
     """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    few_files = len(rows.inputFiles()) < cores
-    if few_files and files.size(spark, table_path(data_dir, name)) < cores * SMALL_BYTES_PER_CORE:
-        return rows.repartition(cores, *keys)
-    return rows
-
-
-def read_line_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_spread_table(spark, data_dir, name, "line_no")
+    lines = (stream_table if streaming else read_table)(spark, data_dir, "sample_lines")
+    cores = spark.sparkContext.defaultParallelism
+    if files.are_few_and_small(spark, table_path(data_dir, "sample_lines"), cores, cores * SPLIT_BYTES):
+        return lines.repartition(cores, "line_no")
+    return lines
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read a table as a stream that picks up each new file once."""
+    if not files.find(spark, data_dir, f"{name}.parquet"):
+        raise FileNotFoundError(table_path(data_dir, name))
     reader = spark.readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

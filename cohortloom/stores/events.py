@@ -20,7 +20,7 @@ class EventStore:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.events = AppendTable(spark, f"{path}/events", f"line_no bigint, {EVENTS}")
-        self.quarantine = AppendTable(spark, f"{path}/quarantine", "line_no bigint, line string, reason string")
+        self.quarantine = AppendTable(spark, f"{path}/quarantine", event_feed.QUARANTINE)
 
     def ingest(self, feed: DataFrame) -> None:
         """Load rows of (line_no, line). Each table takes only line numbers that it does not hold yet."""

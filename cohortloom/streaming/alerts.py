@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortloom.operators import scoring
 from cohortloom.scratch import scratch_path
 from cohortloom.sources.stored import AppendTable
-from cohortloom.sources.svmlight import samples_of_files
-from cohortloom.sources.tables import read_table, stream_table
+from cohortloom.sources.svmlight import read_sample_table
+from cohortloom.sources.tables import read_table
 from cohortloom.streaming.runner import drain, for_each_batch
 
 
@@ -32,6 +32,6 @@ def start(samples: DataFrame, weights: DataFrame, folder: str, interval: str | N
 def stream_ensemble_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the training and validation samples past the saved ensemble and return all alerts."""
     folder = output_dir or scratch_path(spark, "alerts")
-    samples = samples_of_files(stream_table(spark, data_dir, "sample_lines"), "train", "validate")
+    samples = read_sample_table(spark, data_dir, "train", "validate", streaming=True)
     drain(start(samples, read_table(spark, data_dir, "model_weights"), folder))
     return alert_table(spark, folder).read()

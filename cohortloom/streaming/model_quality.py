@@ -12,8 +12,8 @@ from cohortloom.operators import metrics, scoring
 from cohortloom.operators.frames import union_all
 from cohortloom.scratch import scratch_path
 from cohortloom.sources.stored import KeyedTable
-from cohortloom.sources.svmlight import samples_of_files
-from cohortloom.sources.tables import read_table, stream_table
+from cohortloom.sources.svmlight import read_sample_table
+from cohortloom.sources.tables import read_table
 from cohortloom.streaming.runner import drain, for_each_batch
 
 KEYS = ["model_id", "day"]
@@ -45,6 +45,6 @@ def start(samples: DataFrame, weights: DataFrame, folder: str, interval: str | N
 def stream_daily_model_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the training and validation samples and return each saved model's counts and accuracy per day."""
     folder = output_dir or scratch_path(spark, "quality")
-    samples = samples_of_files(stream_table(spark, data_dir, "sample_lines"), "train", "validate")
+    samples = read_sample_table(spark, data_dir, "train", "validate", streaming=True)
     drain(start(samples, read_table(spark, data_dir, "model_weights"), folder))
     return quality_table(spark, folder).read()

@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortloom.operators import cohorts
 from cohortloom.scratch import pin, scratch_path
 from cohortloom.sources import event_feed
-from cohortloom.sources.stored import KeyedTable
+from cohortloom.sources.stored import AppendTable, KeyedTable
 from cohortloom.sources.tables import read_table, stream_table
-from cohortloom.streaming.runner import drain, for_each_batch, writer
+from cohortloom.streaming.runner import drain, first_deliveries, for_each_batch
 
 SUMMARY = (
     "patient_id bigint, cohort string, event_count bigint, encounter_count bigint, last_date date, record_length int"
@@ -22,17 +22,25 @@ def summary_table(spark: SparkSession, folder: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/summary", SUMMARY, ["patient_id"])
 
 
+def quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
+    return AppendTable(spark, f"{folder}/quarantine", event_feed.QUARANTINE)
+
+
 def start(feed: DataFrame, mortality: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Upsert the patients whom each batch of (line_no, line) changes.
+    """Upsert the patients whom each batch of (line_no, line) changes, and quarantine its faulty lines.
 
     Spark's state holds the line numbers seen, since a line may be delivered again at any time, and one set of visit
-    days per patient. That set is bounded by the calendar, however many events the patient has.
+    days per patient, which the calendar bounds however many events there are. A faulty line passes through the
+    aggregation as a group of its own, so the feed is read and parsed only once.
     """
-    summary = summary_table(feed.sparkSession, folder)
-    events = event_feed.valid_events(event_feed.parse_feed(feed)).select("line_no", "patient_id", "event_date")
-    patients = (
-        events.dropDuplicates(["line_no"])
-        .groupBy("patient_id")
+    summary, quarantine = summary_table(feed.sparkSession, folder), quarantine_table(feed.sparkSession, folder)
+    lines = event_feed.parse_feed(first_deliveries(feed.select("line_no", "line"), "line_no"))
+    valid = F.col("status") == "valid"
+    patient = F.when(valid, F.col("patient_id")).alias("patient_id")
+    fault = F.when(~valid, F.struct("line_no", "line", F.col("status").alias("reason"))).alias("fault")
+    groups = (
+        lines.where(~F.col("status").isin(*event_feed.SKIPPED))
+        .groupBy(patient, fault)
         .agg(
             F.count("*").alias("event_count"),
             F.size(F.collect_set("event_date")).alias("encounter_count"),
@@ -41,21 +49,17 @@ def start(feed: DataFrame, mortality: DataFrame, folder: str, interval: str | No
         )
     )
 
-    def upsert(changed: DataFrame, number: int) -> None:
+    def store(batch: DataFrame, number: int) -> None:
         # Pinning runs the batch, and so saves its state, even when its output turns out to be published already.
-        summary.upsert(cohorts.with_cohort(pin(changed), mortality), number)
-
-    return for_each_batch(patients, folder, upsert, interval, mode="update")
-
+        changed = pin(batch)
+        quarantine.append(changed.where(F.isnotnull("fault")).select("fault.*"), number)
+        summary.upsert(cohorts.with_cohort(changed.where(F.isnull("fault")), mortality), number)
 
-def start_quarantine(feed: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Append each faulty line once, with its reason, to the Parquet table ``quarantine``."""
-    faults = event_feed.faulty_lines(event_feed.parse_feed(feed)).dropDuplicates(["line_no"])
-    return writer(faults, f"{folder}/quarantine_checkpoint", interval).format("parquet").start(f"{folder}/quarantine")
+    return for_each_batch(groups, folder, store, interval, mode="update")
 
 
 def stream_feed_patient_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the event feed, setting faulty lines aside, and return the summary of every patient in it."""
-    folder, feed = output_dir or scratch_path(spark, "summary"), stream_table(spark, data_dir, "event_feed")
-    drain(start(feed, read_table(spark, data_dir, "mortality"), folder), start_quarantine(feed, folder))
+    folder = output_dir or scratch_path(spark, "summary")
+    drain(start(stream_table(spark, data_dir, "event_feed"), read_table(spark, data_dir, "mortality"), folder))
     return summary_table(spark, folder).read()

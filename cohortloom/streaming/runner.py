@@ -1,35 +1,42 @@
-"""Starting and finishing streaming queries."""
+"""What the streaming jobs have in common."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 
-def writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
-    """A writer that fires every ``interval``, such as ``1 minute``, or else takes what is there and stops."""
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
+def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
+    """Each value of a numeric ``key`` once, however late it comes again.
+
+    On a stream ``dropDuplicates`` shuffles every copy to one task, so copies that arrive together are thinned first.
+    """
+
+    def thin(batches):
+        return (batch.take(np.unique(batch[key], return_index=True)[1]) for batch in batches)
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
 
 
 def for_each_batch(
     stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None], interval: str | None, mode: str = "append"
 ) -> StreamingQuery:
-    """Run ``handle(batch, number)`` on each batch.
+    """Run ``handle(batch, number)`` every ``interval``, such as ``1 minute``, or else on what is there and stop.
 
     After a stop Spark repeats the unfinished batch under the same number. Handlers publish their output under that
     number, where a repeat is skipped, so every row takes effect exactly once.
     """
-    return writer(stream, f"{folder}/checkpoint", interval).outputMode(mode).foreachBatch(handle).start()
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
+    return writer.outputMode(mode).foreachBatch(handle).start()
 
 
-def drain(*queries: StreamingQuery) -> None:
-    """Wait until the queries have ended. If one fails, the others are stopped and its error is raised."""
+def drain(query: StreamingQuery) -> None:
+    """Wait until a query has ended, raising its error if it failed. An interrupted wait stops it."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()

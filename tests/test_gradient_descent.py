@@ -43,7 +43,7 @@ def test_one_model_is_trained_in_reading_order_and_saved(spark, tables, tmp_path
 @pytest.mark.parametrize("step", [sgd.Step(0.1, 0.05), sgd.Step(0.5, 0.999), sgd.Step(0.5, 1.0)])
 def test_a_relay_of_legs_equals_one_pass(spark, small_dir, step):
     keys, x, y = brute_force.samples(small_dir, "train")
-    with session_settings(spark, {limits.TASK_ENTRIES: "200"}):
+    with session_settings(spark, {limits.TASK_ENTRIES: str(800 // sgd.TASKS_PER_LEG)}):
         trained = sgd.train(read_sample_table(spark, small_dir, "train"), {7: step})
     weights, predicted = brute_force.sgd(x, y, *step)
     assert len({Path(file).parent for file in trained.predicted.inputFiles()}) > 2

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortloom import limits, scratch
 from cohortloom.operators import metrics, ordering, splits
-from cohortloom.operators.joins import lookup_join
+from cohortloom.operators.joins import lookup_join, many_to_many_join
 from cohortloom.plans import evaluation, features, samples, statistics, windows
 from cohortloom.sources import svmlight
 from tests import brute_force
@@ -47,6 +47,14 @@ def test_a_hot_key_is_spread_over_many_tasks(spark, skewed, as_if_huge):
         assert largest_task_share(lookup_join(skewed, table, "key", "left")) < 0.1
 
 
+def test_keys_that_are_hot_on_different_sides_are_all_spread(spark, skewed, as_if_huge):
+    other = skewed.select((5000 - F.col("key")).alias("key"), F.lit(1).alias("payload"))
+    with session_settings(spark, {limits.TASK_ROWS: "300", "spark.sql.shuffle.partitions": "40"}):
+        joined = many_to_many_join(scratch.pin_sized(skewed), scratch.pin_sized(other), "key")
+        assert rows_of(joined) == rows_of(skewed.join(other, "key"))
+        assert largest_task_share(joined) < largest_task_share(skewed.join(other, "key")) / 3
+
+
 def test_a_table_is_broadcast_only_if_its_measured_size_allows(spark, capsys):
     rows, table = spark.range(10), spark.range(10).withColumn("text", F.repeat(F.lit("x"), 1000))
     for allowed, broadcast in (("20000", True), ("5000", False)):
@@ -94,6 +102,12 @@ def test_the_area_over_many_bands_with_ties_equals_counting_pairs(spark):
     assert metrics.area_under_roc(scores).first().auc == pytest.approx(brute_force.auc(probabilities, labels))
 
 
+def test_a_curve_and_its_area_come_from_one_pass_over_the_scores(spark, data_dir, capsys):
+    curves = metrics.roc_curve(evaluation.saved_model_scores(spark, data_dir), ["model_id"])
+    curves.collect()
+    assert plan_of(curves, capsys).split("Initial Plan")[0].count("FileScan parquet") == 1
+
+
 def test_event_counts_read_one_column_and_join_nothing(spark, data_dir, capsys):
     plan = plan_of(statistics.event_count_metrics(spark, data_dir), capsys, "formatted")
     assert plan.count("ReadSchema: struct<patient_id:bigint>") == 2 and "Join" not in plan

@@ -64,6 +64,11 @@ def test_empty_tables(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
 
 
+def test_a_missing_table_is_an_error_and_not_an_idle_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="sample_lines"):
+        stream_table(spark, str(tmp_path), "sample_lines")
+
+
 @every_stream
 def test_shuffled_batches_with_failures_and_restarts(spark, small_dir, tmp_path, job):
     sql, streamed, static = STREAMS[job]
@@ -86,7 +91,7 @@ def test_faulty_feed_lines_are_quarantined_once(spark, edge_dir, tmp_path):
     job = patient_summary.stream_feed_patient_summary
     deliver_in_three_parts(spark, job, edge_dir, tmp_path, *STREAMS[job][1:])
     faults = "SELECT line_no, status AS reason FROM feed_lines WHERE status NOT IN ('valid', 'blank', 'header')"
-    quarantine = spark.read.parquet(f"{tmp_path}/output/quarantine").select("line_no", "reason")
+    quarantine = patient_summary.quarantine_table(spark, f"{tmp_path}/output").read().select("line_no", "reason")
     assert_matches_sql(quarantine, f"WITH {FEED_LINES} {faults}", edge_dir)
 
 
