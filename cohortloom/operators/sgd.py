@@ -10,12 +10,12 @@ than a leg, and a failure repeats one leg at most. Its run time still grows with
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cohortloom import limits
@@ -55,17 +55,24 @@ def train(
     from; by default all are 0.
     """
     rows = samples if isinstance(samples, PinnedRows) else pin_rows(samples)
-    spark, steps = rows.frame.sparkSession, dict(steps)
-    model_id = F.explode((F.lit(list(steps)) if bags is None else bags).cast("array<bigint>")).alias("model_id")
+    spark, models = rows.frame.sparkSession, list(steps.items())
+    model_ids = F.lit(list(steps)).cast("array<bigint>")
+
+    def one_task_per_model(frame: DataFrame) -> GroupedData:
+        slotted = frame.withColumn("slot", (F.array_position(model_ids, F.col("model_id")) - 1).cast("int"))
+        return slotted.where("slot >= 0").repartitionById(max(len(models), 1), "slot").groupBy("slot")
+
+    def run_leg(slot, lines, held):
+        return _run_leg(*models[slot[0].as_py()], lines, held)
+
+    learner = F.explode(model_ids if bags is None else bags).alias("model_id")
     weights = small_table(spark, WEIGHTS) if start is None else start.select("model_id", "idx", "weight")
     folder = scratch_path(spark, "sgd")
     for number, leg in enumerate(_legs(rows, order)):
-        lines = leg.select(model_id, F.col(order).alias("position"), "label", "indices", "feature_values")
-        paired = lines.groupBy("model_id").cogroup(weights.groupBy("model_id"))
-        result = paired.applyInArrow(lambda key, lines, held: _run_leg(key[0].as_py(), lines, held, steps), LEG_RESULT)
+        lines = leg.select(learner, F.col(order).alias("position"), "label", "indices", "feature_values")
+        result = one_task_per_model(lines).cogroup(one_task_per_model(weights)).applyInArrow(run_leg, LEG_RESULT)
         result.write.parquet(f"{folder}/leg={number}")
-        written = spark.read.schema(WEIGHTS).parquet(f"{folder}/leg={number}")
-        weights = written.where(F.isnotnull("idx"))
+        weights = spark.read.schema(WEIGHTS).parquet(f"{folder}/leg={number}").where(F.isnotnull("idx"))
     predicted = spark.read.schema(LEG_RESULT).parquet(folder).where(F.isnotnull("position"))
     return Training(weights, predicted.select("model_id", F.col("position").alias(order), "label", "probability"))
 
@@ -117,7 +124,7 @@ def with_unseen_features(weights: DataFrame, model_ids: list[int], width: int) -
     return every.join(weights, ["model_id", "idx"], "left").withColumn("weight", F.coalesce("weight", F.lit(0.0)))
 
 
-def _legs(rows: PinnedRows, order: str) -> list[DataFrame]:
+def _legs(rows: PinnedRows, order: str) -> Iterable[DataFrame]:
     """The samples cut into consecutive ranges of ``order``, each small enough for one task."""
     spark = rows.frame.sparkSession
     count = math.ceil(rows.entries / (TASKS_PER_LEG * limits.task_entries(spark)))
@@ -127,14 +134,14 @@ def _legs(rows: PinnedRows, order: str) -> list[DataFrame]:
     ranged = rows.frame.repartitionByRange(count, order).withColumn("leg", F.spark_partition_id())
     ranged.write.partitionBy("leg").parquet(path)
     written = spark.read.schema(ranged.schema).parquet(path)
-    return [written.where(F.col("leg") == number) for number in range(count)]
+    return (written.where(F.col("leg") == number) for number in range(count))
 
 
-def _in_order(lines, order):
+def _in_order(lines: pa.Table, order: str) -> pa.RecordBatch:
     return lines.sort_by(order).combine_chunks().to_batches()[0]
 
 
-def _run_leg(model_id, lines, held, steps):
+def _run_leg(model_id: int, step: Step, lines: pa.Table, held: pa.Table) -> pa.Table:
     if not lines.num_rows:
         return _leg_result(model_id, held.select(["idx", "weight"]))
     batch = _in_order(lines, "position")
@@ -142,12 +149,12 @@ def _run_leg(model_id, lines, held, steps):
     features, slots = np.unique(np.concatenate([known, block.indices]), return_inverse=True)
     weights = np.zeros(len(features))
     weights[slots[: len(known)]] = held["weight"].to_numpy()
-    weights, probabilities = descend(block._replace(indices=slots[len(known) :]), weights, steps[model_id])
+    weights, probabilities = descend(block._replace(indices=slots[len(known) :]), weights, step)
     predicted = pa.table({"position": batch["position"], "label": batch["label"], "probability": probabilities})
     return _leg_result(model_id, pa.table({"idx": features, "weight": weights}), predicted)
 
 
-def _leg_result(model_id, *parts):
+def _leg_result(model_id: int, *parts: pa.Table) -> pa.Table:
     no_predictions = pa.schema({"position": pa.int64(), "label": pa.int32(), "probability": pa.float64()}).empty_table()
     rows = pa.concat_tables([*parts, no_predictions], promote_options="default")
     return rows.append_column("model_id", pa.array(np.full(rows.num_rows, model_id, np.int64)))

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.numeric import first_largest
-from cohortloom.operators import clustering, matrix, member_features, nmf, pca, phenotype, purity
+from cohortloom.operators import kmeans, matrix, member_features, mixture, nmf, pca, phenotype, purity
 from cohortloom.operators.diabetes_criteria import with_standard_criteria
 from cohortloom.operators.frames import small_table, union_all
 from cohortloom.operators.joins import lookup_join
+from cohortloom.operators.points import reduced_points
 from cohortloom.plans.inputs import all_member_features, allowed_member_features, member_labels
 from cohortloom.scratch import pin, pin_sized
 from cohortloom.session import run_together
@@ -42,29 +43,28 @@ def principal_component_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three k-means clusters of the reduced allow-listed features, with each member's distance from their centre."""
-    points = clustering.reduced_points(_allowed_matrix(spark, data_dir))
-    members = clustering.with_squared_distance(clustering.kmeans(points), points.dimensions)
-    return members.select("member_id", "cluster", "squared_distance")
+    return kmeans.cluster(reduced_points(_allowed_matrix(spark, data_dir))).drop("k")
 
 
 def gaussian_mixture_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's soft memberships in three Gaussians fitted to the reduced allow-listed features."""
-    return clustering.gaussian_mixture(clustering.reduced_points(_allowed_matrix(spark, data_dir)))
+    return mixture.cluster(reduced_points(_allowed_matrix(spark, data_dir)))
 
 
 def cluster_count_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, spread and phenotype mix of every k-means cluster for k from 2 to 6, to help choose k."""
-
-    def cluster() -> tuple[DataFrame, int]:
-        points = clustering.reduced_points(_allowed_matrix(spark, data_dir))
-        return clustering.kmeans(points, range(2, 7)), points.dimensions
-
-    (members, dimensions), labels = run_together(spark, [cluster, lambda: pin_sized(member_labels(spark, data_dir))])
+    members, labels = run_together(
+        spark,
+        [
+            lambda: kmeans.cluster(reduced_points(_allowed_matrix(spark, data_dir)), range(2, 7)),
+            lambda: pin_sized(member_labels(spark, data_dir)),
+        ],
+    )
     classes = {"cases": phenotype.CASE, "controls": phenotype.CONTROL, "others": phenotype.OTHER}
     return lookup_join(members, labels, "member_id", "left").groupBy("k", "cluster").agg(
         F.count("*").alias("members"),
         *(F.count_if(F.col("label") == label).alias(name) for name, label in classes.items()),
-        clustering.cluster_cost(dimensions).alias("cost"),
+        F.sum("squared_distance").alias("cost"),
     )
 
 
@@ -127,8 +127,8 @@ def _by_every_method(features: matrix.FeatureMatrix) -> DataFrame:
     spark = features.rows.frame.sparkSession
 
     def on_reduced_points() -> list[DataFrame]:
-        points = clustering.reduced_points(features)
-        return run_together(spark, [lambda: clustering.kmeans(points), lambda: clustering.gaussian_mixture(points)])
+        points = reduced_points(features)
+        return run_together(spark, [lambda: kmeans.cluster(points), lambda: mixture.cluster(points)])
 
     reduced, factored = run_together(spark, [on_reduced_points, lambda: _strongest_pattern(features)])
     results = zip(("kmeans", "gmm", "nmf"), [*reduced, factored])

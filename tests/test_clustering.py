@@ -8,7 +8,8 @@ import pytest
 from numpy.testing import assert_allclose
 
 from cohortloom import limits
-from cohortloom.operators import clustering, matrix, nmf, pca
+from cohortloom.operators import kmeans, matrix, mixture, nmf, pca
+from cohortloom.operators.points import reduced_points
 from cohortloom.operators.records import Exports
 from cohortloom.plans import clusters, phenotypes_sql
 from cohortloom.plans.inputs import all_member_features
@@ -32,7 +33,7 @@ def assert_good_kmeans(points, assigned, k=3) -> np.ndarray:
     distances = brute_force.squared_distances(points, np.array([points[assigned == n].mean(axis=0) for n in range(k)]))
     own = distances[np.arange(len(points)), assigned]
     assert np.mean(distances.argmin(axis=1) == assigned) > 0.95
-    assert own.sum() < 1.3 * brute_force.least_kmeans_cost(points, k)
+    assert own.sum() < 1.1 * brute_force.least_kmeans_cost(points, k)
     return own
 
 
@@ -78,6 +79,14 @@ def test_kmeans_converges_near_the_least_cost(spark, data_dir):
     assert_allclose(distances, assert_good_kmeans(points, np.array(assigned)), atol=1e-6)
 
 
+def test_kmeans_is_not_led_astray_by_outliers_of_very_different_size(spark):
+    random = np.random.default_rng(5)
+    values = np.vstack([random.normal(centre, 1, (200, 2)) for centre in (0, 30)] + [[[1e6, 0]], [[1e4, 0]]])
+    rows = [(f"m{n:03}", f"lab:{axis}", value) for n, row in enumerate(values.tolist()) for axis, value in enumerate(row)]
+    clustered = kmeans.cluster(reduced_points(matrix.build(spark.createDataFrame(rows, FEATURES))))
+    assert_good_kmeans(brute_force.principal_components(values)[0], np.array([row[2] for row in rows_of(clustered)]))
+
+
 def test_clusters_do_not_depend_on_partitioning(spark, small_dir):
     for query in (clusters.kmeans_clusters, clusters.gaussian_mixture_clusters, clusters.nmf_clusters):
         usual = rows_of(query(spark, small_dir).select("member_id", "cluster"))
@@ -95,7 +104,7 @@ def test_the_sweep_accounts_for_every_member_at_every_k(spark, data_dir):
         rows = sweep[sweep[:, 0] == k]
         assert list(rows[:, 1]) == list(range(k))
         assert list(rows[:, 2:6].sum(axis=0)) == [len(members), classes[1], classes[2], classes[3]]
-        assert 0.99 < rows[:, 6].sum() / brute_force.least_kmeans_cost(points, k) < 1.3
+        assert 0.99 < rows[:, 6].sum() / brute_force.least_kmeans_cost(points, k) < 1.1
 
 
 def test_the_mixture_is_stable_and_beats_one_gaussian(spark, data_dir):
@@ -110,9 +119,9 @@ def test_the_mixture_is_stable_and_beats_one_gaussian(spark, data_dir):
 def test_members_who_are_nearly_all_alike_can_be_clustered(spark, distinct):
     rows = [(f"m{n}", "dx:a", float(max(distinct - n, 1)) ** 9) for n in range(300)]
     features = matrix.build(spark.createDataFrame(rows, FEATURES))
-    points = clustering.reduced_points(features)
-    assert clustering.kmeans(points).select("cluster").distinct().count() == distinct
-    assert_allclose([sum(row[2]) for row in rows_of(clustering.gaussian_mixture(points))], 1)
+    points = reduced_points(features)
+    assert kmeans.cluster(points).select("cluster").distinct().count() == distinct
+    assert_allclose([sum(row[2]) for row in rows_of(mixture.cluster(points))], 1)
     assert nmf.factorize(features).errors[-1] == pytest.approx(0, abs=1e-9)
 
 
