@@ -44,7 +44,11 @@ def cluster(points: Points, cluster_counts: Sequence[int] = (CLUSTERS,)) -> Data
 
     outcome = F.col("outcome")
     results = (
-        F.struct(F.lit(k).alias("k"), outcome[2 * n].cast("int").alias("cluster"), outcome[2 * n + 1].alias("squared_distance"))
+        F.struct(
+            F.lit(k).alias("k"),
+            outcome[2 * n].cast("int").alias("cluster"),
+            outcome[2 * n + 1].alias("squared_distance"),
+        )
         for n, k in enumerate(cluster_counts)
     )
     return project(rows.frame, KEY, "outcome", assign).select(KEY, F.inline(F.array(*results)))

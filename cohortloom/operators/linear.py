@@ -61,7 +61,9 @@ def fit_svm(rows: PinnedRows, width: int, c: float = 1.0) -> LinearModel:
     return fit(rows, width, [F.lit(True)], squared_hinge, c, tolerance=1e-4)[0]
 
 
-def fit(rows: PinnedRows, width: int, parts: Sequence[Column], loss: Loss, c: float, tolerance: float) -> list[LinearModel]:
+def fit(
+    rows: PinnedRows, width: int, parts: Sequence[Column], loss: Loss, c: float, tolerance: float
+) -> list[LinearModel]:
     """One model per condition in ``parts``, fitted to the rows that meet it.
 
     A fit ends once its objective is estimated to lie within the share ``tolerance`` of the minimum.

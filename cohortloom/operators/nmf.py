@@ -45,12 +45,12 @@ def factorize(
         scaled, factors = solve_rows(block, loadings)
         return scaled.transposed_times(factors, width), factors.T @ factors, scaled.values @ scaled.values
 
-    random = np.random.default_rng(seed)
+    random, shapes = np.random.default_rng(seed), [(width, patterns), (patterns, patterns), ()]
     proposed, errors = random.random((width, patterns)) ** 4, [math.inf]
     with Passes.over(matrix.rows) as passes:
         for _ in range(max_passes):
             loadings = _unit_columns(proposed, random)
-            targets, gram, norm = passes.totals(lambda block: sums(block, loadings), loadings.shape, (patterns,) * 2, ())
+            targets, gram, norm = passes.totals(lambda block: sums(block, loadings), *shapes)
             squared_error = norm - 2 * np.sum(targets * loadings) + np.sum(gram * (loadings.T @ loadings))
             errors.append(max(float(squared_error), 0.0) / 2)
             if abs(errors[-2] - errors[-1]) <= tolerance * errors[-1] + 1e-12 * norm:

@@ -60,7 +60,8 @@ def diagnoses(encounters: DataFrame, encounter_dx: DataFrame) -> DataFrame:
     sides = [lambda: pin_sized(visits(encounters)), lambda: pin_sized(visit_codes(encounter_dx))]
     seen, codes = run_together(encounters.sparkSession, sides)
     undiagnosed = lookup_join(seen.frame, codes.frame.select("encounter_id").distinct(), "encounter_id", "left_anti")
-    return union_all([many_to_many_join(seen, codes, "encounter_id"), undiagnosed]).select("member_id", "recorded_at", "name")
+    diagnosed = many_to_many_join(seen, codes, "encounter_id")
+    return union_all([diagnosed, undiagnosed]).select("member_id", "recorded_at", "name")
 
 
 def medications(medication_orders: DataFrame) -> DataFrame:
@@ -104,7 +105,8 @@ def audit(exports: Exports) -> DataFrame:
 
 def _count_findings(table_name: str, rows: DataFrame, findings: Mapping[str, Column]) -> DataFrame:
     copies = F.col("count")
-    amounts = {"total": copies, "repeated": copies - 1} | {name: F.when(test, copies) for name, test in findings.items()}
+    amounts = {"total": copies, "repeated": copies - 1}
+    amounts |= {name: F.when(test, copies) for name, test in findings.items()}
     totals = rows.groupBy(*rows.columns).count().agg(*(or_zero(F.sum(n)).alias(name) for name, n in amounts.items()))
     as_rows = one_row_each("finding", "row_count", {name: F.col(name) for name in amounts})
     return totals.select(F.lit(table_name).alias("table_name"), as_rows)

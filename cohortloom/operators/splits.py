@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortloom.functions.numeric import uniform_draw
 from cohortloom.operators.ordering import number_rows
 
+SUBSETS = ("training", "testing")
 TEST_SHARE = 0.2
 FOLDS = 5
 REPEATS = 5
@@ -39,8 +40,8 @@ def consecutive_folds(rows: DataFrame, key: str, folds: int = FOLDS) -> DataFram
 
 def fold_tests(rows: DataFrame, key: str, folds: int = FOLDS) -> list[Column]:
     """For each consecutive fold, a condition on the key that selects it. Wide rows then need no shuffle."""
-    assigned = consecutive_folds(rows.select(key), key, folds)
-    bounds = {fold: (first, last) for fold, first, last in assigned.groupBy("fold").agg(F.min(key), F.max(key)).collect()}
+    ranges = consecutive_folds(rows.select(key), key, folds).groupBy("fold").agg(F.min(key), F.max(key))
+    bounds = {fold: (first, last) for fold, first, last in ranges.collect()}
     return [F.col(key).between(*bounds[fold]) if fold in bounds else F.lit(False) for fold in range(1, folds + 1)]
 
 

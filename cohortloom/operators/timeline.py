@@ -45,7 +45,8 @@ def index_dates(events: DataFrame, mortality: DataFrame, prediction_days: int =
 
 def on_timeline(events: DataFrame, index: DataFrame | Sized) -> DataFrame:
     """Add ``label``, ``index_date`` and ``time_difference``, the days from the event to the index date."""
-    return lookup_join(events, index, "patient_id").withColumn("time_difference", F.datediff("index_date", "event_date"))
+    indexed = lookup_join(events, index, "patient_id")
+    return indexed.withColumn("time_difference", F.datediff("index_date", "event_date"))
 
 
 def in_window(events: DataFrame, index: DataFrame | Sized, observation_days: int = OBSERVATION_DAYS) -> DataFrame:

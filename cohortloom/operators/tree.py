@@ -62,7 +62,8 @@ def leaf_of(tree: Mapping[int, Node], start: int = ROOT) -> Column:
     node = tree[start]
     if node.idx is None:
         return F.lit(start)
-    return F.when(value_at(node.idx) <= node.threshold, leaf_of(tree, 2 * start)).otherwise(leaf_of(tree, 2 * start + 1))
+    left, right = leaf_of(tree, 2 * start), leaf_of(tree, 2 * start + 1)
+    return F.when(value_at(node.idx) <= node.threshold, left).otherwise(right)
 
 
 def prediction(tree: Mapping[int, Node]) -> Column:
@@ -79,8 +80,8 @@ def rules(spark: SparkSession, tree: Mapping[int, Node]) -> DataFrame:
 def _best_splits(histogram: Sized, nodes: Mapping[int, Node]) -> list[tuple[int, int, float, float, Node]]:
     """For each node that can be split: its number, the feature, its sign, the threshold and the outer child."""
 
-    def of_node(figures: Mapping[int, float]) -> Column:
-        return F.create_map(*(F.lit(item) for n, figure in figures.items() for item in (n, float(figure))))[F.col("node")]
+    def of_node(figures: Mapping[int, int]) -> Column:
+        return F.coalesce(*(F.when(F.col("node") == n, figure) for n, figure in figures.items()))
 
     def impurity(samples: Column, positives: Column) -> Column:
         return positives * (1 - positives / samples)

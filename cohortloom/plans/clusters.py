@@ -86,6 +86,16 @@ def nmf_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return _strongest_pattern(_allowed_matrix(spark, data_dir))
 
 
+def cluster_class_contingency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each clustering method on the allow-listed features, how cases, controls and others share each cluster."""
+    members, labels = run_together(
+        spark,
+        [lambda: _by_every_method(_allowed_matrix(spark, data_dir)), lambda: pin_sized(member_labels(spark, data_dir))],
+    )
+    labelled = lookup_join(members, labels, "member_id").withColumn("cluster", F.struct("method", "cluster"))
+    return purity.contingency(labelled).select("cluster.*", "label", "members", "share")
+
+
 def compare_clusterings(spark: SparkSession, input_dir: str) -> DataFrame:
     """Cluster members by k-means, Gaussian mixture and NMF, on all and on allow-listed features, and log the purities.
 
@@ -132,4 +142,4 @@ def _by_every_method(features: matrix.FeatureMatrix) -> DataFrame:
 
     reduced, factored = run_together(spark, [on_reduced_points, lambda: _strongest_pattern(features)])
     results = zip(("kmeans", "gmm", "nmf"), [*reduced, factored])
-    return union_all(members.select(F.lit(method).alias("method"), "member_id", "cluster") for method, members in results)
+    return union_all(rows.select(F.lit(method).alias("method"), "member_id", "cluster") for method, rows in results)

@@ -49,13 +49,17 @@ def approx_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.approx_area_under_roc(scores, ["model_id", "file_name"])
 
 
-def model_roc(spark: SparkSession, model_path: str, sample_path: str, result_path: str, width: int = WIDTH) -> DataFrame:
+def model_roc(
+    spark: SparkSession, model_path: str, sample_path: str, result_path: str, width: int = WIDTH
+) -> DataFrame:
     """Write, as Parquet, each saved model's ROC curve on an SVMLight file, with the area under it."""
     scores = scoring.score(read_samples(spark, sample_path, width), load_models(spark, model_path))
     return write_table(metrics.roc_curve(scores, ["model_id"]), result_path)
 
 
-def ensemble_roc(spark: SparkSession, model_path: str, sample_path: str, result_path: str, width: int = WIDTH) -> DataFrame:
+def ensemble_roc(
+    spark: SparkSession, model_path: str, sample_path: str, result_path: str, width: int = WIDTH
+) -> DataFrame:
     """Write, as Parquet, the ROC curve and area of the mean probability of all models in a folder."""
     scores = scoring.score(read_samples(spark, sample_path, width), load_models(spark, model_path))
     return write_table(metrics.roc_curve(scoring.ensemble(scores)), result_path)
@@ -66,5 +70,5 @@ def _scores(spark: SparkSession, data_dir: str, *file_names: str) -> DataFrame:
 
 
 def _model_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows that count for nothing but keep a model in a report even if there is no sample to judge it by."""
+    """Rows that count for nothing but keep a model in a report even if there is no sample to measure it on."""
     return read_table(spark, data_dir, "model_weights").select("model_id")

@@ -12,7 +12,7 @@ from cohortloom.scratch import pin, pin_sized
 from cohortloom.session import run_together
 from cohortloom.sources.delimited import write_csv
 from cohortloom.sources.extracts import Extract
-from cohortloom.sources.svmlight import line_text, pair_text, write_lines
+from cohortloom.sources.svmlight import line_text, pair_text, write_lines, write_subsets
 
 
 def export_mapped_features(
@@ -27,32 +27,15 @@ def export_mapped_features(
     events = extract.read("patient_events")
     index = pin_sized(timeline.index_dates(events, extract.read("mortality")))
     observed = pin(timeline.in_window(events, index).select("patient_id", "label", "event_id", "value"))
-
-    def write_samples() -> DataFrame:
-        cells = event_features.mapped_features(timeline.usable(observed), extract.read("event_feature_map"), "mixed")
-        rows = pin(to_sorted_sparse_rows(cells, LABELLED, pairs=pair_text(3)).drop("indices", "feature_values"))
-        features = cells.select("patient_id", F.col("idx").alias("feature_id"), "feature_value")
-        with_id = line_text("pairs", F.col("patient_id"), F.col("label").cast("double"))
-        run_together(
-            spark,
-            [
-                lambda: write_csv(features, f"{output_dir}/features", header=True),
-                lambda: write_lines(rows, line, f"{output_dir}/samples"),
-                lambda: write_lines(rows, with_id, f"{output_dir}/samples_with_ids"),
-            ],
-        )
-        return rows
-
-    line = line_text("pairs", F.col("label"))
     samples, *_ = run_together(
         spark,
         [
-            write_samples,
+            lambda: _write_mapped_samples(timeline.usable(observed), extract.read("event_feature_map"), output_dir),
             lambda: write_csv(index.frame.drop("label"), f"{output_dir}/index_dates", header=True),
             lambda: write_csv(observed.drop("label"), f"{output_dir}/window_events", header=True),
         ],
     )
-    return samples.select(*LABELLED, F.size("pairs").alias("feature_count"), line.alias("line"))
+    return samples
 
 
 def export_count_features(
@@ -68,15 +51,14 @@ def export_count_features(
     cells, dictionary = event_features.count_features(kept)
     rows = to_sorted_sparse_rows(cells, LABELLED, pairs=pair_text(6))
     described = {"line": line_text("pairs", F.col("label")), "subset": splits.subset_of(F.col("patient_id"))}
-    samples = pin(rows.withColumns(described).drop("pairs"))
+    samples, entries = pin(rows.withColumns(described).drop("pairs")), dictionary.frame.orderBy("idx")
     run_together(
         spark,
         [
-            lambda: write_lines(dictionary.frame.orderBy("idx"), F.concat_ws(" ", "idx", "event_id"), f"{output_dir}/dictionary"),
+            lambda: write_lines(entries, F.concat_ws(" ", "idx", "event_id"), f"{output_dir}/dictionary"),
             lambda: write_csv(to_cells(samples, ["patient_id"]), f"{output_dir}/features", header=False),
             lambda: write_lines(samples, "line", f"{output_dir}/samples"),
-            lambda: write_lines(samples.where("subset = 'training'"), "line", f"{output_dir}/training"),
-            lambda: write_lines(samples.where("subset = 'testing'"), "line", f"{output_dir}/testing"),
+            lambda: write_subsets(samples, output_dir),
         ],
     )
     return samples.select(*LABELLED, "line", "subset")
@@ -103,3 +85,20 @@ def export_holdout_features(
         ],
     )
     return cells.select("patient_id", "idx", "feature_value")
+
+
+def _write_mapped_samples(kept: DataFrame, feature_map: DataFrame, output_dir: str) -> DataFrame:
+    cells = event_features.mapped_features(kept, feature_map, "mixed")
+    features = cells.select("patient_id", F.col("idx").alias("feature_id"), "feature_value")
+    rows = pin(to_sorted_sparse_rows(cells, LABELLED, pairs=pair_text(3)).drop("indices", "feature_values"))
+    line = line_text("pairs", F.col("label"))
+    line_with_id = line_text("pairs", F.col("patient_id"), F.col("label").cast("double"))
+    run_together(
+        kept.sparkSession,
+        [
+            lambda: write_csv(features, f"{output_dir}/features", header=True),
+            lambda: write_lines(rows, line, f"{output_dir}/samples"),
+            lambda: write_lines(rows, line_with_id, f"{output_dir}/samples_with_ids"),
+        ],
+    )
+    return rows.select(*LABELLED, F.size("pairs").alias("feature_count"), line.alias("line"))

@@ -30,7 +30,8 @@ def normalized_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_value_aggregates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, sum, mean, minimum and maximum of each patient's values for each feature of the supplied dictionary."""
-    return event_features.value_aggregates(kept_events(spark, data_dir), read_table(spark, data_dir, "event_feature_map"))
+    feature_map = read_table(spark, data_dir, "event_feature_map")
+    return event_features.value_aggregates(kept_events(spark, data_dir), feature_map)
 
 
 def mapped_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,8 @@ SELECT *, dead_share / nullif(alive_share, 0) AS prevalence_ratio FROM shares"""
 LAB_MEAN_IMPUTATION = f"""WITH {_LAB_MEANS},
 common AS (SELECT event_id, avg(mean_value) AS typical FROM means GROUP BY event_id HAVING count(*) > 10),
 wanted AS (
-    SELECT patient_id, unnest((SELECT list(event_id) FROM common)) AS event_id FROM (SELECT DISTINCT patient_id FROM kept)
+    SELECT patient_id, unnest((SELECT list(event_id) FROM common)) AS event_id
+    FROM (SELECT DISTINCT patient_id FROM kept)
 )
 SELECT patient_id, event_id, coalesce(mean_value, typical) AS feature_value, mean_value IS NULL AS imputed
 FROM wanted JOIN common USING (event_id) FULL JOIN means USING (patient_id, event_id)"""

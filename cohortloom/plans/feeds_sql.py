@@ -3,7 +3,8 @@
 from cohortloom.plans.inputs_sql import FEED_LINES
 
 EVENT_FEED_AUDIT = f"""WITH {FEED_LINES}
-SELECT delivery_id, status, count(*) AS line_count, sum(copies - 1)::BIGINT AS redelivered, min(line_no) AS first_line_no
+SELECT delivery_id, status, count(*) AS line_count, sum(copies - 1)::BIGINT AS redelivered,
+    min(line_no) AS first_line_no
 FROM feed_lines GROUP BY ALL"""
 
 EVENT_FEED_LENIENT_SCAN = f"""WITH {FEED_LINES}

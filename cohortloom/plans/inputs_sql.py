@@ -16,7 +16,8 @@ def cleaned(text: str) -> str:
 def instant(text: str) -> str:
     """A readable time as a timestamp in UTC."""
     shape = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(Z|[+-]\d\d(:[0-5]\d)?)"
-    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN make_timestamp(epoch_us(try_cast({text} AS TIMESTAMPTZ))) END"
+    in_utc = f"make_timestamp(epoch_us(try_cast({text} AS TIMESTAMPTZ)))"
+    return f"CASE WHEN regexp_full_match({text}, '{shape}') THEN {in_utc} END"
 
 
 def measurement(text: str) -> str:
@@ -167,4 +168,4 @@ features AS (
         if(kind = 'lab', avg(value), count(*)) AS feature_value
     FROM records WHERE name IS NOT NULL GROUP BY member_id, kind, name
 ),
-allowed AS (SELECT * FROM features SEMI JOIN entries ON entries.name = features.name AND list_name = kind || '_allow')"""
+allowed AS (FROM features SEMI JOIN entries ON entries.name = features.name AND list_name = kind || '_allow')"""

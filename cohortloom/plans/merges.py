@@ -27,7 +27,8 @@ def feature_map_upsert(spark: SparkSession, data_dir: str, store_dir: str | None
     store.extend(usage)
     supplied, added = store.entries.read(up_to=0), store.entries.read(after=0)
     entries = supplied.withColumn("is_new", F.lit(False)).union(added.withColumn("is_new", F.lit(True)))
-    return entries.join(usage, "event_id", "left").select("event_id", "idx", "is_new", or_zero("count").alias("event_count"))
+    counted = entries.join(usage, "event_id", "left")
+    return counted.select("event_id", "idx", "is_new", or_zero("count").alias("event_count"))
 
 
 def count_features_feed_merge(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -56,9 +57,9 @@ def death_notice_merge(spark: SparkSession, data_dir: str, store_dir: str | None
     after = pin_sized(store.patients.read())
     observed = timeline.in_window(events, after).groupBy("patient_id").count()
     action = F.when(F.col("label") == 0, "keep").when(F.isnull("old_label"), "insert").otherwise("update")
-    return after.frame.join(before, "patient_id", "left").join(observed, "patient_id", "left").select(
-        "patient_id", action.alias("action"), "label", "old_index_date", "index_date", or_zero("count").alias("window_events")
-    )
+    window_events = or_zero("count").alias("window_events")
+    compared = after.frame.join(before, "patient_id", "left").join(observed, "patient_id", "left")
+    return compared.select("patient_id", action.alias("action"), "label", "old_index_date", "index_date", window_events)
 
 
 def model_store_retrain(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:

@@ -79,7 +79,8 @@ FROM clusters"""
 
 GROUPING_CONTINGENCY = f"""WITH {_GROUPS},
 cells AS (
-    SELECT cluster, unnest((SELECT list(DISTINCT label) FROM grouped)) AS label FROM (SELECT DISTINCT cluster FROM grouped)
+    SELECT cluster, unnest((SELECT list(DISTINCT label) FROM grouped)) AS label
+    FROM (SELECT DISTINCT cluster FROM grouped)
 )
 SELECT cluster, label, count(member_id) AS members,
     count(member_id) / sum(count(member_id)) OVER (PARTITION BY cluster) AS share

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from cohortloom.sources.schemas import FEATURE_MAP
 from cohortloom.sources.stored import Versions
 from cohortloom.sources.tables import read_tables
 
-SUBSETS = ("training", "testing")
+MODEL_IDS = range(1, splits.MODELS + 1)
 SCORES = "patient_id bigint, label int, subset string, bags array<int>, probability double"
 
 
@@ -42,7 +43,12 @@ def mortality_prediction_job(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def predict_mortality(
-    spark: SparkSession, training_dir: str, holdout_dir: str, output_dir: str, layout: str = "csv", multiline: bool = False
+    spark: SparkSession,
+    training_dir: str,
+    holdout_dir: str,
+    output_dir: str,
+    layout: str = "csv",
+    multiline: bool = False,
 ) -> DataFrame:
     """Fit logistic regression to one extract and write, as CSV in ``predictions``, a label for each patient of another.
 
@@ -78,27 +84,24 @@ def events_to_ensemble_job(
     """
     output_dir = output_dir or scratch_path(spark, "ensemble")
 
-    def stage(name: str, write, *inputs) -> str:
-        return Versions(spark, f"{output_dir}/{name}").publish_once(functools.partial(write, spark, *inputs))
+    def stage(name: str, write: Callable[..., None], *inputs: object) -> str:
+        return Versions(spark, f"{output_dir}/{name}").publish_once(functools.partial(write, *inputs))
 
     samples = stage("samples", _write_samples, Extract(spark, data_dir, layout, multiline))
-    models = stage("models", _write_models, samples)
-    scores = spark.read.schema(SCORES).parquet(stage("scores", _write_scores, samples, models))
-    Versions(spark, f"{output_dir}/roc").publish_once(metrics.roc_curve(scores.where("subset = 'testing'")).write.parquet)
+    models = stage("models", _write_models, spark, samples)
+    scores = spark.read.schema(SCORES).parquet(stage("scores", _write_scores, spark, samples, models))
+    stage("roc", _write_roc, scores)
     return scores
 
 
-def _write_samples(spark: SparkSession, extract: Extract, folder: str) -> None:
+def _write_samples(extract: Extract, folder: str) -> None:
     kept = timeline.kept_events(extract.read("patient_events"), extract.read("mortality"))
     cells, dictionary = event_features.count_features(kept)
     rows = to_sparse_rows(cells, LABELLED, pairs=svmlight.pair_text(6))
     line = svmlight.line_text("pairs", *map(F.col, LABELLED))
     lines = pin(rows.select(line.alias("line"), splits.subset_of(F.col("patient_id")).alias("subset")))
-    writes = [
-        functools.partial(svmlight.write_lines, lines.where(F.col("subset") == subset), "line", f"{folder}/{subset}")
-        for subset in SUBSETS
-    ]
-    run_together(spark, [*writes, lambda: dictionary.frame.write.parquet(f"{folder}/dictionary")])
+    svmlight.write_subsets(lines, folder)
+    dictionary.frame.write.parquet(f"{folder}/dictionary")
 
 
 def _read_samples(spark: SparkSession, folder: str, *subsets: str) -> DataFrame:
@@ -107,20 +110,20 @@ def _read_samples(spark: SparkSession, folder: str, *subsets: str) -> DataFrame:
         svmlight.read_keyed_lines(spark, f"{folder}/{subset}", "patient_id", " ").withColumn("subset", F.lit(subset))
         for subset in subsets
     )
-    bags = F.when(F.col("subset") == "training", splits.bags_of(F.col("patient_id"))).otherwise(F.array())
-    return svmlight.valid_samples(union_all(lines), width).withColumn("bags", bags)
-
-
-def _model_ids() -> list[int]:
-    return list(range(1, splits.MODELS + 1))
+    return svmlight.valid_samples(union_all(lines), width)
 
 
 def _write_models(spark: SparkSession, samples: str, folder: str) -> None:
-    steps = dict.fromkeys(_model_ids(), sgd.Step())
-    save_models(sgd.train(_read_samples(spark, samples, "training"), steps, "patient_id", F.col("bags")).weights, folder)
+    training, bags = _read_samples(spark, samples, "training"), splits.bags_of(F.col("patient_id"))
+    save_models(sgd.train(training, dict.fromkeys(MODEL_IDS, sgd.Step()), "patient_id", bags).weights, folder)
 
 
 def _write_scores(spark: SparkSession, samples: str, models: str, folder: str) -> None:
-    keys = [*LABELLED, "subset", "bags"]
-    scores = scoring.score(_read_samples(spark, samples, *SUBSETS), load_models(spark, models), keys, _model_ids())
-    scoring.ensemble(scores, keys).select(*keys, "probability").write.parquet(folder)
+    keys = [*LABELLED, "subset"]
+    scores = scoring.score(_read_samples(spark, samples, *splits.SUBSETS), load_models(spark, models), keys, MODEL_IDS)
+    bags = F.when(F.col("subset") == "training", splits.bags_of(F.col("patient_id"))).otherwise(F.array())
+    scoring.ensemble(scores, keys).select(*keys, bags.alias("bags"), "probability").write.parquet(folder)
+
+
+def _write_roc(scores: DataFrame, folder: str) -> None:
+    metrics.roc_curve(scores.where(F.col("subset") == "testing")).write.parquet(folder)

@@ -8,7 +8,8 @@ asked AS (
     FROM (SELECT DISTINCT patient_id FROM holdout_events)
 ),
 answers AS (
-    SELECT patient_id, count(idx)::INT AS feature_count, 1 / (1 + exp(-coalesce(sum(weight * feature_value), 0))) AS risk
+    SELECT patient_id, count(idx)::INT AS feature_count,
+        1 / (1 + exp(-coalesce(sum(weight * feature_value), 0))) AS risk
     FROM asked LEFT JOIN holdout USING (patient_id) LEFT JOIN model_weights USING (model_id, idx)
     GROUP BY patient_id, model_id
 )

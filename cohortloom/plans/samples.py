@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.operators import splits
 from cohortloom.operators.joins import lookup_join
 from cohortloom.scratch import pin, scratch_path
-from cohortloom.session import run_together
 from cohortloom.sources import svmlight
 from cohortloom.sources.tables import read_sample_lines, read_table
 
@@ -42,32 +39,37 @@ def train_test_split(spark: SparkSession, data_dir: str, output_dir: str | None
     """Deal all lines, unchanged, into the folders ``training`` and ``testing``, a fifth going to testing."""
     output_dir = output_dir or scratch_path(spark, "split")
     lines = read_table(spark, data_dir, "sample_lines").withColumn("subset", splits.subset_of(F.col("line_no")))
-    writes = (
-        functools.partial(svmlight.write_lines, lines.where(F.col("subset") == subset), "line", f"{output_dir}/{subset}")
-        for subset in ("training", "testing")
-    )
-    run_together(spark, writes)
+    svmlight.write_subsets(lines, output_dir)
     return lines.select("line_no", "file_name", "subset")
 
 
 def bagging_subsamples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each ensemble member's share of the training lines, in order, as ``model<tab>line``; list what arrived.
+    """Hand each ensemble member its share of the training lines as ``model<tab>line`` text, and list what arrived.
 
-    The text holds no line numbers, so what is read back is matched to the draw by model and a digest of the line.
+    The text holds no line numbers, so what is read back is matched to the draw by a digest of model and line.
     """
     output_dir = output_dir or scratch_path(spark, "subsamples")
-    lines = read_table(spark, data_dir, "sample_lines").where(F.col("file_name") == "train")
-    model_id = F.explode(splits.bags_of(F.col("line_no")).cast("array<bigint>")).alias("model_id")
-    drawn = (model_id, "line_no", F.btrim("line", F.lit(" \t")).alias("line"))
-    keyed_line = F.concat_ws("\t", "model_id", "line").alias("keyed_line")
-    svmlight.write_lines(lines.orderBy("line_no").select(*drawn), keyed_line, output_dir)
-
     digest = F.xxhash64("model_id", "line").alias("digest")
+    sent = write_subsamples(spark, data_dir, output_dir).select("model_id", "line_no", "keyed_line", digest)
     received = svmlight.read_keyed_lines(spark, output_dir, "model_id").select(digest).distinct()
-    sent = lines.select(*drawn).select("model_id", "line_no", keyed_line, digest)
     return lookup_join(sent, received, "digest", "left_semi").drop("digest")
 
 
+def write_subsamples(
+    spark: SparkSession, data_dir: str, output_dir: str, models: int = splits.MODELS, ratio: float = splits.SAMPLE_RATIO
+) -> DataFrame:
+    """Draw each training line for each model with chance ``ratio``, and write ``model<tab>line`` in line order."""
+
+    def draw(lines: DataFrame) -> DataFrame:
+        bags = splits.bags_of(F.col("line_no"), models, ratio).cast("array<bigint>")
+        drawn = lines.select(F.explode(bags).alias("model_id"), "line_no", F.btrim("line", F.lit(" \t")).alias("line"))
+        return drawn.withColumn("keyed_line", F.concat_ws("\t", "model_id", "line"))
+
+    training = read_table(spark, data_dir, "sample_lines").where(F.col("file_name") == "train")
+    svmlight.write_lines(draw(training.orderBy("line_no")), "keyed_line", output_dir)
+    return draw(training)
+
+
 def kfold_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training samples cut, in line order, into five consecutive folds of even size."""
     return splits.consecutive_folds(_training_labels(spark, data_dir), "line_no")

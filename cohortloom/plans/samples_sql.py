@@ -24,7 +24,8 @@ FROM samples WHERE file_name = 'train'"""
 
 REPEATED_HOLDOUT_SPLITS = f"""WITH {SAMPLES},
 shuffled AS (
-    SELECT *, row_number() OVER (PARTITION BY round_no ORDER BY {draw("holdout", "round_no", "line_no")}, line_no) AS rank,
+    SELECT *,
+        row_number() OVER (PARTITION BY round_no ORDER BY {draw("holdout", "round_no", "line_no")}, line_no) AS rank,
         count(*) OVER (PARTITION BY round_no) AS lines
     FROM (SELECT line_no, label, unnest([1, 2, 3, 4, 5]) AS round_no FROM samples WHERE file_name = 'train')
 )

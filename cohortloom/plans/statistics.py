@@ -76,7 +76,9 @@ def cohort_statistics(spark: SparkSession, input_dir: str, layout: str = "csv",
     return cohorts.summarize(cohorts.utilization(extract.read("patient_events"), extract.read("mortality")))
 
 
-def register_event_views(spark: SparkSession, input_dir: str, layout: str = "headerless", multiline: bool = False) -> None:
+def register_event_views(
+    spark: SparkSession, input_dir: str, layout: str = "headerless", multiline: bool = False
+) -> None:
     """Offer an extract to SQL as ``patient_events``, ``mortality``, ``cohort_events`` and one view per cohort.
 
     The last are ``alive_events`` and ``dead_events``. All are session views, so a rerun replaces them and no file.
@@ -91,13 +93,15 @@ def register_event_views(spark: SparkSession, input_dir: str, layout: str = "hea
         both.where(F.col("cohort") == cohort).drop("cohort").createOrReplaceTempView(f"{cohort}_events")
 
 
-def statistics_report(spark: SparkSession, input_dir: str, layout: str = "headerless", multiline: bool = False) -> DataFrame:
+def statistics_report(
+    spark: SparkSession, input_dir: str, layout: str = "headerless", multiline: bool = False
+) -> DataFrame:
     """The full report per cohort: mean, minimum and maximum of each metric, and the top five codes of each kind."""
     register_event_views(spark, input_dir, layout, multiline)
     summary = cohorts.summarize(cohorts.utilization(spark.table("patient_events"), spark.table("mortality")))
-    statistics = (
-        F.struct(F.lit(position).alias("position"), F.lit(item).alias("item"), F.col(f"{item}_value").cast("double").alias("amount"))
-        for position, item in enumerate(("avg", "min", "max"), start=1)
+    items = ["avg", "min", "max"]
+    amounts = F.posexplode(F.array(*(f"{item}_value" for item in items))).alias("slot", "amount")
+    usage = summary.select("cohort", F.col("metric").alias("section"), amounts).select(
+        "cohort", "section", (F.col("slot") + 1).alias("position"), F.get(F.lit(items), "slot").alias("item"), "amount"
     )
-    usage = summary.select("cohort", F.col("metric").alias("section"), F.inline(F.array(*statistics)))
     return usage.union(cohorts.commonest_codes(spark.table("cohort_events")))

@@ -23,7 +23,7 @@ FROM timed GROUP BY cohort, outcome"""
 WINDOW_SENSITIVITY = f"""WITH {TIMELINE},
 settings AS (
     SELECT *, unnest([0, 1]) AS label
-    FROM (SELECT *, unnest([365, 1000, 2000]) AS observation_days FROM (SELECT unnest([30, 90, 180]) AS prediction_days))
+    FROM (SELECT *, unnest([365, 1000, 2000]) AS observation_days FROM unnest([30, 90, 180]) AS gaps(prediction_days))
 )
 SELECT prediction_days, observation_days, if(settings.label = 1, 'dead', 'alive') AS cohort,
     count(patient_id) AS event_count, count(DISTINCT patient_id) AS patients, count(DISTINCT event_id) AS codes,

@@ -8,6 +8,7 @@ import shutil
 import tempfile
 import uuid
 from typing import Any, NamedTuple
+from urllib.parse import urlparse
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +42,10 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 def pin(frame: DataFrame) -> DataFrame:
     """Compute a table once into a reliable checkpoint, for plans that read it more than once."""
-    spark = frame.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+    context, folder = frame.sparkSession.sparkContext, shared_folder(frame.sparkSession)
+    current = context.getCheckpointDir()
+    if current is None or urlparse(folder).path not in current:
+        context.setCheckpointDir(folder)
     return frame.checkpoint()
 
 

@@ -9,13 +9,19 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 
-QUOTING = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
-# Spark reads a bare empty cell as whatever stands for null. With a noncharacter in that role, a quoted empty cell
-# stays an empty string, and tables survive a round trip unchanged.
-NULL_STAND_IN = chr(0xFDD0)
-
-# The spellings of C and Python. Java's, ``NaN`` and ``Infinity``, are understood in any case.
+# Unicode noncharacters, which no text holds, fill two roles that would otherwise damage real text: with them, a quoted
+# empty cell stays an empty string instead of becoming null, and a NUL before a quote is not taken for an escape.
+NULL_STAND_IN, UNUSED_ESCAPE = chr(0xFDD0), chr(0xFDD1)
+
+QUOTING = {
+    "quote": '"',
+    "escape": '"',
+    "charToEscapeQuoteEscaping": UNUSED_ESCAPE,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
+# The spellings of C and Python. Java's, ``NaN`` and ``Infinity``, are understood anyway.
 NON_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 
 
@@ -25,10 +31,11 @@ def read_csv(
     """Read CSV with a declared schema, in which a cell that does not fit its type becomes null.
 
     Without a schema, the header names the columns and all are text. ``multiline`` allows line breaks inside
-    quotes, at the price that each file is read by one task, so such exports should come in many files.
+    quotes, at the price that each file is read by one task, so such exports should come in many files. Their
+    line ending is taken from the header; without one it is a line feed, since a guess could be misled.
     """
     reader = spark.read.options(**QUOTING, **NON_FINITE, header=header, multiLine=multiline, nullValue=NULL_STAND_IN)
-    return reader.csv(paths, schema=schema)
+    return reader.csv(paths, schema=schema, lineSep="\n" if multiline and not header else None)
 
 
 def write_csv(rows: DataFrame, path: str, header: bool, separator: str = ",") -> None:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.sources import files
 from cohortloom.sources.delimited import read_csv
-from cohortloom.sources.schemas import TABLES
+from cohortloom.sources.schemas import EVENTS, TABLES
 from cohortloom.sources.tables import read_table
 
 LAYOUTS = ("csv", "headerless", "parquet")
@@ -44,4 +44,5 @@ class Extract:
         paths = files.find(self.spark, self.folder, CSV_NAMES[table])
         if len(paths) != 1:
             raise FileNotFoundError(f"{self.folder} must hold exactly one of {CSV_NAMES[table]}, found {len(paths)}")
-        return read_csv(self.spark, paths, TABLES[table], self.layout == "csv", self.multiline)
+        multiline = self.multiline and TABLES[table] == EVENTS
+        return read_csv(self.spark, paths, TABLES[table], header=self.layout == "csv", multiline=multiline)

@@ -5,6 +5,8 @@ Spark's ``libsvm`` source will not do: it refuses feature number 0 and fails on
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from cohortloom.functions.numeric import fixed_decimals, is_finite
 from cohortloom.functions.text import NUMBER, matches, to_number
 from cohortloom.operators.frames import compute_once
 from cohortloom.operators.ordering import number_runs
+from cohortloom.operators.splits import SUBSETS
+from cohortloom.session import run_together
 from cohortloom.sources.tables import read_sample_lines
 
 # Feature counts of sample files: the supplied dictionary's, and that of files whose name starts with "wide".
@@ -96,9 +100,19 @@ def write_lines(rows: DataFrame, line: Column | str, path: str) -> None:
     rows.select(line).write.text(path)
 
 
+def write_subsets(rows: DataFrame, folder: str) -> None:
+    """Write each row's ``line`` to the sub-folder, ``training`` or ``testing``, that its ``subset`` names."""
+    writes = (
+        functools.partial(write_lines, rows.where(F.col("subset") == subset), "line", f"{folder}/{subset}")
+        for subset in SUBSETS
+    )
+    run_together(rows.sparkSession, writes)
+
+
 def _split_key(lines: DataFrame, key: str, separator: str) -> DataFrame:
     head = F.substring_index("line", separator, 1)
-    return lines.withColumns({key: head.try_cast("long"), "line": F.substr("line", F.length(head) + len(separator) + 1)})
+    rest = F.substr("line", F.length(head) + len(separator) + 1)
+    return lines.withColumns({key: head.try_cast("long"), "line": rest})
 
 
 def _ascends(values: Column) -> Column:

@@ -23,9 +23,9 @@ class CohortStore:
 
     def apply_notices(self, notices: DataFrame) -> None:
         """Mark patients as deceased. The earliest dated notice ever seen wins, so order and repeats do not matter."""
-        noticed = notices.groupBy("patient_id").agg(F.date_sub(F.min("death_date"), self.prediction_days).alias("noticed"))
+        noticed = notices.groupBy("patient_id").agg(F.min("death_date").alias("death_date"))
         known_dead = self.patients.read().where(F.col("label") == 1)
-        earliest = F.least("index_date", "noticed")
+        earliest = F.least("index_date", F.date_sub("death_date", self.prediction_days))
         changed = noticed.join(known_dead, "patient_id", "left").where(
             F.isnull("label") | ~earliest.eqNullSafe(F.col("index_date"))
         )

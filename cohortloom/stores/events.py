@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +24,6 @@ class EventStore:
         """Load rows of (line_no, line). Each table takes only line numbers that it does not hold yet."""
         lines = event_feed.parse_feed(feed.select("line_no", "line").distinct())
         parsed, span = pin_observing(lines, first=F.min("line_no"), last=F.max("line_no"))
-        arrivals = {self.events: event_feed.valid_events(parsed), self.quarantine: event_feed.faulty_lines(parsed)}
-        run_together(
-            self.spark,
-            [functools.partial(table.append, unseen_lines(rows, table.read(), **span)) for table, rows in arrivals.items()],
-        )
+        events = unseen_lines(event_feed.valid_events(parsed), self.events.read(), **span)
+        faults = unseen_lines(event_feed.faulty_lines(parsed), self.quarantine.read(), **span)
+        run_together(self.spark, [lambda: self.events.append(events), lambda: self.quarantine.append(faults)])

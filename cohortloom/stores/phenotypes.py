@@ -35,19 +35,23 @@ class PhenotypeStore:
         flags = phenotype.encounter_flags(batch.encounter_dx, criteria)
         run_together(self.spark, [lambda: self.visits.append(visits, number), lambda: self.flags.append(flags, number)])
 
+        news = pin_sized(self._new_evidence(batch, criteria, number))
+        known = lookup_join(self.evidence.read(as_of=number - 1), news, "member_id", "left_semi")
+        old_labels = lookup_join(self.labels.read(as_of=number - 1), news, "member_id", "left_semi")
+        merged = pin(phenotype.merge_evidence([known, news.frame])) if number else news.frame
+        labels = merged.where("visited").select("member_id", phenotype.label().alias("label"))
+        run_together(
+            self.spark,
+            [lambda: self.evidence.upsert(merged, number), lambda: self.labels.replace(old_labels, labels, number)],
+        )
+
+    def _new_evidence(self, batch: Exports, criteria: Sized, number: int) -> DataFrame:
         earlier = number - 1
+        new_visits = self.visits.read(after=earlier).join(self.flags.read(), "encounter_id", "left")
+        late_diagnoses = self.visits.read(up_to=earlier).join(self.flags.read(after=earlier), "encounter_id")
         pieces = [
-            phenotype.visit_evidence(self.visits.read(after=earlier).join(self.flags.read(), "encounter_id", "left")),
-            phenotype.visit_evidence(self.visits.read(up_to=earlier).join(self.flags.read(after=earlier), "encounter_id")),
+            phenotype.visit_evidence(new_visits.unionByName(late_diagnoses)),
             phenotype.order_evidence(batch.medication_orders, criteria),
             phenotype.lab_evidence(batch.lab_results),
         ]
-        news = pin_sized(phenotype.merge_evidence(pieces))
-        known, labelled = (
-            lookup_join(table.read(as_of=earlier), news, "member_id", "left_semi") for table in (self.evidence, self.labels)
-        )
-        merged = pin(phenotype.merge_evidence([known, news.frame])) if number else news.frame
-        labels = merged.where("visited").select("member_id", phenotype.label().alias("label"))
-        run_together(
-            self.spark, [lambda: self.evidence.upsert(merged, number), lambda: self.labels.replace(labelled, labels, number)]
-        )
+        return phenotype.merge_evidence(pieces)

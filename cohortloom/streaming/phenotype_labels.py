@@ -19,16 +19,17 @@ from cohortloom.streaming.runner import drain, for_each_batch
 def start(streams: Exports, code_lists: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Feed the four streams, joined into one query with one checkpoint, to the ``PhenotypeStore`` in ``folder``."""
     store, criteria = PhenotypeStore(code_lists.sparkSession, folder), phenotype.criteria_table(code_lists)
-    tagged = (stream.drop(*OPTIONAL_COLUMNS).withColumn("export", F.lit(name)) for name, stream in streams._asdict().items())
+    tagged = union_all(stream.withColumn("export", F.lit(name)) for name, stream in streams._asdict().items())
 
     def relabel(batch: DataFrame, number: int) -> None:
+        exports = Exports(*(batch.where(F.col("export") == name) for name in Exports._fields))
         batch.persist()
         try:
-            store.add_batch(Exports(*(batch.where(F.col("export") == name) for name in Exports._fields)), criteria, number)
+            store.add_batch(exports, criteria, number)
         finally:
             batch.unpersist()
 
-    return for_each_batch(union_all(tagged), folder, relabel, interval)
+    return for_each_batch(tagged.drop(*OPTIONAL_COLUMNS), folder, relabel, interval)
 
 
 def stream_phenotype_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -48,7 +48,12 @@ PATIENT_EVENTS = [
     *((patient, "LAB10", None, day(patient), 5.0) for patient in range(100, 110)),
 ]
 
-MORTALITY = [(2, day(40), 1), (2, day(30), 1), (2, day(30), 1), (2, None, 1), (3, None, 1), (5, day(9), 1), (100, day(200), 1)]
+MORTALITY = [
+    *((2, death_date, 1) for death_date in (day(40), day(30), day(30), None)),
+    (3, None, 1),
+    (5, day(9), 1),
+    (100, day(200), 1),
+]
 
 HOLDOUT_EVENTS = [
     (10, "LAB1", None, None, 2.0),
@@ -62,7 +67,9 @@ HOLDOUT_EVENTS = [
     (13, "NEW", None, day(0), 1.0),
 ]
 
-EVENT_FEATURE_MAP = [(7, "DIAG9"), (0, "DIAG10"), (3, "DRUG1"), (2, "LAB1"), (4, "DRUG0"), (5, "DRUG5"), (9, "DIAG77"), (6, "LAB11")]
+EVENT_FEATURE_MAP = [
+    (7, "DIAG9"), (0, "DIAG10"), (3, "DRUG1"), (2, "LAB1"), (4, "DRUG0"), (5, "DRUG5"), (9, "DIAG77"), (6, "LAB11")
+]
 
 FEED_LINES = [
     "patient_id,event_id,event_description,timestamp,value",

@@ -82,7 +82,7 @@ def test_kmeans_converges_near_the_least_cost(spark, data_dir):
 def test_kmeans_is_not_led_astray_by_outliers_of_very_different_size(spark):
     random = np.random.default_rng(5)
     values = np.vstack([random.normal(centre, 1, (200, 2)) for centre in (0, 30)] + [[[1e6, 0]], [[1e4, 0]]])
-    rows = [(f"m{n:03}", f"lab:{axis}", value) for n, row in enumerate(values.tolist()) for axis, value in enumerate(row)]
+    rows = [(f"m{n:03}", f"lab:{axis}", float(value)) for (n, axis), value in np.ndenumerate(values)]
     clustered = kmeans.cluster(reduced_points(matrix.build(spark.createDataFrame(rows, FEATURES))))
     assert_good_kmeans(brute_force.principal_components(values)[0], np.array([row[2] for row in rows_of(clustered)]))
 
@@ -150,6 +150,22 @@ def test_members_go_to_their_strongest_pattern(spark, data_dir):
     assert brute_force.factorization_error(v, np.array(factors), True) < 1.04 * brute_force.least_factorization_error(v)
 
 
+def test_each_methods_clusters_are_crossed_with_the_phenotype(spark, small_dir):
+    label_of = dict(connect(small_dir).sql(phenotypes_sql.DIABETES_PHENOTYPE).fetchall())
+    methods = {
+        "gmm": clusters.gaussian_mixture_clusters,
+        "kmeans": clusters.kmeans_clusters,
+        "nmf": clusters.nmf_clusters,
+    }
+    expected = []
+    for method, query in methods.items():
+        pairs = [(row[1], label_of[row[0]]) for row in rows_of(query(spark, small_dir)) if row[0] in label_of]
+        for cluster, size in sorted(Counter(cluster for cluster, _ in pairs).items()):
+            cells = ((label, pairs.count((cluster, label))) for label in (1, 2, 3))
+            expected += [(method, cluster, label, members, members / size) for label, members in cells]
+    assert rows_of(clusters.cluster_class_contingency(spark, small_dir)) == expected
+
+
 def test_six_clusterings_of_raw_exports_are_judged_by_purity(spark, data_dir, tmp_path, caplog):
     database = connect(data_dir)
     for name in Exports._fields:

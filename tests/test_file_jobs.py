@@ -1,6 +1,7 @@
 """Jobs that read and write CSV and text. Their inputs are written by DuckDB and their outputs read as plain text."""
 
 import csv
+import itertools
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -81,7 +82,8 @@ def test_the_report_offers_views_that_a_rerun_replaces(spark, tables, empty_dir,
     assert statistics.statistics_report(spark, extract(empty_dir, tmp_path / "first", header=False)).isEmpty()
     report = statistics.statistics_report(spark, extract(tables, tmp_path, header=False), multiline=True)
     assert_matches_sql(report, statistics_sql.STATISTICS_REPORT, tables)
-    views = (f"SELECT '{name}' AS cohort, patient_id, event_id, event_date FROM {name}_events" for name in ("alive", "dead"))
+    columns = "patient_id, event_id, event_date"
+    views = (f"SELECT '{name}' AS cohort, {columns} FROM {name}_events" for name in ("alive", "dead"))
     assert_matches_sql(spark.sql(" UNION ALL ".join(views)), statistics_sql.COHORT_EVENT_SPLIT, tables)
     assert (tmp_path / "first/in/events.csv").exists()
 
@@ -135,7 +137,8 @@ def test_count_feature_files(spark, tables, tmp_path):
 
 
 def test_holdout_feature_files(spark, tables, tmp_path):
-    result = feature_etl.export_holdout_features(spark, extract(tables, tmp_path, events="holdout_events"), str(tmp_path))
+    folder = extract(tables, tmp_path, events="holdout_events")
+    result = feature_etl.export_holdout_features(spark, folder, str(tmp_path))
     assert_matches_sql(result, feature_etl_sql.HOLDOUT_FEATURES, tables)
     fine, coarse = {}, {}
     for patient, idx, value in rows_of(result):
@@ -219,6 +222,16 @@ def test_tables_survive_a_trip_through_csv(spark, edge_dir, tmp_path, name):
     assert_same_rows(rows_of(delimited.read_csv(spark, f"{tmp_path}/csv", TABLES[name], True, True)), rows_of(table))
 
 
+@pytest.mark.parametrize("header", [True, False])
+def test_awkward_text_survives_a_trip_through_csv(spark, tmp_path, header):
+    pieces = ["", " ", "\r", "\n", "\t", '"', "\\", ",", "#", "\0", "é", "a"]
+    texts = ["".join(parts) for parts in itertools.product(pieces, repeat=3)]
+    rows = [(number, text, text) for number, text in enumerate(["\r\n", None, *texts])]
+    table = spark.createDataFrame(rows, "id int, middle string, last string")
+    delimited.write_csv(table, f"{tmp_path}/csv", header)
+    assert rows_of(delimited.read_csv(spark, f"{tmp_path}/csv", table.schema.toDDL(), header, multiline=True)) == rows
+
+
 def test_the_command_line_runs_a_job_with_its_options(spark, edge_dir, tmp_path):
     folder = extract(edge_dir, tmp_path, header=False)
     cli.main(["cohort_statistics", folder, "--layout", "headerless", "--multiline", "--save", f"{tmp_path}/result"])

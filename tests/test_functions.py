@@ -77,7 +77,7 @@ def test_a_line_with_every_feature_is_parsed_whole(spark):
 
 
 def test_huge_sums_give_probabilities_and_not_errors(spark):
-    values = [[1e308, 1e308], [-1e308, -1e308], [1e308, -1e308]]
-    samples = small_table(spark, "id int, indices array<int>, feature_values array<double>", range(3), [[0, 1]] * 3, values)
-    weights = small_table(spark, scoring.WEIGHTS, [1, 1], [0, 1], [4.0, 4.0])
-    assert rows_of(scoring.score(samples, weights, ["id"]).select("id", "probability")) == [(0, 1.0), (1, 0.0), (2, 0.5)]
+    rows = [(0, [0, 1], [1e308, 1e308]), (1, [0, 1], [-1e308, -1e308]), (2, [0, 1], [1e308, -1e308])]
+    samples = spark.createDataFrame(rows, ["id", "indices", "feature_values"])
+    scores = scoring.score(samples, small_table(spark, scoring.WEIGHTS, [1, 1], [0, 1], [4.0, 4.0]), ["id"])
+    assert rows_of(scores.select("id", "probability")) == [(0, 1.0), (1, 0.0), (2, 0.5)]

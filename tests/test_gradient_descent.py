@@ -53,7 +53,8 @@ def test_a_relay_of_legs_equals_one_pass(spark, small_dir, step):
 
 def test_each_bagged_model_learns_only_its_own_lines(spark, data_dir, tmp_path):
     _, x, y = brute_force.samples(data_dir, "train")
-    ensemble = training.train_ensemble(spark, export_samples(data_dir, "train", tmp_path / "train"), f"{tmp_path}/models")
+    path = export_samples(data_dir, "train", tmp_path / "train")
+    ensemble = training.train_ensemble(spark, path, f"{tmp_path}/models")
     bags = [bags for _, bags in rows_of(spark.range(1, len(y) + 1).withColumn("bags", splits.bags_of(F.col("id"))))]
     for model_id in range(1, 6):
         drawn, model = np.array([model_id in bag for bag in bags]), of_model(ensemble, model_id)
@@ -66,8 +67,8 @@ def test_each_bagged_model_learns_only_its_own_lines(spark, data_dir, tmp_path):
 
 def test_models_are_trained_from_exchanged_subsamples(spark, small_dir, tmp_path):
     keys, x, y = brute_force.samples(small_dir, "train")
-    drawn = rows_of(samples.bagging_subsamples(spark, small_dir, f"{tmp_path}/bags").select("model_id", "line_no"))
-    models = training.train_on_subsamples(spark, f"{tmp_path}/bags", f"{tmp_path}/models")
+    drawn = rows_of(samples.bagging_subsamples(spark, small_dir).select("model_id", "line_no"))
+    models = training.keyed_subsample_training(spark, small_dir, str(tmp_path))
     for model_id in range(1, 6):
         own = np.isin(keys, [line_no for model, line_no in drawn if model == model_id])
         assert_allclose(vector(of_model(models, model_id)), brute_force.sgd(x[own], y[own])[0], atol=1e-12)
@@ -77,7 +78,7 @@ def test_the_penalty_shrinks_every_wide_weight_at_every_line(spark, tables, tmp_
     train, test = (brute_force.sample_rows(tables, name) for name in ("wide_train", "wide_test"))
     seen = np.unique([idx for row in train + test for idx in row[2]])
     (_, x, y), (_, test_x, test_y) = (
-        brute_force.dense([(key, label, np.searchsorted(seen, ids), values) for key, label, ids, values in rows], len(seen))
+        brute_force.dense([(*row[:2], np.searchsorted(seen, row[2]), row[3]) for row in rows], len(seen))
         for rows in (train, test)
     )
     expected, _ = brute_force.sgd(x, y, 0.01, 0.001)
@@ -121,7 +122,8 @@ def test_averaged_descent_mixes_its_shards_by_size(spark, small_dir):
 def test_averaged_descent_ranks_unseen_samples_as_well_as_one_pass(spark, data_dir):
     (_, x, y), (_, unseen, labels) = (brute_force.samples(data_dir, name) for name in ("train", "validate"))
     averaged = vector(training.averaged_sgd_training(spark, data_dir))
-    assert brute_force.auc(unseen @ averaged, labels) > brute_force.auc(unseen @ brute_force.sgd(x, y)[0], labels) - 0.01
+    one_pass, _ = brute_force.sgd(x, y)
+    assert brute_force.auc(unseen @ averaged, labels) > brute_force.auc(unseen @ one_pass, labels) - 0.01
 
 
 def test_saved_models_go_on_learning_and_never_learn_a_line_twice(spark, tables, tmp_path):
@@ -143,7 +145,8 @@ def test_events_become_ensemble_scores_and_a_test_auc(spark, tables, tmp_path):
     lines = connect(tables).sql(feature_etl_sql.COUNT_SAMPLES).order("patient_id").fetchall()
     pairs = [np.array([pair.split(":") for pair in line.split()[1:]], float) for _, _, line, _ in lines]
     width = int(max(row[-1, 0] for row in pairs)) + 1
-    _, x, y = brute_force.dense([(0, line[1], row[:, 0].astype(int), row[:, 1]) for line, row in zip(lines, pairs)], width)
+    sparse = [(*line[:2], row[:, 0].astype(int), row[:, 1]) for line, row in zip(lines, pairs)]
+    _, x, y = brute_force.dense(sparse, width)
 
     scored = rows_of(prediction.events_to_ensemble_job(spark, tables, str(tmp_path)))
     assert [row[:3] for row in scored] == [(patient, label, subset) for patient, label, _, subset in lines]

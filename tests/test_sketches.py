@@ -27,8 +27,8 @@ def test_patients_per_code(spark, tables):
 
 def test_repeated_rows_leave_patient_estimates_unchanged(spark, data_dir):
     events = cohorts.with_cohort(*events_and_deaths(spark, data_dir))
-    once, twice = (cohorts.approx_patients_per_code(rows).drop("event_count") for rows in (events, events.union(events)))
-    assert rows_of(once) == rows_of(twice)
+    once, twice = map(cohorts.approx_patients_per_code, (events, events.union(events)))
+    assert rows_of(once.drop("event_count")) == rows_of(twice.drop("event_count"))
 
 
 def test_utilization_quantiles(spark, tables):
@@ -63,9 +63,8 @@ def test_frequent_codes_are_found_among_far_more_codes_than_the_sketch_holds(spa
 
 
 def test_model_auc(spark, tables):
-    exact = connect(tables).sql(
-        f"WITH {SCORES} SELECT model_id, file_name, list(probability), list(label) FROM scores GROUP BY ALL ORDER BY 1, 2"
-    )
+    exact = connect(tables).sql(f"""WITH {SCORES}
+        SELECT model_id, file_name, list(probability), list(label) FROM scores GROUP BY ALL ORDER BY 1, 2""")
     estimated = rows_of(evaluation.approx_model_auc(spark, tables))
     for found, (model_id, file_name, scores, labels) in zip(estimated, exact.fetchall(), strict=True):
         assert found[:4] == (model_id, file_name, sum(labels), labels.count(0))
@@ -74,5 +73,6 @@ def test_model_auc(spark, tables):
 
 @pytest.mark.parametrize("gap", [1e-7, 1e-14])
 def test_auc_bins_are_refined_when_scores_crowd_together(spark, gap):
-    scores = spark.createDataFrame([(1, int(n >= 50), 0.5 + n * gap) for n in range(100)], ["model_id", "label", "probability"])
+    rows = [(1, int(n >= 50), 0.5 + n * gap) for n in range(100)]
+    scores = spark.createDataFrame(rows, ["model_id", "label", "probability"])
     assert rows_of(metrics.approx_area_under_roc(scores, ["model_id"])) == [(1, 50, 50, 1.0)]

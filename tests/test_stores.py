@@ -93,6 +93,8 @@ def test_models_stay_old_after_a_stop_and_then_learn_only_new_lines(spark, small
     assert_same_rows(rows_of(store.weights()), rows_of(merges.model_store_retrain(spark, small_dir).drop("old_weight")))
 
 
-@pytest.mark.parametrize("merge", [merges.feature_map_upsert, merges.count_features_feed_merge, merges.death_notice_merge])
+@pytest.mark.parametrize(
+    "merge", [merges.feature_map_upsert, merges.count_features_feed_merge, merges.death_notice_merge]
+)
 def test_merging_again_changes_nothing(spark, edge_dir, tmp_path, merge):
     assert rows_of(merge(spark, edge_dir, str(tmp_path))) == rows_of(merge(spark, edge_dir, str(tmp_path)))

@@ -11,23 +11,23 @@ from cohortloom.sources.tables import read_table, stream_table
 from cohortloom.stores.count_features import CountFeatureStore
 from cohortloom.streaming import (
     alerts,
-    final_results_sql,
     model_quality,
     online_learning,
     patient_summary,
     phenotype_labels,
     window_features,
 )
+from cohortloom.streaming import final_results_sql as stated
 from tests import brute_force
 from tests.support import add_file, arrow_table, assert_matches_sql, day, failing_publication, rows_of, write_tables
 
 # Each job's SQL, streamed tables and static tables.
 STREAMS = {
-    alerts.stream_ensemble_alerts: (final_results_sql.ENSEMBLE_ALERTS, ["sample_lines"], ["model_weights"]),
-    model_quality.stream_daily_model_quality: (final_results_sql.DAILY_MODEL_QUALITY, ["sample_lines"], ["model_weights"]),
-    patient_summary.stream_feed_patient_summary: (final_results_sql.FEED_PATIENT_SUMMARY, ["event_feed"], ["mortality"]),
-    window_features.stream_window_features: (final_results_sql.WINDOW_FEATURES, ["patient_events"], ["mortality"]),
-    phenotype_labels.stream_phenotype_labels: (final_results_sql.PHENOTYPE_LABELS, Exports._fields, ["code_lists"]),
+    alerts.stream_ensemble_alerts: (stated.ENSEMBLE_ALERTS, ["sample_lines"], ["model_weights"]),
+    model_quality.stream_daily_model_quality: (stated.DAILY_MODEL_QUALITY, ["sample_lines"], ["model_weights"]),
+    patient_summary.stream_feed_patient_summary: (stated.FEED_PATIENT_SUMMARY, ["event_feed"], ["mortality"]),
+    window_features.stream_window_features: (stated.WINDOW_FEATURES, ["patient_events"], ["mortality"]),
+    phenotype_labels.stream_phenotype_labels: (stated.PHENOTYPE_LABELS, Exports._fields, ["code_lists"]),
 }
 every_stream = pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 
