@@ -37,10 +37,13 @@ class PinnedRows(NamedTuple):
     height: int
     entries: int
 
+    def tasks(self) -> int:
+        """How many tasks the rows can keep busy. More would only add their overhead to every pass."""
+        worthwhile = math.ceil(self.entries / limits.task_entries(self.frame.sparkSession))
+        return max(min(worthwhile, self.frame.rdd.getNumPartitions()), 1)
+
     def compacted(self) -> DataFrame:
-        """The rows in no more partitions than they can keep busy, since every task costs each pass a little."""
-        tasks = math.ceil(self.entries / limits.task_entries(self.frame.sparkSession))
-        return self.frame.coalesce(max(tasks, 1))
+        return self.frame.coalesce(self.tasks())
 
 
 class Block(NamedTuple):

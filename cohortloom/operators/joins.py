@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom import limits
@@ -19,23 +19,17 @@ def lookup_join(rows: DataFrame, table: DataFrame | Sized, on: str | list[str],
     by a shuffle in which each hot key is spread over many tasks. That path reads ``rows`` twice, so pin them
     if they are costly to compute.
     """
-    keys = [on] if isinstance(on, str) else on
+    spark, keys = rows.sparkSession, [on] if isinstance(on, str) else on
     sized = table if isinstance(table, Sized) else pin_sized(table)
-    if sized.bytes <= limits.broadcast_bytes(rows.sparkSession):
+    if sized.bytes <= limits.broadcast_bytes(spark):
         return rows.join(F.broadcast(sized.frame), keys, how)
-    hot = _hot_keys(rows, keys)
+    # If a task's share of the table is as small as a broadcast, hashing it spares sorting the far larger ``rows``.
+    shares_fit = sized.bytes <= limits.broadcast_bytes(spark) * limits.shuffle_partitions(spark)
+    method, hot = "shuffle_hash" if shares_fit else "merge", _hot_keys(rows, keys)
     if not hot.rows:
-        return rows.join(sized.frame, keys, how)
-
-    def with_ways(side: DataFrame) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(*keys)).join(F.broadcast(hot.frame), "_key", "left")
-        return marked.select(*side.columns, F.coalesce("_ways", F.lit(1)).alias("_ways"))
-
-    # The input partition is the salt: it separates identical rows, and a retried task draws it again unchanged.
-    salted = with_ways(rows).withColumn("_salt", F.spark_partition_id() % F.col("_ways")).drop("_ways")
-    same_types = sized.frame.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
-    copied = with_ways(same_types).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1)))
-    return salted.join(copied.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
+        return rows.join(sized.frame.hint(method), keys, how)
+    salted, copied = _salt(rows, sized.frame, keys, hot.frame)
+    return salted.join(copied.hint(method), [*keys, "_salt"], how).drop("_salt")
 
 
 def many_to_many_join(left: Sized, right: Sized, on: str) -> DataFrame:
@@ -54,6 +48,21 @@ def many_to_many_join(left: Sized, right: Sized, on: str) -> DataFrame:
     return usual.unionByName(lookup_join(part(small, "left_semi"), part(large, "left_semi"), on))
 
 
+def _salt(rows: DataFrame, table: DataFrame, keys: list[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give each of the rows one ``_salt``, and copy each row of the table to all salts that its key can have.
+
+    The input partition is the salt: it separates identical rows, and a retried task draws it again unchanged.
+    """
+    fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    ways = F.coalesce("_ways", F.lit(1))
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.withColumn("_key", fingerprint).join(F.broadcast(hot), "_key", "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    return with_salt(rows, F.spark_partition_id() % ways), with_salt(table, F.explode(F.sequence(F.lit(0), ways - 1)))
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> Sized:
     """Fingerprints of the heaviest keys, each with the number of tasks it deserves.
 

@@ -87,7 +87,8 @@ def train_averaged(
     """
     rows = pin_rows(samples.select(key, "label", "indices", "feature_values"))
     shard = F.pmod(F.xxhash64(key), F.lit(max(math.ceil(rows.height / shard_size), 1)))
-    shards = rows.frame.groupBy(shard).applyInArrow(lambda lines: pa.table(pack(_in_order(lines, key))), PACKED)
+    dealt = rows.frame.withColumn("shard", shard).repartition(rows.tasks(), "shard")
+    shards = dealt.groupBy("shard").applyInArrow(lambda lines: pa.table(pack(_in_order(lines, key))), PACKED)
     weights = np.zeros(width)
     with Passes(shards) as passes:
         for _ in range(epochs if rows.height else 0):
