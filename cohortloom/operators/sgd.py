@@ -22,7 +22,7 @@ from cohortloom import limits
 from cohortloom.operators.blocks import PACKED, Block, Passes, PinnedRows, pack, pin_rows
 from cohortloom.operators.frames import small_table
 from cohortloom.operators.scoring import WEIGHTS
-from cohortloom.scratch import scratch_path
+from cohortloom.scratch import pin, scratch_path
 
 LEG_RESULT = f"{WEIGHTS}, position bigint, label int, probability double"
 TASKS_PER_LEG = 16
@@ -66,7 +66,8 @@ def train(
         return _run_leg(*models[slot[0].as_py()], lines, held)
 
     learner = F.explode(model_ids if bags is None else bags).alias("model_id")
-    weights = small_table(spark, WEIGHTS) if start is None else start.select("model_id", "idx", "weight")
+    # The optimizer would fold a plainly empty table away and the chosen partitioning with it, so that one is pinned.
+    weights = pin(small_table(spark, WEIGHTS)) if start is None else start.select("model_id", "idx", "weight")
     folder = scratch_path(spark, "sgd")
     for number, leg in enumerate(_legs(rows, order)):
         lines = leg.select(learner, F.col(order).alias("position"), "label", "indices", "feature_values")
@@ -107,12 +108,13 @@ def descend(block: Block, weights: np.ndarray, step: Step) -> tuple[np.ndarray,
     probabilities, first = [], 0
     for last, label in zip(np.cumsum(block.lengths).tolist(), block.labels.tolist()):
         indices, values = block.indices[first:last], block.values[first:last]
-        margin = scale * float(values.dot(held.take(indices)))
+        own = held[indices]
+        margin = scale * float(own.dot(values))
         probability = 1 / (1 + math.exp(-margin)) if margin > -700 else 0.0
         scale *= shrink
         if not 1e-100 < abs(scale) < 1e100:
-            held, scale = held * scale, 1.0
-        np.add.at(held, indices, values * (step.eta * (label - probability) / scale))
+            held, own, scale = held * scale, own * scale, 1.0
+        held[indices] = own + values * (step.eta * (label - probability) / scale)
         probabilities.append(probability)
         first = last
     return held * scale, np.array(probabilities, np.float64)
@@ -147,7 +149,8 @@ def _run_leg(model_id: int, step: Step, lines: pa.Table, held: pa.Table) -> pa.T
         return _leg_result(model_id, held.select(["idx", "weight"]))
     batch = _in_order(lines, "position")
     block, known = Block.of(batch), held["idx"].to_numpy()
-    features, slots = np.unique(np.concatenate([known, block.indices]), return_inverse=True)
+    numbered = pa.array(np.concatenate([known, block.indices])).dictionary_encode()
+    features, slots = numbered.dictionary, numbered.indices.to_numpy().astype(np.int64)
     weights = np.zeros(len(features))
     weights[slots[: len(known)]] = held["weight"].to_numpy()
     weights, probabilities = descend(block._replace(indices=slots[len(known) :]), weights, step)

@@ -55,9 +55,10 @@ class ModelStore:
         if number < self.versions.last_number():
             return
         rows = pin_rows(samples.select("line_no", "label", "indices", "feature_values"))
+        start = self.weights() if self.versions.published() else None
 
         def write(folder: str) -> None:
-            training = sgd.train(rows, dict.fromkeys(model_ids, self.step), start=self.weights())
+            training = sgd.train(rows, dict.fromkeys(model_ids, self.step), start=start)
             run_together(
                 self.spark,
                 [

@@ -66,20 +66,17 @@ def logistic_objective(x, y, weights, intercept) -> float:
 
 
 def fit_logistic(x, y) -> tuple[np.ndarray, float]:
-    """The exact optimum, by Newton's method on the features that occur."""
-    used = np.flatnonzero(x.any(axis=0))
-    design, penalty = np.column_stack([x[:, used], np.ones(len(x))]), np.append(np.ones(len(used)), 0)
-    theta = np.zeros(len(penalty))
+    """The exact optimum, by Newton's method on the weights written as a combination of the rows."""
+    kernel, shares, intercept = x @ x.T, np.zeros(len(x)), 0.0
     for _ in range(50):
-        p = sigmoid(design @ theta)
-        slope = design.T @ (p - y) + penalty * theta
-        if np.abs(slope).max() < 1e-6:
-            break
-        weighted = design * np.sqrt(p * (1 - p))[:, None]
-        theta -= np.linalg.solve(weighted.T @ weighted + np.diag(penalty), slope)
-    weights = np.zeros(x.shape[1])
-    weights[used] = theta[:-1]
-    return weights, theta[-1]
+        p = sigmoid(kernel @ shares + intercept)
+        misses = np.append(shares + p - y, shares.sum())
+        if np.abs(misses).max() < 1e-8:
+            return shares @ x, intercept
+        slopes = (p * (1 - p))[:, None]
+        step = np.linalg.solve(np.block([[np.eye(len(x)) + slopes * kernel, slopes], [np.ones(len(x)), 0]]), misses)
+        shares, intercept = shares - step[:-1], intercept - step[-1]
+    raise ArithmeticError("Newton's method did not converge")
 
 
 def squared_hinge_objective(x, y, weights, intercept) -> float:
