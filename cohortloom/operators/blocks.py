@@ -8,6 +8,7 @@ executor costs only the repacking of its own blocks.
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -102,7 +103,8 @@ class Passes:
     """A context in which packed blocks stay cached, so that ``total`` can pass over them again and again."""
 
     def __init__(self, packed: DataFrame) -> None:
-        self.packed = packed
+        # Spark shares one cache among equal plans. The tag keeps a fit that ends from evicting another fit's blocks.
+        self.packed = packed.withColumn("tag", F.lit(uuid.uuid4().hex))
 
     @classmethod
     def over(cls, rows: PinnedRows, label: Column | None = None) -> Passes:
@@ -149,10 +151,10 @@ def project(rows: DataFrame, key: str, name: str, kernel: Callable[[Block], np.n
     return rows.select(key, "indices", "feature_values").mapInArrow(lambda batches: map(apply, batches), schema)
 
 
-def _sum_partition(batches, kernel, length):
+def _sum_partition(batches: Iterator[pa.RecordBatch], kernel: Callable, length: int) -> Iterator[pa.RecordBatch]:
     total, part = np.zeros(length), TaskContext.get().partitionId()
     for batch in batches:
-        for buffers in zip(*batch.columns):
+        for buffers in zip(*batch.select(Block._fields).columns):
             block = Block(*(np.frombuffer(raw.as_buffer(), kind) for raw, kind in zip(buffers, PACKED_TYPES)))
             total += np.concatenate([np.ravel(array) for array in kernel(block)])
     for chunk in range(0, length, CHUNK_LENGTH):
@@ -160,6 +162,6 @@ def _sum_partition(batches, kernel, length):
         yield pa.RecordBatch.from_pydict({"part": [part], "chunk": [chunk], "total": [values]})
 
 
-def _sum_group(key, group):
+def _sum_group(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
     values = sum(np.frombuffer(raw.as_buffer()) for raw in group["total"]).tobytes()
     return pa.table({"part": [key[0]], "chunk": [key[1]], "total": [values]})

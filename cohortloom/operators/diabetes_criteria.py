@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.operators.frames import small_table
@@ -43,13 +45,7 @@ ABNORMAL_FROM = {
 }
 
 
-def standard_criteria(spark: SparkSession) -> DataFrame:
-    """The standard criteria as code lists."""
-    rows = [(list_name, entry) for list_name, entries in STANDARD_CRITERIA.items() for entry in entries]
+def standard_criteria(spark: SparkSession, except_for: Container[str] = ()) -> DataFrame:
+    """The standard criteria as code lists, without those that the caller defines itself."""
+    rows = [(name, entry) for name, entries in STANDARD_CRITERIA.items() if name not in except_for for entry in entries]
     return small_table(spark, "list_name string, entry string", *zip(*rows))
-
-
-def with_standard_criteria(code_lists: DataFrame) -> DataFrame:
-    """Complete code lists with the standard version of each criterion that they do not define."""
-    missing = standard_criteria(code_lists.sparkSession).join(code_lists, "list_name", "left_anti")
-    return code_lists.unionByName(missing)

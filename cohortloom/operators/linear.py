@@ -69,28 +69,17 @@ def fit(
     A fit ends once its objective is estimated to lie within the share ``tolerance`` of the minimum.
     """
     signs = F.array(*(F.when(part, 2.0 * F.col("label") - 1).otherwise(0.0) for part in parts))
-    searches = {number: Search(1 + width, tolerance) for number in range(len(parts))}
-    models: dict[int, LinearModel] = {}
+    fits = [_Fit(width, tolerance) for _ in parts]
     with Passes.over(rows, signs) as passes:
         for pass_no in range(MAX_PASSES):
-            trials = {number: search.trial for number, search in searches.items() if number not in models}
+            trials = {number: one.search.trial for number, one in enumerate(fits) if one.model is None}
             if not trials:
-                return [models[number] for number in searches]
+                return [one.model for one in fits]
             with_curvature = pass_no in CURVATURE_PASSES
             kernel = functools.partial(_sum_losses, trials=trials, loss=loss, c=c, with_curvature=with_curvature)
-            totals, sums = passes.totals(kernel, (len(trials), 3), (len(trials), 3 if with_curvature else 1, 1 + width))
-            if not np.isfinite(sums).all():
-                raise ArithmeticError("feature values are too large to be squared")
-            if with_curvature:
-                flatteners = {number: _flattener(*curvature) for number, curvature in zip(trials, sums[:, 1:])}
-            for number, (summed_loss, size, balance), slopes in zip(trials, totals, sums[:, 0]):
-                if abs(balance) == size:
-                    models[number] = LinearModel(np.zeros(width), CERTAIN * float(np.sign(balance)))
-                    continue
-                search, weights = searches[number], np.append(0, trials[number][1:])
-                search.report(summed_loss + weights @ weights / 2, slopes + weights, flatteners[number])
-                if search.done:
-                    models[number] = LinearModel(search.best[1:], float(search.best[0]))
+            shapes = (len(trials), 3), (len(trials), 3 if with_curvature else 1, 1 + width)
+            for number, totals, per_parameter in zip(trials, *passes.totals(kernel, *shapes)):
+                fits[number].advance(*totals, *per_parameter)
     raise ArithmeticError(f"the linear model did not converge in {MAX_PASSES} passes")
 
 
@@ -129,9 +118,37 @@ def cross_validate(rows: PinnedRows, width: int, key: str, tests: Sequence[Colum
     )
 
 
-def _sum_losses(block: Block, trials: Mapping[int, np.ndarray], loss: Loss, c: float, with_curvature: bool):
-    """Per trial model, whose first parameter is the intercept: loss, rows and label balance; and per parameter
-    the slope and, if asked for, the feature and its square weighted by curvature."""
+class _Fit:
+    """The search for one model. Its parameters are the intercept and then the weights."""
+
+    def __init__(self, width: int, tolerance: float) -> None:
+        self.search = Search(1 + width, tolerance)
+        self.flatten: Callable[[np.ndarray], np.ndarray] | None = None
+        self.model: LinearModel | None = None
+
+    def advance(self, loss: float, rows: float, balance: float, slopes: np.ndarray, *curvature: np.ndarray) -> None:
+        """Take what a pass summed for the trial parameters, and set ``model`` if that ends the search."""
+        if abs(balance) == rows:
+            self.model = LinearModel(np.zeros(len(slopes) - 1), CERTAIN * float(np.sign(balance)))
+            return
+        if not np.isfinite([slopes, *curvature]).all():
+            raise ArithmeticError("feature values are too large to be squared")
+        if curvature:
+            self.flatten = _flattener(*curvature)
+        penalized = np.append(0, self.search.trial[1:])
+        self.search.report(loss + penalized @ penalized / 2, slopes + penalized, self.flatten)
+        if self.search.done:
+            self.model = LinearModel(self.search.best[1:], float(self.search.best[0]))
+
+
+def _sum_losses(
+    block: Block, trials: Mapping[int, np.ndarray], loss: Loss, c: float, with_curvature: bool
+) -> tuple[np.ndarray, np.ndarray]:
+    """A block's sums for each trial model.
+
+    The first array holds loss, rows and positives minus negatives. The second holds, per parameter, the slope and
+    optionally the feature and its square, both weighted by the loss's curvature.
+    """
     signs = block.labels.reshape(len(block.lengths), -1)[:, list(trials)]
     parameters, used = np.column_stack(list(trials.values())), np.abs(signs)
     losses, slopes, curvatures = loss(signs * (parameters[0] + block.times(parameters[1:])))

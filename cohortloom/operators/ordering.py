@@ -17,29 +17,29 @@ from cohortloom.scratch import Sized, pin, pin_observing, total_bytes
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> Sized:
     """Add consecutive numbers in ascending ``order``. Sorting reads ``rows`` twice, so pin costly ones."""
-    return number_runs(rows.orderBy(*order), F.spark_partition_id(), name, start)
+    return number_runs(rows.orderBy(*order).withColumn("_range", F.spark_partition_id()), "_range", name, start)
 
 
-def number_runs(rows: DataFrame, run: Column, name: str, start: int = 0) -> Sized:
-    """Add consecutive numbers to rows that already lie in order within runs, such as the splits of a file.
+def number_runs(rows: DataFrame, run: str, name: str, start: int = 0) -> Sized:
+    """Replace the column ``run`` by consecutive numbers, where rows already lie in order within each run.
 
-    The rows of one ``run`` must be adjacent in one partition; runs are numbered in ascending order of ``run``.
+    A run, such as one split of a file, must be adjacent rows of one partition. Runs are taken in ascending order.
     """
     tagged, seen = pin_observing(
-        rows.withColumns({"_run": run, "_serial": F.monotonically_increasing_id()}),
+        rows.withColumn("_serial", F.monotonically_increasing_id()),
         rows=F.count("*"),
         bytes=total_bytes(rows),
         first=F.min("_serial"),
-        several=F.min("_run") != F.max("_run"),
+        several=F.min(run) != F.max(run),
     )
     if seen["several"]:
-        runs = tagged.groupBy("_run").agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
-        shift = F.sum("rows").over(Window.orderBy("_run")) - 1 - F.col("last")
-        tagged = lookup_join(tagged, runs.select("_run", shift.alias("_shift")), "_run")
+        runs = tagged.groupBy(run).agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
+        shift = F.sum("rows").over(Window.orderBy(run)) - 1 - F.col("last")
+        tagged = lookup_join(tagged, runs.select(run, shift.alias("_shift")), run)
     else:
         tagged = tagged.withColumn("_shift", F.lit(-(seen["first"] or 0)))
     numbered = tagged.select(*rows.columns, (F.col("_serial") + F.col("_shift") + start).alias(name))
-    return Sized(numbered, seen["rows"], seen["bytes"] + 8 * seen["rows"])
+    return Sized(numbered.drop(run), seen["rows"], seen["bytes"])
 
 
 def running_totals(rows: Sized, by: Sequence[str], order: Column, totals: Mapping[str, str]) -> DataFrame:

@@ -40,19 +40,15 @@ def score_cells(
     """
     model_ids = model_ids_of(weights) if model_ids is None else model_ids
     columns = {f"_weight_{slot}": model_id for slot, model_id in enumerate(model_ids)}
-    pivoted = weights.groupBy("idx").agg(
-        F.count("*").alias("_models"),
-        *(
-            (F.max(F.when(F.col("model_id") == model_id, F.col("weight"))) * HEADROOM).alias(column)
-            for column, model_id in columns.items()
-        ),
-    )
+    of_model = {column: F.when(F.col("model_id") == model_id, F.col("weight")) for column, model_id in columns.items()}
+    side_by_side = F.struct(*((F.max(weight) * HEADROOM).alias(column) for column, weight in of_model.items()))
+    pivoted = weights.groupBy("idx").agg(side_by_side.alias("weights")).select("idx", "weights.*")
     margins = (
         F.struct(F.lit(model_id).cast("long"), or_zero(F.sum(F.col(column) * F.col("feature_value"))) / HEADROOM)
         for column, model_id in columns.items()
     )
     sums = (
-        lookup_join(cells, pivoted.drop("_models"), "idx", "left")
+        lookup_join(cells, pivoted, "idx", "left")
         .groupBy(*keys)
         .agg(
             F.count("idx").cast("int").alias("feature_count"),

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.numeric import first_largest
 from cohortloom.operators import kmeans, matrix, member_features, mixture, nmf, pca, phenotype, purity
-from cohortloom.operators.diabetes_criteria import with_standard_criteria
 from cohortloom.operators.frames import small_table, union_all
 from cohortloom.operators.joins import lookup_join
 from cohortloom.operators.points import reduced_points
@@ -102,7 +101,8 @@ def compare_clusterings(spark: SparkSession, input_dir: str) -> DataFrame:
     The folder holds the four CSV exports and the allow-lists ``dx_allow.txt``, ``med_allow.txt`` and
     ``lab_allow.txt``. A criterion of the phenotype is the standard one unless the folder has a list for it too.
     """
-    exports, code_lists = pinned_exports(read_export_files(spark, input_dir)), read_list_files(spark, input_dir)
+    exports = pinned_exports(read_export_files(spark, input_dir))
+    code_lists = read_list_files(spark, input_dir, standard_defaults=True)
 
     def cluster(feature_set: str, allow_lists: DataFrame | None) -> DataFrame:
         features = matrix.build(member_features.features(exports, allow_lists))
@@ -113,7 +113,7 @@ def compare_clusterings(spark: SparkSession, input_dir: str) -> DataFrame:
         [
             functools.partial(cluster, "all", None),
             functools.partial(cluster, "filtered", code_lists),
-            lambda: pin_sized(phenotype.labels(exports, with_standard_criteria(code_lists))),
+            lambda: pin_sized(phenotype.labels(exports, code_lists)),
         ],
     )
     run = ["feature_set", "method"]

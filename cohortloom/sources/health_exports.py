@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortloom.operators.diabetes_criteria import standard_criteria
 from cohortloom.operators.frames import small_table
 from cohortloom.operators.records import Exports
 from cohortloom.scratch import pin
@@ -44,11 +45,14 @@ def pinned_exports(exports: Exports) -> Exports:
     return Exports(*run_together(exports.encounters.sparkSession, pins))
 
 
-def read_list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every ``<list_name>.txt`` in a folder, one entry per line, as rows of (list_name, entry)."""
-    lists = small_table(spark, CODE_LISTS)
-    for path in files.find(spark, folder, "*.txt"):
-        name = path.rsplit("/", 1)[-1].removesuffix(".txt")
+def read_list_files(spark: SparkSession, folder: str, standard_defaults: bool = False) -> DataFrame:
+    """Every ``<list_name>.txt`` in a folder, one entry per line, as rows of (list_name, entry).
+
+    With ``standard_defaults``, each diabetes criterion that has no file is added in its standard form.
+    """
+    paths = {path.rsplit("/", 1)[-1].removesuffix(".txt"): path for path in files.find(spark, folder, "*.txt")}
+    lists = standard_criteria(spark, except_for=paths) if standard_defaults else small_table(spark, CODE_LISTS)
+    for name, path in paths.items():
         lists = lists.union(spark.read.text(path).select(F.lit(name), "value"))
     return lists
 

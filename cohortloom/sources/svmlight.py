@@ -74,10 +74,10 @@ def read_samples(spark: SparkSession, path: str, width: int = WIDTH, key: str |
     Files are taken in order of their names, and the numbers do not depend on how Spark splits them. If a ``key``
     is named, each line starts with that number and a tab.
     """
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    lines = spark.read.text(path).select(F.col("value").alias("line"), place.alias("_place"))
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start")
+    lines = spark.read.text(path).select(F.col("value").alias("line"), split.alias("split"))
     samples = valid_samples(_split_key(lines, key, "\t") if key else lines, width)
-    return number_runs(samples, F.col("_place"), "line_no", start=1).frame.drop("_place")
+    return number_runs(samples, "split", "line_no", start=1).frame
 
 
 def read_keyed_lines(spark: SparkSession, path: str, key: str, separator: str = "\t") -> DataFrame:
