@@ -89,8 +89,12 @@ class Block(NamedTuple):
             yield dense
 
 
+def entry_count() -> Column:
+    return or_zero(F.sum(F.size("indices") + 1))
+
+
 def pin_rows(rows: DataFrame) -> PinnedRows:
-    pinned, seen = pin_observing(rows, height=F.count("*"), entries=or_zero(F.sum(F.size("indices") + 1)))
+    pinned, seen = pin_observing(rows, height=F.count("*"), entries=entry_count())
     return PinnedRows(pinned, seen["height"], seen["entries"])
 
 

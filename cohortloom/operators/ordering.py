@@ -7,6 +7,8 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,9 +35,7 @@ def number_runs(rows: DataFrame, run: str, name: str, start: int = 0) -> Sized:
         several=F.min(run) != F.max(run),
     )
     if seen["several"]:
-        runs = tagged.groupBy(run).agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
-        shift = F.sum("rows").over(Window.orderBy(run)) - 1 - F.col("last")
-        tagged = lookup_join(tagged, runs.select(run, shift.alias("_shift")), run)
+        tagged = lookup_join(tagged, _run_shifts(tagged, run), run)
     else:
         tagged = tagged.withColumn("_shift", F.lit(-(seen["first"] or 0)))
     numbered = tagged.select(*rows.columns, (F.col("_serial") + F.col("_shift") + start).alias(name))
@@ -64,3 +64,11 @@ def running_totals(rows: Sized, by: Sequence[str], order: Column, totals: Mappin
     within = so_far(lookup_join(ranged, earlier, run), run, order)
     overall = ((F.col(name) + F.col(f"_earlier_{name}")).alias(name) for name in totals)
     return within.select(*rows.frame.columns, *overall)
+
+
+def _run_shifts(tagged: DataFrame, run: str) -> Sized:
+    """What to add to each run's serial numbers. There are no more runs than splits, which Spark has listed anyway."""
+    summary = tagged.groupBy(run).agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
+    runs = summary.toArrow().sort_by(run)
+    shifts = pa.table({run: runs[run], "_shift": np.cumsum(runs["rows"]) - 1 - runs["last"].to_numpy()})
+    return Sized(tagged.sparkSession.createDataFrame(shifts), shifts.num_rows, shifts.nbytes)

@@ -73,6 +73,7 @@ def ensemble(scores: DataFrame, keys: Sequence[str] = ("line_no", "label")) -> D
     return (
         scores.groupBy(*keys)
         .agg(
+            F.count("*").alias("models"),
             F.avg("probability").alias("probability"),
             F.min("probability").alias("min_probability"),
             F.max("probability").alias("max_probability"),

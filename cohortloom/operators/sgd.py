@@ -60,7 +60,8 @@ def train(
 
     def one_task_per_model(frame: DataFrame) -> GroupedData:
         slotted = frame.withColumn("slot", (F.array_position(model_ids, F.col("model_id")) - 1).cast("int"))
-        return slotted.where("slot >= 0").repartitionById(max(len(models), 1), "slot").groupBy("slot")
+        # Spark would shuffle a lone partition once more, so there are at least two.
+        return slotted.where("slot >= 0").repartitionById(max(len(models), 2), "slot").groupBy("slot")
 
     def run_leg(slot, lines, held):
         return _run_leg(*models[slot[0].as_py()], lines, held)
@@ -123,7 +124,8 @@ def descend(block: Block, weights: np.ndarray, step: Step) -> tuple[np.ndarray,
 def with_unseen_features(weights: DataFrame, model_ids: list[int], width: int) -> DataFrame:
     """Every ``idx`` from 0 to ``width`` - 1 of every model, with weight 0 where the model has none."""
     models = F.explode(F.lit(model_ids).cast("array<bigint>")).alias("model_id")
-    every = weights.sparkSession.range(width).select(models, F.col("id").alias("idx"))
+    tasks = math.ceil(width / limits.task_rows(weights.sparkSession))
+    every = weights.sparkSession.range(0, width, numPartitions=tasks).select(models, F.col("id").alias("idx"))
     return every.join(weights, ["model_id", "idx"], "left").withColumn("weight", F.coalesce("weight", F.lit(0.0)))
 
 

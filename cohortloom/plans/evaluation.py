@@ -21,7 +21,7 @@ def saved_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved models' mean probability for each sample, with their extremes and votes."""
-    return scoring.ensemble(_scores(spark, data_dir, "train", "validate"))
+    return scoring.ensemble(_scores(spark, data_dir, "train", "validate")).drop("models")
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def model_roc(
     spark: SparkSession, model_path: str, sample_path: str, result_path: str, width: int = WIDTH
 ) -> DataFrame:
     """Write, as Parquet, each saved model's ROC curve on an SVMLight file, with the area under it."""
-    scores = scoring.score(read_samples(spark, sample_path, width), load_models(spark, model_path))
+    scores = scoring.score(read_samples(spark, sample_path, width).frame, load_models(spark, model_path))
     return write_table(metrics.roc_curve(scores, ["model_id"]), result_path)
 
 
@@ -61,8 +61,8 @@ def ensemble_roc(
     spark: SparkSession, model_path: str, sample_path: str, result_path: str, width: int = WIDTH
 ) -> DataFrame:
     """Write, as Parquet, the ROC curve and area of the mean probability of all models in a folder."""
-    scores = scoring.score(read_samples(spark, sample_path, width), load_models(spark, model_path))
-    return write_table(metrics.roc_curve(scoring.ensemble(scores)), result_path)
+    scores = scoring.score(read_samples(spark, sample_path, width).frame, load_models(spark, model_path))
+    return write_table(metrics.roc_curve(scoring.ensemble(scores), ["models"]).drop("models"), result_path)
 
 
 def _scores(spark: SparkSession, data_dir: str, *file_names: str) -> DataFrame:

@@ -126,4 +126,4 @@ def _write_scores(spark: SparkSession, samples: str, models: str, folder: str) -
 
 
 def _write_roc(scores: DataFrame, folder: str) -> None:
-    metrics.roc_curve(scores.where(F.col("subset") == "testing")).write.parquet(folder)
+    metrics.roc_curve(scores.where(F.col("subset") == "testing"), ["subset"]).write.parquet(folder)

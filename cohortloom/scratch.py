@@ -18,7 +18,7 @@ SHARED_FOLDER = "spark.checkpoint.dir"
 
 
 class Sized(NamedTuple):
-    """A checkpointed table with its measured row count and uncompressed size."""
+    """A table that is cheap to read again, with its measured row count and uncompressed size."""
 
     frame: DataFrame
     rows: int

@@ -6,18 +6,22 @@ Spark's ``libsvm`` source will not do: it refuses feature number 0 and fails on
 from __future__ import annotations
 
 import functools
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.numeric import fixed_decimals, is_finite
 from cohortloom.functions.text import NUMBER, matches, to_number
+from cohortloom.operators.blocks import PinnedRows, entry_count
 from cohortloom.operators.frames import compute_once
 from cohortloom.operators.ordering import number_runs
 from cohortloom.operators.splits import SUBSETS
 from cohortloom.session import run_together
 from cohortloom.sources.tables import read_sample_lines
 
+LOG = logging.getLogger(__name__)
+
 # Feature counts of sample files: the supplied dictionary's, and that of files whose name starts with "wide".
 WIDTH = 3190
 WIDE_WIDTH = 299135
@@ -68,16 +72,21 @@ def read_sample_table(spark: SparkSession, data_dir: str, *file_names: str, stre
     return valid_samples(lines, width_of(F.col("file_name")))
 
 
-def read_samples(spark: SparkSession, path: str, width: int = WIDTH, key: str | None = None) -> DataFrame:
-    """The valid samples of a text file or folder, with a ``line_no`` that follows the reading order.
+def read_samples(spark: SparkSession, path: str, width: int = WIDTH, key: str | None = None) -> PinnedRows:
+    """The valid samples of a text file or folder, each with its ``line_no``. Skipped lines are counted in the log.
 
     Files are taken in order of their names, and the numbers do not depend on how Spark splits them. If a ``key``
     is named, each line starts with that number and a tab.
     """
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
-    lines = spark.read.text(path).select(F.col("value").alias("line"), split.alias("split"))
-    samples = valid_samples(_split_key(lines, key, "\t") if key else lines, width)
-    return number_runs(samples, "split", "line_no", start=1).frame
+    text = spark.read.text(path).select(F.col("value").alias("line"), split.alias("split"))
+    parsed = parse_lines(_split_key(text, key, "\t") if key else text, width)
+    lines = number_runs(parsed.drop("line"), "split", "line_no", start=1).frame
+    sizes = {status: size for status, *size in lines.groupBy("status").agg(F.count("*"), entry_count()).collect()}
+    height, entries = sizes.pop("valid", (0, 0))
+    for fault, (count, _) in sorted(sizes.items()):
+        LOG.info("%s: skipped %d lines with the fault '%s'", path, count, fault)
+    return PinnedRows(lines.where(F.col("status") == "valid").drop("status"), height, entries)
 
 
 def read_keyed_lines(spark: SparkSession, path: str, key: str, separator: str = "\t") -> DataFrame:
@@ -126,5 +135,5 @@ def _has_null(indices: Column) -> Column:
 
 def _sortable(digits: Column) -> Column:
     """Digits of any length in a form that sorts as their number does."""
-    significant = F.ltrim(digits, F.lit("0"))
+    significant = F.regexp_replace(digits, "^0+", "")
     return F.struct(F.length(significant), significant)

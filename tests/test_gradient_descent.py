@@ -1,5 +1,6 @@
 """Stochastic and full-batch gradient descent against a plain loop over dense rows."""
 
+import logging
 from pathlib import Path
 
 import numpy as np
@@ -40,6 +41,14 @@ def test_one_model_is_trained_in_reading_order_and_saved(spark, tables, tmp_path
     assert_allclose(vector(load_models(spark, f"{tmp_path}/model")), vector(weights), rtol=0)
 
 
+def test_lines_beyond_the_width_are_skipped_and_reported(spark, tmp_path, caplog):
+    (tmp_path / "train").write_text("1 0:1\n1 1:1 2:1\n0 2:1\n")
+    with caplog.at_level(logging.INFO, logger="cohortloom"):
+        weights = training.train_model(spark, f"{tmp_path}/train", f"{tmp_path}/model", width=2)
+    assert rows_of(weights) == [(0, 0.005), (1, 0.0)]
+    assert "skipped 2 lines with the fault 'width'" in caplog.text
+
+
 @pytest.mark.parametrize("step", [sgd.Step(0.1, 0.05), sgd.Step(0.5, 0.999), sgd.Step(0.5, 1.0)])
 def test_a_relay_of_legs_equals_one_pass(spark, small_dir, step):
     keys, x, y = brute_force.samples(small_dir, "train")
@@ -52,10 +61,12 @@ def test_a_relay_of_legs_equals_one_pass(spark, small_dir, step):
 
 
 def test_each_bagged_model_learns_only_its_own_lines(spark, data_dir, tmp_path):
-    _, x, y = brute_force.samples(data_dir, "train")
+    keys, x, y = brute_force.samples(data_dir, "train")
     path = export_samples(data_dir, "train", tmp_path / "train")
     ensemble = training.train_ensemble(spark, path, f"{tmp_path}/models")
-    bags = [bags for _, bags in rows_of(spark.range(1, len(y) + 1).withColumn("bags", splits.bags_of(F.col("id"))))]
+    written = connect(data_dir).sql("SELECT line_no FROM sample_lines WHERE file_name = 'train' ORDER BY 1").fetchall()
+    by_position = rows_of(spark.range(1, len(written) + 1).withColumn("bags", splits.bags_of(F.col("id"))))
+    bags = [bag for (line_no,), (_, bag) in zip(written, by_position) if line_no in keys]
     for model_id in range(1, 6):
         drawn, model = np.array([model_id in bag for bag in bags]), of_model(ensemble, model_id)
         assert abs(drawn.sum() - 0.4 * len(y)) < 5 * np.sqrt(0.24 * len(y))

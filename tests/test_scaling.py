@@ -80,7 +80,7 @@ def test_lines_are_numbered_in_reading_order_however_files_are_split(spark, tmp_
     for name, numbers in {"a": range(1, 50), "b": range(50, 900), "c": range(900, 1000)}.items():
         (tmp_path / name).write_text("".join(f"1 {number}:1\n" for number in numbers))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}):
-        read = svmlight.read_samples(spark, str(tmp_path))
+        read = svmlight.read_samples(spark, str(tmp_path)).frame
     assert rows_of(read.select("line_no", "indices")) == [(number, [number]) for number in range(1, 1000)]
 
 
@@ -99,7 +99,8 @@ def test_the_area_over_many_bands_with_ties_equals_counting_pairs(spark):
     probabilities = np.append(random.random(3000).round(4), [0.0, 0.5, 1.0] * 500)
     labels = (random.random(len(probabilities)) < probabilities).astype(int)
     scores = spark.createDataFrame(zip(labels.tolist(), probabilities.tolist()), "label int, probability double")
-    assert metrics.area_under_roc(scores).first().auc == pytest.approx(brute_force.auc(probabilities, labels))
+    areas = metrics.area_under_roc(scores.withColumn("model_id", F.lit(1)), ["model_id"])
+    assert areas.first().auc == pytest.approx(brute_force.auc(probabilities, labels))
 
 
 def test_a_curve_and_its_area_come_from_one_pass_over_the_scores(spark, data_dir, capsys):
