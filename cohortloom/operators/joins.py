@@ -25,11 +25,25 @@ def lookup_join(rows: DataFrame, table: DataFrame | Sized, on: str | list[str],
         return rows.join(F.broadcast(sized.frame), keys, how)
     # If a task's share of the table is as small as a broadcast, hashing it spares sorting the far larger ``rows``.
     shares_fit = sized.bytes <= limits.broadcast_bytes(spark) * limits.shuffle_partitions(spark)
-    method, hot = "shuffle_hash" if shares_fit else "merge", _hot_keys(rows, keys)
-    if not hot.rows:
-        return rows.join(sized.frame.hint(method), keys, how)
-    salted, copied = _salt(rows, sized.frame, keys, hot.frame)
-    return salted.join(copied.hint(method), [*keys, "_salt"], how).drop("_salt")
+    return spread_join(rows, sized.frame, keys, how, method="shuffle_hash" if shares_fit else "merge")
+
+
+def spread_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    probe: DataFrame | None = None,
+    method: str | None = None,
+) -> DataFrame:
+    """A shuffled join in which each key that is hot in ``rows`` is spread over many tasks.
+
+    If ``rows`` are costly, give as ``probe`` a cheaper table with the same hot keys, such as the one they come from.
+    """
+    hot = _hot_keys(rows if probe is None else probe, keys)
+    if hot.rows:
+        (rows, table), keys = _salt(rows, table, keys, hot.frame), [*keys, "_salt"]
+    return rows.join(table.hint(method) if method else table, keys, how).drop("_salt")
 
 
 def many_to_many_join(left: Sized, right: Sized, on: str) -> DataFrame:

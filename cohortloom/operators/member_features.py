@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cohortloom.functions.numeric import or_zero
 from cohortloom.operators import records
 from cohortloom.operators.frames import union_all
-from cohortloom.operators.joins import lookup_join
+from cohortloom.operators.joins import lookup_join, spread_join
 from cohortloom.operators.records import Exports
 from cohortloom.scratch import Sized, pin_sized
 
@@ -26,12 +26,13 @@ LISTS = {
 def diagnosis_counts(encounters: DataFrame, encounter_dx: DataFrame, allowed: Sized | None = None) -> DataFrame:
     """The ``records`` per member and code, counting every pair of a visit row and one of its diagnosis rows.
 
-    Both sides are counted before they meet, so repeated rows multiply as numbers rather than as pairs.
+    Both sides are counted before they meet, so repeated rows multiply as numbers rather than as pairs, and no
+    encounter id keeps more diagnosis rows than there are codes.
     """
     visits = records.visits(encounters).groupBy("encounter_id", "member_id").agg(F.count("*").alias("visit_rows"))
     codes = _named(records.visit_codes(encounter_dx), allowed).groupBy("encounter_id", "name").count()
-    pairs = F.sum(F.col("visit_rows") * F.col("count"))
-    return visits.join(codes, "encounter_id").groupBy("member_id", "name").agg(pairs.alias("records"))
+    matched = spread_join(visits, codes, ["encounter_id"], probe=encounters)
+    return matched.groupBy("member_id", "name").agg(F.sum(F.col("visit_rows") * F.col("count")).alias("records"))
 
 
 def medication_counts(medication_orders: DataFrame, allowed: Sized | None = None) -> DataFrame:

@@ -68,4 +68,4 @@ class ModelStore:
             )
 
         if rows.height:
-            self.versions.publish(write, number + 1)
+            self.versions.publish(write, number + 1, whole=False)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.operators import phenotype, records
-from cohortloom.operators.joins import lookup_join
+from cohortloom.operators.joins import lookup_join, spread_join
 from cohortloom.operators.records import Exports
 from cohortloom.scratch import Sized, pin, pin_sized
 from cohortloom.session import run_together
@@ -46,11 +46,13 @@ class PhenotypeStore:
         )
 
     def _new_evidence(self, batch: Exports, criteria: Sized, number: int) -> DataFrame:
-        earlier = number - 1
-        new_visits = self.visits.read(after=earlier).join(self.flags.read(), "encounter_id", "left")
-        late_diagnoses = self.visits.read(up_to=earlier).join(self.flags.read(after=earlier), "encounter_id")
+        earlier, key = number - 1, ["encounter_id"]
+        flagged = spread_join(self.visits.read(after=earlier), self.flags.read(), key, "left")
+        if number:
+            diagnosed_late = spread_join(self.visits.read(up_to=earlier), self.flags.read(after=earlier), key)
+            flagged = flagged.unionByName(diagnosed_late)
         pieces = [
-            phenotype.visit_evidence(new_visits.unionByName(late_diagnoses)),
+            phenotype.visit_evidence(flagged),
             phenotype.order_evidence(batch.medication_orders, criteria),
             phenotype.lab_evidence(batch.lab_results),
         ]

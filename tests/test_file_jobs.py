@@ -2,6 +2,7 @@
 
 import csv
 import itertools
+from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -238,8 +239,8 @@ def test_the_command_line_runs_a_job_with_its_options(spark, edge_dir, tmp_path)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), statistics_sql.COHORT_STATISTICS, edge_dir)
 
 
-def test_the_command_line_describes_every_job():
-    parser = cli.build_parser()
-    assert all(name in parser.format_help() for name in cli.commands())
+def test_the_command_line_and_the_catalog_describe_every_job():
+    parser, catalog = cli.build_parser(), (Path(__file__).parents[1] / "docs/catalog.md").read_text()
+    assert all(name in parser.format_help() and f"`{name}(" in catalog for name in cli.commands())
     options = parser.parse_args(["train_ensemble", "in", "out", "--models", "7", "--ratio", "0.5"])
     assert (options.models, options.ratio, options.eta) == (7, 0.5, 0.01)

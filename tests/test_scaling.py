@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortloom import limits, scratch
-from cohortloom.operators import metrics, ordering, splits
+from cohortloom.operators import member_features, metrics, ordering, splits
 from cohortloom.operators.joins import lookup_join, many_to_many_join
 from cohortloom.plans import evaluation, features, samples, statistics, windows
 from cohortloom.sources import svmlight
@@ -55,6 +55,16 @@ def test_keys_that_are_hot_on_different_sides_are_all_spread(spark, skewed, as_i
         assert largest_task_share(joined) < largest_task_share(skewed.join(other, "key")) / 3
 
 
+def test_an_encounter_id_that_many_members_share_is_salted(spark, as_if_huge, capsys):
+    number = F.col("id").cast("string")
+    shared_id = F.when(F.col("id") % 2 == 0, "0").otherwise(number).alias("encounter_id")
+    encounters = spark.range(400).select(shared_id, number.alias("member_id"), F.lit("").alias("encounter_datetime"))
+    diagnoses = spark.range(400).select(number.alias("encounter_id"), number.alias("code"))
+    counts = member_features.diagnosis_counts(encounters, diagnoses)
+    assert rows_of(counts) == sorted((str(n), str(n if n % 2 else 0), 1) for n in range(400))
+    assert "_salt" in plan_of(counts, capsys)
+
+
 def test_a_table_is_broadcast_only_if_its_measured_size_allows(spark, capsys):
     rows, table = spark.range(10), spark.range(10).withColumn("text", F.repeat(F.lit("x"), 1000))
     for allowed, broadcast in (("20000", True), ("5000", False)):
