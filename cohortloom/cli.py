@@ -88,7 +88,7 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     option = "--" + parameter.name.replace("_", "-")
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name)
-    elif parameter.annotation == "bool":
+    elif parameter.annotation.startswith("bool"):
         command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
     else:
         convert = CONVERTERS.get(parameter.annotation, str)

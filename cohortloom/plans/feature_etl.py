@@ -16,7 +16,7 @@ from cohortloom.sources.svmlight import line_text, pair_text, write_lines, write
 
 
 def export_mapped_features(
-    spark: SparkSession, input_dir: str, output_dir: str, layout: str = "csv", multiline: bool = False
+    spark: SparkSession, input_dir: str, output_dir: str, layout: str = "csv", multiline: bool | None = None
 ) -> DataFrame:
     """Write training samples over the supplied dictionary, with lab tests counted and other codes summed.
 
@@ -39,7 +39,7 @@ def export_mapped_features(
 
 
 def export_count_features(
-    spark: SparkSession, input_dir: str, output_dir: str, layout: str = "headerless", multiline: bool = False
+    spark: SparkSession, input_dir: str, output_dir: str, layout: str = "headerless", multiline: bool | None = None
 ) -> DataFrame:
     """Write normalized count features, with a dictionary of their own, split into training and testing.
 
@@ -65,7 +65,7 @@ def export_count_features(
 
 
 def export_holdout_features(
-    spark: SparkSession, input_dir: str, output_dir: str, layout: str = "csv", multiline: bool = False
+    spark: SparkSession, input_dir: str, output_dir: str, layout: str = "csv", multiline: bool | None = None
 ) -> DataFrame:
     """Write the summed features of patients with unknown outcome, whose events are already cut to their windows.
 

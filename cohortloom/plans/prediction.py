@@ -48,7 +48,7 @@ def predict_mortality(
     holdout_dir: str,
     output_dir: str,
     layout: str = "csv",
-    multiline: bool = False,
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Fit logistic regression to one extract and write, as CSV in ``predictions``, a label for each patient of another.
 
@@ -75,7 +75,11 @@ def predict_mortality(
 
 
 def events_to_ensemble_job(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: str = "parquet", multiline: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    layout: str = "parquet",
+    multiline: bool | None = None,
 ) -> DataFrame:
     """Build count samples, split them, train five bagged models, score everyone and trace the testing ROC curve.
 

@@ -70,14 +70,16 @@ def read_cohort_events(spark: SparkSession, output_dir: str, cohort: str | None
     return events if cohort is None else events.where(F.col("cohort") == cohort)
 
 
-def cohort_statistics(spark: SparkSession, input_dir: str, layout: str = "csv", multiline: bool = False) -> DataFrame:
+def cohort_statistics(
+    spark: SparkSession, input_dir: str, layout: str = "csv", multiline: bool | None = None
+) -> DataFrame:
     """Events, visit days and days of history per patient, summarized by cohort, in one scan of an extract."""
     extract = Extract(spark, input_dir, layout, multiline)
     return cohorts.summarize(cohorts.utilization(extract.read("patient_events"), extract.read("mortality")))
 
 
 def register_event_views(
-    spark: SparkSession, input_dir: str, layout: str = "headerless", multiline: bool = False
+    spark: SparkSession, input_dir: str, layout: str = "headerless", multiline: bool | None = None
 ) -> None:
     """Offer an extract to SQL as ``patient_events``, ``mortality``, ``cohort_events`` and one view per cohort.
 
@@ -94,7 +96,7 @@ def register_event_views(
 
 
 def statistics_report(
-    spark: SparkSession, input_dir: str, layout: str = "headerless", multiline: bool = False
+    spark: SparkSession, input_dir: str, layout: str = "headerless", multiline: bool | None = None
 ) -> DataFrame:
     """The full report per cohort: mean, minimum and maximum of each metric, and the top five codes of each kind."""
     register_event_views(spark, input_dir, layout, multiline)

@@ -8,6 +8,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Unicode noncharacters, which no text holds, fill two roles that would otherwise damage real text: with them, a quoted
 # empty cell stays an empty string instead of becoming null, and a NUL before a quote is not taken for an escape.
@@ -26,14 +27,15 @@ NON_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 
 
 def read_csv(
-    spark: SparkSession, paths: str | list[str], schema: str | None, header: bool, multiline: bool = False
+    spark: SparkSession, paths: str | list[str], schema: str | None, header: bool, multiline: bool | None = None
 ) -> DataFrame:
     """Read CSV with a declared schema, in which a cell that does not fit its type becomes null.
 
-    Without a schema, the header names the columns and all are text. ``multiline`` allows line breaks inside
-    quotes, at the price that each file is read by one task, so such exports should come in many files. Their
-    line ending is taken from the header; without one it is a line feed, since a guess could be misled.
+    Without a schema, the header names the columns and all are text. A file with line breaks inside quotes is
+    ``multiline`` and cannot be split among tasks, so such exports should come in many files. Unless the caller
+    knows, a quick scan finds out. Headerless multiline files must end their lines with a line feed.
     """
+    multiline = _read_whole_files(spark, paths) if multiline is None else multiline
     reader = spark.read.options(**QUOTING, **NON_FINITE, header=header, multiLine=multiline, nullValue=NULL_STAND_IN)
     return reader.csv(paths, schema=schema, lineSep="\n" if multiline and not header else None)
 
@@ -53,10 +55,19 @@ def table_name_of(path: str) -> str:
 def register_csv(spark: SparkSession, path: str, name: str | None = None) -> str:
     """Make an export with a header queryable by SQL, all columns as text, and return the name it got."""
     name = name or table_name_of(path)
-    read_csv(spark, path, None, header=True, multiline=True).createOrReplaceTempView(quoted(name))
+    read_csv(spark, path, None, header=True).createOrReplaceTempView(quoted(name))
     return name
 
 
 def quoted(identifier: str) -> str:
     """A table or column name made safe for SQL, whatever characters it holds."""
     return "`" + identifier.replace("`", "``") + "`"
+
+
+def _read_whole_files(spark: SparkSession, paths: str | list[str]) -> bool:
+    """Whether splitting the files would gain nothing, or would be wrong because some line ends inside quotes."""
+    lines = spark.read.text(paths)
+    if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
+        return True
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    return not lines.where(quotes % 2 == 1).isEmpty()

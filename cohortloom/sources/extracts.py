@@ -26,13 +26,13 @@ CSV_NAMES = {
 class Extract:
     """``layout`` is ``csv`` (with a header), ``headerless`` or ``parquet``. CSV columns are taken by position.
 
-    Set ``multiline`` if quoted descriptions may hold line breaks; large files then cannot be split.
+    ``multiline`` says whether quoted descriptions hold line breaks. Saying so saves the scan that would find out.
     """
 
     spark: SparkSession
     folder: str
     layout: str = "csv"
-    multiline: bool = False
+    multiline: bool | None = None
 
     def __post_init__(self) -> None:
         if self.layout not in LAYOUTS:
@@ -44,5 +44,5 @@ class Extract:
         paths = files.find(self.spark, self.folder, CSV_NAMES[table])
         if len(paths) != 1:
             raise FileNotFoundError(f"{self.folder} must hold exactly one of {CSV_NAMES[table]}, found {len(paths)}")
-        multiline = self.multiline and TABLES[table] == EVENTS
+        multiline = self.multiline if TABLES[table] == EVENTS else False
         return read_csv(self.spark, paths, TABLES[table], header=self.layout == "csv", multiline=multiline)

@@ -36,7 +36,8 @@ def read_export_files(spark: SparkSession, folder: str) -> Exports:
 
     Columns are found by their header, in any case and order, and further columns are ignored.
     """
-    return Exports(*(_read_export(spark, folder, name) for name in Exports._fields))
+    reads = [functools.partial(_read_export, spark, folder, name) for name in Exports._fields]
+    return Exports(*run_together(spark, reads))
 
 
 def pinned_exports(exports: Exports) -> Exports:
@@ -58,7 +59,7 @@ def read_list_files(spark: SparkSession, folder: str, standard_defaults: bool =
 
 
 def _read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    export = read_csv(spark, export_path(folder, name), None, header=True, multiline=True)
+    export = read_csv(spark, export_path(folder, name), None, header=True)
     present = {column.lower(): F.col(quoted(column)) for column in export.columns}
     wanted = StructType.fromDDL(TABLES[name]).names
     missing = [column for column in wanted if column not in present and column not in OPTIONAL_COLUMNS]

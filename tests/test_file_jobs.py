@@ -61,7 +61,7 @@ def exports(tables, tmp_path) -> str:
 
 
 def test_cohort_statistics(spark, tables, tmp_path):
-    result = statistics.cohort_statistics(spark, extract(tables, tmp_path), multiline=True)
+    result = statistics.cohort_statistics(spark, extract(tables, tmp_path))
     assert_matches_sql(result, statistics_sql.COHORT_STATISTICS, tables)
 
 
@@ -72,6 +72,15 @@ def test_one_large_csv_file_is_read_by_many_tasks(spark, data_dir, tmp_path):
         assert_matches_sql(statistics.cohort_statistics(spark, folder), statistics_sql.COHORT_STATISTICS, data_dir)
 
 
+def test_a_single_quoted_line_break_in_a_large_file_is_noticed(spark, tmp_path):
+    notes = [f'note "{number}"' if number != 4000 else "two\nlines" for number in range(5000)]
+    with open(tmp_path / "notes.csv", "w", newline="") as file:
+        csv.writer(file).writerows([("id", "note"), *enumerate(notes)])
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
+        read = delimited.read_csv(spark, f"{tmp_path}/notes.csv", "id int, note string", header=True)
+        assert rows_of(read) == list(enumerate(notes))
+
+
 def test_a_missing_table_or_unknown_layout_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="events.csv"):
         statistics.cohort_statistics(spark, str(tmp_path))
@@ -81,7 +90,7 @@ def test_a_missing_table_or_unknown_layout_is_named(spark, tmp_path):
 
 def test_the_report_offers_views_that_a_rerun_replaces(spark, tables, empty_dir, tmp_path):
     assert statistics.statistics_report(spark, extract(empty_dir, tmp_path / "first", header=False)).isEmpty()
-    report = statistics.statistics_report(spark, extract(tables, tmp_path, header=False), multiline=True)
+    report = statistics.statistics_report(spark, extract(tables, tmp_path, header=False))
     assert_matches_sql(report, statistics_sql.STATISTICS_REPORT, tables)
     columns = "patient_id, event_id, event_date"
     views = (f"SELECT '{name}' AS cohort, {columns} FROM {name}_events" for name in ("alive", "dead"))
@@ -97,7 +106,7 @@ def test_a_rerun_of_the_cohort_split_replaces_it_and_a_cohort_is_read_alone(spar
 
 
 def test_mapped_feature_files(spark, tables, tmp_path):
-    result = feature_etl.export_mapped_features(spark, extract(tables, tmp_path), str(tmp_path), multiline=True)
+    result = feature_etl.export_mapped_features(spark, extract(tables, tmp_path), str(tmp_path))
     assert_matches_sql(result, feature_etl_sql.MAPPED_SAMPLES, tables)
     rows = rows_of(result)
     assert text_lines(tmp_path / "samples") == [line for *_, line in rows]
@@ -124,7 +133,7 @@ def test_mapped_feature_files(spark, tables, tmp_path):
 
 def test_count_feature_files(spark, tables, tmp_path):
     folder = extract(tables, tmp_path, header=False)
-    result = feature_etl.export_count_features(spark, folder, str(tmp_path), multiline=True)
+    result = feature_etl.export_count_features(spark, folder, str(tmp_path))
     assert_matches_sql(result, feature_etl_sql.COUNT_SAMPLES, tables)
     rows, database = rows_of(result), connect(tables)
     assert text_lines(tmp_path / "samples") == [row[2] for row in rows]
