@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.operators.frames import one_row_each, union_all
 from cohortloom.operators.joins import lookup_join
+from cohortloom.scratch import pin
 
 COHORTS = ("alive", "dead")
 KINDS = ("DIAG", "DRUG", "LAB")
@@ -41,15 +42,7 @@ def event_counts(events: DataFrame, mortality: DataFrame) -> DataFrame:
 
 def utilization(events: DataFrame, mortality: DataFrame) -> DataFrame:
     """Each patient's cohort, events, distinct visit days, first and last day, and the days between them."""
-    days = events.groupBy("patient_id", "event_date").agg(F.count("*").alias("events"))
-    patients = _per_patient(
-        days,
-        mortality,
-        F.count("event_date").alias("encounter_count"),
-        F.min("event_date").alias("first_date"),
-        F.max("event_date").alias("last_date"),
-    )
-    return patients.withColumn("record_length", F.datediff("last_date", "first_date"))
+    return _utilization_from(events.groupBy("patient_id", "event_date").agg(F.count("*").alias("events")), mortality)
 
 
 def summarize(patients: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
@@ -86,14 +79,19 @@ def approx_quantiles(patients: DataFrame, percentiles: Sequence[int] = (25, 50,
 
 def commonest_codes(cohort_events: DataFrame, top: int = 5) -> DataFrame:
     """The ``top`` codes of each cohort and kind by number of events; ties go to the first in byte order."""
-    counts = cohort_events.groupBy("cohort", "event_id").agg(F.count("*").alias("event_count"))
-    by_frequency = Window.partitionBy("cohort", "kind").orderBy(F.desc("event_count"), "event_id")
-    return (
-        _of_known_kind(counts)
-        .withColumn("position", F.row_number().over(by_frequency))
-        .where(F.col("position") <= top)
-        .select("cohort", "kind", "position", "event_id", "event_count")
+    return _rank_codes(cohort_events.groupBy("cohort", "event_id").agg(F.count("*").alias("events")), top)
+
+
+def report(cohort_events: DataFrame, mortality: DataFrame, top: int = 5) -> DataFrame:
+    """Rows of cohort, section, position, item and amount for every metric and kind of code, from a single scan."""
+    by_day, by_code, items = ["patient_id", "event_date"], ["cohort", "event_id"], ["avg", "min", "max"]
+    counts = pin(cohort_events.groupingSets([by_day, by_code], *by_day, *by_code).agg(F.count("*").alias("events")))
+    summary = summarize(_utilization_from(counts.where(F.isnull("cohort")).drop(*by_code), mortality))
+    amounts = F.posexplode(F.array(*(f"{item}_value" for item in items))).alias("slot", "amount")
+    usage = summary.select("cohort", F.col("metric").alias("section"), amounts).select(
+        "cohort", "section", (F.col("slot") + 1).alias("position"), F.get(F.lit(items), "slot").alias("item"), "amount"
     )
+    return usage.union(_rank_codes(counts, top))
 
 
 def approx_frequent_codes(cohort_events: DataFrame, share: float = 0.01) -> DataFrame:
@@ -133,5 +131,26 @@ def _per_patient(counted: DataFrame, mortality: DataFrame, *figures: Column) ->
     )
 
 
+def _utilization_from(days: DataFrame, mortality: DataFrame) -> DataFrame:
+    patients = _per_patient(
+        days,
+        mortality,
+        F.count("event_date").alias("encounter_count"),
+        F.min("event_date").alias("first_date"),
+        F.max("event_date").alias("last_date"),
+    )
+    return patients.withColumn("record_length", F.datediff("last_date", "first_date"))
+
+
+def _rank_codes(counts: DataFrame, top: int) -> DataFrame:
+    by_frequency = Window.partitionBy("cohort", "kind").orderBy(F.desc("events"), "event_id")
+    return (
+        _of_known_kind(counts)
+        .withColumn("position", F.row_number().over(by_frequency))
+        .where(F.col("position") <= top)
+        .select("cohort", "kind", "position", "event_id", F.col("events").alias("event_count"))
+    )
+
+
 def _of_known_kind(rows: DataFrame) -> DataFrame:
     return rows.withColumn("kind", kind_of(F.col("event_id"))).where(F.isnotnull("kind"))

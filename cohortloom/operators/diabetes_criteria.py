@@ -7,6 +7,7 @@ from collections.abc import Container
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.operators.frames import small_table
+from cohortloom.sources.schemas import CODE_LISTS
 
 # ICD-9 codes of type 1 and type 2 diabetes and of related conditions, and the drugs given for either type.
 STANDARD_CRITERIA = {
@@ -48,4 +49,4 @@ ABNORMAL_FROM = {
 def standard_criteria(spark: SparkSession, except_for: Container[str] = ()) -> DataFrame:
     """The standard criteria as code lists, without those that the caller defines itself."""
     rows = [(name, entry) for name, entries in STANDARD_CRITERIA.items() if name not in except_for for entry in entries]
-    return small_table(spark, "list_name string, entry string", *zip(*rows))
+    return small_table(spark, CODE_LISTS, *zip(*rows))

@@ -3,7 +3,7 @@
 Both minimize ``c`` times the summed loss plus half the squared weights, on features as they are and with a free
 intercept. Any number of models, each on its own part of the rows, share every pass over the data, so ten
 cross-validation fits read the data as often as one. Centring the features and scaling each by its curvature brings
-logistic regression to its optimum in about twenty passes.
+logistic regression to its optimum in a few dozen passes.
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from cohortloom.operators.blocks import Block, Passes, PinnedRows
 from cohortloom.operators.frames import small_table, union_all
 from cohortloom.operators.lbfgs import Search
 from cohortloom.operators.vectors import to_cells
+from cohortloom.sources.schemas import MODEL_WEIGHTS
 
 Loss = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -92,7 +93,7 @@ def coefficients(spark: SparkSession, model: LinearModel) -> DataFrame:
 def predict_cells(cells: DataFrame, models: Sequence[LinearModel], keys: Sequence[str]) -> DataFrame:
     """Each subject's ``probability`` and ``predicted`` class under every model, numbered from 0 as ``model_id``."""
     stacked = np.array([model.weights for model in models])
-    weights = small_table(cells.sparkSession, scoring.WEIGHTS, *np.nonzero(stacked), stacked[stacked != 0])
+    weights = small_table(cells.sparkSession, MODEL_WEIGHTS, *np.nonzero(stacked), stacked[stacked != 0])
     scores = scoring.score_cells(cells, weights, keys, range(len(models)))
     model_id = F.col("model_id").cast("int")
     probability = sigmoid(F.col("margin") + F.get(F.lit([model.intercept for model in models]), model_id))

@@ -42,7 +42,7 @@ def number_runs(rows: DataFrame, run: str, name: str, start: int = 0) -> Sized:
     return Sized(numbered.drop(run), seen["rows"], seen["bytes"])
 
 
-def running_totals(rows: Sized, by: Sequence[str], order: Column, totals: Mapping[str, str]) -> DataFrame:
+def running_totals(table: Sized, by: Sequence[str], order: Column, totals: Mapping[str, str]) -> DataFrame:
     """Within each group ``by``, add the sum of each column in ``totals`` up to and including the row.
 
     ``totals`` maps new names to existing columns. The groups' keys must not be null.
@@ -52,18 +52,18 @@ def running_totals(rows: Sized, by: Sequence[str], order: Column, totals: Mappin
         window = Window.partitionBy(*group).orderBy(sequence).rowsBetween(Window.unboundedPreceding, 0)
         return frame.withColumns({name: F.sum(amount).over(window) for name, amount in totals.items()})
 
-    if rows.rows <= limits.task_rows(rows.frame.sparkSession):
-        return so_far(rows.frame, by, order)
+    if table.rows <= limits.task_rows(table.frame.sparkSession):
+        return so_far(table.frame, by, order)
 
     run = [*by, "_run"]
-    ranged = pin(rows.frame.repartitionByRange(*by, order).withColumn("_run", F.spark_partition_id()))
+    ranged = pin(table.frame.repartitionByRange(*by, order).withColumn("_run", F.spark_partition_id()))
     run_sums = ranged.groupBy(*run).agg(*(F.sum(amount).alias(amount) for amount in totals.values()))
     earlier = so_far(run_sums, by, F.col("_run")).select(
         *run, *((F.col(name) - F.col(amount)).alias(f"_earlier_{name}") for name, amount in totals.items())
     )
     within = so_far(lookup_join(ranged, earlier, run), run, order)
     overall = ((F.col(name) + F.col(f"_earlier_{name}")).alias(name) for name in totals)
-    return within.select(*rows.frame.columns, *overall)
+    return within.select(*table.frame.columns, *overall)
 
 
 def _run_shifts(tagged: DataFrame, run: str) -> Sized:

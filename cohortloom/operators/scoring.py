@@ -15,7 +15,6 @@ from cohortloom.functions.numeric import decide, or_zero, sigmoid
 from cohortloom.operators.joins import lookup_join
 from cohortloom.operators.vectors import to_cells
 
-WEIGHTS = "model_id bigint, idx bigint, weight double"
 MAX_MODELS = 1000
 
 # Products are summed at this fraction of their size. A power of two loses no precision, and with it huge values of

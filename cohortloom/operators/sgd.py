@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 from cohortloom import limits
 from cohortloom.operators.blocks import PACKED, Block, Passes, PinnedRows, pack, pin_rows
 from cohortloom.operators.frames import small_table
-from cohortloom.operators.scoring import WEIGHTS
 from cohortloom.scratch import pin, scratch_path
+from cohortloom.sources.schemas import MODEL_WEIGHTS
 
-LEG_RESULT = f"{WEIGHTS}, position bigint, label int, probability double"
+LEG_RESULT = f"{MODEL_WEIGHTS}, position bigint, label int, probability double"
 TASKS_PER_LEG = 16
 
 
@@ -68,13 +68,13 @@ def train(
 
     learner = F.explode(model_ids if bags is None else bags).alias("model_id")
     # The optimizer would fold a plainly empty table away and the chosen partitioning with it, so that one is pinned.
-    weights = pin(small_table(spark, WEIGHTS)) if start is None else start.select("model_id", "idx", "weight")
+    weights = pin(small_table(spark, MODEL_WEIGHTS)) if start is None else start.select("model_id", "idx", "weight")
     folder = scratch_path(spark, "sgd")
     for number, leg in enumerate(_legs(rows, order)):
         lines = leg.select(learner, F.col(order).alias("position"), "label", "indices", "feature_values")
         result = one_task_per_model(lines).cogroup(one_task_per_model(weights)).applyInArrow(run_leg, LEG_RESULT)
         result.write.parquet(f"{folder}/leg={number}")
-        weights = spark.read.schema(WEIGHTS).parquet(f"{folder}/leg={number}").where(F.isnotnull("idx"))
+        weights = spark.read.schema(MODEL_WEIGHTS).parquet(f"{folder}/leg={number}").where(F.isnotnull("idx"))
     predicted = spark.read.schema(LEG_RESULT).parquet(folder).where(F.isnotnull("position"))
     return Training(weights, predicted.select("model_id", F.col("position").alias(order), "label", "probability"))
 

@@ -24,9 +24,9 @@ def export_mapped_features(
     three decimals, and ``samples_with_ids``, whose lines start with the patient id.
     """
     extract = Extract(spark, input_dir, layout, multiline)
-    events = extract.read("patient_events")
+    events = extract.events_for_reuse()
     index = pin_sized(timeline.index_dates(events, extract.read("mortality")))
-    observed = pin(timeline.in_window(events, index).select("patient_id", "label", "event_id", "value"))
+    observed = timeline.in_window(events, index).select("patient_id", "label", "event_id", "value")
     samples, *_ = run_together(
         spark,
         [
@@ -47,7 +47,7 @@ def export_count_features(
     ``samples`` with six decimals, and the same lines divided between ``training`` and ``testing``.
     """
     extract = Extract(spark, input_dir, layout, multiline)
-    kept = timeline.kept_events(extract.read("patient_events"), extract.read("mortality"))
+    kept = timeline.kept_events(extract.events_for_reuse(), extract.read("mortality"))
     cells, dictionary = event_features.count_features(kept)
     rows = to_sorted_sparse_rows(cells, LABELLED, pairs=pair_text(6))
     described = {"line": line_text("pairs", F.col("label")), "subset": splits.subset_of(F.col("patient_id"))}

@@ -59,7 +59,7 @@ def predict_mortality(
     feature_map = training.read("event_feature_map")
 
     def fit() -> linear.LinearModel:
-        kept = timeline.kept_events(training.read("patient_events"), training.read("mortality"))
+        kept = timeline.kept_events(training.events_for_reuse(), training.read("mortality"))
         rows = to_sparse_rows(event_features.mapped_features(kept, feature_map, "mixed"), LABELLED)
         return linear.fit_logistic(pin_rows(rows), event_features.width_of(feature_map))
 
@@ -99,7 +99,7 @@ def events_to_ensemble_job(
 
 
 def _write_samples(extract: Extract, folder: str) -> None:
-    kept = timeline.kept_events(extract.read("patient_events"), extract.read("mortality"))
+    kept = timeline.kept_events(extract.events_for_reuse(), extract.read("mortality"))
     cells, dictionary = event_features.count_features(kept)
     rows = to_sparse_rows(cells, LABELLED, pairs=svmlight.pair_text(6))
     line = svmlight.line_text("pairs", *map(F.col, LABELLED))

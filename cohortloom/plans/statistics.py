@@ -100,10 +100,4 @@ def statistics_report(
 ) -> DataFrame:
     """The full report per cohort: mean, minimum and maximum of each metric, and the top five codes of each kind."""
     register_event_views(spark, input_dir, layout, multiline)
-    summary = cohorts.summarize(cohorts.utilization(spark.table("patient_events"), spark.table("mortality")))
-    items = ["avg", "min", "max"]
-    amounts = F.posexplode(F.array(*(f"{item}_value" for item in items))).alias("slot", "amount")
-    usage = summary.select("cohort", F.col("metric").alias("section"), amounts).select(
-        "cohort", "section", (F.col("slot") + 1).alias("position"), F.get(F.lit(items), "slot").alias("item"), "amount"
-    )
-    return usage.union(cohorts.commonest_codes(spark.table("cohort_events")))
+    return cohorts.report(spark.table("cohort_events"), spark.table("mortality"))

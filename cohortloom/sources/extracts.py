@@ -6,10 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortloom.scratch import scratch_path
 from cohortloom.sources import files
 from cohortloom.sources.delimited import read_csv
 from cohortloom.sources.schemas import EVENTS, TABLES
-from cohortloom.sources.tables import read_table
+from cohortloom.sources.tables import read_table, write_table
 
 LAYOUTS = ("csv", "headerless", "parquet")
 
@@ -46,3 +47,8 @@ class Extract:
             raise FileNotFoundError(f"{self.folder} must hold exactly one of {CSV_NAMES[table]}, found {len(paths)}")
         multiline = self.multiline if TABLES[table] == EVENTS else False
         return read_csv(self.spark, paths, TABLES[table], header=self.layout == "csv", multiline=multiline)
+
+    def events_for_reuse(self) -> DataFrame:
+        """The events without descriptions, for jobs that scan them several times. CSV is parsed only once."""
+        events = self.read("patient_events").drop("event_description")
+        return events if self.layout == "parquet" else write_table(events, scratch_path(self.spark, "events"))

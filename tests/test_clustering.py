@@ -115,9 +115,9 @@ def test_the_mixture_is_stable_and_beats_one_gaussian(spark, data_dir):
     assert_good_mixture(points, np.array(memberships))
 
 
-@pytest.mark.parametrize("distinct", [1, 2, 3])
-def test_members_who_are_nearly_all_alike_can_be_clustered(spark, distinct):
-    rows = [(f"m{n}", "dx:a", float(max(distinct - n, 1)) ** 9) for n in range(300)]
+@pytest.mark.parametrize(("members", "distinct"), [(1, 1), (2, 2), (3, 3), (300, 1), (300, 2), (300, 3)])
+def test_members_who_are_few_or_nearly_all_alike_can_be_clustered(spark, members, distinct):
+    rows = [(f"m{n}", "dx:a", float(max(distinct - n, 1)) ** 9) for n in range(members)]
     features = matrix.build(spark.createDataFrame(rows, FEATURES))
     points = reduced_points(features)
     assert kmeans.cluster(points).select("cluster").distinct().count() == distinct

@@ -13,6 +13,7 @@ from cohortloom.functions import numeric, text
 from cohortloom.operators import scoring, splits
 from cohortloom.operators.frames import small_table
 from cohortloom.sources import svmlight
+from cohortloom.sources.schemas import MODEL_WEIGHTS
 from tests.support import rows_of, session_settings
 
 
@@ -79,5 +80,5 @@ def test_a_line_with_every_feature_is_parsed_whole(spark):
 def test_huge_sums_give_probabilities_and_not_errors(spark):
     rows = [(0, [0, 1], [1e308, 1e308]), (1, [0, 1], [-1e308, -1e308]), (2, [0, 1], [1e308, -1e308])]
     samples = spark.createDataFrame(rows, ["id", "indices", "feature_values"])
-    scores = scoring.score(samples, small_table(spark, scoring.WEIGHTS, [1, 1], [0, 1], [4.0, 4.0]), ["id"])
+    scores = scoring.score(samples, small_table(spark, MODEL_WEIGHTS, [1, 1], [0, 1], [4.0, 4.0]), ["id"])
     assert rows_of(scores.select("id", "probability")) == [(0, 1.0), (1, 0.0), (2, 0.5)]
