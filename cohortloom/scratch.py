@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import atexit
+import contextlib
 import functools
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
 from typing import Any, NamedTuple
 from urllib.parse import urlparse
 
@@ -14,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
+from cohortloom.sources import files
+
 SHARED_FOLDER = "spark.checkpoint.dir"
 
 
@@ -67,6 +71,19 @@ def pin_sized(frame: DataFrame) -> Sized:
     return Sized(pinned, seen["rows"], seen["bytes"])
 
 
+@contextlib.contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows as a Parquet table that is removed on leaving the context. Narrow rows take far less room than pinned."""
+    spark = rows.sparkSession
+    path = scratch_path(spark, "table")
+    try:
+        rows.write.option("compression", "zstd").parquet(path)
+        yield spark.read.schema(rows.schema).parquet(path)
+    finally:
+        system, own_folder = files.locate(spark, path)
+        system.delete(own_folder, True)
+
+
 def total_bytes(frame: DataFrame) -> Column:
     """An aggregate for the in-memory size of a table of scalars, strings and arrays of numbers."""
     size = F.lit(8 * (len(frame.columns) + 1)).cast("long")

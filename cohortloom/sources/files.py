@@ -13,13 +13,13 @@ def escape_glob(path: str) -> str:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths in ``folder`` that fit a glob pattern; none if the folder is missing."""
-    system, path = _open(spark, f"{escape_glob(folder)}/{pattern}")
+    system, path = locate(spark, f"{escape_glob(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in system.globStatus(path) or [])
 
 
 def are_few_and_small(spark: SparkSession, location: str, count: int, total_bytes: int) -> bool:
     """Whether a file, or the files of a folder, stay below both limits. Listing stops as soon as they do not."""
-    system, path = _open(spark, location)
+    system, path = locate(spark, location)
     listing = system.listStatusIterator(path)
     while listing.hasNext() and count > 0 and total_bytes > 0:
         entry = listing.next()
@@ -29,10 +29,17 @@ def are_few_and_small(spark: SparkSession, location: str, count: int, total_byte
 
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it exists."""
-    system, path = _open(spark, location)
+    system, path = locate(spark, location)
     system.create(path, False).close()
 
 
-def _open(spark: SparkSession, location: str):
+def full_address(spark: SparkSession, location: str) -> str:
+    """A path with its file system spelled out, so that it means the same on every machine."""
+    system, path = locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
+def locate(spark: SparkSession, location: str):
+    """Hadoop's file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
