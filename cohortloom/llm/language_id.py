@@ -47,7 +47,7 @@ SUFFIXES = {
 HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*[^/?#:.])"
 DOMAIN = r"[^.]+(?:\.(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|\.[^.]+)?$"
 DECLARED = r"""(?i)<html\b[^<>]*?\s(?:xml:)?lang\s*=\s*["']?\s*([a-z_-]+)"""
-INVISIBLE = r"(?is)<!--.*?(?:-->|\z)|<(script|style)\b.*?(?:</\1\s*>|\z)|<[^<>]*>|&#?\w+;"
+NOT_CONTENT = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|aside|footer)(?=[\s>]).*?(?:</\1\s*>|\z)|<[^<>]*>|&#?\w+;"
 
 
 class TextModel(NamedTuple):
@@ -104,10 +104,10 @@ def document_evidence(docs: DataFrame) -> DataFrame:
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
-    """What is known of web pages: the visible text of ``html``, its root element's language and the host of ``url``."""
+    """What is known of web pages: their text without menus and footers, their root element's language and host."""
     return identified(pages, "page_id").select(
         "page_id",
-        F.regexp_replace("html", INVISIBLE, " ").alias("text"),
+        F.regexp_replace("html", NOT_CONTENT, " ").alias("text"),
         F.regexp_extract("html", DECLARED, 1).alias("declared"),
         F.regexp_extract(F.lower(F.trim("url")), HOST, 1).alias("host"),
     )

@@ -155,9 +155,9 @@ def matching_classes(docs: DataFrame, threshold: float = 0.8, chains: Chains = C
 
 def _inverted_index(sets: DataFrame, threshold: float) -> DataFrame:
     """File each set under its rarest signatures, in its own length partition and in the next."""
-    document = ["doc_id", "digest", "size"]
-    sets = pin(sets.withColumns({"digest": F.md5(as_text("tokens")), "size": F.size("tokens")}))
-    uses = sets.select(*document, F.explode_outer("tokens").alias("signature"))
+    described = {"digest": F.md5(as_text("tokens")), "size": F.size("tokens"), "row": F.monotonically_increasing_id()}
+    document = ["doc_id", *described]
+    uses = pin(sets.withColumns(described)).select(*document, F.explode_outer("tokens").alias("signature"))
     repeated = uses.groupBy("signature").count().where("count > 1")
     rarity = F.when(F.isnotnull("count"), F.struct("count", "signature"))
     ranked = lookup_join(uses, repeated, "signature", "left").groupBy(*document)
