@@ -47,7 +47,9 @@ SUFFIXES = {
 HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*[^/?#:.])"
 DOMAIN = r"[^.]+(?:\.(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|\.[^.]+)?$"
 DECLARED = r"""(?i)<html\b[^<>]*?\s(?:xml:)?lang\s*=\s*["']?\s*([a-z_-]+)"""
-NOT_CONTENT = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|aside|footer)(?=[\s>]).*?(?:</\1\s*>|\z)|<[^<>]*>|&#?\w+;"
+NOT_CONTENT = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|aside|footer)(?=[\s>]).*?(?:</\1\s*>|\z)"
+MAIN_CONTENT = r"(?is)<(main|article)[\s>].*?(?:</\1\s*>|\z)"
+MARKUP = r"<[^<>]*>|&#?\w+;"
 
 
 class TextModel(NamedTuple):
@@ -104,16 +106,28 @@ def document_evidence(docs: DataFrame) -> DataFrame:
 
 
 def page_evidence(pages: DataFrame) -> DataFrame:
-    """What is known of web pages: their text without menus and footers, their root element's language and host."""
+    """What is known of web pages: their text, the language of their root element and the host of their ``url``.
+
+    Menus, footers and advertisements are often in another language, so a page that marks its main content is judged
+    by all of that.
+    """
+    visible = F.regexp_replace("html", NOT_CONTENT, " ")
+
+    def content(html: Column) -> Column:
+        marked = F.array_join(F.regexp_extract_all(html, F.lit(MAIN_CONTENT), 0), " ")
+        return let(marked, lambda main: F.when(main != "", main).otherwise(html))
+
     return identified(pages, "page_id").select(
         "page_id",
-        F.regexp_replace("html", NOT_CONTENT, " ").alias("text"),
+        F.regexp_replace(let(visible, content), MARKUP, " ").alias("text"),
         F.regexp_extract("html", DECLARED, 1).alias("declared"),
         F.regexp_extract(F.lower(F.trim("url")), HOST, 1).alias("host"),
     )
 
 
-def identify(evidence: DataFrame, model: TextModel, ids: Sequence[str] = ("doc_id",), trust: Trust = Trust()) -> DataFrame:
+def identify(
+    evidence: DataFrame, model: TextModel, ids: Sequence[str] = ("doc_id",), trust: Trust = Trust()
+) -> DataFrame:
     """Name each row's language from its ``text``, ``declared`` language and ``host``.
 
     The posterior multiplies the text's likelihood, those of the declaration and of the host's suffix, and a prior. The
@@ -157,11 +171,12 @@ def keep_identified(docs: DataFrame, model: TextModel, trust: Trust = Trust()) -
     """The documents that ``identify`` keeps, with all their columns and ``lang`` set to the language it found."""
     key = F.xxhash64(F.to_json(F.struct("doc_id", "lang", "source")), "text")
     rows = identified(docs).select("doc_id", key.alias("key"), F.struct("*").alias("row"))
-    evidence = rows.select("doc_id", "key", "row.text", F.col("row.lang").alias("declared"), F.col("row.source").alias("host"))
+    evidence = rows.selectExpr("doc_id", "key", "row.text", "row.lang AS declared", "row.source AS host")
     verdicts = identify(evidence, model, ["doc_id", "key", "declared"], trust)
     changes = verdicts.where("not (kept and language <=> declared)").select("doc_id", "key", "language", "kept")
     judged = lookup_join(rows, changes.distinct(), ["doc_id", "key"], "left").where(F.coalesce("kept", F.lit(True)))
-    return judged.select(F.col("row").withField("lang", F.coalesce("language", "row.lang")).alias("row")).select("row.*")
+    corrected = F.col("row").withField("lang", F.coalesce("language", "row.lang"))
+    return judged.select(corrected.alias("row")).select("row.*")
 
 
 def language_tag(tag: Column) -> Column:
@@ -213,7 +228,8 @@ def _with_priors(scored: DataFrame, classes: int, smoothing: float) -> DataFrame
     rows = voters.withColumn("prior", smoothed(F.lit(list(corpus.values())), F.lit([1.0] * classes), 1.0))
     for group in ("domain", "host"):
         # A group of one row, as most hosts are, has no other votes and need not be looked up.
-        votes = voters.where(F.isnotnull(group)).groupBy(group).agg(F.array(*sums).alias("votes"), F.count("*").alias("n"))
+        groups = voters.where(F.isnotnull(group)).groupBy(group)
+        votes = groups.agg(F.array(*sums).alias("votes"), F.count("*").alias("n"))
         rows = lookup_join(rows, votes.where("n > 1").drop("n"), group, "left")
         rows = rows.withColumn("prior", smoothed(F.coalesce("votes", "vote"), F.col("prior"), smoothing)).drop("votes")
     return rows
@@ -228,7 +244,8 @@ def _softmax(logs: Column) -> Column:
 
 def _normalized(weights: Column) -> Column:
     def shares(values: Column) -> Column:
-        return F.aggregate(values, F.lit(0.0), lambda a, b: a + b, lambda total: F.transform(values, lambda v: v / total))
+        total = F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+        return let(total, lambda whole: F.transform(values, lambda value: value / whole))
 
     return let(weights, shares)
 
