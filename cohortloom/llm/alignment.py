@@ -56,4 +56,5 @@ def _matches_by_column(longer: np.ndarray, shorter: np.ndarray, margin: int, wid
     step = max(1, CELLS_AT_ONCE // width)
     for start in range(0, len(shorter), step):
         bits = np.packbits(windows[start : start + step] == shorter[start : start + step, None], 1, bitorder="little")
-        yield from (int.from_bytes(column, "little") for column in np.ascontiguousarray(bits).view(f"V{bits.shape[1]}").ravel().tolist())
+        columns = np.ascontiguousarray(bits).view(f"V{bits.shape[1]}").ravel().tolist()
+        yield from (int.from_bytes(column, "little") for column in columns)

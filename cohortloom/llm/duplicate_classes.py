@@ -109,12 +109,13 @@ def _links_across_classes(members: DataFrame, roots: Sized, tokens: DataFrame, l
 
     # Slices of the smaller classes are numbered first. They meet every slice, those of the largest class only them.
     in_largest, draw = F.col("root") == F.col("largest"), F.xxhash64("doc_id", "bucket")
-    own = F.when(in_largest, F.col("minor_slices") + F.pmod(draw, "major_slices")).otherwise(F.pmod(draw, "minor_slices"))
+    major_slice = F.col("minor_slices") + F.pmod(draw, "major_slices")
+    own = F.when(in_largest, major_slice).otherwise(F.pmod(draw, "minor_slices"))
     met = F.col("minor_slices") + F.when(in_largest, 0).otherwise(F.col("major_slices"))
     seats = members.groupBy("doc_id", "root").agg(
         F.collect_set(F.struct("bucket", own.alias("slice"), met.alias("met"))).alias("seats")
     )
-    seated = seats.join(tokens, "doc_id").select("root", "tokens", F.col("seats.bucket").alias("buckets"), F.inline("seats"))
+    seated = seats.join(tokens, "doc_id").selectExpr("root", "tokens", "seats.bucket AS buckets", "inline(seats)")
     tiles = seated.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("met") - 1))).select(
         "bucket",
         F.least("slice", "other").alias("low"),
@@ -125,7 +126,8 @@ def _links_across_classes(members: DataFrame, roots: Sized, tokens: DataFrame, l
         F.filter("buckets", lambda bucket: bucket < F.col("bucket")).alias("earlier_buckets"),
     )
     confirm, threshold = likeness.confirm, likeness.threshold
-    links = tiles.groupBy("bucket", "low", "high").applyInArrow(lambda tile: _search_tile(tile, confirm, threshold), LINKS)
+    by_tile = tiles.groupBy("bucket", "low", "high")
+    links = by_tile.applyInArrow(lambda tile: _search_tile(tile, confirm, threshold), LINKS)
     return links.distinct()
 
 
@@ -178,7 +180,8 @@ def _search_tile(tile: pa.Table, confirm: Callable[[np.ndarray, np.ndarray], boo
     for row in np.flatnonzero(slices == tile["low"][0].as_py()):
         untried[row] = False
         needed = threshold * np.maximum(tokens.sizes, tokens.sizes[row]) - ROUNDING
-        others = np.flatnonzero(untried & (roots != roots[row]) & (np.minimum(tokens.sizes, tokens.sizes[row]) >= needed))
+        long_enough = np.minimum(tokens.sizes, tokens.sizes[row]) >= needed
+        others = np.flatnonzero(untried & (roots != roots[row]) & long_enough)
         if not len(others):
             continue
         others = others[earlier.found_in(row, others) == 0]

@@ -48,7 +48,9 @@ class LanguageModel(NamedTuple):
     size: int
 
 
-def train(trusted: DataFrame, order: int = 3, vocabulary_size: int = MAX_VOCABULARY, min_count: int = 2) -> LanguageModel:
+def train(
+    trusted: DataFrame, order: int = 3, vocabulary_size: int = MAX_VOCABULARY, min_count: int = 2
+) -> LanguageModel:
     """Estimate a model from every ``text`` of ``trusted``, each as one sequence of lower-case words with an end mark.
 
     The commonest ``vocabulary_size`` words are known. The others are one class, whose probability is shared evenly
@@ -94,7 +96,7 @@ def word_ids(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndar
 
 
 def ngrams_ending_at(ids: np.ndarray, order: int) -> list[np.ndarray]:
-    """For each length from 2 to ``order``, the n-gram that ends at each id. Before a start mark are only start marks."""
+    """For each length from 2 to ``order``, the n-gram ending at each id. Before a start mark are only start marks."""
     grams, earlier, by_length = ids.astype(np.int64), ids, []
     for length in range(2, order + 1):
         earlier = np.where(ids == START, START, np.roll(earlier, 1))
@@ -140,7 +142,8 @@ def _count_ngrams(texts: DataFrame, vocabulary: np.ndarray, order: int) -> DataF
 
 def _continuation_counts(longer: DataFrame, length: int) -> DataFrame:
     """A shorter n-gram counts once for each distinct word before it."""
-    return longer.groupBy(_last_words(length).alias("gram")).agg(F.sum("uses").alias("uses"), F.count("*").alias("count"))
+    suffixes = longer.groupBy(_last_words(length).alias("gram"))
+    return suffixes.agg(F.sum("uses").alias("uses"), F.count("*").alias("count"))
 
 
 def _last_words(length: int) -> Column:
@@ -175,5 +178,6 @@ def _interpolate(counts: DataFrame, shorter: DataFrame, length: int, min_count:
     lower = shorter.select(F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
     joined = spread_join(spread_join(kept, contexts, ["context"]), lower, ["suffix"], probe=kept)
     direct, backed_off = F.col("own").cast("double") / F.col("total"), F.exp("weight") * F.col("lower")
-    estimates = joined.select("gram", (direct + backed_off).alias("probability"), F.log1p(direct / backed_off).alias("weight"))
+    probability, gain = direct + backed_off, F.log1p(direct / backed_off)
+    estimates = joined.select("gram", probability.alias("probability"), gain.alias("weight"))
     return pin(estimates), contexts

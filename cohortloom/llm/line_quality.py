@@ -93,7 +93,8 @@ def _verdicts(docs: DataFrame, rules: Rules, host: str) -> DataFrame:
 def _measure(docs: DataFrame, host: str) -> DataFrame:
     """The only pass over the texts: each document's measures, and the hash and word count of each of its lines."""
     rows = docs.select("doc_id", _version(host), F.xxhash64(host).alias("host"), whole_text())
-    rows = compute_once(rows, by_line=F.transform(F.split("text", "\n"), lambda line: F.regexp_extract_all(line, F.lit(WORD), 0)))
+    by_line = F.transform(F.split("text", "\n"), lambda line: F.regexp_extract_all(line, F.lit(WORD), 0))
+    rows = compute_once(rows, by_line=by_line)
 
     def line_summary(words: Column) -> Column:
         normalized = F.regexp_replace(F.lower(F.concat_ws(" ", words)), "[0-9]+", "0")
@@ -144,6 +145,7 @@ def _losses(measured: DataFrame, rules: Rules) -> DataFrame:
     frequent = counted.where(F.col("documents") > rules.max_line_documents).join(hosts, "host")
     boilerplate = frequent.where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
     removed = lookup_join(lines, boilerplate.select("host", "line"), ["host", "line"], "left_semi")
-    lost = removed.groupBy("doc_id", "version").agg(F.sort_array(F.collect_set(F.struct("number", "words"))).alias("lost"))
+    own_lines = F.sort_array(F.collect_set(F.struct("number", "words")))
+    lost = removed.groupBy("doc_id", "version").agg(own_lines.alias("lost"))
     lost_words = F.aggregate("lost.words", F.lit(0), lambda total, more: total + more)
     return lost.select("doc_id", "version", F.col("lost.number").alias("removed_lines"), lost_words.alias("lost_words"))

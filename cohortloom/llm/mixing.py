@@ -62,7 +62,7 @@ def word_count() -> Column:
 
 
 def mix(docs: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
-    """One row for each use of a document, with its columns, its ``epoch`` from 0 and its ``draw`` to sort that epoch by.
+    """One row for each use of a document: its columns, its ``epoch`` from 0 and the ``draw`` that orders that epoch.
 
     A leaf runs as many whole epochs as fit its quota. Of the next epoch's seeded order it takes the documents that
     start within the quota, so it exceeds that by less than a document. Texts are never shuffled for this.
@@ -75,12 +75,13 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
         F.to_json(recipe.path()).alias("leaf"), "doc_id", F.struct("*").dropFields("epoch", "draw").alias("row")
     )
     uses = F.col("epochs") + F.coalesce(recipe.draw("epochs") <= F.col("last_draw"), F.lit(False)).cast("int")
-    used = lookup_join(rows, plan, "leaf").where(uses > 0).withColumn("epoch", F.explode(F.sequence(F.lit(0), uses - 1)))
+    taken = lookup_join(rows, plan, "leaf").where(uses > 0)
+    used = taken.withColumn("epoch", F.explode(F.sequence(F.lit(0), uses - 1)))
     return used.select("row.*", "epoch", recipe.draw("epoch").alias("draw"))
 
 
 def quotas(docs: DataFrame, recipe: Recipe, tokens: Column) -> DataFrame:
-    """Each leaf that can give anything: its ``path`` of names, its ``rows`` and ``tokens``, and its ``quota`` of tokens."""
+    """Each leaf that can give anything: its ``path`` of names, its ``rows`` and ``tokens``, and its ``quota``."""
     return _allocate(_measure(docs, recipe, tokens), recipe).select("path", "rows", "tokens", "quota")
 
 
@@ -109,7 +110,8 @@ def _allocate(measured: DataFrame, recipe: Recipe) -> DataFrame:
         nodes = leaves.groupBy(F.slice("path", 1, depth + 1).alias("path")).agg(
             (F.sum("tokens") * recipe.max_epochs).alias("capacity")
         )
-        nodes = nodes.withColumns({"parent": F.slice("path", 1, depth), "weight": level.weight_of(F.col("path")[depth])})
+        nodes = nodes.withColumn("parent", F.slice("path", 1, depth))
+        nodes = nodes.withColumn("weight", level.weight_of(F.col("path")[depth]))
         if shares is None:
             shares = _share_among_siblings(nodes.withColumn("budget", F.lit(float(budget))))
         else:

@@ -80,7 +80,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8, sketching: Sk
 
 
 def sketch(docs: DataFrame, sketching: Sketching = Sketching()) -> DataFrame:
-    """Each document's ``doc_id``, a ``digest`` of its words, their number as ``size``, and its sketches as ``buckets``."""
+    """Each ``doc_id`` with a ``digest`` of its words, their number as ``size``, and its sketches as ``buckets``."""
 
     def sketched(batches):
         for batch in slices(batches):

@@ -72,7 +72,8 @@ def pack_documents(
     without an id are left out.
     """
     pieces = cut_pieces(docs, tokenizer_path or default_tokenizer_path(), sequence_length, end_id, with_ids)
-    return place_pieces(pieces, sequence_length, open_bins, max(1, math.ceil(identified(docs).count() / shard_documents)))
+    shards = max(1, math.ceil(identified(docs).count() / shard_documents))
+    return place_pieces(pieces, sequence_length, open_bins, shards)
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, sequence_length: int, end_id: int, with_ids: bool) -> DataFrame:

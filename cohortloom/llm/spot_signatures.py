@@ -106,7 +106,8 @@ def with_signatures(rows: DataFrame, texts: Mapping[str, str], chains: Chains =
             sets = [chains.signatures(batch[text]) for text in texts]
             yield pa.record_batch([*batch.drop_columns(list(texts)).columns, *sets], schema.names)
 
-    schema = StructType([*rows.drop(*texts).schema, *(StructField(name, ArrayType(LongType())) for name in texts.values())])
+    added = (StructField(name, ArrayType(LongType())) for name in texts.values())
+    schema = StructType([*rows.drop(*texts).schema, *added])
     return rows.mapInArrow(fingerprint, schema)
 
 

@@ -31,7 +31,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slices of about ``size`` bytes of text, so that work arrays stay small."""
     for batch in batches:
         for start, stop in portions(pc.binary_length(batch[column]).to_numpy(), size):

@@ -135,7 +135,8 @@ def _blocks(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> Data
     """Each block parsed, with the ``faults`` that show without looking at any other."""
     is_call = F.col("role") == "assistant"
     bodies = F.posexplode(F.regexp_extract_all("text", _pattern(), 1)).alias("position", "body")
-    rows = messages.where(F.col("role").isin("assistant", "tool")).select("conv_id", "turn", "role", "message_key", bodies)
+    speakers = messages.where(F.col("role").isin("assistant", "tool"))
+    rows = speakers.select("conv_id", "turn", "role", "message_key", bodies)
     rows = compute_once(rows, body=F.try_parse_json("body"))
 
     def member(name: str, kind: str) -> Column:
@@ -145,13 +146,15 @@ def _blocks(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> Data
         return F.try_parse_json(F.when(text.startswith('"'), member("arguments", "string")).otherwise(text))
 
     arguments = let(F.coalesce(F.to_json(member("arguments", "variant")), F.lit("{}")), unwrapped)
-    rows = compute_once(rows, id=member("id", "string"), name=member("name", "string"), parsed=F.when(is_call, arguments))
+    names = {name: member(name, "string") for name in ("id", "name")}
+    rows = compute_once(rows, **names, parsed=F.when(is_call, arguments))
 
     listed = member("depends_on", "array<string>")
     unreadable = F.isnull("parsed") | (F.isnull(listed) & F.isnotnull(member("depends_on", "string")))
     faults = F.when(~is_call | F.isnull("body"), F.array()).when(unreadable, F.array(F.lit("malformed")))
     for name, schema in tools.items():
         faults = faults.when(F.col("name") == name, violations(F.col("parsed"), schema))
+    parents = F.sort_array(F.array_distinct(F.array_compact(F.coalesce(listed, F.array()))))
     place = F.struct(F.coalesce("turn", F.lit(LAST_TURN)).alias("turn"), "message_key", "position")
     return rows.select(
         "conv_id",
@@ -163,7 +166,7 @@ def _blocks(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> Data
         "id",
         "name",
         F.when(F.isnotnull("body"), F.to_json("parsed")).alias("arguments"),
-        F.when(is_call, F.sort_array(F.array_distinct(F.array_compact(F.coalesce(listed, F.array()))))).alias("depends_on"),
+        F.when(is_call, parents).alias("depends_on"),
         F.when(~is_call, F.to_json(member("content", "variant"))).alias("content"),
         faults.otherwise(F.array(F.lit("unknown_tool"))).alias("faults"),
     )
@@ -174,11 +177,12 @@ def _node(call_id: Column) -> Column:
 
 
 def _exchanges(blocks: DataFrame) -> DataFrame:
-    """For each id, its first ``call`` and first ``result``, the call's ``step`` and whether a dependency is ``dangling``."""
+    """Per id, its first ``call`` and first ``result``, the call's ``step``, and if a dependency is ``dangling``."""
     named = blocks.where(F.isnotnull("id"))
     call = F.struct("place", "turn", "name", F.transform("depends_on", _node).alias("parents"))
     calls = pin(named.where("is_call").groupBy("node").agg(F.min(call).alias("call")))
-    results = named.where("not is_call").groupBy("node").agg(F.min(F.struct("place", "turn", "content")).alias("result"))
+    result = F.struct("place", "turn", "content")
+    results = named.where("not is_call").groupBy("node").agg(F.min(result).alias("result"))
 
     edges = calls.select("node", F.explode("call.parents").alias("parent"))
     dangling = spread_join(edges, calls.select(F.col("node").alias("parent")), ["parent"], "left_anti")

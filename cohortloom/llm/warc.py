@@ -85,7 +85,10 @@ def write_archive(
 
     is_revisit = F.col("page_id") < F.col("refers_to")
     captures = lookup_join(rows, _responses(outline, revisit_bytes), "payload_digest", "left").withColumns(
-        {"payload": F.when(is_revisit, None).otherwise(F.col("payload")), "refers_to": F.when(is_revisit, F.col("refers_to"))}
+        {
+            "payload": F.when(is_revisit, None).otherwise(F.col("payload")),
+            "refers_to": F.when(is_revisit, F.col("refers_to")),
+        }
     )
     dealt = captures.select(range_of(F.col("page_id"), ends).alias("shard"), *Capture._fields)
     ordered = dealt.repartitionById(len(ends) + 1, "shard").sortWithinPartitions("page_id", "payload_digest", "url")
@@ -142,7 +145,7 @@ def _responses(outline: DataFrame, revisit_bytes: int) -> DataFrame:
     groups = outline.where(F.col("payload_bytes") >= revisit_bytes).groupBy("payload_digest")
     spans = groups.agg(F.min("page_id").alias("first"), F.max(F.struct("page_id", "url")).alias("last"))
     shared = spans.where("first < last.page_id")
-    return shared.select("payload_digest", F.col("last.page_id").alias("refers_to"), F.col("last.url").alias("refers_to_url"))
+    return shared.selectExpr("payload_digest", "last.page_id AS refers_to", "last.url AS refers_to_url")
 
 
 def _write_shard(folder: str, shard: int, captures: Iterable[Capture], date: str, file_bytes: int) -> Iterator[dict]:
@@ -155,13 +158,14 @@ def _write_shard(folder: str, shard: int, captures: Iterable[Capture], date: str
         name = f"part-{shard:06d}-{number:05d}.warc.gz"
         temporary = f"{root}/_{name}.{uuid.uuid4().hex}.open"
         opening = info_record(name, date)
-        entry, digest = {"file": name, "records": 0, "bytes": len(opening), "first_page_id": page_id}, hashlib.sha256(opening)
+        entry = {"file": name, "records": 0, "bytes": len(opening), "first_page_id": page_id}
+        digest = hashlib.sha256(opening)
         with system.open_output_stream(temporary, compression=None, buffer_size=BUFFERED_BYTES) as stream:
             stream.write(opening)
             while record and (not entry["records"] or entry["bytes"] + len(record) <= file_bytes):
                 stream.write(record)
                 digest.update(record)
-                entry |= {"records": entry["records"] + 1, "bytes": entry["bytes"] + len(record), "last_page_id": page_id}
+                entry.update(records=entry["records"] + 1, bytes=entry["bytes"] + len(record), last_page_id=page_id)
                 page_id, record = next(records, (None, None))
         system.move(temporary, f"{root}/{name}")
         yield entry | {"sha256": digest.hexdigest()}

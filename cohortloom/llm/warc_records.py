@@ -18,7 +18,7 @@ GZIP_FRAMING = 31
 
 
 class Capture(NamedTuple):
-    """A page as an archive holds it. A revisit has no payload of its own but describes that of the page it refers to."""
+    """A page as an archive holds it. A revisit has no payload but describes that of the page it refers to."""
 
     page_id: int
     url: str | None
