@@ -29,9 +29,11 @@ from cohortloom.plans import (
     training,
     windows,
 )
+from cohortloom.scratch import scratch_released
 from cohortloom.session import build_session
 from cohortloom.streaming import (
     alerts,
+    daily_refresh,
     model_quality,
     online_learning,
     patient_summary,
@@ -42,9 +44,10 @@ from cohortloom.streaming import (
 MODULES = (
     statistics, windows, features, feature_etl, feeds, merges, samples, training, evaluation, classification,
     prediction, health_records, phenotypes, clusters,
-    alerts, model_quality, online_learning, patient_summary, window_features, phenotype_labels,
+    alerts, daily_refresh, model_quality, online_learning, patient_summary, window_features, phenotype_labels,
 )
-CONVERTERS = {"int": int, "float": float, "Mapping[str, str] | None": json.loads}
+# Parameters of any other type, such as lists and mappings, are given as JSON.
+CONVERTERS = {"int": int, "float": float, "str": str}
 
 
 def commands() -> dict[str, Callable[..., DataFrame]]:
@@ -77,19 +80,19 @@ def main(arguments: Sequence[str] | None = None) -> None:
     master, command, save, show = (options.pop(key) for key in ("master", "command", "save", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("cohortloom").setLevel(logging.INFO)
-    result = commands()[command](build_session(master), **options)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(show, truncate=80)
+    spark = build_session(master)
+    with scratch_released(spark):
+        result = commands()[command](spark, **options)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(show, truncate=80)
 
 
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     option = "--" + parameter.name.replace("_", "-")
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name)
-    elif parameter.annotation.startswith("bool"):
-        command.add_argument(option, action=argparse.BooleanOptionalAction, default=parameter.default)
     else:
-        convert = CONVERTERS.get(parameter.annotation, str)
+        convert = CONVERTERS.get(parameter.annotation.removesuffix(" | None"), json.loads)
         command.add_argument(option, type=convert, default=parameter.default, help="default: %(default)s")

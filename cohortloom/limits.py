@@ -8,6 +8,7 @@ BROADCAST_BYTES = "spark.cohortloom.broadcastBytes"
 TASK_ROWS = "spark.cohortloom.taskRows"
 TASK_ENTRIES = "spark.cohortloom.taskEntries"
 MODEL_BYTES = "spark.cohortloom.modelBytes"
+FILES_PER_BATCH = "spark.cohortloom.filesPerBatch"
 
 # Estimators of ``pyspark.ml`` draw rows by position, so their input is laid out by this constant and by no setting.
 CELLS_PER_PARTITION = 500_000
@@ -28,6 +29,11 @@ def task_entries(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_ENTRIES, "250000"))
 
 
+def files_per_batch(spark: SparkSession) -> int:
+    """The most files of a table that a stream takes in one batch, so that a backlog is committed piece by piece."""
+    return int(spark.conf.get(FILES_PER_BATCH, "1000"))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,11 +32,12 @@ DENSE_CELLS = 1 << 22
 
 
 class PinnedRows(NamedTuple):
-    """Checkpointed sparse rows, their number, and their number of entries plus one for each row."""
+    """Checkpointed sparse rows, their number, their entries plus one for each row, and a width that fits them."""
 
     frame: DataFrame
     height: int
     entries: int
+    width: int
 
     def tasks(self) -> int:
         """How many tasks the rows can keep busy. More would only add their overhead to every pass."""
@@ -93,9 +94,13 @@ def entry_count() -> Column:
     return or_zero(F.sum(F.size("indices") + 1))
 
 
+def least_width() -> Column:
+    return or_zero(F.max(F.array_max("indices")) + 1)
+
+
 def pin_rows(rows: DataFrame) -> PinnedRows:
-    pinned, seen = pin_observing(rows, height=F.count("*"), entries=entry_count())
-    return PinnedRows(pinned, seen["height"], seen["entries"])
+    pinned, seen = pin_observing(rows, height=F.count("*"), entries=entry_count(), width=least_width())
+    return PinnedRows(pinned, **seen)
 
 
 def pack(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -40,6 +40,12 @@ def event_counts(events: DataFrame, mortality: DataFrame) -> DataFrame:
     return _per_patient(events.select("patient_id", F.lit(1).alias("events")), mortality)
 
 
+def record_lengths(events: DataFrame, mortality: DataFrame) -> DataFrame:
+    """Each patient's cohort and the days from their first to their last event, likewise in one shuffle."""
+    length = F.datediff(F.max("event_date"), F.min("event_date")).alias("record_length")
+    return _per_patient(events.select("patient_id", "event_date", F.lit(1).alias("events")), mortality, length)
+
+
 def utilization(events: DataFrame, mortality: DataFrame) -> DataFrame:
     """Each patient's cohort, events, distinct visit days, first and last day, and the days between them."""
     return _utilization_from(events.groupBy("patient_id", "event_date").agg(F.count("*").alias("events")), mortality)

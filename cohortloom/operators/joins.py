@@ -11,18 +11,21 @@ from cohortloom.scratch import Sized, pin_sized
 MAX_HOT_KEYS = 100_000
 HITS_TO_BE_HOT = 100
 
+# A lookup table that was aggregated from the rows may say in this column how many of them each key has.
+ROWS_PER_KEY = "_rows_per_key"
+
 
 def lookup_join(rows: DataFrame, table: DataFrame | Sized, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key; ``how`` is inner, left, left_semi or left_anti.
 
     The table is measured first. A small one is broadcast and ``rows`` stay where they are. A large one is joined
-    by a shuffle in which each hot key is spread over many tasks. That path reads ``rows`` twice, so pin them
-    if they are costly to compute.
+    by a shuffle in which each hot key is spread over many tasks. Unless the table has ``ROWS_PER_KEY``, that path
+    reads ``rows`` twice, so pin them if they are costly to compute.
     """
     spark, keys = rows.sparkSession, [on] if isinstance(on, str) else on
     sized = table if isinstance(table, Sized) else pin_sized(table)
     if sized.bytes <= limits.broadcast_bytes(spark):
-        return rows.join(F.broadcast(sized.frame), keys, how)
+        return rows.join(F.broadcast(sized.frame.drop(ROWS_PER_KEY)), keys, how)
     # If a task's share of the table is as small as a broadcast, hashing it spares sorting the far larger ``rows``.
     shares_fit = sized.bytes <= limits.broadcast_bytes(spark) * limits.shuffle_partitions(spark)
     return spread_join(rows, sized.frame, keys, how, method="shuffle_hash" if shares_fit else "merge")
@@ -40,7 +43,11 @@ def spread_join(
 
     If ``rows`` are costly, give as ``probe`` a cheaper table with the same hot keys, such as the one they come from.
     """
-    hot = _hot_keys(rows if probe is None else probe, keys)
+    if ROWS_PER_KEY in table.columns:
+        counts = table.select(_fingerprint(rows, keys).alias("_key"), F.col(ROWS_PER_KEY).alias("count"))
+        hot, table = _heaviest(counts, limits.task_rows(rows.sparkSession)), table.drop(ROWS_PER_KEY)
+    else:
+        hot = _hot_keys(rows if probe is None else probe, keys)
     if hot.rows:
         (rows, table), keys = _salt(rows, table, keys, hot.frame), [*keys, "_salt"]
     return rows.join(table.hint(method) if method else table, keys, how).drop("_salt")
@@ -67,8 +74,7 @@ def _salt(rows: DataFrame, table: DataFrame, keys: list[str], hot: DataFrame) ->
 
     The input partition is the salt: it separates identical rows, and a retried task draws it again unchanged.
     """
-    fingerprint = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
-    ways = F.coalesce("_ways", F.lit(1))
+    fingerprint, ways = _fingerprint(rows, keys), F.coalesce("_ways", F.lit(1))
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.withColumn("_key", fingerprint).join(F.broadcast(hot), "_key", "left")
@@ -77,6 +83,10 @@ def _salt(rows: DataFrame, table: DataFrame, keys: list[str], hot: DataFrame) ->
     return with_salt(rows, F.spark_partition_id() % ways), with_salt(table, F.explode(F.sequence(F.lit(0), ways - 1)))
 
 
+def _fingerprint(rows: DataFrame, keys: list[str]) -> Column:
+    return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> Sized:
     """Fingerprints of the heaviest keys, each with the number of tasks it deserves.
 
@@ -85,6 +95,10 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> Sized:
     spark = rows.sparkSession
     hits = min(HITS_TO_BE_HOT, limits.task_rows(spark))
     sample = rows.select(F.xxhash64(*keys).alias("_key")).sample(hits / limits.task_rows(spark), seed=0)
-    heaviest = sample.groupBy("_key").count().where(F.col("count") > hits).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
-    ways = F.least(F.ceil(F.col("count") / hits), F.lit(4 * limits.shuffle_partitions(spark)))
+    return _heaviest(sample.groupBy("_key").count(), hits)
+
+
+def _heaviest(counts: DataFrame, per_task: int) -> Sized:
+    heaviest = counts.where(F.col("count") > per_task).orderBy(F.desc("count")).limit(MAX_HOT_KEYS)
+    ways = F.least(F.ceil(F.col("count") / per_task), F.lit(4 * limits.shuffle_partitions(counts.sparkSession)))
     return pin_sized(heaviest.select("_key", ways.cast("int").alias("_ways")))

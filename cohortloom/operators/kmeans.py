@@ -31,7 +31,7 @@ def cluster(points: Points, cluster_counts: Sequence[int] = (CLUSTERS,)) -> Data
         return small_table(points.frame.sparkSession, f"{KEY} string, k int, cluster int, squared_distance double")
     axes = F.lit(list(range(points.dimensions))).alias("indices")
     dense_rows = points.frame.select(KEY, axes, F.col("point").alias("feature_values"))
-    rows = PinnedRows(dense_rows, points.count, points.count * points.dimensions)
+    rows = PinnedRows(dense_rows, points.count, points.count * points.dimensions, points.dimensions)
     summary, weights = _summarize(points, SUMMARY_CENTRES_PER_CLUSTER * max(cluster_counts))
     fits = _refine(rows, [_best_start(summary, weights, k) for k in cluster_counts])
 

@@ -91,13 +91,14 @@ def coefficients(spark: SparkSession, model: LinearModel) -> DataFrame:
 
 
 def predict_cells(cells: DataFrame, models: Sequence[LinearModel], keys: Sequence[str]) -> DataFrame:
-    """Each subject's ``probability`` and ``predicted`` class under every model, numbered from 0 as ``model_id``."""
+    """Each subject's ``margin``, ``probability`` and ``predicted`` class under every ``model_id``, from 0."""
     stacked = np.array([model.weights for model in models])
     weights = small_table(cells.sparkSession, MODEL_WEIGHTS, *np.nonzero(stacked), stacked[stacked != 0])
     scores = scoring.score_cells(cells, weights, keys, range(len(models)))
     model_id = F.col("model_id").cast("int")
-    probability = sigmoid(F.col("margin") + F.get(F.lit([model.intercept for model in models]), model_id))
-    return scores.select(*keys, model_id, probability.alias("probability"), decide(probability).alias("predicted"))
+    margin = F.col("margin") + F.get(F.lit([model.intercept for model in models]), model_id)
+    margins = scores.select(*keys, model_id, margin.alias("margin"), sigmoid(margin).alias("probability"))
+    return margins.withColumn("predicted", decide(F.col("probability")))
 
 
 def cross_validate(rows: PinnedRows, width: int, key: str, tests: Sequence[Column], c: float = 1.0) -> DataFrame:

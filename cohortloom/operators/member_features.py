@@ -21,6 +21,7 @@ LISTS = {
     "med": ("med_allow", "t1_med", "t2_med"),
     "lab": ("lab_allow",),
 }
+ALLOW_LISTS = {domain: names[0] for domain, names in LISTS.items()}
 
 
 def diagnosis_counts(encounters: DataFrame, encounter_dx: DataFrame, allowed: Sized | None = None) -> DataFrame:
@@ -68,6 +69,14 @@ def list_coverage(exports: Exports, code_lists: DataFrame) -> DataFrame:
     return entries.join(usage, ["domain", "name"], "left").select("list_name", F.col("name").alias("entry"), *counts)
 
 
+def mark_allowed(rows: DataFrame, code_lists: DataFrame) -> DataFrame:
+    """Add ``allowed``: whether a record's ``name`` is on the allow-list of its ``kind``."""
+    entries = records.list_entries(code_lists.where(F.col("list_name").isin(*ALLOW_LISTS.values())))
+    listed = entries.select(_domain_of(F.col("list_name")).alias("kind"), "name", F.lit(True).alias("listed"))
+    marked = lookup_join(rows, listed, ["kind", "name"], "left")
+    return marked.select(*rows.columns, F.isnotnull("listed").alias("allowed"))
+
+
 def main_diagnosis(encounters: DataFrame, encounter_dx: DataFrame) -> DataFrame:
     """Each member's commonest code as their ``cluster``, ties going to the first in byte order."""
     commonest = F.min(F.struct((-F.col("records")).alias("rank"), "name"))
@@ -78,7 +87,7 @@ def _by_domain(exports: Exports, allow_lists: DataFrame | None) -> DataFrame:
     allowed = dict.fromkeys(LISTS)
     if allow_lists is not None:
         entries = pin_sized(records.list_entries(allow_lists))
-        for domain, (allow_list, *_) in LISTS.items():
+        for domain, allow_list in ALLOW_LISTS.items():
             allowed[domain] = entries._replace(frame=entries.frame.where(F.col("list_name") == allow_list))
     tables = {
         "dx": diagnosis_counts(exports.encounters, exports.encounter_dx, allowed["dx"]),

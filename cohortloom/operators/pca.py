@@ -23,10 +23,11 @@ RESIDUAL = 1e-10
 
 
 class Reduced(NamedTuple):
-    """Each member's ``point`` of component scores, and the components' variances in falling order."""
+    """Each member's ``point`` of component scores, the components' variances in falling order, and their axes."""
 
     points: DataFrame
     variances: np.ndarray
+    axes: np.ndarray
 
 
 def reduce(matrix: FeatureMatrix, components: int = COMPONENTS, covariance_width: int = COVARIANCE_WIDTH) -> Reduced:
@@ -60,7 +61,7 @@ def reduce(matrix: FeatureMatrix, components: int = COMPONENTS, covariance_width
 
     axes = axes * [np.sign(axis[np.abs(axis).round(9).argmax()]) for axis in axes.T]
     points = project(matrix.rows.frame, KEY, "point", lambda block: scores(block, axes))
-    return Reduced(points, np.maximum(variances, 0))
+    return Reduced(points, np.maximum(variances, 0), axes)
 
 
 def _falling_eigenpairs(symmetric: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
@@ -25,6 +26,7 @@ class Points(NamedTuple):
     count: int
     dimensions: int
     variance: float
+    axes: np.ndarray
 
 
 def reduced_points(matrix: FeatureMatrix) -> Points:
@@ -34,4 +36,4 @@ def reduced_points(matrix: FeatureMatrix) -> Points:
     partitions = math.ceil(matrix.height * dimensions / limits.CELLS_PER_PARTITION)
     laid_out = reduced.points.repartition(max(partitions, 1), KEY).sortWithinPartitions(KEY)
     frame = pin(laid_out.withColumn("features", array_to_vector("point")))
-    return Points(frame, matrix.height, dimensions, float(reduced.variances.sum()))
+    return Points(frame, matrix.height, dimensions, float(reduced.variances.sum()), reduced.axes)

@@ -43,6 +43,19 @@ def load(exports: Exports) -> Records:
     )
 
 
+def recorded_before(exports: Exports, instant: str) -> Exports:
+    """The records with a readable time before an instant like ``2022-01-01T00:00:00Z``. Diagnoses go by their visit."""
+    times = {
+        "encounters": "encounter_datetime",
+        "medication_orders": "order_datetime",
+        "lab_results": "result_datetime",
+    }
+    limit = F.lit(instant).cast("timestamp")
+    return exports._replace(
+        **{name: getattr(exports, name).where(to_instant(F.col(time)) < limit) for name, time in times.items()}
+    )
+
+
 def visits(encounters: DataFrame) -> DataFrame:
     return _with_member(encounters).select("encounter_id", "member_id", _recorded_at("encounter_datetime"))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cohortloom.functions.numeric import is_finite, or_zero
 from cohortloom.operators.cohorts import cohort_of
 from cohortloom.operators.frames import small_table, union_all
-from cohortloom.operators.joins import lookup_join
+from cohortloom.operators.joins import ROWS_PER_KEY, lookup_join
 from cohortloom.scratch import Sized
 
 PREDICTION_DAYS = 30
@@ -34,13 +34,20 @@ def milestones(events: DataFrame, mortality: DataFrame) -> DataFrame:
             F.max("label").alias("label"),
             F.max("event_date").alias("last_date"),
             F.min("death_date").alias("death_date"),
+            F.count("*").alias(ROWS_PER_KEY),
         )
     )
 
 
 def index_dates(events: DataFrame, mortality: DataFrame, prediction_days: int = PREDICTION_DAYS) -> DataFrame:
     """Every patient's ``label`` and ``index_date``, which is null if the date that it derives from is unknown."""
-    return milestones(events, mortality).select("patient_id", "label", _index_date(prediction_days).alias("index_date"))
+    return index_table(events, mortality, prediction_days).drop(ROWS_PER_KEY)
+
+
+def index_table(events: DataFrame, mortality: DataFrame, prediction_days: int = PREDICTION_DAYS) -> DataFrame:
+    """``index_dates`` with each patient's number of rows, so that a join with the events need not seek hot keys."""
+    index_date = _index_date(prediction_days).alias("index_date")
+    return milestones(events, mortality).select("patient_id", "label", index_date, ROWS_PER_KEY)
 
 
 def on_timeline(events: DataFrame, index: DataFrame | Sized) -> DataFrame:
@@ -66,7 +73,7 @@ def kept_events(
     observation_days: int = OBSERVATION_DAYS,
 ) -> DataFrame:
     """The usable events inside the observation window. Unusable ones still help to set the index date."""
-    return in_window(usable(events), index_dates(events, mortality, prediction_days), observation_days)
+    return in_window(usable(events), index_table(events, mortality, prediction_days), observation_days)
 
 
 def attrition(timed_events: DataFrame, feature_map: DataFrame, observation_days: int = OBSERVATION_DAYS) -> DataFrame:

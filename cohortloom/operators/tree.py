@@ -71,6 +71,12 @@ def prediction(tree: Mapping[int, Node]) -> Column:
     return leaf_of(tree).isin([n for n, node in tree.items() if node.predicted]).cast("int")
 
 
+def leaf_share(tree: Mapping[int, Node]) -> Column:
+    """The share of label 1 among the training rows of the leaf that a sparse row reaches; 0 if there were none."""
+    shares = (F.lit(part) for n, node in tree.items() for part in (n, node.positives / max(node.samples, 1)))
+    return F.create_map(*shares)[leaf_of(tree)]
+
+
 def rules(spark: SparkSession, tree: Mapping[int, Node]) -> DataFrame:
     rows = [(n, node.idx, node.threshold, node.samples, node.positives, node.predicted) for n, node in tree.items()]
     schema = "node_id int, idx bigint, threshold double, samples bigint, positives bigint, predicted int"

@@ -10,14 +10,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.numeric import first_largest
-from cohortloom.operators import kmeans, matrix, member_features, mixture, nmf, pca, phenotype, purity
+from cohortloom.operators import (
+    cluster_model,
+    kmeans,
+    matrix,
+    member_features,
+    mixture,
+    nmf,
+    pca,
+    phenotype,
+    purity,
+    records,
+)
 from cohortloom.operators.frames import small_table, union_all
 from cohortloom.operators.joins import lookup_join
 from cohortloom.operators.points import reduced_points
 from cohortloom.plans.inputs import all_member_features, allowed_member_features, member_labels
-from cohortloom.scratch import pin, pin_sized
+from cohortloom.scratch import pin, pin_sized, scratch_path
 from cohortloom.session import run_together
-from cohortloom.sources.health_exports import pinned_exports, read_export_files, read_list_files
+from cohortloom.sources.health_exports import pinned_exports, read_export_files, read_export_tables, read_list_files
+from cohortloom.sources.tables import read_table
 
 LOG = logging.getLogger(__name__)
 
@@ -34,7 +46,7 @@ def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def principal_component_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's scores on the ten leading principal components of all standardized features."""
-    points, variances = pca.reduce(matrix.build(all_member_features(spark, data_dir)))
+    points, variances, _ = pca.reduce(matrix.build(all_member_features(spark, data_dir)))
     scores = points.select("member_id", F.posexplode("point").alias("slot", "score"))
     variance = F.get(F.lit(variances.tolist()).cast("array<double>"), "slot")
     return scores.select("member_id", (F.col("slot") + 1).alias("component"), "score", variance.alias("variance"))
@@ -45,6 +57,35 @@ def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return kmeans.cluster(reduced_points(_allowed_matrix(spark, data_dir))).drop("k")
 
 
+def fit_clustering(spark: SparkSession, data_dir: str, model_dir: str, before: str | None = None) -> DataFrame:
+    """Fit ``kmeans_clusters``, optionally to the records ``before`` an instant, and return each member's cluster.
+
+    The feature names with their scaling and components are saved as ``features``, beside the ``centres``.
+    """
+    exports = read_export_tables(spark, data_dir)
+    known = records.recorded_before(exports, before) if before else exports
+    model, members = cluster_model.fit(member_features.features(known, read_table(spark, data_dir, "code_lists")))
+    for name, table in model._asdict().items():
+        table.write.parquet(f"{model_dir}/{name}")
+    return members
+
+
+def assign_to_clusters(spark: SparkSession, data_dir: str, model_dir: str) -> DataFrame:
+    """Place every member with an allow-listed record in the nearest cluster of a saved model, refitting nothing."""
+    saved = (spark.read.parquet(f"{model_dir}/{name}") for name in cluster_model.ClusterModel._fields)
+    return cluster_model.assign(allowed_member_features(spark, data_dir), cluster_model.ClusterModel(*saved))
+
+
+def cluster_reassignment_job(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, before: str = "2022-01-01T00:00:00Z"
+) -> DataFrame:
+    """Fit and save a clustering of the earlier records, and show where all records place each member in it."""
+    model_dir = model_dir or scratch_path(spark, "clustering")
+    old = fit_clustering(spark, data_dir, model_dir, before).withColumnRenamed("cluster", "old_cluster")
+    placed = assign_to_clusters(spark, data_dir, model_dir).join(old, "member_id", "left")
+    return placed.select("member_id", "old_cluster", "cluster", "squared_distance")
+
+
 def gaussian_mixture_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each member's soft memberships in three Gaussians fitted to the reduced allow-listed features."""
     return mixture.cluster(reduced_points(_allowed_matrix(spark, data_dir)))
@@ -102,7 +143,7 @@ def compare_clusterings(spark: SparkSession, input_dir: str) -> DataFrame:
     ``lab_allow.txt``. A criterion of the phenotype is the standard one unless the folder has a list for it too.
     """
     exports = pinned_exports(read_export_files(spark, input_dir))
-    code_lists = read_list_files(spark, input_dir, standard_defaults=True)
+    code_lists = read_list_files(spark, input_dir, complete=True)
 
     def cluster(feature_set: str, allow_lists: DataFrame | None) -> DataFrame:
         features = matrix.build(member_features.features(exports, allow_lists))

@@ -9,7 +9,7 @@ from cohortloom.functions.numeric import decide
 from cohortloom.operators import metrics, scoring
 from cohortloom.operators.frames import one_row_each, union_all
 from cohortloom.sources.models import load_models
-from cohortloom.sources.svmlight import WIDTH, read_sample_table, read_samples
+from cohortloom.sources.svmlight import read_sample_table, read_samples
 from cohortloom.sources.tables import read_table, write_table
 
 
@@ -50,7 +50,7 @@ def approx_model_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_roc(
-    spark: SparkSession, model_path: str, sample_path: str, result_path: str, width: int = WIDTH
+    spark: SparkSession, model_path: str, sample_path: str, result_path: str, width: int | None = None
 ) -> DataFrame:
     """Write, as Parquet, each saved model's ROC curve on an SVMLight file, with the area under it."""
     scores = scoring.score(read_samples(spark, sample_path, width).frame, load_models(spark, model_path))
@@ -58,7 +58,7 @@ def model_roc(
 
 
 def ensemble_roc(
-    spark: SparkSession, model_path: str, sample_path: str, result_path: str, width: int = WIDTH
+    spark: SparkSession, model_path: str, sample_path: str, result_path: str, width: int | None = None
 ) -> DataFrame:
     """Write, as Parquet, the ROC curve and area of the mean probability of all models in a folder."""
     scores = scoring.score(read_samples(spark, sample_path, width).frame, load_models(spark, model_path))

@@ -16,22 +16,22 @@ from cohortloom.sources.svmlight import line_text, pair_text, write_lines, write
 
 
 def export_mapped_features(
-    spark: SparkSession, input_dir: str, output_dir: str, layout: str = "csv", multiline: bool | None = None
+    spark: SparkSession, input_dir: str, output_dir: str, layout: str = "csv", quoting: str = "line"
 ) -> DataFrame:
     """Write training samples over the supplied dictionary, with lab tests counted and other codes summed.
 
     The output folder gets ``index_dates``, ``window_events`` and ``features`` as CSV with a header, ``samples`` with
     three decimals, and ``samples_with_ids``, whose lines start with the patient id.
     """
-    extract = Extract(spark, input_dir, layout, multiline)
+    extract = Extract(spark, input_dir, layout, quoting)
     events = extract.events_for_reuse()
-    index = pin_sized(timeline.index_dates(events, extract.read("mortality")))
+    index = pin_sized(timeline.index_table(events, extract.read("mortality")))
     observed = timeline.in_window(events, index).select("patient_id", "label", "event_id", "value")
     samples, *_ = run_together(
         spark,
         [
             lambda: _write_mapped_samples(timeline.usable(observed), extract.read("event_feature_map"), output_dir),
-            lambda: write_csv(index.frame.drop("label"), f"{output_dir}/index_dates", header=True),
+            lambda: write_csv(index.frame.select("patient_id", "index_date"), f"{output_dir}/index_dates", header=True),
             lambda: write_csv(observed.drop("label"), f"{output_dir}/window_events", header=True),
         ],
     )
@@ -39,14 +39,14 @@ def export_mapped_features(
 
 
 def export_count_features(
-    spark: SparkSession, input_dir: str, output_dir: str, layout: str = "headerless", multiline: bool | None = None
+    spark: SparkSession, input_dir: str, output_dir: str, layout: str = "headerless", quoting: str = "line"
 ) -> DataFrame:
     """Write normalized count features, with a dictionary of their own, split into training and testing.
 
     The output folder gets the ``dictionary`` as lines of number and code, ``features`` as headerless CSV, all
     ``samples`` with six decimals, and the same lines divided between ``training`` and ``testing``.
     """
-    extract = Extract(spark, input_dir, layout, multiline)
+    extract = Extract(spark, input_dir, layout, quoting)
     kept = timeline.kept_events(extract.events_for_reuse(), extract.read("mortality"))
     cells, dictionary = event_features.count_features(kept)
     rows = to_sorted_sparse_rows(cells, LABELLED, pairs=pair_text(6))
@@ -65,14 +65,14 @@ def export_count_features(
 
 
 def export_holdout_features(
-    spark: SparkSession, input_dir: str, output_dir: str, layout: str = "csv", multiline: bool | None = None
+    spark: SparkSession, input_dir: str, output_dir: str, layout: str = "csv", quoting: str = "line"
 ) -> DataFrame:
     """Write the summed features of patients with unknown outcome, whose events are already cut to their windows.
 
     The output folder gets ``samples`` with the placeholder label 1 and six decimals, and ``features_with_ids``
     with the patient id in place of a label and three decimals.
     """
-    extract = Extract(spark, input_dir, layout, multiline)
+    extract = Extract(spark, input_dir, layout, quoting)
     events = timeline.usable(extract.read("holdout_events"))
     cells = event_features.mapped_features(events, extract.read("event_feature_map"), "sum", ["patient_id"])
     printed = to_sorted_sparse_rows(cells, ["patient_id"], fine=pair_text(6), coarse=pair_text(3))

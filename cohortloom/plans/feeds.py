@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.scratch import scratch_path
-from cohortloom.sources import event_feed
+from cohortloom.sources import event_feed, faults
+from cohortloom.sources.delimited import quoted
 from cohortloom.sources.tables import read_table
 from cohortloom.stores.events import EventStore
 
@@ -37,3 +38,15 @@ def event_feed_ingest_job(spark: SparkSession, data_dir: str, store_dir: str | N
     store = EventStore(spark, store_dir or scratch_path(spark, "events"))
     store.ingest(read_table(spark, data_dir, "event_feed"))
     return store.events.read()
+
+
+def load_plain_event_text(spark: SparkSession, input_dir: str, view: str = "plain_events") -> DataFrame:
+    """Load comma-delimited event files in which quotes mean nothing and every line, even an empty one, is a row.
+
+    The rows are also offered to SQL as ``view``. Lines without exactly five fields stay and are reported.
+    """
+    events = event_feed.parse_plain_lines(spark.read.text(input_dir).toDF("line"))
+    if uneven := events.where(F.col("field_count") != len(event_feed.FIELDS)).count():
+        faults.report(spark, f"{input_dir}: {uneven} lines do not have exactly five fields")
+    events.createOrReplaceTempView(quoted(view))
+    return events

@@ -12,20 +12,43 @@ from cohortloom.operators import matrix, member_features, records
 from cohortloom.operators.frames import union_all
 from cohortloom.plans.inputs import all_member_features, allowed_member_features
 from cohortloom.sources import delimited, files
-from cohortloom.sources.health_exports import read_export_files, read_export_tables, read_list_files
+from cohortloom.sources.health_exports import (
+    DELIVERED_COLUMNS,
+    DELIVERED_FILES,
+    ColumnMapping,
+    FileNames,
+    read_export_files,
+    read_export_tables,
+    read_list_files,
+)
 from cohortloom.sources.tables import read_table, read_tables
 
 
-def load_health_records(spark: SparkSession, input_dir: str) -> DataFrame:
+def load_health_records(
+    spark: SparkSession, input_dir: str, file_names: FileNames | None = None, columns: ColumnMapping | None = None
+) -> DataFrame:
     """The typed records of four CSV exports in one table, with a ``kind`` of ``dx``, ``med`` or ``lab``.
 
-    ``records.load`` gives the three kinds as separate relations.
+    ``file_names`` and ``columns`` are as for ``read_export_files``. ``records.load`` gives the three kinds apart.
     """
-    relations = records.load(read_export_files(spark, input_dir))
+    relations = records.load(read_export_files(spark, input_dir, file_names, columns))
     kinds = (relation.withColumn("kind", F.lit(kind)) for kind, relation in zip(("dx", "med", "lab"), relations))
     return union_all(kinds).select("kind", "member_id", "recorded_at", "name", "value")
 
 
+def load_delivered_records(
+    spark: SparkSession, input_dir: str, file_names: FileNames | None = None, columns: ColumnMapping | None = None
+) -> DataFrame:
+    """Load exports and allow-lists under their source's file names and column positions, and mark what is allowed.
+
+    ``file_names`` and ``columns`` replace entries of ``DELIVERED_FILES`` and ``DELIVERED_COLUMNS``. An absent
+    allow-list is an error.
+    """
+    file_names, columns = {**DELIVERED_FILES, **(file_names or {})}, {**DELIVERED_COLUMNS, **(columns or {})}
+    code_lists = read_list_files(spark, input_dir, complete=True, file_names=file_names)
+    return member_features.mark_allowed(load_health_records(spark, input_dir, file_names, columns), code_lists)
+
+
 def health_record_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each export that loading would drop, repeat or leave incomplete."""
     return records.audit(read_export_tables(spark, data_dir))

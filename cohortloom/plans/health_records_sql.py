@@ -5,6 +5,10 @@ from cohortloom.plans.inputs_sql import RECORDS, cleaned, instant, measurement
 HEALTH_RECORDS = f"WITH {RECORDS} SELECT * FROM records"
 ALLOW_LISTED_FEATURES = f"WITH {RECORDS} SELECT member_id, feature, feature_value FROM allowed"
 
+MARKED_RECORDS = f"""WITH {RECORDS}
+SELECT *, EXISTS (FROM entries WHERE list_name = kind || '_allow' AND entries.name = records.name) AS allowed
+FROM records"""
+
 DIAGNOSIS_COUNT_FEATURES = f"""WITH {RECORDS}
 SELECT member_id, name AS code, records AS feature_value FROM features WHERE kind = 'dx'"""
 

@@ -34,8 +34,8 @@ def feature_map_upsert(spark: SparkSession, data_dir: str, store_dir: str | None
 def count_features_feed_merge(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
     """Merge delivered events into stored count features, and show each count before and after."""
     events, mortality = events_and_deaths(spark, data_dir)
-    store = CountFeatureStore(spark, store_dir or scratch_path(spark, "count-features"), mortality, history=events)
-    store.refresh()
+    store = CountFeatureStore(spark, store_dir or scratch_path(spark, "count-features"), mortality)
+    store.create(events)
     store.merge_feed(read_table(spark, data_dir, "event_feed"))
 
     states = {"old_count": store.features.read(as_of=0), "new_count": store.features.read()}
@@ -62,10 +62,19 @@ def death_notice_merge(spark: SparkSession, data_dir: str, store_dir: str | None
     return compared.select("patient_id", action.alias("action"), "label", "old_index_date", "index_date", window_events)
 
 
+def parallel_model_store_retrain(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Go on training the saved models, on all tasks, with the lines they have not seen; show old and new weights."""
+    return _retrain(ModelStore(spark, store_dir or scratch_path(spark, "models"), parallel=True), data_dir)
+
+
 def model_store_retrain(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Go on training the saved models on the training lines they have not seen, and show old and new weights."""
+    """Like ``parallel_model_store_retrain``, with each model reading the lines in their order."""
+    return _retrain(ModelStore(spark, store_dir or scratch_path(spark, "models")), data_dir)
+
+
+def _retrain(store: ModelStore, data_dir: str) -> DataFrame:
+    spark = store.spark
     saved = read_table(spark, data_dir, "model_weights")
-    store = ModelStore(spark, store_dir or scratch_path(spark, "models"))
     store.create(saved)
     store.learn_new_lines(read_sample_table(spark, data_dir, "train"), scoring.model_ids_of(store.weights()))
     compared = store.weights().join(saved.withColumnRenamed("weight", "old_weight"), ["model_id", "idx"], "left")

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.operators import event_features, linear, metrics, scoring, sgd, splits, timeline
+from cohortloom.operators import event_features, linear, metrics, scoring, splits, timeline, trainers
 from cohortloom.operators.blocks import pin_rows
 from cohortloom.operators.event_features import LABELLED
-from cohortloom.operators.frames import union_all
+from cohortloom.operators.frames import one_row_each, union_all
+from cohortloom.operators.sgd import Step
 from cohortloom.operators.vectors import to_sparse_rows
 from cohortloom.plans.inputs import kept_events
 from cohortloom.scratch import pin, scratch_path
@@ -20,12 +22,10 @@ from cohortloom.sources import svmlight
 from cohortloom.sources.delimited import write_csv
 from cohortloom.sources.extracts import Extract
 from cohortloom.sources.models import load_models, save_models
-from cohortloom.sources.schemas import FEATURE_MAP
 from cohortloom.sources.stored import Versions
-from cohortloom.sources.tables import read_tables
+from cohortloom.sources.tables import read_tables, write_table
 
-MODEL_IDS = range(1, splits.MODELS + 1)
-SCORES = "patient_id bigint, label int, subset string, bags array<int>, probability double"
+SINGLE_MODEL = 0
 
 
 def holdout_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,14 +48,14 @@ def predict_mortality(
     holdout_dir: str,
     output_dir: str,
     layout: str = "csv",
-    multiline: bool | None = None,
+    quoting: str = "line",
 ) -> DataFrame:
     """Fit logistic regression to one extract and write, as CSV in ``predictions``, a label for each patient of another.
 
     The two sides get the features of ``export_mapped_features`` and of ``export_holdout_features``, each on its own
     scale. To score on the training scale instead, see ``holdout_risk_scores``.
     """
-    training, holdout = (Extract(spark, folder, layout, multiline) for folder in (training_dir, holdout_dir))
+    training, holdout = (Extract(spark, folder, layout, quoting) for folder in (training_dir, holdout_dir))
     feature_map = training.read("event_feature_map")
 
     def fit() -> linear.LinearModel:
@@ -74,27 +74,66 @@ def predict_mortality(
     return predictions
 
 
-def events_to_ensemble_job(
+def events_to_parallel_ensemble_job(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
+    models: int = splits.MODELS,
+    ratio: float = splits.SAMPLE_RATIO,
+    eta: float = 0.01,
+    mu: float = 0.0,
     layout: str = "parquet",
-    multiline: bool | None = None,
+    quoting: str = "line",
 ) -> DataFrame:
-    """Build count samples, split them, train five bagged models, score everyone and trace the testing ROC curve.
+    """Build and split count samples, train a bagged ensemble and a single model on all tasks, and compare the two.
 
-    The stages ``samples``, ``models``, ``scores`` and ``roc`` each read what the one before wrote. Run again with the
-    same ``output_dir``, the job goes on after the last stage that was completed.
+    The stages each read what the one before wrote: ``samples`` (plain SVMLight in ``training`` and ``testing``, and
+    whose line each is in ``patients``), ``models`` (``ensemble`` and ``single``), ``scores`` and the testing ``roc``.
+    Run again with the same ``output_dir``, the job goes on after the last stage that was completed.
     """
+    bagging = _Bagging(trainers.PARALLEL, models, ratio, Step(eta, mu), with_single=True)
+    return _run_stages(Extract(spark, data_dir, layout, quoting), output_dir, bagging)
+
+
+def events_to_ensemble_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, layout: str = "parquet", quoting: str = "line"
+) -> DataFrame:
+    """Like ``events_to_parallel_ensemble_job``, with just five bagged models that read their patients in order."""
+    return _run_stages(Extract(spark, data_dir, layout, quoting), output_dir, _Bagging(trainers.SEQUENTIAL))
+
+
+class _Bagging(NamedTuple):
+    method: str
+    models: int = splits.MODELS
+    ratio: float = splits.SAMPLE_RATIO
+    step: Step = Step()
+    with_single: bool = False
+
+    def model_ids(self) -> range:
+        return range(SINGLE_MODEL if self.with_single else 1, self.models + 1)
+
+    def bags(self) -> Column:
+        drawn = splits.bags_of(F.col("patient_id"), self.models, self.ratio)
+        return F.when(F.col("subset") == "training", drawn).otherwise(F.array())
+
+    def predictors(self) -> list[tuple[str, str, Column]]:
+        """Each predictor's name, the name of its probability, and which models it consists of."""
+        is_single = F.col("model_id") == SINGLE_MODEL
+        both = [("ensemble", "probability", ~is_single), ("single", "single_probability", is_single)]
+        return both if self.with_single else both[:1]
+
+
+def _run_stages(extract: Extract, output_dir: str | None, bagging: _Bagging) -> DataFrame:
+    spark = extract.spark
     output_dir = output_dir or scratch_path(spark, "ensemble")
 
     def stage(name: str, write: Callable[..., None], *inputs: object) -> str:
         return Versions(spark, f"{output_dir}/{name}").publish_once(functools.partial(write, *inputs))
 
-    samples = stage("samples", _write_samples, Extract(spark, data_dir, layout, multiline))
-    models = stage("models", _write_models, spark, samples)
-    scores = spark.read.schema(SCORES).parquet(stage("scores", _write_scores, spark, samples, models))
-    stage("roc", _write_roc, scores)
+    samples = svmlight.valid_samples(spark.read.parquet(f"{stage('samples', _write_samples, extract)}/patients"))
+    models = stage("models", _write_models, samples, bagging)
+    scores = spark.read.parquet(stage("scores", _write_scores, samples, models, bagging))
+    stage("roc", _write_roc, scores, bagging)
     return scores
 
 
@@ -102,32 +141,30 @@ def _write_samples(extract: Extract, folder: str) -> None:
     kept = timeline.kept_events(extract.events_for_reuse(), extract.read("mortality"))
     cells, dictionary = event_features.count_features(kept)
     rows = to_sparse_rows(cells, LABELLED, pairs=svmlight.pair_text(6))
-    line = svmlight.line_text("pairs", *map(F.col, LABELLED))
-    lines = pin(rows.select(line.alias("line"), splits.subset_of(F.col("patient_id")).alias("subset")))
+    line, subset = svmlight.line_text("pairs", F.col("label")), splits.subset_of(F.col("patient_id"))
+    lines = write_table(rows.select("patient_id", subset.alias("subset"), line.alias("line")), f"{folder}/patients")
     svmlight.write_subsets(lines, folder)
     dictionary.frame.write.parquet(f"{folder}/dictionary")
 
 
-def _read_samples(spark: SparkSession, folder: str, *subsets: str) -> DataFrame:
-    width = event_features.width_of(spark.read.schema(FEATURE_MAP).parquet(f"{folder}/dictionary"))
-    lines = (
-        svmlight.read_keyed_lines(spark, f"{folder}/{subset}", "patient_id", " ").withColumn("subset", F.lit(subset))
-        for subset in subsets
-    )
-    return svmlight.valid_samples(union_all(lines), width)
-
-
-def _write_models(spark: SparkSession, samples: str, folder: str) -> None:
-    training, bags = _read_samples(spark, samples, "training"), splits.bags_of(F.col("patient_id"))
-    save_models(sgd.train(training, dict.fromkeys(MODEL_IDS, sgd.Step()), "patient_id", bags).weights, folder)
+def _write_models(samples: DataFrame, bagging: _Bagging, folder: str) -> None:
+    rows = pin_rows(samples.where(F.col("subset") == "training"))
+    steps = dict.fromkeys(bagging.model_ids(), bagging.step)
+    weights = trainers.train(bagging.method, rows, steps, F.array_prepend(bagging.bags(), SINGLE_MODEL), "patient_id")
+    for name, _, own in bagging.predictors():
+        save_models(weights.where(own), f"{folder}/{name}")
 
 
-def _write_scores(spark: SparkSession, samples: str, models: str, folder: str) -> None:
+def _write_scores(samples: DataFrame, models: str, bagging: _Bagging, folder: str) -> None:
+    weights = union_all(load_models(samples.sparkSession, f"{models}/{name}") for name, *_ in bagging.predictors())
     keys = [*LABELLED, "subset"]
-    scores = scoring.score(_read_samples(spark, samples, *splits.SUBSETS), load_models(spark, models), keys, MODEL_IDS)
-    bags = F.when(F.col("subset") == "training", splits.bags_of(F.col("patient_id"))).otherwise(F.array())
-    scoring.ensemble(scores, keys).select(*keys, bags.alias("bags"), "probability").write.parquet(folder)
+    means = (F.avg(F.when(own, F.col("probability"))).alias(column) for _, column, own in bagging.predictors())
+    scores = scoring.score(samples, weights, keys, bagging.model_ids())
+    scores.groupBy(*keys).agg(bagging.bags().alias("bags"), *means).write.parquet(folder)
 
 
-def _write_roc(scores: DataFrame, folder: str) -> None:
-    metrics.roc_curve(scores.where(F.col("subset") == "testing"), ["subset"]).write.parquet(folder)
+def _write_roc(scores: DataFrame, bagging: _Bagging, folder: str) -> None:
+    columns = {name: F.col(column) for name, column, _ in bagging.predictors()}
+    as_rows = one_row_each("predictor", "probability", columns)
+    testing = scores.where(F.col("subset") == "testing").select("label", as_rows)
+    metrics.roc_curve(testing, ["predictor"]).write.parquet(folder)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.operators import splits
-from cohortloom.operators.joins import lookup_join
+from cohortloom.operators.frames import union_all
 from cohortloom.scratch import pin, scratch_path
 from cohortloom.sources import svmlight
 from cohortloom.sources.tables import read_sample_lines, read_table
@@ -46,13 +46,17 @@ def train_test_split(spark: SparkSession, data_dir: str, output_dir: str | None
 def bagging_subsamples(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Hand each ensemble member its share of the training lines as ``model<tab>line`` text, and list what arrived.
 
-    The text holds no line numbers, so what is read back is matched to the draw by a digest of model and line.
+    The text is read back, and unless every model gets exactly the lines drawn for it, the job fails.
     """
     output_dir = output_dir or scratch_path(spark, "subsamples")
-    digest = F.xxhash64("model_id", "line").alias("digest")
-    sent = write_subsamples(spark, data_dir, output_dir).select("model_id", "line_no", "keyed_line", digest)
-    received = svmlight.read_keyed_lines(spark, output_dir, "model_id").select(digest).distinct()
-    return lookup_join(sent, received, "digest", "left_semi").drop("digest")
+    sent = write_subsamples(spark, data_dir, output_dir)
+    sides = {1: sent, -1: svmlight.read_keyed_lines(spark, output_dir, "model_id")}
+    signed = union_all(rows.select("model_id", "line", F.lit(sign).alias("sign")) for sign, rows in sides.items())
+    checksum = F.sum(F.col("sign") * F.xxhash64("line").cast("decimal(20, 0)"))
+    balances = signed.groupBy("model_id").agg(F.sum("sign").alias("lines"), checksum.alias("checksum"))
+    for differing in balances.where("lines != 0 or checksum != 0").take(1):
+        raise ValueError(f"{output_dir} does not give back the lines drawn for model {differing.model_id}")
+    return sent.select("model_id", "line_no", "keyed_line")
 
 
 def write_subsamples(

@@ -31,7 +31,7 @@ def encounter_count_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_length_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The least, most and mean number of days from a patient's first to last event in each cohort."""
-    return cohorts.summarize(patient_utilization(spark, data_dir), ["record_length"])
+    return cohorts.summarize(cohorts.record_lengths(*events_and_deaths(spark, data_dir)), ["record_length"])
 
 
 def approx_utilization_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,9 @@ def cohort_event_split(spark: SparkSession, data_dir: str, output_dir: str | Non
     output_dir = output_dir or scratch_path(spark, "cohorts")
     events, mortality = events_and_deaths(spark, data_dir)
     split = cohorts.with_cohort(events.select("patient_id", "event_id", "event_date"), mortality)
-    Versions(spark, output_dir).publish(split.write.partitionBy("cohort").parquet)
+    versions = Versions(spark, output_dir)
+    versions.publish(split.write.partitionBy("cohort").parquet)
+    versions.discard_superseded()
     return read_cohort_events(spark, output_dir)
 
 
@@ -71,21 +73,21 @@ def read_cohort_events(spark: SparkSession, output_dir: str, cohort: str | None
 
 
 def cohort_statistics(
-    spark: SparkSession, input_dir: str, layout: str = "csv", multiline: bool | None = None
+    spark: SparkSession, input_dir: str, layout: str = "csv", quoting: str = "line"
 ) -> DataFrame:
     """Events, visit days and days of history per patient, summarized by cohort, in one scan of an extract."""
-    extract = Extract(spark, input_dir, layout, multiline)
+    extract = Extract(spark, input_dir, layout, quoting)
     return cohorts.summarize(cohorts.utilization(extract.read("patient_events"), extract.read("mortality")))
 
 
 def register_event_views(
-    spark: SparkSession, input_dir: str, layout: str = "headerless", multiline: bool | None = None
+    spark: SparkSession, input_dir: str, layout: str = "headerless", quoting: str = "line"
 ) -> None:
     """Offer an extract to SQL as ``patient_events``, ``mortality``, ``cohort_events`` and one view per cohort.
 
     The last are ``alive_events`` and ``dead_events``. All are session views, so a rerun replaces them and no file.
     """
-    extract = Extract(spark, input_dir, layout, multiline)
+    extract = Extract(spark, input_dir, layout, quoting)
     events, mortality = extract.read("patient_events"), extract.read("mortality")
     events.createOrReplaceTempView("patient_events")
     mortality.createOrReplaceTempView("mortality")
@@ -96,8 +98,8 @@ def register_event_views(
 
 
 def statistics_report(
-    spark: SparkSession, input_dir: str, layout: str = "headerless", multiline: bool | None = None
+    spark: SparkSession, input_dir: str, layout: str = "headerless", quoting: str = "line"
 ) -> DataFrame:
     """The full report per cohort: mean, minimum and maximum of each metric, and the top five codes of each kind."""
-    register_event_views(spark, input_dir, layout, multiline)
+    register_event_views(spark, input_dir, layout, quoting)
     return cohorts.report(spark.table("cohort_events"), spark.table("mortality"))

@@ -16,19 +16,19 @@ def index_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def days_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its patient's label and the days from the event to the index date, negative after it."""
-    timed = timeline.on_timeline(read_table(spark, data_dir, "patient_events"), index_dates(spark, data_dir))
+    timed = timeline.on_timeline(*_events_and_index(spark, data_dir))
     return timed.select("patient_id", "event_id", "value", "label", "time_difference")
 
 
 def observation_window_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of the 2000 days up to each patient's index date, which leaves out the 30 days before a death."""
-    observed = timeline.in_window(read_table(spark, data_dir, "patient_events"), index_dates(spark, data_dir))
+    observed = timeline.in_window(*_events_and_index(spark, data_dir))
     return observed.select("patient_id", "event_id", "event_date", "value")
 
 
 def event_attrition(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many events of each cohort become features, and why the others do not."""
-    timed = timeline.on_timeline(read_table(spark, data_dir, "patient_events"), index_dates(spark, data_dir))
+    timed = timeline.on_timeline(*_events_and_index(spark, data_dir))
     return timeline.attrition(timed, read_table(spark, data_dir, "event_feature_map"))
 
 
@@ -36,3 +36,8 @@ def window_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much training data nine combinations of prediction and observation window leave."""
     events, mortality = events_and_deaths(spark, data_dir)
     return timeline.window_yield(events, mortality, prediction_days=(30, 90, 180), observation_days=(365, 1000, 2000))
+
+
+def _events_and_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    events, mortality = events_and_deaths(spark, data_dir)
+    return events, timeline.index_table(events, mortality)

@@ -20,6 +20,8 @@ from cohortloom.sources import files
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+_made_in_this_run: dict[str, str] = {}
+
 
 class Sized(NamedTuple):
     """A table that is cheap to read again, with its measured row count and uncompressed size."""
@@ -41,7 +43,35 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return fresh_path(shared_folder(spark), purpose)
+
+
+def fresh_path(parent: str, prefix: str) -> str:
+    """A path under ``parent`` with a name made up just now. Only such folders can ever be discarded."""
+    name = f"{prefix}-{uuid.uuid4().hex}"
+    _made_in_this_run[name] = f"{parent}/{name}"
+    return _made_in_this_run[name]
+
+
+def discard(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this process made it, and say whether it did. Any other path is left alone."""
+    own = _made_in_this_run.pop(path.rsplit("/", 1)[-1], None)
+    if own:
+        system, folder = files.locate(spark, own)
+        system.delete(folder, True)
+    return bool(own)
+
+
+@contextlib.contextmanager
+def scratch_released(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the scratch folders made meanwhile. Results that were not saved elsewhere go with them."""
+    before = set(_made_in_this_run)
+    try:
+        yield
+    finally:
+        for name in _made_in_this_run.keys() - before:
+            if _made_in_this_run[name] == f"{shared_folder(spark)}/{name}":
+                discard(spark, name)
 
 
 def pin(frame: DataFrame) -> DataFrame:
@@ -80,8 +110,7 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         rows.write.option("compression", "zstd").parquet(path)
         yield spark.read.schema(rows.schema).parquet(path)
     finally:
-        system, own_folder = files.locate(spark, path)
-        system.delete(own_folder, True)
+        discard(spark, path)
 
 
 def total_bytes(frame: DataFrame) -> Column:

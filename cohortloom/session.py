@@ -35,7 +35,10 @@ ONE_MACHINE_SETTINGS = {
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings. No result depends on them; any session will do."""
+    """Start a session with the recommended settings, on which no result depends.
+
+    On a cluster, this or any other session must name a folder that all executors share in ``spark.checkpoint.dir``.
+    """
     chosen = SETTINGS | ({"spark.master": master} if master else {})
     if master and master.startswith("local"):
         chosen |= ONE_MACHINE_SETTINGS

@@ -6,15 +6,23 @@ Each path may be one file or a folder of part files. Writers refuse a path that
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-# Unicode noncharacters, which no text holds, fill two roles that would otherwise damage real text: with them, a quoted
-# empty cell stays an empty string instead of becoming null, and a NUL before a quote is not taken for an escape.
-NULL_STAND_IN, UNUSED_ESCAPE = chr(0xFDD0), chr(0xFDD1)
+from cohortloom.functions.text import matches
+from cohortloom.operators.frames import union_all
+from cohortloom.sources import faults, files
 
-QUOTING = {
+QUOTINGS = ("line", "multiline", "none")
+
+# Unicode noncharacters, which no text holds, fill roles that would otherwise damage real text: with them, a quoted
+# empty cell stays an empty string instead of becoming null, and a NUL is taken neither for an escape nor for a quote.
+NULL_STAND_IN, UNUSED_ESCAPE, UNUSED_QUOTE = chr(0xFDD0), chr(0xFDD1), chr(0xFDD2)
+
+DIALECT = {
     "quote": '"',
     "escape": '"',
     "charToEscapeQuoteEscaping": UNUSED_ESCAPE,
@@ -25,23 +33,65 @@ QUOTING = {
 # The spellings of C and Python. Java's, ``NaN`` and ``Infinity``, are understood anyway.
 NON_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 
+# A quote opens a cell only at the cell's start. Elsewhere, as in 5'10", it is an ordinary character.
+INSIDE = r'(?:[^"]++|"")*+'
+CELL = rf'(?:"{INSIDE}"|(?!")[^,]*+)'
+ENDS_INSIDE_QUOTES = rf'(?:{CELL},)*+"{INSIDE}'
+STARTS_INSIDE_QUOTES = rf'{INSIDE}"(?:,{CELL})*+'
+FIRST_LINE_END = re.compile(rb'(?:(?<![^,])"(?:[^"]|"")*+"|[^\r\n])*+(\r\n|\r|\n)')
+FIRST_RECORD_BYTES = 1 << 20
+
 
 def read_csv(
-    spark: SparkSession, paths: str | list[str], schema: str | None, header: bool, multiline: bool | None = None
+    spark: SparkSession, paths: str | list[str], schema: str | None, header: bool, quoting: str = "line"
 ) -> DataFrame:
     """Read CSV with a declared schema, in which a cell that does not fit its type becomes null.
 
-    Without a schema, the header names the columns and all are text. A file with line breaks inside quotes is
-    ``multiline`` and cannot be split among tasks, so such exports should come in many files. Unless the caller
-    knows, a quick scan finds out. Headerless multiline files must end their lines with a line feed.
+    Without a schema, the header names the columns and all are text. LF, CRLF and CR each end a line, blank lines are
+    no rows, and the rows never depend on how files are split among tasks. ``quoting`` is one of:
+
+    - ``line``: quotes protect commas, and each line is one row whatever is wrong with it or with any other.
+    - ``none``: likewise, but quotes are ordinary characters.
+    - ``multiline``: quotes protect line breaks too. A file that has such breaks is read by one task, so these should
+      come in many files. A file with a quote that never closes is read by ``line``, so that it swallows no rows.
+
+    Broken records are counted and passed to ``faults.report``.
     """
-    multiline = _read_whole_files(spark, paths) if multiline is None else multiline
-    reader = spark.read.options(**QUOTING, **NON_FINITE, header=header, multiLine=multiline, nullValue=NULL_STAND_IN)
-    return reader.csv(paths, schema=schema, lineSep="\n" if multiline and not header else None)
+    if quoting not in QUOTINGS:
+        raise ValueError(f"quoting must be one of {QUOTINGS}, not {quoting!r}")
+
+    def parse(chosen: str | list[str], columns: StructType | str | None, **options: object) -> DataFrame:
+        unquoted = {"quote": UNUSED_QUOTE} if quoting == "none" else {}
+        settings = DIALECT | NON_FINITE | {"header": header, "nullValue": NULL_STAND_IN} | unquoted | options
+        return spark.read.options(**settings).csv(chosen, schema=columns)
+
+    if quoting != "multiline":
+        rows = parse(paths, schema)
+        if broken := broken_lines(spark, paths, len(rows.columns), quoting).count():
+            faults.report(spark, f"{paths}: {broken} lines are not {len(rows.columns)} well-formed fields")
+        return rows
+
+    whole = _files_with_quoted_line_breaks(spark, paths)
+    if not whole:
+        return parse(paths, schema)
+    # Spark takes a file's first line break for its line end, which without a header may be one inside quotes.
+    rows = parse(whole, schema, multiLine=True, **({} if header else {"lineSep": _line_end(spark, whole[0])}))
+    others = sorted({_as_path(uri) for uri in spark.read.text(paths).inputFiles()}.difference(whole))
+    return union_all([rows, parse(others, rows.schema)]) if others else rows
+
+
+def broken_lines(spark: SparkSession, paths: str | list[str], fields: int, quoting: str = "line") -> DataFrame:
+    """The ``file`` and text of each ``line`` with a quote left open or with another number of fields."""
+    line = F.col("value")
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    is_quoted = line.contains('"') & F.lit(quoting != "none")
+    fits = F.when(is_quoted, matches(line, ",".join([CELL] * fields))).otherwise(commas == fields - 1)
+    broken = spark.read.text(paths).where(~fits & (F.trim(line) != ""))
+    return broken.select(F.col("_metadata.file_path").alias("file"), line.alias("line"))
 
 
 def write_csv(rows: DataFrame, path: str, header: bool, separator: str = ",") -> None:
-    rows.write.options(**QUOTING, header=header, sep=separator).csv(path)
+    rows.write.options(**DIALECT, header=header, sep=separator).csv(path)
 
 
 def table_name_of(path: str) -> str:
@@ -55,7 +105,7 @@ def table_name_of(path: str) -> str:
 def register_csv(spark: SparkSession, path: str, name: str | None = None) -> str:
     """Make an export with a header queryable by SQL, all columns as text, and return the name it got."""
     name = name or table_name_of(path)
-    read_csv(spark, path, None, header=True).createOrReplaceTempView(quoted(name))
+    read_csv(spark, path, None, header=True, quoting="multiline").createOrReplaceTempView(quoted(name))
     return name
 
 
@@ -64,10 +114,31 @@ def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
-def _read_whole_files(spark: SparkSession, paths: str | list[str]) -> bool:
-    """Whether splitting the files would gain nothing, or would be wrong because some line ends inside quotes."""
-    lines = spark.read.text(paths)
-    if lines.rdd.getNumPartitions() <= len(lines.inputFiles()):
-        return True
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    return not lines.where(quotes % 2 == 1).isEmpty()
+def _files_with_quoted_line_breaks(spark: SparkSession, paths: str | list[str]) -> list[str]:
+    """The files in which lines end inside quotes that later lines close. Only lines with unpaired quotes can tell."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    lines = spark.read.text(paths).where(line.contains('"'))
+    marked = lines.where((quotes % 2 == 1) | matches(line, ENDS_INSIDE_QUOTES)).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        matches(line, ENDS_INSIDE_QUOTES).alias("opens"),
+        matches(line, STARTS_INSIDE_QUOTES).alias("closes"),
+    )
+    in_order = Window.partitionBy("file").orderBy("place")
+    is_closing = F.col("closes") & F.lag("opens", default=False).over(in_order)
+    unclosed = F.col("opens") & ~is_closing & ~F.lead("closes", default=False).over(in_order)
+    opening = marked.withColumn("unclosed", unclosed).where("opens").groupBy("file").agg(F.count_if("unclosed"))
+    counts = {_as_path(uri): count for uri, count in opening.collect()}
+    if torn := sorted(path for path, count in counts.items() if count):
+        faults.report(spark, f"{sum(counts.values())} quotes are never closed in {len(torn)} files, such as {torn[0]}")
+    return sorted(counts.keys() - torn)
+
+
+def _as_path(uri: str) -> str:
+    return unquote(uri).replace(":///", ":/", 1)
+
+
+def _line_end(spark: SparkSession, path: str) -> str:
+    found = FIRST_LINE_END.match(files.read_start(spark, path, FIRST_RECORD_BYTES))
+    return found[1].decode() if found else "\n"

@@ -49,6 +49,16 @@ def parse_feed(lines: DataFrame) -> DataFrame:
     return typed.select(*lines.columns, status.alias("status"), *FIELDS)
 
 
+def parse_plain_lines(lines: DataFrame) -> DataFrame:
+    """The five typed fields and the ``field_count`` of each ``line``, split at every comma; quotes mean nothing.
+
+    A field that is missing, empty or of the wrong type is null, further fields are ignored and nothing is trimmed.
+    """
+    readers = (to_identifier, empty_to_null, empty_to_null, to_day, to_number)
+    typed = (read(F.get("cells", slot)).alias(name) for slot, (name, read) in enumerate(zip(FIELDS, readers)))
+    return compute_once(lines, cells=F.split("line", ",")).select(*typed, F.size("cells").alias("field_count"))
+
+
 def valid_events(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == "valid").select("line_no", *FIELDS)
 

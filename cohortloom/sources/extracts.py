@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortloom.scratch import scratch_path
 from cohortloom.sources import files
 from cohortloom.sources.delimited import read_csv
-from cohortloom.sources.schemas import EVENTS, TABLES
+from cohortloom.sources.schemas import TABLES
 from cohortloom.sources.tables import read_table, write_table
 
 LAYOUTS = ("csv", "headerless", "parquet")
@@ -27,13 +27,13 @@ CSV_NAMES = {
 class Extract:
     """``layout`` is ``csv`` (with a header), ``headerless`` or ``parquet``. CSV columns are taken by position.
 
-    ``multiline`` says whether quoted descriptions hold line breaks. Saying so saves the scan that would find out.
+    ``quoting`` is as for ``read_csv``: by default each line is one row, so a line that is cut off harms no other.
     """
 
     spark: SparkSession
     folder: str
     layout: str = "csv"
-    multiline: bool | None = None
+    quoting: str = "line"
 
     def __post_init__(self) -> None:
         if self.layout not in LAYOUTS:
@@ -45,8 +45,7 @@ class Extract:
         paths = files.find(self.spark, self.folder, CSV_NAMES[table])
         if len(paths) != 1:
             raise FileNotFoundError(f"{self.folder} must hold exactly one of {CSV_NAMES[table]}, found {len(paths)}")
-        multiline = self.multiline if TABLES[table] == EVENTS else False
-        return read_csv(self.spark, paths, TABLES[table], header=self.layout == "csv", multiline=multiline)
+        return read_csv(self.spark, paths, TABLES[table], header=self.layout == "csv", quoting=self.quoting)
 
     def events_for_reuse(self) -> DataFrame:
         """The events without descriptions, for jobs that scan them several times. CSV is parsed only once."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import re
 
 from pyspark.sql import SparkSession
@@ -27,6 +28,14 @@ def are_few_and_small(spark: SparkSession, location: str, count: int, total_byte
     return count > 0 and total_bytes > 0
 
 
+def read_start(spark: SparkSession, location: str, size: int) -> bytes:
+    """The first ``size`` bytes of a file, decompressed if its name says that it is compressed."""
+    system, path = locate(spark, location)
+    codec = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf()).getCodec(path)
+    with contextlib.closing(codec.createInputStream(system.open(path)) if codec else system.open(path)) as stream:
+        return bytes(stream.readNBytes(size))
+
+
 def touch(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if it exists."""
     system, path = locate(spark, location)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from cohortloom.operators.diabetes_criteria import standard_criteria
 from cohortloom.operators.frames import small_table
+from cohortloom.operators.member_features import ALLOW_LISTS
 from cohortloom.operators.records import Exports
 from cohortloom.scratch import pin
 from cohortloom.session import run_together
@@ -21,6 +23,21 @@ from cohortloom.sources.tables import read_tables
 # Columns that no analysis needs, and that an export may therefore lack.
 OPTIONAL_COLUMNS = ("visit_note", "order_id", "dose", "units")
 
+# A common delivery format: its file names, and the positions from 0 of the columns whose headers mean nothing.
+DELIVERED_FILES = {
+    "encounters": "encounter_INPUT.csv",
+    "dx_allow": "icd9_filter.txt",
+    "med_allow": "med_filter.txt",
+    "lab_allow": "lab_filter.txt",
+}
+DELIVERED_COLUMNS = {
+    "medication_orders": {"member_id": 1, "drug_name": 3, "order_datetime": 11},
+    "lab_results": {"member_id": 1, "result_datetime": 8, "test_name": 11, "numeric_result": 14},
+}
+
+FileNames = Mapping[str, str]
+ColumnMapping = Mapping[str, Mapping[str, str | int]]
+
 
 def export_path(folder: str, name: str) -> str:
     return f"{folder}/{name}_INPUT.csv"
@@ -31,13 +48,20 @@ def read_export_tables(spark: SparkSession, data_dir: str) -> Exports:
     return Exports(*read_tables(spark, data_dir, *Exports._fields))
 
 
-def read_export_files(spark: SparkSession, folder: str) -> Exports:
-    """The exports as CSV called ``<name>_INPUT.csv``, all columns as text, quoted line breaks intact.
+def read_export_files(
+    spark: SparkSession, folder: str, file_names: FileNames | None = None, columns: ColumnMapping | None = None
+) -> Exports:
+    """The exports as CSV with headers, all columns as text, quoted line breaks intact.
 
-    Columns are found by their header, in any case and order, and further columns are ignored.
+    An export is called ``<name>_INPUT.csv`` unless ``file_names`` says otherwise. A column is found by its own name, in
+    any case, unless ``columns`` gives, per export, another name or a position from 0. Further columns are ignored.
     """
-    reads = [functools.partial(_read_export, spark, folder, name) for name in Exports._fields]
-    return Exports(*run_together(spark, reads))
+
+    def read(name: str) -> DataFrame:
+        path = f"{folder}/{file_names[name]}" if name in (file_names or {}) else export_path(folder, name)
+        return _read_export(spark, path, name, (columns or {}).get(name, {}))
+
+    return Exports(*run_together(spark, [functools.partial(read, name) for name in Exports._fields]))
 
 
 def pinned_exports(exports: Exports) -> Exports:
@@ -46,23 +70,37 @@ def pinned_exports(exports: Exports) -> Exports:
     return Exports(*run_together(exports.encounters.sparkSession, pins))
 
 
-def read_list_files(spark: SparkSession, folder: str, standard_defaults: bool = False) -> DataFrame:
-    """Every ``<list_name>.txt`` in a folder, one entry per line, as rows of (list_name, entry).
+def read_list_files(
+    spark: SparkSession, folder: str, complete: bool = False, file_names: FileNames | None = None
+) -> DataFrame:
+    """Every ``<list_name>.txt`` in a folder, and each list that ``file_names`` names, as rows of (list_name, entry).
 
-    With ``standard_defaults``, each diabetes criterion that has no file is added in its standard form.
+    If the lists must be ``complete``, a diabetes criterion without a file is added in its standard form, and an
+    allow-list without one is an error, as it would silently allow nothing.
     """
-    paths = {path.rsplit("/", 1)[-1].removesuffix(".txt"): path for path in files.find(spark, folder, "*.txt")}
-    lists = standard_criteria(spark, except_for=paths) if standard_defaults else small_table(spark, CODE_LISTS)
-    for name, path in paths.items():
-        lists = lists.union(spark.read.text(path).select(F.lit(name), "value"))
+    paths = {path.rsplit("/", 1)[-1].removesuffix(".txt"): [path] for path in files.find(spark, folder, "*.txt")}
+    for name in (file_names or {}).keys() - set(Exports._fields):
+        paths[name] = files.find(spark, folder, files.escape_glob(file_names[name]))
+    paths = {name: found for name, found in paths.items() if found}
+    if complete and (absent := [name for name in ALLOW_LISTS.values() if name not in paths]):
+        wanted = [(file_names or {}).get(name, f"{name}.txt") for name in absent]
+        raise FileNotFoundError(f"{folder} lacks the allow-lists {wanted}")
+    lists = standard_criteria(spark, except_for=paths) if complete else small_table(spark, CODE_LISTS)
+    for name, found in paths.items():
+        lists = lists.union(spark.read.text(found).select(F.lit(name), "value"))
     return lists
 
 
-def _read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    export = read_csv(spark, export_path(folder, name), None, header=True)
-    present = {column.lower(): F.col(quoted(column)) for column in export.columns}
-    wanted = StructType.fromDDL(TABLES[name]).names
-    missing = [column for column in wanted if column not in present and column not in OPTIONAL_COLUMNS]
-    if missing:
-        raise ValueError(f"{export_path(folder, name)} lacks the columns {missing}")
-    return export.select(*(present.get(column, F.lit(None).cast("string")).alias(column) for column in wanted))
+def _read_export(spark: SparkSession, path: str, name: str, mapping: Mapping[str, str | int]) -> DataFrame:
+    export = read_csv(spark, path, None, header=True, quoting="multiline")
+    cells = {position: F.col(f"cell{position}") for position in range(len(export.columns))}
+    by_header = {header.lower(): cells[position] for position, header in enumerate(export.columns)}
+    sources = {column: mapping.get(column, column) for column in StructType.fromDDL(TABLES[name]).names}
+    found = {
+        column: cells.get(source) if isinstance(source, int) else by_header.get(source.lower())
+        for column, source in sources.items()
+    }
+    if missing := [column for column, cell in found.items() if cell is None and column not in OPTIONAL_COLUMNS]:
+        raise ValueError(f"{path} lacks the columns {missing}")
+    chosen = (F.lit(cell).cast("string").alias(column) for column, cell in found.items())
+    return export.toDF(*(f"cell{position}" for position in cells)).select(*chosen)

@@ -2,13 +2,14 @@
 
 Every write goes to a new numbered folder and counts only once a marker file is placed in it. A job that stops
 half-way leaves a folder that no reader sees, and a job that comes again finds its number taken and skips the write.
-Nothing is overwritten or deleted, so readers are never disturbed. Each output has one writer at a time.
+Nothing is overwritten, so readers are never disturbed. Each output has one writer at a time.
 """
 
 from __future__ import annotations
 
+import functools
+import logging
 import math
-import uuid
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -17,7 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortloom.operators.frames import small_table
+from cohortloom.scratch import discard, fresh_path
 from cohortloom.sources import files
+from cohortloom.sources.key_layout import SLOT, KeySet, write_by_key
+
+LOG = logging.getLogger(__name__)
 
 MARKER = "_PUBLISHED"
 
@@ -57,10 +62,21 @@ class Versions:
         last = self.last_number()
         number = last + 1 if number is None else number
         if number > last:
-            folder = f"{self.path}/v{number:010d}-{'whole' if whole else 'part'}-{uuid.uuid4().hex[:12]}"
+            folder = fresh_path(self.path, f"v{number:010d}-{'whole' if whole else 'part'}")
             write(folder)
             files.touch(self.spark, f"{folder}/{MARKER}")
 
+    def superseded(self) -> list[str]:
+        """The published folders before the newest whole one, which no new reader will look at."""
+        published = self.published()
+        newest = max((version.number for version in published if version.whole), default=0)
+        return [version.path for version in published if version.number < newest]
+
+    def discard_superseded(self) -> None:
+        """Remove the superseded folders that this process wrote, and name in the log those that earlier runs left."""
+        if left := [path for path in self.superseded() if not discard(self.spark, path)]:
+            LOG.warning("superseded and safe to remove: %s", ", ".join(left))
+
     def publish_once(self, write: Callable[[str], None]) -> str:
         """The folder of a job's stage, written now unless an earlier run completed it."""
         self.publish(write, number=0)
@@ -68,18 +84,20 @@ class Versions:
 
 
 class AppendTable:
-    """A Parquet table to which rows are added in all-or-nothing steps."""
+    """A Parquet table to which rows are added in all-or-nothing steps, laid out by ``key`` if it is to be looked up."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str) -> None:
-        self.spark, self.schema, self.versions = spark, schema, Versions(spark, path)
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: str | None = None) -> None:
+        self.spark, self.schema, self.key, self.versions = spark, schema, key, Versions(spark, path)
 
-    def read(self, after: int = -1, up_to: float = math.inf) -> DataFrame:
-        """All rows, or those that a range of versions added."""
+    def read(self, after: int = -1, up_to: float = math.inf, keys: KeySet | None = None) -> DataFrame:
+        """All rows, or those that a range of versions added, or those with some ``keys``."""
         paths = [version.path for version in self.versions.published() if after < version.number <= up_to]
-        return read_folders(self.spark, self.schema, paths)
+        return read_folders(self.spark, self.schema, paths, keys)
 
     def append(self, rows: DataFrame, number: int | None = None) -> None:
-        self.versions.publish(_conformed(rows, self.schema).write.parquet, number, whole=False)
+        rows = _conformed(rows, self.schema)
+        write = functools.partial(write_by_key, rows, self.key) if self.key else rows.write.parquet
+        self.versions.publish(write, number, whole=False)
 
 
 class KeyedTable:
@@ -93,20 +111,21 @@ class KeyedTable:
         self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], compact_after: int = 32
     ) -> None:
         self.spark, self.keys, self.compact_after = spark, list(keys), compact_after
-        self.schema, self.versions = f"{schema}, deleted boolean", Versions(spark, path)
+        self.schema, self.versions = f"{schema}, deleted boolean, version bigint", Versions(spark, path)
 
-    def read(self, as_of: float = math.inf) -> DataFrame:
-        """The table now, or as it stood at version ``as_of``."""
-        return self._rows(self._current(as_of)).drop("deleted")
+    def read(self, as_of: float = math.inf, keys: KeySet | None = None) -> DataFrame:
+        """The table now, or as it stood at version ``as_of``; optionally only some ``keys`` of its first key column."""
+        return self._rows(self._current(as_of), keys).drop("deleted", "version")
 
     def upsert(self, changes: DataFrame, number: int | None = None) -> None:
         """Insert or replace rows by key. Where an optional column ``deleted`` is true, the key is removed."""
         if "deleted" not in changes.columns:
             changes = changes.withColumn("deleted", F.lit(False))
-        changes, current = _conformed(changes, self.schema), self._current()
+        number = self.versions.last_number() + 1 if number is None else number
+        changes, current = _conformed(changes.withColumn("version", F.lit(number)), self.schema), self._current()
         whole = not current or len(current) > self.compact_after
         rows = self._apply(self._rows(current), changes) if whole else changes
-        self.versions.publish(rows.write.parquet, number, whole)
+        self.versions.publish(functools.partial(write_by_key, rows, self.keys[0]), number, whole)
 
     def replace(self, old: DataFrame, new: DataFrame, number: int | None = None) -> None:
         """Put ``new`` rows in the place of the stored rows ``old``, writing only what differs between them."""
@@ -127,15 +146,14 @@ class KeyedTable:
         start = max((version.number for version in versions if version.whole), default=0)
         return [version for version in versions if version.number >= start]
 
-    def _rows(self, current: list[Version]) -> DataFrame:
+    def _rows(self, current: list[Version], keys: KeySet | None = None) -> DataFrame:
         paths = [version.path for version in current]
-        base = read_folders(self.spark, self.schema, paths[:1])
+        base = read_folders(self.spark, self.schema, paths[:1], keys)
         if len(paths) < 2:
             return base
-        updates = read_folders(self.spark, self.schema, paths[1:])
+        updates = read_folders(self.spark, self.schema, paths[1:], keys)
         if len(paths) > 2:
-            # Folder names start with the padded version number, so a later update has a larger file path.
-            newest = F.max_by(F.struct(*updates.columns), "_metadata.file_path")
+            newest = F.max_by(F.struct(*updates.columns), "version")
             updates = updates.groupBy(*self.keys).agg(newest.alias("newest")).select("newest.*")
         return self._apply(base, updates)
 
@@ -144,9 +162,12 @@ class KeyedTable:
         return untouched.unionByName(changes.where(~F.col("deleted")))
 
 
-def read_folders(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
+def read_folders(spark: SparkSession, schema: str, paths: Sequence[str], keys: KeySet | None = None) -> DataFrame:
     """Several Parquet folders as one table, which is empty if there are none."""
-    return spark.read.schema(schema).parquet(*map(files.escape_glob, paths)) if paths else small_table(spark, schema)
+    if not paths:
+        return small_table(spark, schema)
+    rows = spark.read.schema(f"{schema}, {SLOT} int").parquet(*map(files.escape_glob, paths))
+    return (keys.pick(rows) if keys else rows).drop(SLOT)
 
 
 def unseen_lines(lines: DataFrame, seen: DataFrame, first: int | None, last: int | None) -> DataFrame:

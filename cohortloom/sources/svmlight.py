@@ -6,25 +6,24 @@ Spark's ``libsvm`` source will not do: it refuses feature number 0 and fails on
 from __future__ import annotations
 
 import functools
-import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.numeric import fixed_decimals, is_finite
 from cohortloom.functions.text import NUMBER, matches, to_number
-from cohortloom.operators.blocks import PinnedRows, entry_count
+from cohortloom.operators.blocks import PinnedRows, entry_count, least_width
 from cohortloom.operators.frames import compute_once
 from cohortloom.operators.ordering import number_runs
 from cohortloom.operators.splits import SUBSETS
 from cohortloom.session import run_together
+from cohortloom.sources import faults
 from cohortloom.sources.tables import read_sample_lines
 
-LOG = logging.getLogger(__name__)
-
 # Feature counts of sample files: the supplied dictionary's, and that of files whose name starts with "wide".
 WIDTH = 3190
 WIDE_WIDTH = 299135
+ANY_WIDTH = 2**31 - 1
 
 
 def width_of(file_name: Column) -> Column:
@@ -61,7 +60,7 @@ def parse_lines(lines: DataFrame, width: Column | int) -> DataFrame:
     return parsed.select(*lines.columns, status.alias("status"), label.alias("label"), "indices", "feature_values")
 
 
-def valid_samples(lines: DataFrame, width: Column | int = WIDTH) -> DataFrame:
+def valid_samples(lines: DataFrame, width: Column | int = ANY_WIDTH) -> DataFrame:
     """Replace ``line`` by its label and sparse vector, skipping invalid lines whole."""
     return parse_lines(lines, width).where(F.col("status") == "valid").drop("status", "line")
 
@@ -72,21 +71,26 @@ def read_sample_table(spark: SparkSession, data_dir: str, *file_names: str, stre
     return valid_samples(lines, width_of(F.col("file_name")))
 
 
-def read_samples(spark: SparkSession, path: str, width: int = WIDTH, key: str | None = None) -> PinnedRows:
-    """The valid samples of a text file or folder, each with its ``line_no``. Skipped lines are counted in the log.
+def read_samples(
+    spark: SparkSession, path: str, width: int | None = None, key: str | None = None, separator: str = "\t"
+) -> PinnedRows:
+    """The valid samples of a text file or folder, each with its ``line_no``. Skipped lines go to ``faults.report``.
 
-    Files are taken in order of their names, and the numbers do not depend on how Spark splits them. If a ``key``
-    is named, each line starts with that number and a tab.
+    Unless a ``width`` is given, it is the least that fits every feature, so no line is lost to it. Files are taken in
+    order of their names, and the numbers do not depend on how Spark splits them. If a ``key`` is named, each line
+    starts with that number and the ``separator``.
     """
     split = F.struct("_metadata.file_path", "_metadata.file_block_start")
     text = spark.read.text(path).select(F.col("value").alias("line"), split.alias("split"))
-    parsed = parse_lines(_split_key(text, key, "\t") if key else text, width)
+    parsed = parse_lines(_split_key(text, key, separator) if key else text, ANY_WIDTH if width is None else width)
     lines = number_runs(parsed.drop("line"), "split", "line_no", start=1).frame
-    sizes = {status: size for status, *size in lines.groupBy("status").agg(F.count("*"), entry_count()).collect()}
-    height, entries = sizes.pop("valid", (0, 0))
-    for fault, (count, _) in sorted(sizes.items()):
-        LOG.info("%s: skipped %d lines with the fault '%s'", path, count, fault)
-    return PinnedRows(lines.where(F.col("status") == "valid").drop("status"), height, entries)
+    figures = lines.groupBy("status").agg(F.count("*"), entry_count(), least_width())
+    sizes = {status: size for status, *size in figures.collect()}
+    height, entries, needed = sizes.pop("valid", (0, 0, 0))
+    for fault, (count, *_) in sorted(sizes.items()):
+        faults.report(spark, f"{path}: skipped {count} lines with the fault '{fault}'; {height} lines are valid")
+    valid = lines.where(F.col("status") == "valid").drop("status")
+    return PinnedRows(valid, height, entries, needed if width is None else width)
 
 
 def read_keyed_lines(spark: SparkSession, path: str, key: str, separator: str = "\t") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortloom import limits
 from cohortloom.sources import files
 from cohortloom.sources.schemas import TABLES
 
@@ -35,12 +36,11 @@ def read_sample_lines(spark: SparkSession, data_dir: str, streaming: bool = Fals
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a table as a stream that picks up each new file once."""
+    """Read a table as a stream that picks up each new file once, oldest first and ``files_per_batch`` at a time."""
     if not files.find(spark, data_dir, f"{name}.parquet"):
         raise FileNotFoundError(table_path(data_dir, name))
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    batch_size = files_per_batch or limits.files_per_batch(spark)
+    reader = spark.readStream.schema(TABLES[name]).option("maxFilesPerTrigger", batch_size)
     # The stream source takes a plain path for a folder; written as a glob, the path may name a single file too.
     return reader.parquet(f"{files.escape_glob(data_dir)}/{{{name}.parquet}}")
 

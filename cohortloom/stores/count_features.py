@@ -5,59 +5,73 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.functions.numeric import is_finite
 from cohortloom.operators import timeline
-from cohortloom.operators.frames import union_all
-from cohortloom.operators.joins import lookup_join
-from cohortloom.scratch import pin, pin_observing, pin_sized
+from cohortloom.scratch import pin, pin_observing
 from cohortloom.sources import event_feed
+from cohortloom.sources.key_layout import KeySet
 from cohortloom.sources.stored import AppendTable, KeyedTable, unseen_lines
 
 EVENT_COLUMNS = ("patient_id", "event_id", "event_date", "value")
-ARRIVALS = "line_no bigint, patient_id bigint, event_id string, event_date date, value double"
+LINES = "line_no bigint, patient_id bigint, event_id string, event_date date, value double"
+DAYS = "patient_id bigint, event_id string, event_date date, events bigint"
 FEATURES = "patient_id bigint, event_id string, index_date date, feature_value bigint"
 
 
 class CountFeatureStore:
-    """The number of kept events per patient and code, over a fixed ``history`` plus all later ``arrivals``.
+    """The number of kept events per patient and code, as ``features``, and the counts by day that they come from.
 
-    A new event can move a window and push old events out, so the patients it touches are recounted from all their
-    events; nobody else is, and only changed rows are written. Version n of ``features`` reflects the arrivals up
-    to version n, which is how an interrupted update is noticed and completed by the next one.
+    A new event can move a window and push old events out, so the patients it touches are summed again from their
+    ``days``. Both tables are laid out by patient, so the rest is skipped, and only changed rows are written. Version
+    n of ``features`` reflects the days up to version n, which is how an interrupted update is noticed and completed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, mortality: DataFrame, history: DataFrame | None = None) -> None:
-        self.mortality, self.history = mortality, [] if history is None else [history]
-        self.arrivals = AppendTable(spark, f"{path}/arrivals", ARRIVALS)
+    def __init__(self, spark: SparkSession, path: str, mortality: DataFrame) -> None:
+        self.mortality = mortality
+        self.lines = AppendTable(spark, f"{path}/lines", LINES)
+        self.days = AppendTable(spark, f"{path}/days", DAYS, key="patient_id")
         self.features = KeyedTable(spark, f"{path}/features", FEATURES, ["patient_id", "event_id"])
 
-    def refresh(self) -> None:
-        """Bring the features up to date with all events known so far; the first time, count them from scratch."""
-        counted, arrived = self.features.versions.last_number(), max(self.arrivals.versions.last_number(), 0)
-        events = union_all([*self.history, self.arrivals.read()]).select(*EVENT_COLUMNS)
-        if counted < 0:
-            self.features.upsert(_count(events, self.mortality), arrived)
-        elif counted < arrived:
-            touched = pin_sized(self.arrivals.read(after=counted).select("patient_id").distinct())
-            events, deaths, stored = (
-                lookup_join(table, touched, "patient_id", "left_semi")
-                for table in (events, self.mortality, self.features.read())
-            )
-            self.features.replace(stored, _count(pin(events), deaths), arrived)
+    def create(self, history: DataFrame) -> None:
+        """Start from the events known so far, which are never read again. An existing store is left alone."""
+        self.days.append(_by_day(history), number=0)
+        self.refresh()
 
     def add_batch(self, events: DataFrame, number: int) -> None:
         """Take in a batch of events, unless a batch with this ``number`` or a later one is in already."""
-        self.arrivals.append(events.withColumn("line_no", F.lit(None)), number + 1)
+        self.days.append(_by_day(events), number + 1)
         self.refresh()
 
     def merge_feed(self, feed: DataFrame) -> None:
         """Take in the valid lines among rows of (line_no, line), each line number once ever."""
         valid = event_feed.valid_events(event_feed.parse_feed(feed.select("line_no", "line").distinct()))
         lines, span = pin_observing(valid.drop("event_description"), first=F.min("line_no"), last=F.max("line_no"))
-        number = max(self.arrivals.versions.last_number(), 0) + 1
-        self.arrivals.append(unseen_lines(lines, self.arrivals.read(), **span), number)
+        counted = self.days.versions.last_number()
+        number = max(self.lines.versions.last_number(), counted, 0) + 1
+        self.lines.append(unseen_lines(lines, self.lines.read(), **span), number)
+        self.days.append(_by_day(self.lines.read(after=counted)), number)
         self.refresh()
 
+    def refresh(self) -> None:
+        """Bring the features up to date with all days stored so far."""
+        summed, stored = self.features.versions.last_number(), self.days.versions.last_number()
+        if summed == stored:
+            return
+        if summed < 0:
+            self.features.upsert(_in_windows(self.days.read(), self.mortality), stored)
+            return
+        touched = KeySet.of(self.days.read(after=summed), "patient_id")
+        sums = _in_windows(pin(self.days.read(keys=touched)), touched.among(self.mortality))
+        self.features.replace(self.features.read(keys=touched), sums, stored)
+
+
+def _by_day(events: DataFrame) -> DataFrame:
+    """Events that cannot become a feature lose their code but stay, since their day can still end a window."""
+    code = F.when(is_finite(F.col("value")), F.col("event_id")).alias("event_id")
+    dated = events.where(F.isnotnull("event_date"))
+    return dated.groupBy("patient_id", code, "event_date").agg(F.count("*").alias("events"))
+
 
-def _count(events: DataFrame, mortality: DataFrame) -> DataFrame:
-    kept = timeline.kept_events(events, mortality)
-    return kept.groupBy("patient_id", "event_id", "index_date").agg(F.count("*").alias("feature_value"))
+def _in_windows(days: DataFrame, mortality: DataFrame) -> DataFrame:
+    kept = timeline.in_window(days.where(F.isnotnull("event_id")), timeline.index_table(days, mortality))
+    return kept.groupBy("patient_id", "event_id", "index_date").agg(F.sum("events").alias("feature_value"))

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.operators import sgd
-from cohortloom.operators.blocks import pin_rows
+from cohortloom.operators import implicit_descent, scoring, sgd
+from cohortloom.operators.blocks import PinnedRows, pin_rows
 from cohortloom.operators.frames import small_table
 from cohortloom.scratch import pin_observing
 from cohortloom.session import run_together
@@ -23,11 +23,12 @@ class ModelStore:
     """Each version holds all weights, and what the models predicted for each line just before they learned it.
 
     The two are published together. A stop therefore leaves every model wholly old or wholly new, and the
-    predictions are an exact record of the lines that must not be learned again.
+    predictions are an exact record of the lines that must not be learned again. A ``parallel`` store learns each batch
+    as a whole on all tasks; otherwise each model reads it line by line.
     """
 
-    def __init__(self, spark: SparkSession, path: str, step: sgd.Step = sgd.Step()) -> None:
-        self.spark, self.step, self.versions = spark, step, Versions(spark, path)
+    def __init__(self, spark: SparkSession, path: str, step: sgd.Step = sgd.Step(), parallel: bool = False) -> None:
+        self.spark, self.step, self.parallel, self.versions = spark, step, parallel, Versions(spark, path)
 
     def create(self, weights: DataFrame) -> None:
         """Store models fitted elsewhere as version 0. An existing store is left alone."""
@@ -58,7 +59,7 @@ class ModelStore:
         start = self.weights() if self.versions.published() else None
 
         def write(folder: str) -> None:
-            training = sgd.train(rows, dict.fromkeys(model_ids, self.step), start=start)
+            training = self._train(rows, model_ids, start)
             run_together(
                 self.spark,
                 [
@@ -69,3 +70,10 @@ class ModelStore:
 
         if rows.height:
             self.versions.publish(write, number + 1, whole=False)
+
+    def _train(self, rows: PinnedRows, model_ids: Sequence[int], start: DataFrame | None) -> sgd.Training:
+        steps = dict.fromkeys(model_ids, self.step)
+        if not self.parallel:
+            return sgd.train(rows, steps, start=start)
+        predicted = scoring.score(rows.frame, self.weights(), model_ids=model_ids).drop("feature_count", "margin")
+        return sgd.Training(implicit_descent.train(rows, steps, start=start), predicted)

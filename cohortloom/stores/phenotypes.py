@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortloom.operators import phenotype, records
-from cohortloom.operators.joins import lookup_join, spread_join
+from cohortloom.operators.joins import spread_join
 from cohortloom.operators.records import Exports
-from cohortloom.scratch import Sized, pin, pin_sized
+from cohortloom.scratch import Sized, pin
 from cohortloom.session import run_together
+from cohortloom.sources.key_layout import KeySet
 from cohortloom.sources.stored import AppendTable, KeyedTable
 
 VISITS = "encounter_id string, member_id string"
@@ -19,13 +20,14 @@ class PhenotypeStore:
     """``labels`` per member, and the least that is needed to revise them.
 
     That is each member's merged ``evidence``, and also the ``visits`` and their diagnosis ``flags``, because a
-    diagnosis may come before or after the visit that tells whose it is. Orders and results are not kept.
+    diagnosis may come before or after the visit that tells whose it is. Orders and results are not kept. Every
+    table is laid out by its key, and a batch reads only the part with its own encounters and members.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.visits = AppendTable(spark, f"{path}/visits", VISITS)
-        self.flags = AppendTable(spark, f"{path}/flags", FLAGS)
+        self.visits = AppendTable(spark, f"{path}/visits", VISITS, key="encounter_id")
+        self.flags = AppendTable(spark, f"{path}/flags", FLAGS, key="encounter_id")
         self.evidence = KeyedTable(spark, f"{path}/evidence", phenotype.EVIDENCE, ["member_id"])
         self.labels = KeyedTable(spark, f"{path}/labels", "member_id string, label int", ["member_id"])
 
@@ -35,10 +37,10 @@ class PhenotypeStore:
         flags = phenotype.encounter_flags(batch.encounter_dx, criteria)
         run_together(self.spark, [lambda: self.visits.append(visits, number), lambda: self.flags.append(flags, number)])
 
-        news = pin_sized(self._new_evidence(batch, criteria, number))
-        known = lookup_join(self.evidence.read(as_of=number - 1), news, "member_id", "left_semi")
-        old_labels = lookup_join(self.labels.read(as_of=number - 1), news, "member_id", "left_semi")
-        merged = pin(phenotype.merge_evidence([known, news.frame])) if number else news.frame
+        news = pin(self._new_evidence(batch, criteria, number))
+        members = KeySet.of(news, "member_id") if number else None
+        known, old_labels = (table.read(as_of=number - 1, keys=members) for table in (self.evidence, self.labels))
+        merged = pin(phenotype.merge_evidence([known, news])) if number else news
         labels = merged.where("visited").select("member_id", phenotype.label().alias("label"))
         run_together(
             self.spark,
@@ -47,10 +49,11 @@ class PhenotypeStore:
 
     def _new_evidence(self, batch: Exports, criteria: Sized, number: int) -> DataFrame:
         earlier, key = number - 1, ["encounter_id"]
-        flagged = spread_join(self.visits.read(after=earlier), self.flags.read(), key, "left")
+        visits, flags = self.visits.read(after=earlier), self.flags.read(after=earlier)
+        touched = KeySet.of(visits.select(key).union(flags.select(key)), *key) if number else None
+        flagged = spread_join(visits, self.flags.read(keys=touched), key, "left")
         if number:
-            diagnosed_late = spread_join(self.visits.read(up_to=earlier), self.flags.read(after=earlier), key)
-            flagged = flagged.unionByName(diagnosed_late)
+            flagged = flagged.unionByName(spread_join(self.visits.read(up_to=earlier, keys=touched), flags, key))
         pieces = [
             phenotype.visit_evidence(flagged),
             phenotype.order_evidence(batch.medication_orders, criteria),

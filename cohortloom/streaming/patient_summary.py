@@ -7,14 +7,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortloom.operators import cohorts
+from cohortloom.operators.frames import union_all
 from cohortloom.scratch import pin, scratch_path
 from cohortloom.sources import event_feed
+from cohortloom.sources.key_layout import KeySet
 from cohortloom.sources.stored import AppendTable, KeyedTable
 from cohortloom.sources.tables import read_table, stream_table
 from cohortloom.streaming.runner import drain, first_deliveries, for_each_batch
 
 SUMMARY = (
-    "patient_id bigint, cohort string, event_count bigint, encounter_count bigint, last_date date, record_length int"
+    "patient_id bigint, cohort string, event_count bigint, encounter_count bigint, last_date date, record_length int, "
+    "visit_days array<date>"
 )
 
 
@@ -29,37 +32,37 @@ def quarantine_table(spark: SparkSession, folder: str) -> AppendTable:
 def start(feed: DataFrame, mortality: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Upsert the patients whom each batch of (line_no, line) changes, and quarantine its faulty lines.
 
-    Spark's state holds the line numbers seen, since a line may be delivered again at any time, and one set of visit
-    days per patient, which the calendar bounds however many events there are. A faulty line passes through the
-    aggregation as a group of its own, so the feed is read and parsed only once.
+    Spark's state holds only the line numbers seen, since a line may be delivered again at any time. Each patient's
+    visit days, which the calendar bounds however many events there are, are stored beside their summary.
     """
     summary, quarantine = summary_table(feed.sparkSession, folder), quarantine_table(feed.sparkSession, folder)
-    lines = event_feed.parse_feed(first_deliveries(feed.select("line_no", "line"), "line_no"))
-    valid = F.col("status") == "valid"
-    patient = F.when(valid, F.col("patient_id")).alias("patient_id")
-    fault = F.when(~valid, F.struct("line_no", "line", F.col("status").alias("reason"))).alias("fault")
-    groups = (
-        lines.where(~F.col("status").isin(*event_feed.SKIPPED))
-        .groupBy(patient, fault)
-        .agg(
-            F.count("*").alias("event_count"),
-            F.size(F.collect_set("event_date")).alias("encounter_count"),
-            F.max("event_date").alias("last_date"),
-            F.datediff(F.max("event_date"), F.min("event_date")).alias("record_length"),
-        )
-    )
 
     def store(batch: DataFrame, number: int) -> None:
         # Pinning runs the batch, and so saves its state, even when its output turns out to be published already.
-        changed = pin(batch)
-        quarantine.append(changed.where(F.isnotnull("fault")).select("fault.*"), number)
-        summary.upsert(cohorts.with_cohort(changed.where(F.isnull("fault")), mortality), number)
+        lines = pin(event_feed.parse_feed(batch).drop("event_description"))
+        quarantine.append(event_feed.faulty_lines(lines), number)
+        valid = lines.where(F.col("status") == "valid")
+        events = valid.select("patient_id", "event_date", F.lit(1).alias("event_count"))
+        known = summary.read(as_of=number - 1, keys=KeySet.of(events, "patient_id") if number else None)
+        summary.upsert(cohorts.with_cohort(_merged(events, known), mortality), number)
 
-    return for_each_batch(groups, folder, store, interval, mode="update")
+    return for_each_batch(first_deliveries(feed.select("line_no", "line"), "line_no"), folder, store, interval)
 
 
 def stream_feed_patient_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the event feed, setting faulty lines aside, and return the summary of every patient in it."""
     folder = output_dir or scratch_path(spark, "summary")
     drain(start(stream_table(spark, data_dir, "event_feed"), read_table(spark, data_dir, "mortality"), folder))
-    return summary_table(spark, folder).read()
+    return summary_table(spark, folder).read().drop("visit_days")
+
+
+def _merged(events: DataFrame, known: DataFrame) -> DataFrame:
+    known_days = known.select("patient_id", F.explode("visit_days").alias("event_date"))
+    patients = union_all([events, known_days, known.select("patient_id", "event_count")]).groupBy("patient_id")
+    return patients.agg(
+        F.sum("event_count").alias("event_count"),
+        F.size(F.collect_set("event_date")).alias("encounter_count"),
+        F.max("event_date").alias("last_date"),
+        F.datediff(F.max("event_date"), F.min("event_date")).alias("record_length"),
+        F.collect_set("event_date").alias("visit_days"),
+    )

@@ -8,6 +8,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+# State that no watermark expires grows with the stream, so it belongs on disk and not on the executors' heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def first_deliveries(stream: DataFrame, key: str) -> DataFrame:
     """Each value of a numeric ``key`` once, however late it comes again.
@@ -27,8 +35,11 @@ def for_each_batch(
     """Run ``handle(batch, number)`` every ``interval``, such as ``1 minute``, or else on what is there and stop.
 
     After a stop Spark repeats the unfinished batch under the same number. Handlers publish their output under that
-    number, where a repeat is skipped, so every row takes effect exactly once.
+    number, where a repeat is skipped, so every row takes effect exactly once. State is kept in RocksDB unless the
+    session has chosen otherwise.
     """
+    for name, value in STATE_SETTINGS.items():
+        stream.sparkSession.conf.set(name, stream.sparkSession.conf.get(name, value))
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger)
     return writer.outputMode(mode).foreachBatch(handle).start()

@@ -52,6 +52,20 @@ def sgd(x, y, eta=0.01, mu=0.0, start=None) -> tuple[np.ndarray, list[float]]:
     return weights, predicted
 
 
+def implicit_steps(x, y, eta=0.01, mu=0.0, start=None) -> np.ndarray:
+    """The exact end of two implicit gradient steps of length 0.65 ``eta``, by Newton's method on the rows' shares."""
+    weights, stiffness = np.zeros(x.shape[1]) if start is None else start, 1 / (0.65 * eta)
+    pull = stiffness + 2 * len(y) * mu
+    kernel = x @ x.T / pull
+    for _ in range(2):
+        centre, shares = weights * stiffness / pull, np.zeros(len(y))
+        for _ in range(8):
+            p = sigmoid(x @ centre + kernel @ shares)
+            shares -= np.linalg.solve(np.eye(len(y)) + (p * (1 - p))[:, None] * kernel, shares + p - y)
+        weights = centre + shares @ x / pull
+    return weights
+
+
 def auc(scores, y) -> float:
     return float(np.mean((np.sign(np.subtract.outer(scores[y == 1], scores[y == 0])) + 1) / 2))
 

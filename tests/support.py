@@ -81,6 +81,16 @@ def rows_of(table) -> list[tuple]:
     return sorted(zip(*columns), key=lambda row: [_sort_key(value) for value in row])
 
 
+def rows_scanned(frame) -> int:
+    """How many rows the Parquet scans of a DataFrame deliver when it runs."""
+    with session_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame = frame.select("*")
+        frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "parquet" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def assert_same_rows(actual, expected) -> None:
     assert len(actual) == len(expected)
     for found, wanted in zip(actual, expected):

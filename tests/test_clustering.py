@@ -12,9 +12,10 @@ from cohortloom.operators import kmeans, matrix, mixture, nmf, pca
 from cohortloom.operators.points import reduced_points
 from cohortloom.operators.records import Exports
 from cohortloom.plans import clusters, phenotypes_sql
-from cohortloom.plans.inputs import all_member_features
+from cohortloom.plans.inputs import all_member_features, allowed_member_features
+from cohortloom.plans.inputs_sql import instant
 from tests import brute_force
-from tests.support import connect, export_csv, rows_of, session_settings
+from tests.support import add_file, connect, export_csv, rows_of, session_settings
 
 FEATURES = "member_id string, feature string, feature_value double"
 
@@ -190,3 +191,39 @@ def test_six_clusterings_of_raw_exports_are_judged_by_purity(spark, data_dir, tm
             runs[method] = np.array(assigned)
         assert_good_kmeans(points, runs["kmeans"])
         assert_good_mixture(points, np.eye(3)[runs["gmm"]])
+        features = (all_member_features if table == "features" else allowed_member_features)(spark, data_dir)
+        factors = np.array([row[1] for row in rows_of(nmf.factorize(matrix.build(features)).members)])
+        scaled = brute_force.max_scaled(brute_force.member_matrix(data_dir, table)[2])
+        assert np.mean(runs["nmf"] == factors.argmax(axis=1)) > 0.99
+        least = brute_force.least_factorization_error(scaled)
+        assert brute_force.factorization_error(scaled, factors, fixed=True) < 1.05 * least
+
+
+def test_a_saved_clustering_places_members_by_the_earlier_records_alone(spark, data_dir, tmp_path):
+    database = connect(data_dir)
+    times = {name: column for name in Exports._fields for column in database.table(name).columns if "time" in column}
+    for name in (*Exports._fields, "code_lists"):
+        earlier = f"{instant(times[name])} < '2022-01-01'" if name in times else "true"
+        add_file(tmp_path / "earlier", name, database.sql(f"FROM {name} WHERE {earlier}").to_arrow_table())
+    old_members, old_names, old = brute_force.member_matrix(tmp_path / "earlier", "allowed")
+    members, names, current = brute_force.member_matrix(data_dir, "allowed")
+
+    scale = np.where(old.std(axis=0) > 0, old.std(axis=0, ddof=1), np.inf)
+    axes = np.linalg.svd((old - old.mean(axis=0)) / scale, full_matrices=False)[2][:10].T
+    known = current[:, [names.index(name) for name in old_names]]
+    old_points, points = (((values - old.mean(axis=0)) / scale) @ axes for values in (old, known))
+
+    placed = clusters.cluster_reassignment_job(spark, data_dir, f"{tmp_path}/model")
+    ids, before, after, distances = zip(*rows_of(placed))
+    assert list(ids) == members and [key for key, cluster in zip(ids, before) if cluster is not None] == old_members
+    assigned = np.array([cluster for cluster in before if cluster is not None])
+    assert_good_kmeans(old_points, assigned)
+    centres = np.array([old_points[assigned == n].mean(axis=0) for n in range(3)])
+    expected = brute_force.squared_distances(points, centres)
+    assert list(after) == expected.argmin(axis=1).tolist()
+    assert_allclose(distances, expected.min(axis=1), rtol=1e-6)
+
+
+def test_without_earlier_records_nobody_gets_a_cluster(spark, small_dir):
+    placed = clusters.cluster_reassignment_job(spark, small_dir, before="1900-01-01T00:00:00Z")
+    assert {row[1:] for row in rows_of(placed)} == {(None, None, None)}

@@ -38,6 +38,7 @@ from tests.support import (
     rows_of,
     session_settings,
     text_lines,
+    write_tables,
 )
 
 
@@ -61,7 +62,7 @@ def exports(tables, tmp_path) -> str:
 
 
 def test_cohort_statistics(spark, tables, tmp_path):
-    result = statistics.cohort_statistics(spark, extract(tables, tmp_path))
+    result = statistics.cohort_statistics(spark, extract(tables, tmp_path), quoting="multiline")
     assert_matches_sql(result, statistics_sql.COHORT_STATISTICS, tables)
 
 
@@ -77,7 +78,7 @@ def test_a_single_quoted_line_break_in_a_large_file_is_noticed(spark, tmp_path):
     with open(tmp_path / "notes.csv", "w", newline="") as file:
         csv.writer(file).writerows([("id", "note"), *enumerate(notes)])
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "10k"}):
-        read = delimited.read_csv(spark, f"{tmp_path}/notes.csv", "id int, note string", header=True)
+        read = delimited.read_csv(spark, f"{tmp_path}/notes.csv", "id int, note string", True, "multiline")
         assert rows_of(read) == list(enumerate(notes))
 
 
@@ -90,7 +91,7 @@ def test_a_missing_table_or_unknown_layout_is_named(spark, tmp_path):
 
 def test_the_report_offers_views_that_a_rerun_replaces(spark, tables, empty_dir, tmp_path):
     assert statistics.statistics_report(spark, extract(empty_dir, tmp_path / "first", header=False)).isEmpty()
-    report = statistics.statistics_report(spark, extract(tables, tmp_path, header=False))
+    report = statistics.statistics_report(spark, extract(tables, tmp_path, header=False), quoting="multiline")
     assert_matches_sql(report, statistics_sql.STATISTICS_REPORT, tables)
     columns = "patient_id, event_id, event_date"
     views = (f"SELECT '{name}' AS cohort, {columns} FROM {name}_events" for name in ("alive", "dead"))
@@ -103,10 +104,20 @@ def test_a_rerun_of_the_cohort_split_replaces_it_and_a_cohort_is_read_alone(spar
     statistics.cohort_event_split(spark, edge_dir, str(tmp_path))
     dead = statistics.read_cohort_events(spark, str(tmp_path), "dead")
     assert_matches_sql(dead, f"{statistics_sql.COHORT_EVENT_SPLIT} WHERE cohort = 'dead'", edge_dir)
+    everything = spark.read.option("recursiveFileLookup", True).parquet(str(tmp_path))
+    assert everything.count() == read_table(spark, edge_dir, "patient_events").count()
+
+
+def test_a_version_from_an_earlier_run_is_named_but_never_removed(spark, edge_dir, tmp_path, caplog):
+    earlier = tmp_path / "v0000000000-whole-earlier"
+    earlier.mkdir()
+    (earlier / "_PUBLISHED").touch()
+    statistics.cohort_event_split(spark, edge_dir, str(tmp_path))
+    assert earlier.exists() and earlier.name in caplog.text
 
 
 def test_mapped_feature_files(spark, tables, tmp_path):
-    result = feature_etl.export_mapped_features(spark, extract(tables, tmp_path), str(tmp_path))
+    result = feature_etl.export_mapped_features(spark, extract(tables, tmp_path), str(tmp_path), quoting="multiline")
     assert_matches_sql(result, feature_etl_sql.MAPPED_SAMPLES, tables)
     rows = rows_of(result)
     assert text_lines(tmp_path / "samples") == [line for *_, line in rows]
@@ -133,7 +144,7 @@ def test_mapped_feature_files(spark, tables, tmp_path):
 
 def test_count_feature_files(spark, tables, tmp_path):
     folder = extract(tables, tmp_path, header=False)
-    result = feature_etl.export_count_features(spark, folder, str(tmp_path))
+    result = feature_etl.export_count_features(spark, folder, str(tmp_path), quoting="multiline")
     assert_matches_sql(result, feature_etl_sql.COUNT_SAMPLES, tables)
     rows, database = rows_of(result), connect(tables)
     assert text_lines(tmp_path / "samples") == [row[2] for row in rows]
@@ -148,7 +159,7 @@ def test_count_feature_files(spark, tables, tmp_path):
 
 def test_holdout_feature_files(spark, tables, tmp_path):
     folder = extract(tables, tmp_path, events="holdout_events")
-    result = feature_etl.export_holdout_features(spark, folder, str(tmp_path))
+    result = feature_etl.export_holdout_features(spark, folder, str(tmp_path), quoting="multiline")
     assert_matches_sql(result, feature_etl_sql.HOLDOUT_FEATURES, tables)
     fine, coarse = {}, {}
     for patient, idx, value in rows_of(result):
@@ -178,6 +189,12 @@ def test_subsamples_are_written_as_keyed_lines(spark, tables, tmp_path):
     assert text_lines(tmp_path / "bags") == [row[2] for row in rows_of(drawn)]
 
 
+def test_a_line_lost_between_writing_and_reading_subsamples_is_an_error(spark, tmp_path):
+    tables = write_tables(tmp_path, sample_lines=[(n, "train", None, "1 0:1" + "\n" * (n % 2)) for n in range(20)])
+    with pytest.raises(ValueError, match="does not give back"):
+        samples.bagging_subsamples(spark, tables)
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [(evaluation.model_roc, evaluation_sql.MODEL_ROC), (evaluation.ensemble_roc, evaluation_sql.ENSEMBLE_ROC)],
@@ -186,7 +203,8 @@ def test_subsamples_are_written_as_keyed_lines(spark, tables, tmp_path):
 def test_roc_curves(spark, tables, tmp_path, job, sql):
     save_models(read_table(spark, tables, "model_weights"), f"{tmp_path}/models")
     (tmp_path / "models/_NOTES").write_text("not a model")
-    job(spark, f"{tmp_path}/models", export_samples(tables, "validate", tmp_path / "validate"), f"{tmp_path}/roc")
+    validation = export_samples(tables, "validate", tmp_path / "validate")
+    job(spark, f"{tmp_path}/models", validation, f"{tmp_path}/roc", width=3190)
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/roc"), sql, tables)
 
 
@@ -204,6 +222,28 @@ def test_export_columns_are_found_by_name(spark, edge_dir, tmp_path):
         read_export_files(spark, folder)
 
 
+def test_delivered_exports_are_read_by_position_and_marked_by_their_own_lists(spark, tables, tmp_path):
+    database = connect(tables)
+    layouts = {
+        "encounter": "SELECT encounter_id AS Encounter_ID, * EXCLUDE encounter_id FROM encounters",
+        "encounter_dx": "FROM encounter_dx",
+        "medication_orders": "SELECT 0 AS member_id, member_id AS a, dose, drug_name AS b, 4, 5, 6, 7, 8, 9, 10, "
+        "order_datetime AS c FROM medication_orders",
+        "lab_results": "SELECT 0, member_id AS a, 2, 3, 4, 5, 6, 7, result_datetime AS b, 9, 10, test_name AS c, 12, "
+        "units AS test_name, numeric_result AS d, 15 FROM lab_results",
+    }
+    for name, query in layouts.items():
+        database.sql(f"COPY ({query}) TO '{tmp_path}/{name}_INPUT.csv'")
+    for name, file_name in {"dx_allow": "icd9_filter", "med_allow": "med_filter", "lab_allow": "labs"}.items():
+        entries = database.sql(f"SELECT entry FROM code_lists WHERE list_name = '{name}'").fetchall()
+        (tmp_path / f"{file_name}.txt").write_text("".join(f"{entry}\n" for (entry,) in entries))
+
+    with pytest.raises(FileNotFoundError, match="lab_filter.txt"):
+        health_records.load_delivered_records(spark, str(tmp_path))
+    loaded = health_records.load_delivered_records(spark, str(tmp_path), {"lab_allow": "labs.txt"})
+    assert_matches_sql(loaded, health_records_sql.MARKED_RECORDS, tables)
+
+
 def test_the_catalog_describes_exports_as_they_were_written(spark, tables, tmp_path):
     catalog = health_records.catalog_csv_folder(spark, exports(tables, tmp_path))
     assert_matches_sql(catalog, health_records_sql.EXPORT_CATALOG, tables)
@@ -229,7 +269,8 @@ def test_list_coverage(spark, tables, tmp_path):
 def test_tables_survive_a_trip_through_csv(spark, edge_dir, tmp_path, name):
     table = read_table(spark, edge_dir, name)
     delimited.write_csv(table, f"{tmp_path}/csv", header=True)
-    assert_same_rows(rows_of(delimited.read_csv(spark, f"{tmp_path}/csv", TABLES[name], True, True)), rows_of(table))
+    read = delimited.read_csv(spark, f"{tmp_path}/csv", TABLES[name], True, "multiline")
+    assert_same_rows(rows_of(read), rows_of(table))
 
 
 @pytest.mark.parametrize("header", [True, False])
@@ -239,17 +280,26 @@ def test_awkward_text_survives_a_trip_through_csv(spark, tmp_path, header):
     rows = [(number, text, text) for number, text in enumerate(["\r\n", None, *texts])]
     table = spark.createDataFrame(rows, "id int, middle string, last string")
     delimited.write_csv(table, f"{tmp_path}/csv", header)
-    assert rows_of(delimited.read_csv(spark, f"{tmp_path}/csv", table.schema.toDDL(), header, multiline=True)) == rows
+    assert rows_of(delimited.read_csv(spark, f"{tmp_path}/csv", table.schema.toDDL(), header, "multiline")) == rows
 
 
 def test_the_command_line_runs_a_job_with_its_options(spark, edge_dir, tmp_path):
     folder = extract(edge_dir, tmp_path, header=False)
-    cli.main(["cohort_statistics", folder, "--layout", "headerless", "--multiline", "--save", f"{tmp_path}/result"])
+    options = ["--layout", "headerless", "--quoting", "multiline", "--save", f"{tmp_path}/result"]
+    cli.main(["cohort_statistics", folder, *options])
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/result"), statistics_sql.COHORT_STATISTICS, edge_dir)
 
 
+def test_the_command_line_shows_the_first_rows_and_clears_its_scratch_folders(spark, small_dir, capsys):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("cohorts-*"))
+    cli.main(["cohort_event_split", small_dir, "--show", "5"])
+    shown = [line for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    assert len(shown) == 1 + 5 and "patient_id" in shown[0] and set(shared.glob("cohorts-*")) == before
+
+
 def test_the_command_line_and_the_catalog_describe_every_job():
     parser, catalog = cli.build_parser(), (Path(__file__).parents[1] / "docs/catalog.md").read_text()
     assert all(name in parser.format_help() and f"`{name}(" in catalog for name in cli.commands())
-    options = parser.parse_args(["train_ensemble", "in", "out", "--models", "7", "--ratio", "0.5"])
-    assert (options.models, options.ratio, options.eta) == (7, 0.5, 0.01)
+    options = parser.parse_args(["train_ensemble", "in", "out", "--models", "7", "--ratio", "0.5", "--width", "9"])
+    assert (options.models, options.ratio, options.eta, options.width) == (7, 0.5, 0.01, 9)

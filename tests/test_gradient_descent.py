@@ -35,7 +35,8 @@ def tables(request) -> str:
 
 def test_one_model_is_trained_in_reading_order_and_saved(spark, tables, tmp_path):
     _, x, y = brute_force.samples(tables, "train")
-    weights = training.train_model(spark, export_samples(tables, "train", tmp_path / "train"), f"{tmp_path}/model")
+    path = export_samples(tables, "train", tmp_path / "train")
+    weights = training.train_model(spark, path, f"{tmp_path}/model", width=WIDTH, method="sequential")
     assert weights.count() == WIDTH
     assert_allclose(vector(weights), brute_force.sgd(x, y)[0], atol=1e-12)
     assert_allclose(vector(load_models(spark, f"{tmp_path}/model")), vector(weights), rtol=0)
@@ -43,8 +44,8 @@ def test_one_model_is_trained_in_reading_order_and_saved(spark, tables, tmp_path
 
 def test_lines_beyond_the_width_are_skipped_and_reported(spark, tmp_path, caplog):
     (tmp_path / "train").write_text("1 0:1\n1 1:1 2:1\n0 2:1\n")
-    with caplog.at_level(logging.INFO, logger="cohortloom"):
-        weights = training.train_model(spark, f"{tmp_path}/train", f"{tmp_path}/model", width=2)
+    with caplog.at_level(logging.WARNING, logger="cohortloom"):
+        weights = training.train_model(spark, f"{tmp_path}/train", f"{tmp_path}/model", width=2, method="sequential")
     assert rows_of(weights) == [(0, 0.005), (1, 0.0)]
     assert "skipped 2 lines with the fault 'width'" in caplog.text
 
@@ -63,7 +64,7 @@ def test_a_relay_of_legs_equals_one_pass(spark, small_dir, step):
 def test_each_bagged_model_learns_only_its_own_lines(spark, data_dir, tmp_path):
     keys, x, y = brute_force.samples(data_dir, "train")
     path = export_samples(data_dir, "train", tmp_path / "train")
-    ensemble = training.train_ensemble(spark, path, f"{tmp_path}/models")
+    ensemble = training.train_ensemble(spark, path, f"{tmp_path}/models", width=WIDTH, method="sequential")
     written = connect(data_dir).sql("SELECT line_no FROM sample_lines WHERE file_name = 'train' ORDER BY 1").fetchall()
     by_position = rows_of(spark.range(1, len(written) + 1).withColumn("bags", splits.bags_of(F.col("id"))))
     bags = [bag for (line_no,), (_, bag) in zip(written, by_position) if line_no in keys]
@@ -79,7 +80,7 @@ def test_each_bagged_model_learns_only_its_own_lines(spark, data_dir, tmp_path):
 def test_models_are_trained_from_exchanged_subsamples(spark, small_dir, tmp_path):
     keys, x, y = brute_force.samples(small_dir, "train")
     drawn = rows_of(samples.bagging_subsamples(spark, small_dir).select("model_id", "line_no"))
-    models = training.keyed_subsample_training(spark, small_dir, str(tmp_path))
+    models = training.keyed_subsample_training(spark, small_dir, str(tmp_path), method="sequential")
     for model_id in range(1, 6):
         own = np.isin(keys, [line_no for model, line_no in drawn if model == model_id])
         assert_allclose(vector(of_model(models, model_id)), brute_force.sgd(x[own], y[own])[0], atol=1e-12)

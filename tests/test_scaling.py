@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortloom import limits, scratch
-from cohortloom.operators import member_features, metrics, ordering, splits
+from cohortloom.operators import joins, member_features, metrics, ordering, splits
 from cohortloom.operators.joins import lookup_join, many_to_many_join
 from cohortloom.plans import evaluation, features, samples, statistics, windows
 from cohortloom.sources import svmlight
@@ -124,6 +124,16 @@ def test_event_counts_read_one_column_and_join_nothing(spark, data_dir, capsys):
     assert plan.count("ReadSchema: struct<patient_id:bigint>") == 2 and "Join" not in plan
 
 
+def test_record_lengths_shuffle_by_patient_alone(spark, data_dir, capsys):
+    plan = plan_of(statistics.record_length_metrics(spark, data_dir), capsys)
+    assert plan.count("Exchange hashpartitioning(patient_id") == 1
+
+
+def test_hot_patients_are_spread_without_a_scan_to_find_them(spark, small_dir, as_if_huge, capsys, monkeypatch):
+    monkeypatch.delattr(joins, "_hot_keys")
+    assert "_salt" in plan_of(windows.observation_window_events(spark, small_dir), capsys)
+
+
 def test_events_are_windowed_without_being_shuffled(spark, data_dir, capsys):
     assert "Exchange hashpartitioning" not in plan_of(windows.observation_window_events(spark, data_dir), capsys)
     assert plan_of(features.event_count_features(spark, data_dir), capsys).count("Exchange hashpartitioning") == 1

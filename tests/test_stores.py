@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortloom.plans import feeds_sql, merges, merges_sql, windows_sql
+from cohortloom.sources.key_layout import KeySet
 from cohortloom.sources.stored import AppendTable, KeyedTable
 from cohortloom.sources.svmlight import read_sample_table
 from cohortloom.sources.tables import read_table, read_tables
@@ -11,7 +12,7 @@ from cohortloom.stores.cohort import CohortStore
 from cohortloom.stores.count_features import CountFeatureStore
 from cohortloom.stores.events import EventStore
 from cohortloom.stores.models import ModelStore
-from tests.support import assert_matches_sql, assert_same_rows, failing_publication, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, day, failing_publication, rows_of, rows_scanned
 
 PAIRS = "key int, value string"
 
@@ -61,8 +62,8 @@ def test_overlapping_and_interrupted_deliveries_are_ingested_once(spark, edge_di
 
 def test_count_features_end_alike_in_any_order_of_deliveries(spark, small_dir, tmp_path):
     events, mortality, feed = read_tables(spark, small_dir, "patient_events", "mortality", "event_feed")
-    store = CountFeatureStore(spark, str(tmp_path), mortality, history=events)
-    store.refresh()
+    store = CountFeatureStore(spark, str(tmp_path), mortality)
+    store.create(events)
     store.merge_feed(feed.where("line_no % 3 = 2"))
     with failing_publication("after"), pytest.raises(InterruptedError):
         store.merge_feed(feed.where("line_no % 3 > 0"))
@@ -71,6 +72,19 @@ def test_count_features_end_alike_in_any_order_of_deliveries(spark, small_dir, t
     assert_matches_sql(store.features.read().drop("index_date"), f"{merged} WHERE new_count > 0", small_dir)
 
 
+def test_a_small_batch_reads_and_writes_a_small_part_of_a_large_store(spark, empty_dir, tmp_path, monkeypatch):
+    columns = "id % 20000 AS patient_id", "string(id % 7) AS event_id", "date'3000-01-01' AS event_date", "1D AS value"
+    store = CountFeatureStore(spark, str(tmp_path), read_table(spark, empty_dir, "mortality"))
+    store.create(spark.range(140_000).selectExpr(*columns))
+
+    lookups, pick = [], KeySet.pick
+    monkeypatch.setattr(KeySet, "pick", lambda keys, stored: lookups.append(pick(keys, stored)) or lookups[-1])
+    store.add_batch(spark.range(5).selectExpr(*columns), 0)
+    assert len(lookups) == 2 and all(35 <= rows_scanned(lookup) < 140_000 / 20 for lookup in lookups)
+    written = spark.read.parquet(store.features.versions.newest_path())
+    assert [row[:4] for row in rows_of(written)] == [(n, str(n), day(0), 2) for n in range(5)]
+
+
 def test_death_notices_end_alike_when_they_come_one_by_one(spark, edge_dir, tmp_path):
     events, mortality = read_tables(spark, edge_dir, "patient_events", "mortality")
     for name, order in {"falling": F.desc_nulls_first, "rising": F.asc_nulls_last}.items():

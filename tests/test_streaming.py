@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cohortloom import limits
 from cohortloom.operators.records import Exports
 from cohortloom.plans.inputs_sql import FEED_LINES
 from cohortloom.sources.tables import read_table, stream_table
@@ -19,7 +20,16 @@ from cohortloom.streaming import (
 )
 from cohortloom.streaming import final_results_sql as stated
 from tests import brute_force
-from tests.support import add_file, arrow_table, assert_matches_sql, day, failing_publication, rows_of, write_tables
+from tests.support import (
+    add_file,
+    arrow_table,
+    assert_matches_sql,
+    day,
+    failing_publication,
+    rows_of,
+    session_settings,
+    write_tables,
+)
 
 # Each job's SQL, streamed tables and static tables.
 STREAMS = {
@@ -95,6 +105,18 @@ def test_faulty_feed_lines_are_quarantined_once(spark, edge_dir, tmp_path):
     assert_matches_sql(quarantine, f"WITH {FEED_LINES} {faults}", edge_dir)
 
 
+def test_a_backlog_is_taken_a_few_files_at_a_time_with_state_on_disk(spark, edge_dir, tmp_path):
+    inbox, feed = f"{tmp_path}/inbox", pq.read_table(f"{edge_dir}/event_feed.parquet")
+    add_file(inbox, "mortality", pq.read_table(f"{edge_dir}/mortality.parquet"))
+    for rows in np.array_split(np.arange(len(feed)), 4):
+        add_file(inbox, "event_feed", feed.take(rows))
+    with session_settings(spark, {limits.FILES_PER_BATCH: "2"}):
+        summary = patient_summary.stream_feed_patient_summary(spark, inbox, f"{tmp_path}/output")
+    assert_matches_sql(summary, stated.FEED_PATIENT_SUMMARY, edge_dir)
+    batches = sorted(tmp_path.glob("output/checkpoint/offsets/[0-9]*"))
+    assert len(batches) == 2 and "RocksDB" in batches[0].read_text()
+
+
 def test_a_running_stream_drops_features_that_an_event_without_a_value_pushes_out(spark, tmp_path):
     inbox = write_tables(tmp_path / "inbox", patient_events=[(1, "LAB1", None, day(0), 1.0)], mortality=[])
     mortality, folder = read_table(spark, inbox, "mortality"), f"{tmp_path}/output"

@@ -1,8 +1,9 @@
 """Results worked out by hand, which hold the library and its SQL to the rules rather than to each other."""
 
-from datetime import date
+from datetime import date, datetime
 
-from cohortloom.plans import feature_etl, phenotypes, statistics, windows
+from cohortloom.operators import metrics, purity
+from cohortloom.plans import feature_etl, merges, phenotypes, statistics, windows
 from tests.support import rows_of, text_lines, write_tables
 
 # Two made-up patients. The second dies on 3397-09-03, so their window runs from 3392-02-12 to 3397-08-04.
@@ -37,6 +38,76 @@ def test_from_events_to_sample_lines(spark, tmp_path):
     ]
 
 
+def test_the_statistics_report(spark, tmp_path):
+    third = [(8, "DIAG4", "Fever", date(2950, 1, 1), 1.0)] * 2
+    tables = write_tables(tmp_path, patient_events=EVENTS + third, mortality=DEATHS)
+    report = {}
+    for cohort, section, _, item, amount in rows_of(statistics.statistics_report(spark, tables, layout="parquet")):
+        report.setdefault((cohort, section), []).append((item, amount))
+    assert report == {
+        ("alive", "event_count"): [("avg", 4.5), ("min", 2), ("max", 7)],
+        ("alive", "encounter_count"): [("avg", 2.5), ("min", 1), ("max", 4)],
+        ("alive", "record_length"): [("avg", 1.5), ("min", 0), ("max", 3)],
+        ("alive", "DIAG"): [("DIAG4", 3), ("DIAG31", 1)],
+        ("alive", "DRUG"): [("DRUG19", 2)],
+        ("alive", "LAB"): [("LAB30", 3)],
+        ("dead", "event_count"): [("avg", 5), ("min", 5), ("max", 5)],
+        ("dead", "encounter_count"): [("avg", 4), ("min", 4), ("max", 4)],
+        ("dead", "record_length"): [("avg", 2002), ("min", 2002), ("max", 2002)],
+        ("dead", "DIAG"): [("DIAG4", 1)],
+        ("dead", "DRUG"): [("DRUG19", 1)],
+        ("dead", "LAB"): [("LAB30", 3)],
+    }
+
+
+def test_mapped_features_count_labs_sum_the_rest_and_drop_unmapped_codes(spark, tmp_path):
+    double_dose = [(19, "DRUG19", "Syrup", date(3395, 1, 1), 7.0)]
+    dictionary = [(5, "LAB30"), (2, "DRUG19"), (9, "DIAG4")]
+    events = EVENTS + double_dose
+    tables = write_tables(tmp_path / "in", patient_events=events, mortality=DEATHS, event_feature_map=dictionary)
+    feature_etl.export_mapped_features(spark, tables, str(tmp_path), layout="parquet")
+    assert text_lines(tmp_path / "samples_with_ids") == ["7 0.0 2:0.250 5:1.000 9:1.000", "19 1.0 2:1.000 5:0.333"]
+
+
+def test_a_late_event_moves_a_window_and_a_death_notice_an_index_date(spark, tmp_path):
+    # 2930-04-01 is 2000 days after 2924-10-09, so all that patient 7 had on the day before leaves the window.
+    lines = ["7,DIAG5,,2930-04-01,1", "19,DRUG19,,3395-01-01,1"]
+    lines += ["19,DIAG4,after the index date,3397-08-05,1", "7,DIAG5,no such day,2930-02-30,1"]
+    feed = [(line_no, 1, datetime(2024, 1, 1), line) for line_no, line in enumerate(lines)] * 2
+    tables = write_tables(tmp_path, patient_events=EVENTS, mortality=DEATHS, event_feed=feed)
+    assert rows_of(merges.count_features_feed_merge(spark, tables)) == [
+        (7, "DIAG31", 1, 0, "delete"),
+        (7, "DIAG4", 1, 0, "delete"),
+        (7, "DIAG5", 0, 1, "insert"),
+        (7, "DRUG19", 2, 1, "update"),
+        (7, "LAB30", 3, 2, "update"),
+        (19, "DRUG19", 1, 2, "update"),
+        (19, "LAB30", 1, 1, "keep"),
+    ]
+    assert rows_of(merges.death_notice_merge(spark, tables)) == [
+        (7, "keep", 0, date(2924, 10, 11), date(2924, 10, 11), 7),
+        (19, "update", 1, date(3397, 8, 5), date(3397, 8, 4), 3),
+    ]
+
+
+def test_a_roc_curve_with_ties(spark):
+    rows = [(0, 1, 0.9), (0, 1, 0.5), (0, 0, 0.5), (0, 0, 0.5), (0, 0, 0.2), (0, 0, 0.1)]
+    curve = metrics.roc_curve(spark.createDataFrame(rows, "model int, label int, probability double"), ["model"])
+    assert rows_of(curve.select("threshold", "tpr", "fpr", "auc")) == [
+        (0.1, 1.0, 1.0, 0.875),
+        (0.2, 1.0, 0.75, 0.875),
+        (0.5, 1.0, 0.5, 0.875),
+        (0.9, 0.5, 0.0, 0.875),
+    ]
+
+
+def test_purity_counts_each_clusters_largest_class(spark):
+    classes = {0: [1, 1, 1, 2], 1: [2, 3], 2: [3, 3, None]}
+    rows = [("only", cluster, label) for cluster, labels in classes.items() for label in labels]
+    members = spark.createDataFrame(rows, "run string, cluster int, label int")
+    assert rows_of(purity.purity(members, ["run"]).select("purity")) == [(0.75,)]
+
+
 def test_each_branch_of_the_diabetes_rules(spark, edge_dir):
     cases = ["no_drugs", "insulin_only", "tablets_first"]
     controls = ["mixed_glucose", "émile", "high_hba1c"]
