@@ -37,7 +37,7 @@ NON_FINITE = {"nanValue": "nan", "positiveInf": "inf", "negativeInf": "-inf"}
 INSIDE = r'(?:[^"]++|"")*+'
 CELL = rf'(?:"{INSIDE}"|(?!")[^,]*+)'
 ENDS_INSIDE_QUOTES = rf'(?:{CELL},)*+"{INSIDE}'
-STARTS_INSIDE_QUOTES = rf'{INSIDE}"(?:,{CELL})*+'
+STARTS_INSIDE_QUOTES = rf'{INSIDE}"(?:,{CELL})*+(?:,"{INSIDE})?'
 FIRST_LINE_END = re.compile(rb'(?:(?<![^,])"(?:[^"]|"")*+"|[^\r\n])*+(\r\n|\r|\n)')
 FIRST_RECORD_BYTES = 1 << 20
 
