@@ -46,6 +46,16 @@ def run_sums(values: np.ndarray, offsets: np.ndarray, dtype: type = np.float64)
     return sums
 
 
+def label_occurrences(hashes: np.ndarray) -> np.ndarray:
+    """Make repeats distinct by adding to each hash a multiple of how often it came before."""
+    runs = run_starts(np.sort(hashes))
+    if len(runs) == len(hashes):
+        return hashes
+    before = np.empty(len(hashes), np.uint64)
+    before[np.argsort(hashes, kind="stable")] = ranges(0, np.diff(runs, append=len(hashes)))
+    return hashes + before * GOLDEN
+
+
 def find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the ``wanted`` values are among the sorted ``known`` ones, and the places of those that are."""
     if not len(known):

@@ -3,9 +3,12 @@
 1. Exact copies are reduced to one representative.
 2. Each document is compared with one other, the smallest member of most of its buckets. That joins a group of near
    copies with as many comparisons as it has members.
-3. Only buckets that still span several classes are searched, in bounded tiles, and never within their largest class.
+3. Buckets that still span several classes, mostly for a shared passage, are screened in bounded tiles with a few bits
+   per token, which prove of nearly all members that they have no duplicate in another class.
+4. The remaining members are compared in full, again in tiles and only across classes.
 
-The classes are those that comparing every pair in every bucket would give. No bucket is capped.
+The classes are those that comparing every pair in every bucket would give. No bucket is capped, so the screening
+grows with the square of the number of unlike documents that consist largely of one passage.
 """
 
 from __future__ import annotations
@@ -15,20 +18,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cohortloom.llm import arrays
+from cohortloom.llm import tiles
 from cohortloom.llm.components import component_roots
 from cohortloom.llm.exchange import block_bytes, shuffles_released
 from cohortloom.operators.joins import lookup_join, spread_join
 from cohortloom.scratch import Sized, pin, pin_sized
 
+DOCUMENT = ["doc_id", "size"]
+MEMBERS = "bucket long, doc_id long, root long, size int"
 LINKS = "doc_id long, parent long"
 # A tile's cost grows with the square of its members, so even a short one counts as this many tokens.
 LEAST_LOAD = 2048
-ROUNDING = 1e-9
 
 
 class Likeness(NamedTuple):
@@ -104,41 +107,54 @@ def _links_to_leaders(members: DataFrame, tokens: DataFrame, likeness: Likeness)
 
 def _links_across_classes(members: DataFrame, roots: Sized, tokens: DataFrame, likeness: Likeness) -> DataFrame:
     """Links between the roots of classes that have duplicates in a common bucket."""
+    confirm, threshold = likeness.confirm, likeness.threshold
+
+    def summarize(batches):
+        for batch in batches:
+            parities = [tiles.parity_bits(own.values.to_numpy()) for own in batch["tokens"]]
+            yield batch.drop_columns("tokens").append_column("parities", pa.array(parities, pa.list_(pa.int64())))
+
+    slice_bytes, tokens = block_bytes(members.sparkSession), tokens.withColumn("size", F.size("tokens"))
     members = lookup_join(members, roots, "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
-    members = lookup_join(members, _mixed_buckets(members), "bucket")
+    summaries = tokens.mapInArrow(summarize, "doc_id long, size int, parities array<long>")
+    screened = _tiles(_seats(members, 2 * slice_bytes).join(summaries, DOCUMENT))
+    members = pin(screened.applyInArrow(lambda tile: tiles.screen(tile, threshold), MEMBERS).distinct())
 
-    # Slices of the smaller classes are numbered first. They meet every slice, those of the largest class only them.
+    tokens = lookup_join(tokens, members.select("doc_id").distinct(), "doc_id", "left_semi")
+    earlier = F.filter("seats.bucket", lambda bucket: bucket < F.col("bucket"))
+    searched = _tiles(_seats(members, slice_bytes / 4).join(tokens, DOCUMENT), earlier_buckets=earlier)
+    return searched.applyInArrow(lambda tile: tiles.search(tile, confirm, threshold), LINKS).distinct()
+
+
+def _seats(members: DataFrame, slice_tokens: float) -> DataFrame:
+    """Each document's ``seats`` in buckets with several classes: the ``slice`` it is in, and how many slices it meets.
+
+    Slices of the smaller classes are numbered first. They meet every slice, and those of the largest class only them.
+    """
+    members = lookup_join(members, _mixed_buckets(members, slice_tokens), "bucket")
     in_largest, draw = F.col("root") == F.col("largest"), F.xxhash64("doc_id", "bucket")
     major_slice = F.col("minor_slices") + F.pmod(draw, "major_slices")
     own = F.when(in_largest, major_slice).otherwise(F.pmod(draw, "minor_slices"))
     met = F.col("minor_slices") + F.when(in_largest, 0).otherwise(F.col("major_slices"))
-    seats = members.groupBy("doc_id", "root").agg(
-        F.collect_set(F.struct("bucket", own.alias("slice"), met.alias("met"))).alias("seats")
-    )
-    seated = seats.join(tokens, "doc_id").selectExpr("root", "tokens", "seats.bucket AS buckets", "inline(seats)")
-    tiles = seated.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("met") - 1))).select(
-        "bucket",
-        F.least("slice", "other").alias("low"),
-        F.greatest("slice", "other").alias("high"),
-        "slice",
-        "root",
-        "tokens",
-        F.filter("buckets", lambda bucket: bucket < F.col("bucket")).alias("earlier_buckets"),
-    )
-    confirm, threshold = likeness.confirm, likeness.threshold
-    by_tile = tiles.groupBy("bucket", "low", "high")
-    links = by_tile.applyInArrow(lambda tile: _search_tile(tile, confirm, threshold), LINKS)
-    return links.distinct()
+    seat = F.struct("bucket", own.alias("slice"), met.alias("met"))
+    return members.groupBy(*DOCUMENT, "root").agg(F.collect_set(seat).alias("seats"))
 
 
-def _mixed_buckets(members: DataFrame) -> DataFrame:
+def _tiles(documents: DataFrame, **per_seat: Column) -> GroupedData:
+    """Send each document to every pair of slices, ``low`` and ``high``, in which one of its seats takes part."""
+    seated = documents.select("*", F.inline("seats")).withColumns(per_seat).drop("seats")
+    paired = seated.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("met") - 1)))
+    pair = {"low": F.least("slice", "other"), "high": F.greatest("slice", "other")}
+    return paired.withColumns(pair).drop("met", "other").groupBy("bucket", *pair)
+
+
+def _mixed_buckets(members: DataFrame, slice_tokens: float) -> DataFrame:
     """Each bucket with several classes: its largest class, and into how many slices that and the others are cut."""
-    slice_load = block_bytes(members.sparkSession) / 4
 
     def slices(load: Column) -> Column:
-        return F.ceil(load / slice_load).cast("int")
+        return F.ceil(load / slice_tokens).cast("int")
 
-    load = F.least(F.greatest("size", F.lit(LEAST_LOAD)), F.lit(slice_load))
+    load = F.least(F.greatest("size", F.lit(LEAST_LOAD)), F.lit(slice_tokens))
     classes = members.groupBy("bucket", "root").agg(F.sum(load).alias("load"))
     buckets = classes.groupBy("bucket").agg(F.sum("load").alias("load"), F.max(F.struct("load", "root")).alias("top"))
     return buckets.where("load > top.load").select(
@@ -147,47 +163,3 @@ def _mixed_buckets(members: DataFrame) -> DataFrame:
         slices(F.col("top.load")).alias("major_slices"),
         slices(F.col("load") - F.col("top.load")).alias("minor_slices"),
     )
-
-
-class _Lists:
-    """Lists of numbers that can count, for many lists at once, the elements that one other list has too."""
-
-    def __init__(self, lists: pa.ChunkedArray):
-        self.sizes = arrays.list_lengths(lists)
-        self.offsets = arrays.offsets_of(self.sizes)
-        self.values = arrays.flat(lists)
-        coded = pc.dictionary_encode(pa.array(self.values))
-        self.codes = coded.indices.to_numpy()
-        self.marks = np.zeros(len(coded.dictionary), bool)
-
-    def __getitem__(self, row: int) -> np.ndarray:
-        return self.values[self.offsets[row] : self.offsets[row + 1]]
-
-    def found_in(self, row: int, others: np.ndarray) -> np.ndarray:
-        own = self.codes[self.offsets[row] : self.offsets[row + 1]]
-        self.marks[own] = True
-        hits = self.marks.take(self.codes.take(arrays.ranges(self.offsets[others], self.sizes[others])))
-        self.marks[own] = False
-        return arrays.run_sums(hits, arrays.offsets_of(self.sizes[others]), np.int32)
-
-
-def _search_tile(tile: pa.Table, confirm: Callable[[np.ndarray, np.ndarray], bool], threshold: float) -> pa.Table:
-    """Link the classes of two slices of a bucket. A pair with several buckets in common is tried in the smallest."""
-    tokens, earlier = _Lists(tile["tokens"]), _Lists(tile["earlier_buckets"])
-    roots, slices = tile["root"].to_numpy().copy(), tile["slice"].to_numpy()
-    untried = slices == tile["high"][0].as_py()
-    links = []
-    for row in np.flatnonzero(slices == tile["low"][0].as_py()):
-        untried[row] = False
-        needed = threshold * np.maximum(tokens.sizes, tokens.sizes[row]) - ROUNDING
-        long_enough = np.minimum(tokens.sizes, tokens.sizes[row]) >= needed
-        others = np.flatnonzero(untried & (roots != roots[row]) & long_enough)
-        if not len(others):
-            continue
-        others = others[earlier.found_in(row, others) == 0]
-        for other in others[tokens.found_in(row, others) >= needed[others]]:
-            smaller, larger = sorted((roots[row], roots[other]))
-            if smaller != larger and confirm(tokens[row], tokens[other]):
-                roots[roots == larger] = smaller
-                links.append((larger, smaller))
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["doc_id", "parent"])

@@ -17,8 +17,9 @@ from pyspark.sql import DataFrame
 
 from cohortloom.llm import arrays
 from cohortloom.llm.alignment import within_edits
-from cohortloom.llm.duplicate_classes import ROUNDING, Likeness, duplicate_classes, one_of_each_class
+from cohortloom.llm.duplicate_classes import Likeness, duplicate_classes, one_of_each_class
 from cohortloom.llm.texts import hashed_words, identified, slices, whole_text
+from cohortloom.llm.tiles import ROUNDING
 
 HASHES_AT_ONCE = 1 << 18
 
@@ -43,7 +44,7 @@ class Sketching:
         shingles = np.zeros(count, np.uint64)
         for place in range(min(self.shingle_words, len(words))):
             shingles = shingles * arrays.GOLDEN + words[place : place + count]
-        labelled = arrays.scramble(label_occurrences(shingles))
+        labelled = arrays.scramble(arrays.label_occurrences(shingles))
         short = (labelled >> np.uint64(32)).astype(np.uint32)
 
         buckets = arrays.scramble(np.arange(1, self.sketches + 1, dtype=np.uint64) + np.uint64(self.seed << 32))
@@ -107,16 +108,6 @@ def edit_similar(first: np.ndarray, second: np.ndarray, similarity: float) -> bo
     return bool(common >= longest - limit) and within_edits(first, second, limit)
 
 
-def label_occurrences(shingles: np.ndarray) -> np.ndarray:
-    """Make repeats distinct by adding to each shingle's hash a multiple of how often it came before."""
-    runs = arrays.run_starts(np.sort(shingles))
-    if len(runs) == len(shingles):
-        return shingles
-    before = np.empty(len(shingles), np.uint64)
-    before[np.argsort(shingles, kind="stable")] = arrays.ranges(0, np.diff(runs, append=len(shingles)))
-    return shingles + before * arrays.GOLDEN
-
-
 def _least_places(hashes: np.ndarray, count: int) -> np.ndarray:
     """The columns of each row's ``count`` least hashes, which are overwritten."""
     rows, places = np.arange(len(hashes)), np.empty((len(hashes), count), np.int64)

@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from cohortloom.llm import arrays
-from cohortloom.llm.duplicate_classes import ROUNDING, Likeness, duplicate_classes
+from cohortloom.llm.duplicate_classes import Likeness, duplicate_classes
 from cohortloom.llm.texts import hashed_words, identified, let, slices, whole_text
+from cohortloom.llm.tiles import ROUNDING
 from cohortloom.operators.joins import lookup_join
 from cohortloom.scratch import pin
 
