@@ -13,7 +13,7 @@ DRAWS_PER_RANGE = 32
 def range_ends(rows: DataFrame, key: str, weight: Column, range_weight: float) -> list[int]:
     """The last key of each range but the final one, such that ranges hold about ``range_weight`` each.
 
-    Keys are drawn by their hash, with chances in proportion to their weight. A few per range reach the Spark driver,
+    Keys are drawn by their hash, with chances in proportion to their weight. Only a few per range are collected,
     however many rows a range has.
     """
     draw = F.xxhash64(key) / 2.0**64 + 0.5

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from cohortloom import limits
 from cohortloom.llm import arrays
-from cohortloom.llm.texts import identified, let, slices, whole_text
+from cohortloom.llm.texts import identified, in_small_batches, let, slices, whole_text
 from cohortloom.operators.joins import lookup_join
 from cohortloom.scratch import pin, pin_observing
 
@@ -86,7 +86,7 @@ def train_text_model(labelled: DataFrame, label: str = "lang") -> TextModel:
             used = np.flatnonzero(own)
             yield pa.record_batch({"language": pa.repeat(language, len(used)), "bucket": used, "uses": own[used]})
 
-    rows = labelled.select(language_tag(F.col(label)).alias("language"), whole_text())
+    rows = in_small_batches(labelled.select(language_tag(F.col(label)).alias("language"), whole_text()))
     partial = rows.where(F.isnotnull("language")).mapInArrow(count, "language string, bucket long, uses long")
     totals = pin(partial.groupBy("language", "bucket").agg(F.sum("uses").alias("uses")))
     limits.require_model_fits(labelled.sparkSession, totals.select("language").distinct().count() * BUCKETS)
@@ -200,7 +200,7 @@ def _text_fit(rows: DataFrame, model: TextModel) -> DataFrame:
             yield with_letters.append_column("text_fit", lists)
 
     added = StructType.fromDDL("has_letters boolean, text_fit array<double>")
-    return rows.mapInArrow(score, StructType([*rows.drop("text").schema, *added]))
+    return in_small_batches(rows).mapInArrow(score, StructType([*rows.drop("text").schema, *added]))
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

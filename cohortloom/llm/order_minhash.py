@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from cohortloom.llm import arrays
 from cohortloom.llm.alignment import within_edits
 from cohortloom.llm.duplicate_classes import Likeness, duplicate_classes, one_of_each_class
-from cohortloom.llm.texts import hashed_words, identified, slices, whole_text
+from cohortloom.llm.texts import hashed_words, identified, in_small_batches, slices, whole_text
 from cohortloom.llm.tiles import ROUNDING
 
 HASHES_AT_ONCE = 1 << 18
@@ -93,7 +93,7 @@ def sketch(docs: DataFrame, sketching: Sketching = Sketching()) -> DataFrame:
             yield pa.record_batch(columns, ["doc_id", "digest", "size", "buckets"])
 
     schema = "doc_id long, digest string, size int, buckets array<long>"
-    return identified(docs).select("doc_id", whole_text()).mapInArrow(sketched, schema)
+    return in_small_batches(identified(docs).select("doc_id", whole_text())).mapInArrow(sketched, schema)
 
 
 def edit_similar(first: np.ndarray, second: np.ndarray, similarity: float) -> bool:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortloom.llm import arrays
-from cohortloom.llm.texts import identified, slices, whole_text
+from cohortloom.llm.texts import identified, in_small_batches, slices, whole_text
 from cohortloom.llm.tokenizing import Encoder, default_tokenizer_path, ship_tokenizer
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -103,7 +103,8 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, sequence_length: int, end_i
             }
             yield pa.record_batch(columns | ({"ids": arrays.as_lists(bounds, ids.view(np.int32))} if with_ids else {}))
 
-    return identified(docs).select("doc_id", whole_text()).mapInArrow(cut, PIECES + ", ids array<int>" * with_ids)
+    texts = in_small_batches(identified(docs).select("doc_id", whole_text()))
+    return texts.mapInArrow(cut, PIECES + ", ids array<int>" * with_ids)
 
 
 def place_pieces(pieces: DataFrame, sequence_length: int, open_bins: int, shards: int) -> DataFrame:

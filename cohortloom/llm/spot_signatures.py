@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from cohortloom.llm import arrays
 from cohortloom.llm.duplicate_classes import Likeness, duplicate_classes
-from cohortloom.llm.texts import hashed_words, identified, let, slices, whole_text
+from cohortloom.llm.texts import hashed_words, identified, in_small_batches, let, slices, whole_text
 from cohortloom.llm.tiles import ROUNDING
 from cohortloom.operators.joins import lookup_join
 from cohortloom.scratch import pin
@@ -109,7 +109,7 @@ def with_signatures(rows: DataFrame, texts: Mapping[str, str], chains: Chains =
 
     added = (StructField(name, ArrayType(LongType())) for name in texts.values())
     schema = StructType([*rows.drop(*texts).schema, *added])
-    return rows.mapInArrow(fingerprint, schema)
+    return in_small_batches(rows).mapInArrow(fingerprint, schema)
 
 
 def as_text(signatures: Column | str) -> Column:

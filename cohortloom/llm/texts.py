@@ -14,6 +14,7 @@ from cohortloom.llm.arrays import GOLDEN, from_binary, offsets_of, portions, ran
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 1 << 19
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def whole_text(name: str = "text") -> Column:
@@ -31,6 +32,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have long rows reach Python 8 MiB at a time, unless the session has chosen a size. Spark's own is 64 MiB."""
+    settings = rows.sparkSession.conf
+    settings.set(BATCH_BYTES, settings.get(BATCH_BYTES, "8m"))
+    return rows
+
+
 def slices(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:

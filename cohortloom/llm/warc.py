@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortloom.llm.key_ranges import range_ends, range_of
-from cohortloom.llm.texts import identified, whole_text
+from cohortloom.llm.texts import identified, in_small_batches, whole_text
 from cohortloom.llm.warc_records import Capture, capture_record, info_record, read_captures
 from cohortloom.operators.joins import lookup_join
 from cohortloom.scratch import pin, pin_observing
@@ -99,7 +99,7 @@ def write_archive(
             entries = _write_shard(folder, shard, (Capture(*row[1:]) for row in own), date, layout.file_bytes)
             yield pa.RecordBatch.from_pylist(list(entries), manifest_schema)
 
-    ordered.mapInArrow(write, MANIFEST).write.json(f"{folder}/manifest")
+    in_small_batches(ordered).mapInArrow(write, MANIFEST).write.json(f"{folder}/manifest")
     files.touch(spark, f"{folder}/_COMMITTED")
     return read_manifest(spark, folder)
 

@@ -1,4 +1,6 @@
+import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -6,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortloom.llm import queries
+from cohortloom.llm import queries, tiles
 from cohortloom.llm.alignment import within_edits
 from cohortloom.llm.order_minhash import Sketching, drop_near_duplicates, near_duplicate_classes
 from cohortloom.llm.texts import hashed_words
@@ -98,3 +100,15 @@ def test_one_row_of_each_class_stays_among_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.tuples(st.integers(0, 150), st.integers(0, 30), st.integers(0, 3)), min_size=1, max_size=12))
+def test_the_bitmap_screen_passes_every_member_that_shares_enough_with_another_class(shapes):
+    texts = [np.arange(start, start + size) % 97 for size, start, _ in shapes]
+    roots, bags = [root for *_, root in shapes], [Counter(text.tolist()) for text in texts]
+    columns = {"doc_id": range(len(texts)), "root": roots, "bucket": roots, "size": list(map(len, texts))}
+    passed = tiles.screen(pa.table(columns | {"parities": list(map(tiles.parity_bits, texts))}), 0.8)["doc_id"]
+    for a, b in itertools.permutations(range(len(texts)), 2):
+        if roots[a] != roots[b] and 5 * (bags[a] & bags[b]).total() >= 4 * max(len(texts[a]), len(texts[b])):
+            assert a in passed.to_pylist()
