@@ -45,12 +45,12 @@ def write_tables(folder, **tables) -> str:
     return str(folder)
 
 
-def connect(data_dir) -> duckdb.DuckDBPyConnection:
+def connect(data_dir, sql: str = "") -> duckdb.DuckDBPyConnection:
+    """DuckDB with the clinical tables of a folder, and any other that ``sql`` reads."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            connection.register(name, pq.read_table(path))
+    for path in Path(data_dir).glob("*.parquet"):
+        if path.stem in TABLES or f"FROM {path.stem}" in sql:
+            connection.register(path.stem, pq.read_table(path))
     return connection
 
 
@@ -98,7 +98,7 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def assert_matches_sql(frame, sql, data_dir) -> None:
-    actual, expected = frame.toArrow(), connect(data_dir).sql(sql).to_arrow_table()
+    actual, expected = frame.toArrow(), connect(data_dir, sql).sql(sql).to_arrow_table()
     assert actual.column_names == expected.column_names
     assert_same_rows(rows_of(actual), rows_of(expected))
 
