@@ -66,7 +66,7 @@ def archive_round_trip(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = output_dir or scratch_path(spark, "archive")
     warc.write_archive(read(spark, data_dir, "pages"), folder)
     records = warc.read_archive(spark, folder)
-    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "file")
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:

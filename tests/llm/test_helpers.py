@@ -52,3 +52,8 @@ def test_releasing_shuffles_restores_the_setting_after_an_error(spark):
     with pytest.raises(InterruptedError), shuffles_released(spark):
         raise InterruptedError
     assert spark.conf.get(SHUFFLE_CLEANUP) == before
+
+
+def test_range_ends_are_parsed_once_and_not_for_each_row(spark):
+    numbered = spark.range(3).select(range_of(F.col("id"), [0, 1]).alias("range"))
+    assert "from_json" not in numbered._jdf.queryExecution().optimizedPlan().toString()

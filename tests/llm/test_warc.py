@@ -37,7 +37,7 @@ def test_generated_pages(spark, data_dir):
     pages = pq.read_table(f"{data_dir}/pages.parquet").to_pylist()
     payloads = sorted((page["page_id"], page["html"].encode()) for page in pages)
     expected = [(key, len(data), hashlib.sha1(data).hexdigest(), "response", None) for key, data in payloads]
-    assert rows_of(queries.archive_round_trip(spark, data_dir).drop("file")) == expected
+    assert rows_of(queries.archive_round_trip(spark, data_dir)) == expected
 
 
 def test_odd_pages_and_revisits_come_back_whole(spark, tmp_path, any_scale):
