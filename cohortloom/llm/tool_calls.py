@@ -24,8 +24,8 @@ from cohortloom.operators.frames import compute_once
 from cohortloom.operators.joins import spread_join
 from cohortloom.scratch import pin
 
-# A block ends at the first closing tag that is not inside a JSON string. An unclosed one runs to the end of the text.
-BLOCK = r'<{0}>((?:[^"<]++|"(?:[^"\\\n]++|\\.)*+"|"|<(?!/{0}>))*+)(?:</{0}>)?'
+# A block ends at the first closing tag that is not inside a JSON string. An unclosed one runs up to the next block.
+BLOCK = r'<{0}>((?:[^"<]++|"(?:[^"\\\n]++|\\.)*+"|"|<(?!/?{0}>))*+)(?:</{0}>)?'
 CALL, RESULT = BLOCK.format("tool_call"), BLOCK.format("tool_result")
 LAST_TURN = 2**63 - 1
 

@@ -6,12 +6,15 @@ input columns are ignored. Rows without a ``doc_id`` go, and an empty table give
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.llm import language_id, mixing, order_minhash, packing, queries, recipes, suffix_dedup
 from cohortloom.scratch import scratch_path
-from cohortloom.sources.tables import write_table
+from cohortloom.session import build_session
+from cohortloom.sources.stored import Versions
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -63,9 +66,28 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to a folder's documents. Each one's result is written as Parquet and read again for the next."""
+    """Apply the stages to a folder's documents. Each one's result is written as Parquet and read again for the next.
+
+    Run again with the same ``output_dir``, the pipeline goes on after the last stage that was completed.
+    """
     folder = output_dir or scratch_path(spark, "corpus")
     docs = queries.read(spark, sf_dir)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        output = Versions(spark, f"{folder}/{name}")
+        if not output.published():
+            output.publish(stage(spark, docs, sf_dir).write.parquet)
+        docs = spark.read.parquet(output.newest_path())
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output_dir", help="gets the result of each stage and the finished sequences")
+    options = parser.parse_args()
+    pieces = run(build_session(), options.data_dir, options.output_dir)
+    packing.assemble_sequences(pieces).write.parquet(f"{options.output_dir}/sequences")
+
+
+if __name__ == "__main__":
+    main()

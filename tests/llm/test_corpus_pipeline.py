@@ -15,7 +15,9 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, small_dir, t
     queries.read(spark, small_dir).union(documents(spark, planted)).write.parquet(f"{tmp_path}/documents.parquet")
 
     pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
-    outputs = [spark.read.parquet(f"{tmp_path}/out/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    written = [list(tmp_path.glob(f"out/{name}/v*")) for name, _ in corpus_pipeline.STAGES[:-1]]
+    outputs = [spark.read.parquet(str(only_version)) for (only_version,) in written]
     assert all(output.dtypes == queries.read(spark, small_dir).dtypes for output in outputs)
     identified, distinct, cut, mixed = ({row.doc_id: row for row in output.collect()} for output in outputs)
     assert identified.keys() == {*range(200), 1001, 1002} and identified[1002].lang == "en"

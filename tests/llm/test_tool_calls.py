@@ -79,6 +79,11 @@ def test_every_problem_is_named(spark, any_scale):
     assert rows_of(links.select("turn", "problems", "partner_turn")) == [(n, *case[2:]) for n, case in enumerate(cases)]
 
 
+def test_a_block_that_is_not_closed_does_not_swallow_the_next(spark):
+    turns = table(spark, TURNS, [(1, 0, "assistant", call("a").removesuffix("</tool_call>") + call("b"))])
+    assert rows_of(link_calls(turns, TOOLS).select("id")) == [("a",), ("b",)]
+
+
 def test_odd_rows(spark):
     long = 'a "quote" < ' * 100_000
     rows = [(1, None, "tool", result("a", long)), *[(1, 5, "assistant", long + call("a"))] * 2]
