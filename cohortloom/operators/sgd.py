@@ -3,8 +3,8 @@
 For each sample, ``p = sigmoid(w.x)`` and then ``w = (1 - 2 eta mu) w + eta (label - p) x``. Every step needs the one
 before it, so ``train`` runs as a relay: the samples are range-partitioned into *legs* of bounded size, each model
 takes a leg in a task of its own, and its weights pass to the next leg as a written table. No task ever holds more
-than a leg, and a failure repeats one leg at most. Its run time still grows with the data; ``train_averaged`` and
-``gradient.train`` give up the exact order and scale out in full.
+than a leg, and a failure repeats one leg at most. Its run time still grows with the data; ``train_averaged``,
+``implicit_descent.train`` and ``gradient.train`` give up the exact order and scale out in full.
 """
 
 from __future__ import annotations

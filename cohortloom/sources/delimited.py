@@ -75,9 +75,10 @@ def read_csv(
     if not whole:
         return parse(paths, schema)
     # Spark takes a file's first line break for its line end, which without a header may be one inside quotes.
-    rows = parse(whole, schema, multiLine=True, **({} if header else {"lineSep": _line_end(spark, whole[0])}))
+    line_end = {} if header else {"lineSep": _line_end(spark, whole[0])}
+    rows = parse(list(map(files.escape_glob, whole)), schema, multiLine=True, **line_end)
     others = sorted({_as_path(uri) for uri in spark.read.text(paths).inputFiles()}.difference(whole))
-    return union_all([rows, parse(others, rows.schema)]) if others else rows
+    return union_all([rows, parse(list(map(files.escape_glob, others)), rows.schema)]) if others else rows
 
 
 def broken_lines(spark: SparkSession, paths: str | list[str], fields: int, quoting: str = "line") -> DataFrame:

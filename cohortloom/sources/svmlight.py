@@ -65,9 +65,11 @@ def valid_samples(lines: DataFrame, width: Column | int = ANY_WIDTH) -> DataFram
     return parse_lines(lines, width).where(F.col("status") == "valid").drop("status", "line")
 
 
-def read_sample_table(spark: SparkSession, data_dir: str, *file_names: str, streaming: bool = False) -> DataFrame:
+def read_sample_table(
+    spark: SparkSession, data_dir: str, *file_names: str, streaming: bool = False, files_per_batch: int | None = None
+) -> DataFrame:
     """The valid samples that the ``sample_lines`` table holds for the named files, as a table or as a stream."""
-    lines = read_sample_lines(spark, data_dir, streaming).where(F.col("file_name").isin(*file_names))
+    lines = read_sample_lines(spark, data_dir, streaming, files_per_batch).where(F.col("file_name").isin(*file_names))
     return valid_samples(lines, width_of(F.col("file_name")))
 
 

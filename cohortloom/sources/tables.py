@@ -9,6 +9,8 @@ from cohortloom.sources import files
 from cohortloom.sources.schemas import TABLES
 
 SPLIT_BYTES = 32 << 20
+# Files per batch for jobs that put a batch in order themselves, since a table's files are in no particular order.
+WHOLE_BACKLOG = 2**31 - 1
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -23,12 +25,17 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def read_sample_lines(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+def read_sample_lines(
+    spark: SparkSession, data_dir: str, streaming: bool = False, files_per_batch: int | None = None
+) -> DataFrame:
     """Read ``sample_lines`` for parsing, which costs ten times what a shuffle does.
 
     A table too small to give every core a split of its own is dealt out first; a larger one is never shuffled.
     """
-    lines = (stream_table if streaming else read_table)(spark, data_dir, "sample_lines")
+    if streaming:
+        lines = stream_table(spark, data_dir, "sample_lines", files_per_batch)
+    else:
+        lines = read_table(spark, data_dir, "sample_lines")
     cores = spark.sparkContext.defaultParallelism
     if files.are_few_and_small(spark, table_path(data_dir, "sample_lines"), cores, cores * SPLIT_BYTES):
         return lines.repartition(cores, "line_no")

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortloom.scratch import scratch_path
 from cohortloom.sources.svmlight import read_sample_table
-from cohortloom.sources.tables import read_table
+from cohortloom.sources.tables import WHOLE_BACKLOG, read_table
 from cohortloom.stores.daily_models import DailyModelStore
 from cohortloom.streaming.runner import drain, for_each_batch
 
@@ -22,7 +22,7 @@ def start(samples: DataFrame, weights: DataFrame, folder: str, interval: str | N
 def stream_daily_model_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the training and validation samples, and return what each model said of each before learning its day."""
     folder = output_dir or scratch_path(spark, "daily-models")
-    samples = read_sample_table(spark, data_dir, "train", "validate", streaming=True)
+    samples = read_sample_table(spark, data_dir, "train", "validate", streaming=True, files_per_batch=WHOLE_BACKLOG)
     drain(start(samples, read_table(spark, data_dir, "model_weights"), folder))
     store = DailyModelStore(spark, folder)
     store.learn_running_day()

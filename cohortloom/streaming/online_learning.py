@@ -10,6 +10,7 @@ from cohortloom.functions.numeric import decide
 from cohortloom.operators.sgd import Step
 from cohortloom.scratch import scratch_path
 from cohortloom.sources.svmlight import read_sample_table
+from cohortloom.sources.tables import WHOLE_BACKLOG
 from cohortloom.stores.models import ModelStore
 from cohortloom.streaming.runner import drain, for_each_batch
 
@@ -29,6 +30,7 @@ def start(samples: DataFrame, folder: str, step: Step = Step(), interval: str |
 def stream_predict_then_learn(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the training and validation samples and return what the model said of each before seeing its label."""
     folder = output_dir or scratch_path(spark, "online")
-    drain(start(read_sample_table(spark, data_dir, "train", "validate", streaming=True), folder))
+    samples = read_sample_table(spark, data_dir, "train", "validate", streaming=True, files_per_batch=WHOLE_BACKLOG)
+    drain(start(samples, folder))
     predictions = model_store(spark, folder).predictions()
     return predictions.select("line_no", "label", "probability", decide(F.col("probability")).alias("predicted"))
