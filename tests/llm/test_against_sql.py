@@ -1,7 +1,5 @@
 """The corpus queries whose result SQL can state, on generated tables to which copies and nulls are added."""
 
-import pytest
-
 from cohortloom.llm import queries, queries_sql
 from tests.support import assert_matches_sql
 
