@@ -56,15 +56,6 @@ def label_occurrences(hashes: np.ndarray) -> np.ndarray:
     return hashes + before * GOLDEN
 
 
-def find(known: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the ``wanted`` values are among the sorted ``known`` ones, and the places of those that are."""
-    if not len(known):
-        return np.zeros(len(wanted), bool), np.zeros(0, np.int64)
-    places = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-    found = known[places] == wanted
-    return found, places[found]
-
-
 def portions(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Cut items into consecutive (start, stop) portions that exceed ``limit`` by no more than their last item."""
     return pairwise([*run_starts(offsets_of(sizes)[:-1] // limit).tolist(), len(sizes)])

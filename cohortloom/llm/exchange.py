@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortloom.llm.arrays import as_lists, list_lengths, run_starts, scramble
+from cohortloom.llm.arrays import as_lists, flat, list_lengths, run_starts, scramble
 
 BLOCK_BYTES = "spark.cohortloom.llm.blockBytes"
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -59,8 +59,24 @@ def senders(bundles: pa.Table, items: str) -> np.ndarray:
     return np.repeat(bundles["block"].to_numpy(), list_lengths(bundles[items]))
 
 
+def answers_for(keys: np.ndarray, answers: pa.Table, name: str, shards: int) -> np.ndarray:
+    """The answer to each of a block's keys, whose distinct values it bundled in ascending order.
+
+    Answers come back in the order of the questions, so they need not repeat the keys.
+    """
+    distinct, places = np.unique(keys, return_inverse=True)
+    received = flat(answers.sort_by("shard")[name])
+    by_key = np.empty_like(received)
+    by_key[np.argsort(shard_of(distinct, shards), kind="stable")] = received
+    return by_key[places]
+
+
 def meet(
-    left: DataFrame, right: DataFrame, key: str, step: Callable[[pa.Table, pa.Table], pa.Table], schema: str | StructType
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    step: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str | StructType,
 ) -> DataFrame:
     """Call ``step`` once per key with both tables' rows for it. The right table may derive from the left one."""
     own = left.toDF(*left.columns)

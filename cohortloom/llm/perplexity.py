@@ -80,7 +80,8 @@ def _score(docs: DataFrame, model: LanguageModel, shards: int) -> DataFrame:
     def deal(batches):
         for batch in batches:
             grams = batch["gram"].to_numpy()
-            yield from exchange.bundle("shard", exchange.shard_of(grams, shards), gram=grams, weight=batch["weight"]).to_batches()
+            bundles = exchange.bundle("shard", exchange.shard_of(grams, shards), gram=grams, weight=batch["weight"])
+            yield from bundles.to_batches()
 
     def ask(block):
         ids = arrays.from_binary(block["ids"])[1].view(np.uint16)
@@ -91,10 +92,8 @@ def _score(docs: DataFrame, model: LanguageModel, shards: int) -> DataFrame:
     def add_up(block, answers):
         offsets, data = arrays.from_binary(block["ids"])
         offsets, ids = offsets // 2, data.view(np.uint16)
-        grams, places = np.unique(np.concatenate(ngrams_ending_at(ids, order)), return_inverse=True)
-        weights = np.empty(len(grams))
-        weights[np.argsort(exchange.shard_of(grams, shards), kind="stable")] = arrays.flat(answers.sort_by("shard")["weight"])
-        totals = arrays.run_sums(word_weights[ids] + weights[places].reshape(order - 1, -1).sum(axis=0), offsets)
+        weights = exchange.answers_for(np.concatenate(ngrams_ending_at(ids, order)), answers, "weight", shards)
+        totals = arrays.run_sums(word_weights[ids] + weights.reshape(order - 1, -1).sum(axis=0), offsets)
         predicted = np.diff(offsets) - 1
         columns = [block["doc_id"], block["lang"], predicted - 1, np.exp(-totals / predicted)]
         return pa.table(columns, ["doc_id", "lang", "n_words", "perplexity"])

@@ -13,6 +13,7 @@ independently. Neighbouring windows mostly have the same anchor and travel toget
 
 from __future__ import annotations
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from cohortloom.llm import arrays
 from cohortloom.llm.difference_cover import suffix_array
-from cohortloom.llm.exchange import block_count, bundle, meet, senders, shard_of, text_bytes
+from cohortloom.llm.exchange import answers_for, block_count, bundle, meet, senders, shard_of, text_bytes
 from cohortloom.llm.texts import eight_byte_view, identified
 
 FRAGMENT_WINDOWS = 32  # as many as the bits of the mask that answers a fragment
@@ -33,11 +34,13 @@ HASHED_AT_ONCE = 1 << 15
 SORTED_AT_ONCE = 1 << 16
 CROWDED_SHARE = 1 / 32
 CROWDED_AT_LEAST = 64
+UNIQUE, SHARED, CROWDED = np.arange(3, dtype=np.int8)
 
 ANCHORS = "shard int, block int, anchor array<long>, uses array<int>"
-SHARED = "block int, anchor array<long>, crowded array<boolean>"
+STANDINGS = "shard int, block int, standing array<tinyint>"
 FRAGMENTS = (
-    "shard int, block int, key array<int>, bytes array<binary>, doc_id array<long>, start array<int>, copies array<int>"
+    "shard int, block int, key array<smallint>, windows array<tinyint>, doc_id array<long>, start array<int>, "
+    "bytes binary, copies array<int>"
 )
 VERDICTS = "block int, start array<int>, mask array<int>, copies array<int>"
 CUT = "n_bytes long, spans array<struct<start: long, stop: long>>, kept binary"
@@ -101,8 +104,8 @@ def _cut(docs: DataFrame, length: int, whole_characters: bool) -> DataFrame:
     def announce(rows):
         return _announce_anchors(_Block.of(rows), length, count)
 
-    def send(rows, shared):
-        return _send_fragments(_Block.of(rows), shared, length, count)
+    def send(rows, standings):
+        return _send_fragments(_Block.of(rows), standings, length, count)
 
     def judge(fragments):
         return _judge_fragments(fragments, length)
@@ -113,8 +116,8 @@ def _cut(docs: DataFrame, length: int, whole_characters: bool) -> DataFrame:
 
     # The three passes over ``blocks`` read one shuffle of the texts.
     anchors = blocks.groupBy("block").applyInArrow(announce, ANCHORS)
-    shared = anchors.groupBy("shard").applyInArrow(_shared_anchors, SHARED)
-    verdicts = meet(blocks, shared, "block", send, FRAGMENTS).groupBy("shard").applyInArrow(judge, VERDICTS)
+    standings = anchors.groupBy("shard").applyInArrow(_rate_anchors, STANDINGS)
+    verdicts = meet(blocks, standings, "block", send, FRAGMENTS).groupBy("shard").applyInArrow(judge, VERDICTS)
     schema = StructType([blocks.schema["rest"], *StructType.fromDDL(CUT)])
     return meet(blocks, verdicts, "block", cut, schema)
 
@@ -124,53 +127,67 @@ def _announce_anchors(block: _Block, length: int, shards: int) -> pa.Table:
     return bundle("shard", shard_of(anchors, shards), block=block.number, anchor=anchors, uses=uses.astype(np.int32))
 
 
-def _shared_anchors(announced: pa.Table) -> pa.Table:
-    """Tell each block which of its anchors occur twice, and which would bring their shard more than a fair load."""
+def _rate_anchors(announced: pa.Table) -> pa.Table:
+    """Say of each announced anchor whether it is unique, shared, or so crowded that it would overload its shard."""
     anchors = arrays.flat(announced["anchor"])
     _, kinds = np.unique(anchors, return_inverse=True)
     uses = np.bincount(kinds, arrays.flat(announced["uses"]))[kinds]
     crowded = uses > max(CROWDED_AT_LEAST, CROWDED_SHARE * len(anchors))
-    shared = uses > 1
-    return bundle("block", senders(announced, "anchor")[shared], anchor=anchors[shared], crowded=crowded[shared])
+    standings = np.where(crowded, CROWDED, np.where(uses > 1, SHARED, UNIQUE))
+    offsets = arrays.offsets_of(arrays.list_lengths(announced["anchor"]))
+    return announced.select(["shard", "block"]).append_column("standing", arrays.as_lists(offsets, standings))
 
 
-def _send_fragments(block: _Block, shared: pa.Table, length: int, shards: int) -> pa.Table:
+def _send_fragments(block: _Block, rated: pa.Table, length: int, shards: int) -> pa.Table:
     """Bundle the distinct fragments with shared anchors, and one row that notes where the block has copies of them."""
     starts, windows, anchors = _fragments(block, length)
-    listed = arrays.flat(shared["anchor"])
-    wanted, _ = arrays.find(np.sort(listed), anchors)
-    starts, windows, anchors = starts[wanted], windows[wanted], anchors[wanted]
-    first, texts, copies = _distinct(block.data, starts, windows, length)
-    starts, windows, anchors = starts[first], windows[first], anchors[first]
+    standings = answers_for(anchors, rated, "standing", shards)
+    chosen = np.flatnonzero(standings != UNIQUE)
+    first, texts, copies = _distinct(block.data, starts[chosen], windows[chosen], length)
+    is_crowded = standings[chosen[first]] == CROWDED
+    whole, crowded = chosen[first][~is_crowded], chosen[first][is_crowded]
 
-    crowded, _ = arrays.find(np.sort(listed[arrays.flat(shared["crowded"])]), anchors)
     singles = arrays.ranges(starts[crowded], windows[crowded])
     first, single_texts, single_copies = _distinct(block.data, singles, np.ones_like(singles), length)
-    single_keys = _substring_hashes(arrays.from_binary(single_texts)[1], length)[::length]
+    single_keys = _substring_hashes(arrays.from_binary(single_texts)[1], length)[::length].view(np.int64)
 
-    starts = np.concatenate([starts[~crowded], singles[first]])
-    keys = np.concatenate([anchors[~crowded], single_keys.view(np.int64)])
+    starts, keys = np.concatenate([starts[whole], singles[first]]), np.concatenate([anchors[whole], single_keys])
     sent = bundle(
         "shard",
         shard_of(keys, shards),
         block=block.number,
-        key=keys.astype(np.int32),
-        bytes=pa.concat_arrays([texts.filter(~crowded), single_texts]),
+        key=keys.astype(np.int16),
+        windows=np.pad(windows[whole], (0, len(single_keys)), constant_values=1).astype(np.int8),
         doc_id=block.doc_id_at(starts),
         start=starts.astype(np.int32),
+        bytes=pa.concat_arrays([texts.filter(~is_crowded), single_texts]),
     )
     noted = np.concatenate([copies, single_copies]).astype(np.int32).ravel()
     note = bundle("shard", np.full(len(noted), block.number), block=block.number, copies=noted)
-    return pa.concat_tables([sent, note], promote_options="default")
+    return pa.concat_tables([_compressed(sent), note], promote_options="default")
+
+
+def _compressed(sent: pa.Table) -> pa.Table:
+    """Code each bundle's fragments as one value. A shuffle's own compression hardly shrinks unrelated snippets."""
+    offsets, data = arrays.from_binary(pc.list_flatten(sent["bytes"]))
+    bounds, codec = offsets[arrays.offsets_of(arrays.list_lengths(sent["bytes"]))], pa.Codec("zstd")
+    coded = [codec.compress(data[start:stop], asbytes=True) for start, stop in pairwise(bounds)]
+    return sent.drop_columns("bytes").append_column("bytes", pa.array(coded, pa.binary()))
+
+
+def _decompressed(received: pa.Table, length: int) -> pa.Array:
+    offsets = arrays.offsets_of(arrays.flat(received["windows"]).astype(np.int64) + length - 1)
+    frames = pa.BufferReader(arrays.from_binary(received["bytes"].drop_null())[1])
+    return arrays.as_binary(offsets, np.frombuffer(pa.CompressedInputStream(frames, "zstd").read(), np.uint8))
 
 
 def _judge_fragments(received: pa.Table, length: int) -> pa.Table:
     """Answer each fragment with a mask of its windows that start in an earlier document too. Notes pass through."""
-    coded = pc.list_flatten(received["bytes"]).combine_chunks().dictionary_encode()
+    coded = _decompressed(received, length).dictionary_encode()
     kinds, doc_ids = coded.indices.to_numpy(), arrays.flat(received["doc_id"])
     owners = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
     np.minimum.at(owners, kinds, doc_ids)
-    keys = np.zeros(len(owners), np.int32)
+    keys = np.zeros(len(owners), np.int16)
     keys[kinds] = arrays.flat(received["key"])
 
     # Equal windows have equal keys, so the shard divides further into parts that fit the processor's cache.
@@ -279,7 +296,7 @@ def _fragments(block: _Block, length: int) -> tuple[np.ndarray, np.ndarray, np.n
 def _distinct(
     data: np.ndarray, starts: np.ndarray, windows: np.ndarray, length: int
 ) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """Which fragments are the first with their bytes, those bytes, and (start, original's start, windows) of the rest."""
+    """Which fragments are the first with their bytes, those bytes, and the others' (start, original, windows)."""
     sizes = windows + length - 1
     width = int(sizes.max(initial=length))
     cut_out = sliding_window_view(np.pad(data, (0, width)), width)[starts][np.arange(width) < sizes[:, None]]
