@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-import re
+import struct
 from pathlib import Path
 
 import numpy as np
@@ -19,12 +19,11 @@ from cohortloom.llm import arrays
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 REMEMBERED_WORDS = 1_200_000
 LONGEST_REMEMBERED = 64
-WORDS_PER_CALL = 256
 
-# Latin letters followed by punctuation, which are looked up apart and in lower case.
-PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&*,.:;?]*)")
+# The small letters of Latin-1. A word of only these needs no normalizing and goes straight to the tokenizer's model.
+PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 # A text on which encoding word by word goes wrong for tokenizers that keep case or white space.
-PROBE = "  The Élan, of\tIT'S 42nd  line.\n\nWord?! word; (x) a-b 東京 \r\n"
+PROBE = "  The Élan, straße así of\tIT'S 42nd  line.\n\nWord?! word; (x) a-b 東京 \r\n"
 
 
 def default_tokenizer_path() -> str:
@@ -49,53 +48,55 @@ class Encoder:
         self.tokenizer, self.remembered = Tokenizer.from_str(definition), remembered
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        added = self.tokenizer.get_added_tokens_decoder()
-        self.divider = min(added, default=None)
+        self.added_tokens = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.model, splitter = self.tokenizer.model, self.tokenizer.pre_tokenizer
+        self.spelling = {ord(char): splitter.pre_tokenize_str(char)[0][0] for char in PLAIN_LETTERS if splitter}
         probe = pa.array([PROBE])
-        self.by_words = bool(added) and np.array_equal(self._word_by_word(probe)[1], self._whole(probe)[1])
+        self.by_words = np.array_equal(self._word_by_word(probe)[1], self._whole(probe)[1])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offset of each text's first id, and all ids end to end."""
         return self._word_by_word(texts) if self.by_words else self._whole(texts)
 
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._ids(text) for text in texts.to_pylist()]
+        ids = [np.array(self._ids(text), "<u4") for text in texts.to_pylist()]
         return arrays.offsets_of(np.array([len(own) for own in ids])), np.concatenate(ids)
 
     def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(self._simplified(texts))
         coded = words.flatten().dictionary_encode()
-        spelled = pa.array(self._encode_words(coded.dictionary.to_pylist()), pa.binary())
-        offsets, data = arrays.from_binary(spelled.take(coded.indices))
+        while len(self.remembered) > REMEMBERED_WORDS:
+            self.remembered.popitem()  # the latest arrivals are the rarest words
+        recall, distinct = self.remembered.get, coded.dictionary.to_numpy(zero_copy_only=False)
+        encoded = pa.array([recall(word) or self._learn(word) for word in distinct], pa.binary())
+        offsets, data = arrays.from_binary(encoded.take(coded.indices))
         return offsets[arrays.offsets_of(arrays.list_lengths(words))] // 4, data.view("<u4")
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        known = self.remembered
-        while len(known) > REMEMBERED_WORDS:
-            known.popitem()  # the latest arrivals are the rarest words
-        encoded = list(map(known.get, words))
-        split = {}
-        for place in [place for place, ids in enumerate(encoded) if ids is None]:
-            plain = PLAIN_WORD.fullmatch(words[place])
-            split[place] = (plain[1].lower(), plain[2]) if plain else (words[place], "")
-        new = list({part for parts in split.values() for part in parts if part not in known})
-        for start in range(0, len(new), WORDS_PER_CALL):
-            group = new[start : start + WORDS_PER_CALL]
-            known.update(zip(group, self._encode_together(group), strict=True))
-        for place, (stem, tail) in split.items():
-            encoded[place] = known[stem] + known[tail]
-        for word in [word for word in new if len(word) > LONGEST_REMEMBERED]:
-            del known[word]
+    def _simplified(self, texts: pa.Array) -> pa.Array:
+        """Texts with the same ids but fewer distinct words: ASCII capitals small, and a space before punctuation.
+
+        A capital that may combine with the next character stays, as does a text that may hold an added token.
+        """
+        offsets, data = arrays.from_binary(texts)
+        holds_token = np.zeros(len(texts), bool)
+        for token in self.added_tokens:
+            holds_token |= pc.match_substring(texts, token, ignore_case=True).to_numpy(zero_copy_only=False)
+        is_letter = ((data | 0x20) - ord("a") < 26) & np.repeat(~holds_token, np.diff(offsets))
+        following = np.roll(data, -1)
+        lowered = data | (is_letter & ((following < 0x80) | (following == 0xC3))) * np.uint8(0x20)
+        breaks = np.flatnonzero(is_letter & (following - ord("!") < 15) & (following != ord("'"))) + 1
+        spaced = arrays.as_binary(offsets + np.searchsorted(breaks, offsets), np.insert(lowered, breaks, ord(" ")))
+        return spaced.view(pa.string())
+
+    def _learn(self, word: str) -> bytes:
+        if word.strip(PLAIN_LETTERS):
+            ids = self._ids(word)
+        else:
+            ids = [token.id for token in self.model.tokenize(word.translate(self.spelling))]
+        encoded = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) <= LONGEST_REMEMBERED:
+            self.remembered[word] = encoded
         return encoded
 
-    def _encode_together(self, words: list[str]) -> list[bytes]:
-        """Encode words in one call, with an added token between them; one by one if a word holds that token itself."""
-        ids = self._ids(self.tokenizer.id_to_token(self.divider).join(words))
-        stops = (4 * np.flatnonzero(ids == self.divider)).tolist()
-        if len(stops) != len(words) - 1:
-            return [self._ids(word).tobytes() for word in words]
-        data = ids.tobytes()
-        return [data[start + 4 : stop] for start, stop in zip([-4, *stops], [*stops, len(data)], strict=True)]
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
