@@ -37,7 +37,7 @@ def perplexities(docs: DataFrame, model: LanguageModel, waves: int = 4) -> DataF
     """
     spark, docs = docs.sparkSession, identified(docs).select("doc_id", "lang", "text")
     size = exchange.text_bytes(docs)
-    waves = min(waves, exchange.block_count(spark, size) // spark.sparkContext.defaultParallelism)
+    waves = max(1, min(waves, exchange.block_count(spark, size) // spark.sparkContext.defaultParallelism))
     blocks = exchange.block_count(spark, size / waves)
     shards = max(blocks, math.ceil(4 * model.size / exchange.block_bytes(spark)))
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(waves * blocks)).cast("int")

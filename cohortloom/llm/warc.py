@@ -196,7 +196,7 @@ def _read_file(folder: str, name: str, sha256: str) -> Iterator[Capture]:
 
 def _open(folder: str) -> tuple[FileSystem, str]:
     """PyArrow's file system and path for an address as Hadoop prints it, which leaves local paths unescaped."""
-    return FileSystem.from_uri(folder.removeprefix("file:"))
+    return FileSystem.from_uri(folder.removeprefix("file:").replace("s3a://", "s3://", 1))
 
 
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from cohortloom.llm import language_id, queries
+from cohortloom.llm import language_id, queries, saved_models
 from cohortloom.llm.language_id import Trust, document_evidence, identify, keep_identified, page_evidence
 from tests.llm.support import CLASHING, documents, prose, table, with_clashing_columns
 from tests.support import rows_of
@@ -75,6 +75,12 @@ def test_a_clear_text_outweighs_everything_else_and_a_foreign_one_is_undetermine
     assert [(found[n].language, found[n].kept) for n in range(3)] == [("en", True), ("und", False), ("und", False)]
 
 
+def test_a_saved_model_is_loaded_unchanged(spark, model, tmp_path):
+    saved_models.save_text_model(spark, model, f"{tmp_path}/model")
+    loaded = saved_models.load_text_model(spark, f"{tmp_path}/model")
+    assert loaded.languages == ["en", "fr"] and np.array_equal(loaded.log_probabilities, model.log_probabilities)
+
+
 def test_evidence_in_pages(spark):
     html = "<HTML dir=ltr xml:lang='de-AT'><script>if (a<b) x='</p>'</script><!-- <b>no</b> -->a&amp;b<style>p{}"
     rows = [(1, "HTTPS://me@WWW.Example.at.:8080/x?y//z", html), (2, "not an address", "<p lang=fr>c"), (3, None, None)]

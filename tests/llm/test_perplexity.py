@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
-from cohortloom.llm import kneser_ney, queries
+from cohortloom.llm import kneser_ney, queries, saved_models
 from cohortloom.llm.exchange import BLOCK_BYTES
 from cohortloom.llm.perplexity import SCORES, keep_by_quantiles, perplexities, trusted_documents
 from cohortloom.scratch import shared_folder
@@ -84,9 +84,12 @@ def test_sharded_joins_give_the_textbook_perplexity(spark, order, min_count):
     assert not list(Path(urlparse(shared_folder(spark)).path).glob("table-*"))
 
 
-def test_held_out_junk_goes_and_held_out_prose_stays(spark, data_dir):
+def test_a_saved_model_rejects_held_out_junk_and_keeps_held_out_prose(spark, data_dir, tmp_path):
     docs, labels = queries.read(spark, data_dir), queries.read(spark, data_dir, "labels")
-    model = kneser_ney.train(trusted_documents(docs, labels.where("doc_id % 2 = 0")))
+    trained = kneser_ney.train(trusted_documents(docs, labels.where("doc_id % 2 = 0")))
+    saved_models.save_language_model(spark, trained, str(tmp_path))
+    model = saved_models.load_language_model(spark, str(tmp_path))
+    assert rows_of(perplexities(docs, model)) == rows_of(perplexities(docs, trained))
     judged = keep_by_quantiles(perplexities(docs, model)).join(labels.where("doc_id % 2 = 1"), "doc_id")
     kept = dict(rows_of(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept")))
     assert kept[1] > 0.97 and kept[0] < 0.5
