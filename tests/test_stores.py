@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cohortloom.operators import phenotype
 from cohortloom.plans import feeds_sql, merges, merges_sql, windows_sql
+from cohortloom.sources.health_exports import read_export_tables
 from cohortloom.sources.key_layout import KeySet
 from cohortloom.sources.stored import AppendTable, KeyedTable
 from cohortloom.sources.svmlight import read_sample_table
@@ -12,6 +14,7 @@ from cohortloom.stores.cohort import CohortStore
 from cohortloom.stores.count_features import CountFeatureStore
 from cohortloom.stores.events import EventStore
 from cohortloom.stores.models import ModelStore
+from cohortloom.stores.phenotypes import PhenotypeStore
 from tests.support import assert_matches_sql, assert_same_rows, day, failing_publication, rows_of, rows_scanned
 
 PAIRS = "key int, value string"
@@ -72,13 +75,29 @@ def test_count_features_end_alike_in_any_order_of_deliveries(spark, small_dir, t
     assert_matches_sql(store.features.read().drop("index_date"), f"{merged} WHERE new_count > 0", small_dir)
 
 
-def test_a_small_batch_reads_and_writes_a_small_part_of_a_large_store(spark, empty_dir, tmp_path, monkeypatch):
+@pytest.fixture
+def lookups(monkeypatch) -> list:
+    """Every lookup by key that a store makes during the test."""
+    made, pick = [], KeySet.pick
+    monkeypatch.setattr(KeySet, "pick", lambda keys, stored: made.append(pick(keys, stored)) or made[-1])
+    return made
+
+
+def test_a_late_diagnosis_reads_a_small_part_of_a_large_phenotype_store(spark, edge_dir, empty_dir, tmp_path, lookups):
+    store, nothing = PhenotypeStore(spark, str(tmp_path)), read_export_tables(spark, empty_dir)
+    criteria = phenotype.criteria_table(read_table(spark, edge_dir, "code_lists"))
+    columns = "concat('e', id) AS encounter_id", "concat('m', id) AS member_id", "'' AS encounter_datetime"
+    store.add_batch(nothing._replace(encounters=spark.range(50_000).selectExpr(*columns)), criteria, 0)
+    diagnosis = spark.createDataFrame([("e77", "250.00")], nothing.encounter_dx.schema)
+    store.add_batch(nothing._replace(encounter_dx=diagnosis), criteria, 1)
+    assert len(lookups) == 4 and all(0 < rows_scanned(lookup) < 50_000 / 20 for lookup in lookups)
+    assert rows_of(store.labels.read().where("label = 1")) == [("m77", 1)]
+
+
+def test_a_small_batch_reads_and_writes_a_small_part_of_a_large_store(spark, empty_dir, tmp_path, lookups):
     columns = "id % 20000 AS patient_id", "string(id % 7) AS event_id", "date'3000-01-01' AS event_date", "1D AS value"
     store = CountFeatureStore(spark, str(tmp_path), read_table(spark, empty_dir, "mortality"))
     store.create(spark.range(140_000).selectExpr(*columns))
-
-    lookups, pick = [], KeySet.pick
-    monkeypatch.setattr(KeySet, "pick", lambda keys, stored: lookups.append(pick(keys, stored)) or lookups[-1])
     store.add_batch(spark.range(5).selectExpr(*columns), 0)
     assert len(lookups) == 2 and all(35 <= rows_scanned(lookup) < 140_000 / 20 for lookup in lookups)
     written = spark.read.parquet(store.features.versions.newest_path())
