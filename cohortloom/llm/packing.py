@@ -127,11 +127,11 @@ def place_pieces(pieces: DataFrame, sequence_length: int, open_bins: int, shards
                 places.append((number * shards + shard, offset))
             yield pa.record_batch([batch["row"], *np.array(places, np.int64).reshape(-1, 2).T], schema.names)
 
-    shard = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shards))
+    shard = F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(shards)).cast("int")
     dealt = pieces.drop("sequence_id", "offset").select(shard.alias("shard"), "length", F.struct("*").alias("row"))
     schema = StructType([dealt.schema["row"], *StructType.fromDDL("sequence_id long, offset long")])
     order = ["shard", F.desc("length"), "row.doc_id", "row.piece", "row.ids_crc32"]
-    placed = dealt.repartition(shards, "shard").sortWithinPartitions(*order).mapInArrow(place, schema)
+    placed = dealt.repartitionById(shards, "shard").sortWithinPartitions(*order).mapInArrow(place, schema)
     return placed.select("row.*", "sequence_id", "offset")
 
 

@@ -46,6 +46,7 @@ def slices(
     for batch in batches:
         for start, stop in portions(pc.binary_length(batch[column]).to_numpy(), size):
             yield batch.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
 
 
 def eight_byte_view(data: np.ndarray) -> np.ndarray:

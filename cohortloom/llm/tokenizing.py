@@ -17,8 +17,8 @@ from cohortloom import limits
 from cohortloom.llm import arrays
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-REMEMBERED_WORDS = 1_200_000
-LONGEST_REMEMBERED = 64
+REMEMBERED_BYTES = 32 << 20
+NO_WORDS = pa.schema({"word": pa.string(), "ids": pa.binary()}).empty_table()
 
 # The small letters of Latin-1. A word of only these needs no normalizing and goes straight to the tokenizer's model.
 PLAIN_LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
@@ -33,7 +33,7 @@ def default_tokenizer_path() -> str:
 def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     """Send a tokenizer file to the executors, as the arguments of an ``Encoder``.
 
-    A Python worker keeps a broadcast value between tasks, and with it the words that it has already encoded.
+    A Python worker keeps a broadcast value between tasks, and with it the tokenizer and the words encoded so far.
     """
     definition = Path(path).read_text(encoding="utf-8")
     limits.require_model_fits(spark, len(definition) // 8)
@@ -43,9 +43,11 @@ def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``."""
 
-    def __init__(self, definition: str, remembered: dict[str, bytes]):
+    def __init__(self, definition: str, memory: dict):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
-        self.tokenizer, self.remembered = Tokenizer.from_str(definition), remembered
+        if not memory:
+            memory.update(tokenizer=Tokenizer.from_str(definition), words=NO_WORDS)
+        self.tokenizer, self.memory = memory["tokenizer"], memory
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.added_tokens = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
@@ -65,13 +67,20 @@ class Encoder:
     def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = pc.ascii_split_whitespace(self._simplified(texts))
         coded = words.flatten().dictionary_encode()
-        while len(self.remembered) > REMEMBERED_WORDS:
-            self.remembered.popitem()  # the latest arrivals are the rarest words
-        recall, distinct = self.remembered.get, coded.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array([recall(word) or self._learn(word) for word in distinct], pa.binary())
-        offsets, data = arrays.from_binary(encoded.take(coded.indices))
+        offsets, data = arrays.from_binary(self._encode_words(coded.dictionary).take(coded.indices))
         return offsets[arrays.offsets_of(arrays.list_lengths(words))] // 4, data.view("<u4")
 
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words as bytes. They are remembered until the memory is full, so the commonest are."""
+        known = self.memory["words"]
+        recalled = known.filter(pc.is_in(known["word"], words))
+        new = words.filter(pc.invert(pc.is_in(words, recalled["word"])))
+        learned = pa.table([new, list(map(self._encode_word, new.to_pylist()))], schema=known.schema)
+        if len(new) and known.nbytes + learned.nbytes <= REMEMBERED_BYTES:
+            self.memory["words"] = pa.concat_tables([known, learned])
+        both = pa.concat_tables([recalled, learned]).combine_chunks()
+        return both["ids"].take(pc.index_in(words, both["word"])).combine_chunks()
+
     def _simplified(self, texts: pa.Array) -> pa.Array:
         """Texts with the same ids but fewer distinct words: ASCII capitals small, and a space before punctuation.
 
@@ -88,15 +97,12 @@ class Encoder:
         spaced = arrays.as_binary(offsets + np.searchsorted(breaks, offsets), np.insert(lowered, breaks, ord(" ")))
         return spaced.view(pa.string())
 
-    def _learn(self, word: str) -> bytes:
+    def _encode_word(self, word: str) -> bytes:
         if word.strip(PLAIN_LETTERS):
             ids = self._ids(word)
         else:
             ids = [token.id for token in self.model.tokenize(word.translate(self.spelling))]
-        encoded = struct.pack(f"<{len(ids)}I", *ids)
-        if len(word) <= LONGEST_REMEMBERED:
-            self.remembered[word] = encoded
-        return encoded
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids

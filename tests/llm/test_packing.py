@@ -54,7 +54,7 @@ def sequence_lengths(pieces) -> list[int]:
 @settings(deadline=None, max_examples=400)
 @given(st.lists(st.lists(st.sampled_from(AWKWARD), max_size=8).map("".join) | st.text(), min_size=1, max_size=4))
 def test_remembered_words_give_the_ids_of_the_whole_text(encoder, texts):
-    with mock.patch.object(tokenizing, "REMEMBERED_WORDS", 50):
+    with mock.patch.object(tokenizing, "REMEMBERED_BYTES", 3000):
         offsets, ids = encoder.encode(pa.array(texts))
     found = [ids[start:stop].tolist() for start, stop in zip(offsets, offsets[1:])]
     assert found == [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
