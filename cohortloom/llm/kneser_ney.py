@@ -24,7 +24,7 @@ from cohortloom.llm.exchange import shuffles_released
 from cohortloom.llm.texts import hashed_words, slices, whole_text
 from cohortloom.operators.frames import union_all
 from cohortloom.operators.joins import spread_join
-from cohortloom.scratch import pin, pin_sized, temporary_table
+from cohortloom.scratch import pin_sized, temporary_table
 
 WORD_BITS = 16
 START, END, UNKNOWN, FIRST_WORD = 1, 2, 3, 4
@@ -64,16 +64,22 @@ def train(
         raise ValueError(f"order must be 2 to {64 // WORD_BITS} and the vocabulary at most {MAX_VOCABULARY} words")
     texts = trusted.select(whole_text())
     with shuffles_released(trusted.sparkSession), contextlib.ExitStack() as scratch:
+
+        def stored(rows: DataFrame) -> DataFrame:
+            return scratch.enter_context(temporary_table(rows))
+
         vocabulary, unknown_words = _vocabulary(texts, vocabulary_size)
-        counts = {order: scratch.enter_context(temporary_table(_count_ngrams(texts, vocabulary, order)))}
+        counts = {order: stored(_count_ngrams(texts, vocabulary, order))}
         for length in range(order - 1, 0, -1):
-            counts[length] = scratch.enter_context(temporary_table(_continuation_counts(counts[length + 1], length)))
+            counts[length] = stored(_continuation_counts(counts[length + 1], length))
 
         word_probabilities = _word_probabilities(counts[1], FIRST_WORD + len(vocabulary))
         words = pa.table({"gram": np.arange(len(word_probabilities)), "probability": word_probabilities})
         shorter, terms = trusted.sparkSession.createDataFrame(words), []
         for length in range(2, order + 1):
-            shorter, contexts = _interpolate(counts[length], shorter, length, min_count)
+            kept = _discounted(counts[length], length, min_count)
+            contexts = stored(_contexts(counts[length], kept))
+            shorter = stored(_interpolate(kept, contexts, shorter))
             terms += [shorter.select("gram", "weight"), contexts.select(F.col("context").alias("gram"), "weight")]
         weights = pin_sized(union_all(terms).groupBy("gram").agg(F.sum("weight").cast("float").alias("weight")))
 
@@ -123,9 +129,10 @@ def _vocabulary(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
             words, uses = np.unique(hashed_words(batch["text"])[1].view(np.int64), return_counts=True)
             yield pa.record_batch({"word": words, "uses": uses})
 
-    words = pin_sized(texts.mapInArrow(count, "word long, uses long").groupBy("word").agg(F.sum("uses").alias("uses")))
-    known = words.frame.orderBy(F.desc("uses"), "word").limit(size).toArrow()["word"].to_numpy()
-    return known, words.rows - len(known)
+    partial = texts.mapInArrow(count, "word long, uses long")
+    with temporary_table(partial.groupBy("word").agg(F.sum("uses").alias("uses"))) as words:
+        known = words.orderBy(F.desc("uses"), "word").limit(size).toArrow()["word"].to_numpy()
+        return known, words.count() - len(known)
 
 
 def _count_ngrams(texts: DataFrame, vocabulary: np.ndarray, order: int) -> DataFrame:
@@ -160,24 +167,29 @@ def _word_probabilities(words: DataFrame, ids: int) -> np.ndarray:
     return np.where(np.arange(ids) < END, 1.0, own + (1 - own.sum()) / (ids - END))
 
 
-def _interpolate(counts: DataFrame, shorter: DataFrame, length: int, min_count: int) -> tuple[DataFrame, DataFrame]:
-    """The kept n-grams of one length with ``probability`` and ``weight``, and their contexts with the back-off's."""
-    frequencies = counts.where("count <= 4").groupBy("count").agg(F.count("*")).collect()
-    taken = discounts(dict(frequencies))
-    kind = F.least("count", F.lit(3)).cast("int")
-    is_kept = F.col("uses") >= min_count
-    grams = counts.withColumn("context", F.shiftrightunsigned("gram", WORD_BITS))
+def _context() -> Column:
+    return F.shiftrightunsigned("gram", WORD_BITS).alias("context")
+
 
-    # Decimals add up to the same total in any order.
-    own = (F.col("count") - F.element_at(F.lit(list(taken)), kind)).cast("decimal(28, 9)")
-    totals = grams.groupBy("context").agg(F.sum("count").alias("total"))
-    kept = grams.where(is_kept).select("gram", "context", _last_words(length - 1).alias("suffix"), own.alias("own"))
+def _discounted(counts: DataFrame, length: int, min_count: int) -> DataFrame:
+    """The kept n-grams of one length with their ``own`` count, a decimal so that it adds up alike in any order."""
+    taken = discounts(dict(counts.where("count <= 4").groupBy("count").agg(F.count("*")).collect()))
+    own = F.col("count") - F.element_at(F.lit(list(taken)), F.least("count", F.lit(3)).cast("int"))
+    parts = (_context(), _last_words(length - 1).alias("suffix"))
+    return counts.where(F.col("uses") >= min_count).select("gram", *parts, own.cast("decimal(28, 9)").alias("own"))
+
+
+def _contexts(counts: DataFrame, kept: DataFrame) -> DataFrame:
+    """Each context of a kept n-gram with its ``total`` count, and as ``weight`` the log of the share it leaves over."""
+    totals = counts.groupBy(_context()).agg(F.sum("count").alias("total"))
     claimed = kept.groupBy("context").agg(F.sum("own").cast("double").alias("claimed")).join(totals, "context")
-    contexts = pin(claimed.select("context", "total", F.log1p(-F.col("claimed") / F.col("total")).alias("weight")))
+    return claimed.select("context", "total", F.log1p(-F.col("claimed") / F.col("total")).alias("weight"))
+
 
+def _interpolate(kept: DataFrame, contexts: DataFrame, shorter: DataFrame) -> DataFrame:
+    """Each kept n-gram's ``probability``, and as ``weight`` the log of how many times it exceeds backing off."""
     lower = shorter.select(F.col("gram").alias("suffix"), F.col("probability").alias("lower"))
     joined = spread_join(spread_join(kept, contexts, ["context"]), lower, ["suffix"], probe=kept)
     direct, backed_off = F.col("own").cast("double") / F.col("total"), F.exp("weight") * F.col("lower")
     probability, gain = direct + backed_off, F.log1p(direct / backed_off)
-    estimates = joined.select("gram", probability.alias("probability"), gain.alias("weight"))
-    return pin(estimates), contexts
+    return joined.select("gram", probability.alias("probability"), gain.alias("weight"))
