@@ -28,7 +28,6 @@ PACKED_TYPES = (np.int64, np.int64, np.float64, np.float64)
 PARTIAL_SUM = StructType().add("part", "long").add("chunk", "long").add("total", "binary")
 CHUNK_LENGTH = 1 << 17
 FAN_IN = 64
-DENSE_CELLS = 1 << 22
 
 
 class PinnedRows(NamedTuple):
@@ -80,14 +79,22 @@ class Block(NamedTuple):
         columns = [np.bincount(self.indices, self.values * column.repeat(self.lengths), width) for column in matrix.T]
         return np.array(columns, np.float64).T
 
-    def dense_slices(self, width: int) -> Iterator[np.ndarray]:
-        """The rows written out with zeros, a bounded number of cells at a time."""
-        owners, step = np.arange(len(self.lengths)).repeat(self.lengths), max(DENSE_CELLS // max(width, 1), 1)
-        for top in range(0, len(self.lengths), step):
-            entries = slice(*np.searchsorted(owners, [top, top + step]))
-            dense = np.zeros((min(step, len(self.lengths) - top), width))
-            dense[owners[entries] - top, self.indices[entries]] = self.values[entries]
-            yield dense
+    def products(self, width: int) -> np.ndarray:
+        """The transpose's product with the block itself, from the entries that share a row and no zeros."""
+        ends, places = np.cumsum(self.lengths).repeat(self.lengths), np.arange(len(self.indices))
+        half = np.diag(np.bincount(self.indices, self.values**2, width) / 2)
+        for gap in range(1, self.lengths.max(initial=0)):
+            places = places[places + gap < ends[places]]
+            cells = self.indices[places] * width + self.indices[places + gap]
+            np.add.at(half.ravel(), cells, self.values[places] * self.values[places + gap])
+        return half + half.T
+
+    def dense_columns(self, chosen: np.ndarray) -> np.ndarray:
+        """Some features, given in ascending order, written out with their zeros."""
+        owners, wanted = np.arange(len(self.lengths)).repeat(self.lengths), np.isin(self.indices, chosen)
+        dense = np.zeros((len(self.lengths), len(chosen)))
+        dense[owners[wanted], np.searchsorted(chosen, self.indices[wanted])] = self.values[wanted]
+        return dense
 
 
 def entry_count() -> Column:

@@ -99,8 +99,7 @@ def correlations(matrix: FeatureMatrix) -> DataFrame:
         products, both = np.zeros((2, width, width))
         for block in map(Block.of, batches):
             products += standardized_products(block, means, inverse_deviations)
-            for has in block._replace(values=np.ones_like(block.values)).dense_slices(width):
-                both += has.T @ has
+            both += block._replace(values=np.ones_like(block.values)).products(width)
         a, b = np.triu_indices(width, 1)
         yield pa.record_batch({"a": a, "b": b, "product": products[a, b], "both": both[a, b].astype(np.int64)})
 
@@ -119,10 +118,21 @@ def correlations(matrix: FeatureMatrix) -> DataFrame:
 
 
 def standardized_products(block: Block, means: np.ndarray, inverse_deviations: np.ndarray) -> np.ndarray:
-    """The sums of products of every two standardized features over a block's rows."""
-    products = np.zeros((len(means), len(means)))
-    for dense in block.dense_slices(len(means)):
-        dense -= means
-        dense *= inverse_deviations
-        products += dense.T @ dense
+    """The sums of products of every two standardized features over a block's rows.
+
+    The rows are multiplied sparse and centred afterwards. That would cancel the digits of a feature whose mean exceeds
+    its deviation, so these are centred first. About half the members or more have them, so few zeros are filled in.
+    """
+    width, offsets = len(means), means * inverse_deviations
+    scaled = block._replace(values=block.values * inverse_deviations[block.indices])
+    shift = np.outer(np.bincount(scaled.indices, scaled.values, width) - len(block.lengths) * offsets / 2, offsets)
+    products = scaled.products(width)
+    products -= shift
+    products -= shift.T
+    common = np.flatnonzero(np.abs(offsets) > 1)
+    if len(common):
+        centred = (block.dense_columns(common) - means[common]) * inverse_deviations[common]
+        across = scaled.transposed_times(centred, width) - np.outer(offsets, centred.sum(axis=0))
+        across[common] = centred.T @ centred
+        products[:, common], products[common] = across, across.T
     return products

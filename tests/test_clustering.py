@@ -9,6 +9,7 @@ from numpy.testing import assert_allclose
 
 from cohortloom import limits
 from cohortloom.operators import kmeans, matrix, mixture, nmf, pca
+from cohortloom.operators.blocks import Block
 from cohortloom.operators.points import reduced_points
 from cohortloom.operators.records import Exports
 from cohortloom.plans import clusters, phenotypes_sql
@@ -63,6 +64,21 @@ def test_components_of_wide_data_are_found_without_a_covariance_matrix(spark, sm
     assert_allclose(found.variances, variances)
 
 
+def test_sparse_products_stay_exact_where_a_mean_dwarfs_its_deviation():
+    random = np.random.default_rng(0)
+    values = random.normal(size=(300, 40)) * (random.random((300, 40)) < 0.1)
+    values[:, 3], values[:, 17], values[:, 20] = 1e9 + random.normal(size=300), random.normal(-50, size=300), 7
+    means, deviations = values.mean(axis=0), values.std(axis=0, ddof=1)
+    inverse_deviations = np.divide(1, deviations, out=np.zeros(40), where=deviations > 0)
+
+    def products(rows):
+        block = Block(np.count_nonzero(rows, axis=1), np.nonzero(rows)[1], rows[rows != 0], np.empty(0))
+        return matrix.standardized_products(block, means, inverse_deviations)
+
+    standardized = (values - means) * inverse_deviations
+    assert_allclose(sum(map(products, np.split(values, [0, 1, 120]))), standardized.T @ standardized, atol=1e-10)
+
+
 def test_large_sums_are_added_up_on_the_executors(spark, small_dir, as_if_huge):
     _, variances = brute_force.principal_components(brute_force.member_matrix(small_dir, "features")[2])
     assert_allclose(pca.reduce(matrix.build(all_member_features(spark, small_dir))).variances, variances)
