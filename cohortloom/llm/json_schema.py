@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cohortloom.llm.canonical_json import canonical_json
 from cohortloom.llm.texts import let
 
 # How the canonical text of a value of each type begins.
@@ -54,9 +55,13 @@ def _violations(value: Column, text: Column, schema: Mapping[str, Any], path: st
         tests = ((number % 1).eqNullSafe(0) if kind == "integer" else text.rlike(OPENINGS[kind]) for kind in kinds)
         return F.array_contains(F.array(*tests), True)
 
+    def is_listed(options: list[Any]) -> Column:
+        listed = F.array(*(F.parse_json(F.lit(json.dumps(option))) for option in options))
+        return F.array_contains(F.transform(listed.cast("array<variant>"), canonical_json), canonical_json(value))
+
     holds = {
         "type": has_type,
-        "enum": lambda options: text.isin(*(F.to_json(F.parse_json(F.lit(json.dumps(option)))) for option in options)),
+        "enum": is_listed,
         "minimum": lambda least: number >= least,
         "maximum": lambda most: number <= most,
         "minLength": lambda least: F.length(string) >= least,

@@ -16,6 +16,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.llm.canonical_json import canonical_json
 from cohortloom.llm.dependency_order import dependency_steps
 from cohortloom.llm.exchange import shuffles_released
 from cohortloom.llm.json_schema import violations
@@ -33,10 +34,10 @@ LAST_TURN = 2**63 - 1
 def format_messages(turns: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> DataFrame:
     """Turn each of the ``turns`` (``conv_id``, ``turn``, ``role``, ``text``) into one ``message`` of canonical JSON.
 
-    ``tools`` gives the JSON schema of each tool's arguments. A message has sorted keys and no white space. It holds
-    the ``role``, the ``content`` outside the blocks, and ``tool_calls`` in dependency order or ``tool_results``, each
-    with what ``link_calls`` found. Also returned are ``n_calls``, ``n_results``, all ``problems`` and ``valid``.
-    Messages stay rows of their own, so a conversation may be of any length.
+    ``tools`` gives the JSON schema of each tool's arguments. A message has sorted keys, no white space and one spelling
+    for each number. It holds the ``role``, the ``content`` outside the blocks, and ``tool_calls`` in dependency order
+    or ``tool_results``, each with what ``link_calls`` found. Also returned are ``n_calls``, ``n_results``, all
+    ``problems`` and ``valid``. Messages stay rows of their own, so a conversation may be of any length.
 
     A null text is empty, and a null role is left out of its message. Equal rows count once and get the same message.
     Rows without a conversation are left out.
@@ -165,9 +166,9 @@ def _blocks(messages: DataFrame, tools: Mapping[str, Mapping[str, Any]]) -> Data
         F.coalesce(_node(F.col("id")), F.concat_ws("/", "conv_id", "message_key", "position")).alias("node"),
         "id",
         "name",
-        F.when(F.isnotnull("body"), F.to_json("parsed")).alias("arguments"),
+        F.when(F.isnotnull("body"), canonical_json(F.col("parsed"))).alias("arguments"),
         F.when(is_call, parents).alias("depends_on"),
-        F.when(~is_call, F.to_json(member("content", "variant"))).alias("content"),
+        F.when(~is_call, canonical_json(member("content", "variant"))).alias("content"),
         faults.otherwise(F.array(F.lit("unknown_tool"))).alias("faults"),
     )
 

@@ -3,10 +3,12 @@
 import functools
 import json
 import random
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
+from cohortloom.llm.canonical_json import canonical_json
 from cohortloom.llm.dependency_order import dependency_steps
 from cohortloom.llm.json_schema import violations
 from cohortloom.llm.tool_calls import format_messages, link_calls
@@ -55,6 +57,27 @@ def test_calls_come_out_in_dependency_order_as_canonical_json(spark):
     assert not runs_python(messages)
 
 
+def test_equal_numbers_are_spelled_alike(spark):
+    numbers = [Decimal(digits).scaleb(power) for digits in (1, -25, 1002003004) for power in range(-45, 46)]
+    cases = {format(number, style): f"{number:f}" for number in numbers for style in "ef"}
+    cases |= {"-0e0": "0", "-0.0": "0", "100.00": "100", "1.05": "1.05"}
+    cases[r'{"b": [1e2, true, "\" 1.0 2.5E3"], "1.0E2": -1e-7}'] = r'{"1.0E2":-0.0000001,"b":[100,true,"\" 1.0 2.5E3"]}'
+    values = table(spark, "text string", [(text,) for text in cases])
+    assert dict(rows_of(values.select("text", canonical_json(F.parse_json("text")).alias("found")))) == cases
+
+
+def test_the_spelling_of_numbers_changes_neither_message_nor_verdict(spark):
+    def exchange(conv_id, number):
+        asked, answer = call("a", "pick", arguments={"n": "?"}), result("a", ["?"])
+        texts = {"assistant": asked.replace('"?"', number), "tool": answer.replace('"?"', number)}
+        return [(conv_id, turn, role, text) for turn, (role, text) in enumerate(texts.items())]
+
+    rows = [row for conv_id, number in enumerate(["100", "1e2", "100.0", "1e999"]) for row in exchange(conv_id, number)]
+    found = format_messages(table(spark, TURNS, rows), {"pick": {"properties": {"n": {"enum": [100]}}}}).collect()
+    assert len({row.message for row in found if row.conv_id < 3}) == 2
+    assert [(row.conv_id, row.problems) for row in found if not row.valid] == [(3, ["$.n: enum"])]
+
+
 def test_every_problem_is_named(spark, any_scale):
     cases = [
         ("assistant", call("fine"), [], 1),
