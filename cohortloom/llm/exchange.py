@@ -37,6 +37,11 @@ def block_count(spark: SparkSession, size: float) -> int:
     return max(math.ceil(size / block_bytes(spark)), spark.sparkContext.defaultParallelism)
 
 
+def wave_count(spark: SparkSession, size: float, most: int) -> int:
+    """Up to ``most`` parts of ``size`` bytes, as long as each part has a block for every core."""
+    return max(1, min(most, block_count(spark, size) // spark.sparkContext.defaultParallelism))
+
+
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     spread = (scramble(keys.view(np.uint64)) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
     return spread.astype(np.min_scalar_type(shards))

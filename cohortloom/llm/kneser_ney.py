@@ -1,116 +1,116 @@
 """An interpolated modified Kneser-Ney word model (Chen and Goodman, 1998), estimated by aggregations and joins.
 
-An n-gram is one integer with sixteen bits for each word, the last word lowest, so its context and its suffix are a
-shift and a mask away. The model is stored as one weight per n-gram, chosen so that a text's log-probability is simply
-the sum of the weights of all its n-grams of all orders: each weight is what knowing the n-gram adds over backing off,
-plus what backing off from it costs the next word. Absent n-grams weigh 0.
+A word is a 64-bit hash. So is an n-gram: the key of its context, rotated, exclusive-or its last word, which Spark and
+NumPy compute alike. The model is stored as one weight per n-gram, single words included, chosen so that a text's
+log-probability is that of as many unknown words plus the weights of all its n-grams of all orders: each weight is what
+knowing the n-gram adds over backing off, plus what backing off from it costs the next word. Absent n-grams weigh 0.
 """
 
 from __future__ import annotations
 
 import contextlib
 import math
-from collections.abc import Mapping
+from collections import Counter, defaultdict
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.llm import arrays
-from cohortloom.llm.exchange import shuffles_released
+from cohortloom.llm import arrays, exchange
 from cohortloom.llm.texts import hashed_words, slices, whole_text
 from cohortloom.operators.frames import union_all
 from cohortloom.operators.joins import spread_join
 from cohortloom.scratch import pin_sized, temporary_table
 
-WORD_BITS = 16
-START, END, UNKNOWN, FIRST_WORD = 1, 2, 3, 4
-MAX_VOCABULARY = (1 << WORD_BITS) - FIRST_WORD
+START, END = arrays.scramble(np.array([1, 2], np.uint64)).view(np.int64).tolist()
+ROTATION = 21
+# The columns for an n-gram's words while it is counted, the last word first.
+WORDS = ("word0", "word1", "word2", "word3")
 # For counts of one, two and more, where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
-COUNTED_AT_ONCE = 4 << 20
 
 
 class LanguageModel(NamedTuple):
-    """``vocabulary`` has the hashes of the known words by id, and ``word_weights`` the weights of single ids.
+    """``unknown_weight`` is the log-probability, without context, of a word that the training text does not have.
 
-    ``ngrams`` is the table (``gram``, ``weight``) of the ``size`` longer n-grams. It grows with the training text and
-    is never collected or broadcast.
+    ``ngrams`` is the table (``gram``, ``length``, ``weight``) of the ``size`` words and longer n-grams. It grows with
+    the training text and is never collected or broadcast. With an n-gram it has every pair of neighbours in it.
     """
 
     order: int
-    vocabulary: np.ndarray
-    word_weights: np.ndarray
+    unknown_weight: float
     ngrams: DataFrame
     size: int
 
 
-def train(
-    trusted: DataFrame, order: int = 3, vocabulary_size: int = MAX_VOCABULARY, min_count: int = 2
-) -> LanguageModel:
+class _Counts(NamedTuple):
+    """Of one length: parts of the ``kept`` n-grams and of their contexts' ``totals``, and how many have each count."""
+
+    kept: list[DataFrame]
+    totals: list[DataFrame]
+    frequencies: Counter[int]
+
+
+def train(trusted: DataFrame, order: int = 3, *, min_count: int = 2, waves: int = 4) -> LanguageModel:
     """Estimate a model from every ``text`` of ``trusted``, each as one sequence of lower-case words with an end mark.
 
-    The commonest ``vocabulary_size`` words are known. The others are one class, whose probability is shared evenly
-    among as many words as it had in training. N-grams seen fewer than ``min_count`` times count towards every total
-    and discount, and then leave their probability to the shorter context; with 1 this is the textbook model. The
-    default keeps a trusted document from scoring well merely for having been trained on.
+    Every word of these texts is known, however rare. Longer n-grams seen fewer than ``min_count`` times count towards
+    every total and discount, and then leave their probability to the shorter context; with 1 this is the textbook
+    model. The default keeps a trusted document from scoring well merely for its n-grams having been trained on.
+    N-grams are counted in up to ``waves`` parts, which divides the disk needed and changes no result.
 
     A null text is empty and repeated rows each count. Without any text, an end and an unknown word are equally likely.
     """
-    if not 2 <= order <= 64 // WORD_BITS or not 0 <= vocabulary_size <= MAX_VOCABULARY:
-        raise ValueError(f"order must be 2 to {64 // WORD_BITS} and the vocabulary at most {MAX_VOCABULARY} words")
-    texts = trusted.select(whole_text())
-    with shuffles_released(trusted.sparkSession), contextlib.ExitStack() as scratch:
+    if not 2 <= order <= len(WORDS):
+        raise ValueError(f"order must be 2 to {len(WORDS)}")
+    spark, texts = trusted.sparkSession, trusted.select(whole_text())
+    with exchange.shuffles_released(spark), contextlib.ExitStack() as scratch:
 
         def stored(rows: DataFrame) -> DataFrame:
             return scratch.enter_context(temporary_table(rows))
 
-        vocabulary, unknown_words = _vocabulary(texts, vocabulary_size)
-        counts = {order: stored(_count_ngrams(texts, vocabulary, order))}
-        for length in range(order - 1, 0, -1):
-            counts[length] = stored(_continuation_counts(counts[length + 1], length))
-
-        word_probabilities = _word_probabilities(counts[1], FIRST_WORD + len(vocabulary))
-        words = pa.table({"gram": np.arange(len(word_probabilities)), "probability": word_probabilities})
-        shorter, terms = trusted.sparkSession.createDataFrame(words), []
+        counts = _count(texts, order, min_count, exchange.wave_count(spark, exchange.text_bytes(texts), waves), stored)
+        shorter, unknown = _word_probabilities(counts[1])
+        terms = [shorter.select(F.lit(1).alias("length"), "gram", "weight")]
         for length in range(2, order + 1):
-            kept = _discounted(counts[length], length, min_count)
+            kept = _discounted(counts[length], length)
             contexts = stored(_contexts(counts[length], kept))
             shorter = stored(_interpolate(kept, contexts, shorter))
-            terms += [shorter.select("gram", "weight"), contexts.select(F.col("context").alias("gram"), "weight")]
-        weights = pin_sized(union_all(terms).groupBy("gram").agg(F.sum("weight").cast("float").alias("weight")))
+            terms.append(shorter.select(F.lit(length).alias("length"), "gram", "weight"))
+            terms.append(contexts.select(F.lit(length - 1).alias("length"), F.col("context").alias("gram"), "weight"))
+        weight = F.sum("weight").cast("float").alias("weight")
+        weights = pin_sized(union_all(terms).groupBy("gram").agg(F.min("length").alias("length"), weight))
+    return LanguageModel(order, math.log(unknown), weights.frame, weights.rows)
 
-    is_word = F.col("gram").between(0, (1 << WORD_BITS) - 1)
-    backoffs = weights.frame.where(is_word).toArrow()
-    word_weights = np.log(word_probabilities)
-    word_weights[UNKNOWN] -= math.log(max(unknown_words, 1))
-    word_weights[backoffs["gram"].to_numpy()] += backoffs["weight"].to_numpy()
-    return LanguageModel(order, vocabulary, word_weights, weights.frame.where(~is_word), weights.rows - len(backoffs))
 
-
-def word_ids(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """The offset of each text, and the ids of its words between a start mark and an end mark."""
-    offsets, words = hashed_words(texts)
+def marked_words(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The offset of each text, and the hashes of its words between a start mark and an end mark."""
+    offsets, hashes = hashed_words(texts)
     marked = offsets + 2 * np.arange(len(offsets))
-    ids = np.full(marked[-1], END, np.uint16)
-    ids[marked[:-1]] = START
-    ids[arrays.ranges(marked[:-1] + 1, np.diff(offsets))] = vocabulary.get_indexer(words.view(np.int64)) + FIRST_WORD
-    return marked, ids
-
-
-def ngrams_ending_at(ids: np.ndarray, order: int) -> list[np.ndarray]:
-    """For each length from 2 to ``order``, the n-gram ending at each id. Before a start mark are only start marks."""
-    grams, earlier, by_length = ids.astype(np.int64), ids, []
-    for length in range(2, order + 1):
-        earlier = np.where(ids == START, START, np.roll(earlier, 1))
-        grams = grams | earlier.astype(np.int64) << WORD_BITS * (length - 1)
-        by_length.append(grams)
+    words = np.full(marked[-1], END, np.int64)
+    words[marked[:-1]] = START
+    words[arrays.ranges(marked[:-1] + 1, np.diff(offsets))] = hashes.view(np.int64)
+    return marked, words
+
+
+def ngrams_ending_at(words: np.ndarray, order: int) -> list[np.ndarray]:
+    """For each length from 1 to ``order``, the key of the n-gram ending at each word."""
+    by_length = [words]
+    for _ in range(order - 1):
+        context = preceding(by_length[-1], words).view(np.uint64)
+        rotated = context << np.uint64(ROTATION) | context >> np.uint64(64 - ROTATION)
+        by_length.append(rotated.view(np.int64) ^ words)
     return by_length
 
 
+def preceding(values: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """For each of the marked words, the value at the word before. Before a start mark are only start marks."""
+    return np.where(words == START, values, np.roll(values, 1))
+
+
 def discounts(frequencies: Mapping[int, int]) -> tuple[float, float, float]:
     """What to take off counts of one, two and more, from how many n-grams have each count from one to four."""
     seen = [frequencies.get(count, 0) for count in range(1, 5)]
@@ -121,67 +121,96 @@ def discounts(frequencies: Mapping[int, int]) -> tuple[float, float, float]:
     return estimates if min(estimates) > 0 else FALLBACK_DISCOUNTS
 
 
-def _vocabulary(texts: DataFrame, size: int) -> tuple[np.ndarray, int]:
-    """The hashes of the commonest words, and the number of other words."""
+def _key(words: Sequence[str]) -> Column:
+    """The key that ``ngrams_ending_at`` gives the words in these columns."""
+    if len(words) == 1:
+        return F.col(words[0])
+    context = _key(words[1:])
+    rotated = F.shiftleft(context, ROTATION).bitwiseOR(F.shiftrightunsigned(context, 64 - ROTATION))
+    return rotated.bitwiseXOR(F.col(words[0]))
+
+
+def _count(
+    texts: DataFrame, order: int, min_count: int, waves: int, stored: Callable[[DataFrame], DataFrame]
+) -> dict[int, _Counts]:
+    """The counts of each length. A wave has all n-grams with certain last words, so its rare ones end with it."""
+    counts = defaultdict(lambda: _Counts([], [], Counter()))
+    for wave in range(waves):
+        with contextlib.ExitStack() as scratch:
+            grams = _count_ngrams(texts, order, wave, waves)
+            for length in range(order, 0, -1):
+                grams = stored(grams) if length == 1 else scratch.enter_context(temporary_table(grams))
+                kept, totals, frequencies = counts[length]
+                frequencies.update(dict(grams.where("count <= 4").groupBy("count").agg(F.count("*")).collect()))
+                kept.append(grams if length == 1 else stored(grams.where(F.col("uses") >= min_count)))
+                if 1 < length < order:
+                    totals.append(stored(grams.groupBy(_context(length)).agg(F.sum("count").alias("total"))))
+                grams = _continuation_counts(grams, length - 1)
+    counts[order].totals.append(_longest_totals(union_all(counts[order - 1].kept), union_all(counts[1].kept), order))
+    return counts
+
+
+def _count_ngrams(texts: DataFrame, order: int, wave: int, waves: int) -> DataFrame:
+    names = WORDS[:order]
+
+    def occurrences(batches):
+        for batch in slices(batches):
+            _, words = marked_words(batch["text"])
+            columns = [words]
+            for _ in range(order - 1):
+                columns.append(preceding(columns[-1], words))
+            chosen = (words != START) & (exchange.shard_of(words, waves) == wave)
+            yield pa.record_batch([column[chosen] for column in columns], list(names))
+
+    grams = texts.mapInArrow(occurrences, ", ".join(f"{name} long" for name in names))
+    return grams.groupBy(*names).agg(F.count("*").alias("uses")).withColumn("count", F.col("uses"))
 
-    def count(batches):
-        for batch in slices(batches, size=COUNTED_AT_ONCE):
-            words, uses = np.unique(hashed_words(batch["text"])[1].view(np.int64), return_counts=True)
-            yield pa.record_batch({"word": words, "uses": uses})
 
-    partial = texts.mapInArrow(count, "word long, uses long")
-    with temporary_table(partial.groupBy("word").agg(F.sum("uses").alias("uses"))) as words:
-        known = words.orderBy(F.desc("uses"), "word").limit(size).toArrow()["word"].to_numpy()
-        return known, words.count() - len(known)
+def _continuation_counts(longer: DataFrame, length: int) -> DataFrame:
+    """A shorter n-gram counts once for each distinct word before it."""
+    return longer.groupBy(*WORDS[:length]).agg(F.sum("uses").alias("uses"), F.count("*").alias("count"))
 
 
-def _count_ngrams(texts: DataFrame, vocabulary: np.ndarray, order: int) -> DataFrame:
-    def count(batches):
-        index = pd.Index(vocabulary)
-        for batch in slices(batches, size=COUNTED_AT_ONCE):
-            _, ids = word_ids(batch["text"], index)
-            grams, uses = np.unique(ngrams_ending_at(ids, order)[-1][ids != START], return_counts=True)
-            yield pa.record_batch({"gram": grams, "uses": uses})
+def _longest_totals(contexts: DataFrame, words: DataFrame, order: int) -> DataFrame:
+    """A context begins one longest n-gram each time it is used. That of only start marks is used once for each end."""
+    names = WORDS[: order - 1]
+    starts = words.where(F.col(WORDS[0]) == END).withColumns(dict.fromkeys(names, F.lit(START)))
+    return union_all([contexts, starts]).select(_key(names).alias("context"), F.col("uses").alias("total"))
 
-    counted = texts.mapInArrow(count, "gram long, uses long").groupBy("gram").agg(F.sum("uses").alias("uses"))
-    return counted.withColumn("count", F.col("uses"))
 
+def _word_probabilities(counts: _Counts) -> tuple[DataFrame, float]:
+    """Each word's ``probability`` and ``weight`` without context, and the probability of an unknown word.
 
-def _continuation_counts(longer: DataFrame, length: int) -> DataFrame:
-    """A shorter n-gram counts once for each distinct word before it."""
-    suffixes = longer.groupBy(_last_words(length).alias("gram"))
-    return suffixes.agg(F.sum("uses").alias("uses"), F.count("*").alias("count"))
-
-
-def _last_words(length: int) -> Column:
-    return F.col("gram").bitwiseAND((1 << WORD_BITS * length) - 1)
+    What the discounts take is shared evenly among the known words, the end and the unknown word.
+    """
+    words = union_all(counts.kept).select(F.col(WORDS[0]).alias("gram"), "count", _own_count(counts))
+    known, total, claimed = words.agg(F.count_if(F.col("gram") != END), F.sum("count"), F.sum("own")).first()
+    total = total or 1
+    unknown = float(total - (claimed or 0)) / total / (known + 2)
+    direct = F.col("own").cast("double") / total
+    probability, gain = direct + unknown, F.log1p(direct / unknown)
+    return words.select("gram", probability.alias("probability"), gain.alias("weight")), unknown
 
 
-def _word_probabilities(words: DataFrame, ids: int) -> np.ndarray:
-    """The probability of each id without context, interpolated with the uniform one. Ids never predicted have 1."""
-    table = words.toArrow()
-    counts = np.zeros(ids, np.int64)
-    counts[table["gram"].to_numpy()] = table["count"].to_numpy()
-    taken = np.array([0, *discounts(dict(enumerate(np.bincount(np.minimum(counts, 5)))))])[np.minimum(counts, 3)]
-    own = (counts - taken) / max(counts.sum(), 1)
-    return np.where(np.arange(ids) < END, 1.0, own + (1 - own.sum()) / (ids - END))
+def _context(length: int) -> Column:
+    return _key(WORDS[1:length]).alias("context")
 
 
-def _context() -> Column:
-    return F.shiftrightunsigned("gram", WORD_BITS).alias("context")
+def _own_count(counts: _Counts) -> Column:
+    """A count less its discount, as a decimal so that it adds up alike in any order."""
+    taken = F.element_at(F.lit(list(discounts(counts.frequencies))), F.least("count", F.lit(3)).cast("int"))
+    return (F.col("count") - taken).cast("decimal(28, 9)").alias("own")
 
 
-def _discounted(counts: DataFrame, length: int, min_count: int) -> DataFrame:
-    """The kept n-grams of one length with their ``own`` count, a decimal so that it adds up alike in any order."""
-    taken = discounts(dict(counts.where("count <= 4").groupBy("count").agg(F.count("*")).collect()))
-    own = F.col("count") - F.element_at(F.lit(list(taken)), F.least("count", F.lit(3)).cast("int"))
-    parts = (_context(), _last_words(length - 1).alias("suffix"))
-    return counts.where(F.col("uses") >= min_count).select("gram", *parts, own.cast("decimal(28, 9)").alias("own"))
+def _discounted(counts: _Counts, length: int) -> DataFrame:
+    """The kept n-grams of one length with their ``own`` count."""
+    keys = (_key(WORDS[:length]).alias("gram"), _context(length), _key(WORDS[: length - 1]).alias("suffix"))
+    return union_all(counts.kept).select(*keys, _own_count(counts))
 
 
-def _contexts(counts: DataFrame, kept: DataFrame) -> DataFrame:
+def _contexts(counts: _Counts, kept: DataFrame) -> DataFrame:
     """Each context of a kept n-gram with its ``total`` count, and as ``weight`` the log of the share it leaves over."""
-    totals = counts.groupBy(_context()).agg(F.sum("count").alias("total"))
+    totals = union_all(counts.totals).groupBy("context").agg(F.sum("total").alias("total"))
     claimed = kept.groupBy("context").agg(F.sum("own").cast("double").alias("claimed")).join(totals, "context")
     return claimed.select("context", "total", F.log1p(-F.col("claimed") / F.col("total")).alias("weight"))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -11,14 +12,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.llm import arrays, exchange
-from cohortloom.llm.kneser_ney import LanguageModel, ngrams_ending_at, word_ids
-from cohortloom.llm.texts import identified, slices, whole_text
+from cohortloom.llm.kneser_ney import LanguageModel, marked_words, ngrams_ending_at, preceding
+from cohortloom.llm.texts import identified, whole_text
 from cohortloom.operators.frames import union_all
 from cohortloom.operators.joins import lookup_join
-from cohortloom.scratch import pin
+from cohortloom.scratch import pin, temporary_table
 
 STEPS_PER_NAT = 1000
 SCORES = "doc_id long, lang string, n_words long, perplexity double"
+PARTLY_SCORED = "block int, doc_id long, lang string, n_words long, total double, grams binary"
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -37,13 +39,13 @@ def perplexities(docs: DataFrame, model: LanguageModel, waves: int = 4) -> DataF
     """
     spark, docs = docs.sparkSession, identified(docs).select("doc_id", "lang", "text")
     size = exchange.text_bytes(docs)
-    waves = max(1, min(waves, exchange.block_count(spark, size) // spark.sparkContext.defaultParallelism))
+    waves = exchange.wave_count(spark, size, waves)
     blocks = exchange.block_count(spark, size / waves)
     shards = max(blocks, math.ceil(4 * model.size / exchange.block_bytes(spark)))
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(waves * blocks)).cast("int")
     dealt = docs.select(slot.alias("block"), "doc_id", "lang", whole_text())
     with exchange.shuffles_released(spark):
-        scored = [pin(_score(dealt.where(F.col("block") % waves == wave), model, shards)) for wave in range(waves)]
+        scored = [_score(dealt.where(F.col("block") % waves == wave), model, shards) for wave in range(waves)]
     return union_all(scored).select("*")
 
 
@@ -68,14 +70,44 @@ def keep_by_quantiles(scores: DataFrame, low: float = 0.25, high: float = 0.75,
     return lookup_join(rows, cuts, "language", "left").drop("language").withColumn("kept", kept)
 
 
-def _score(docs: DataFrame, model: LanguageModel, shards: int) -> DataFrame:
-    order, vocabulary, word_weights = model.order, model.vocabulary, model.word_weights
+def _score(blocks: DataFrame, model: LanguageModel, shards: int) -> DataFrame:
+    """Weigh words and pairs first, and then only the longer n-grams that end in two known pairs, as known ones do."""
+    order, unknown_weight = model.order, model.unknown_weight
 
-    def encode(batches):
-        index = pd.Index(vocabulary)
-        for batch in slices(batches):
-            offsets, ids = word_ids(batch["text"], index)
-            yield batch.drop_columns("text").append_column("ids", arrays.as_binary(2 * offsets, ids))
+    def short_grams(block):
+        return np.concatenate(ngrams_ending_at(marked_words(block["text"])[1], 2))
+
+    def long_grams(block):
+        return arrays.from_binary(block["grams"])[1].view(np.int64)
+
+    def add_short(block, answers):
+        offsets, words = marked_words(block["text"])
+        grams = np.stack(ngrams_ending_at(words, order))
+        weights = exchange.answers_for(grams[:2].ravel(), answers, "weight", shards).reshape(2, -1)
+        totals = arrays.run_sums(np.nansum(weights, axis=0, dtype=np.float64), offsets)
+        known_pair = ~np.isnan(weights[1])
+        possible = known_pair & preceding(known_pair, words)
+        longer = arrays.as_binary(8 * (order - 2) * arrays.offsets_of(possible)[offsets], grams[2:, possible].T.ravel())
+        columns = [block["block"], block["doc_id"], block["lang"], np.diff(offsets) - 2, totals, longer]
+        return pa.table(columns, ["block", "doc_id", "lang", "n_words", "total", "grams"])
+
+    def add_long(block, answers):
+        offsets, data = arrays.from_binary(block["grams"])
+        weights = exchange.answers_for(data.view(np.int64), answers, "weight", shards)
+        totals = block["total"].to_numpy() + arrays.run_sums(np.nan_to_num(weights), offsets // 8)
+        perplexity = np.exp(-unknown_weight - totals / (block["n_words"].to_numpy() + 1))
+        return block.select(["doc_id", "lang", "n_words"]).append_column("perplexity", pa.array(perplexity))
+
+    short = _answers(blocks, short_grams, model.ngrams.where("length <= 2"), shards)
+    with temporary_table(exchange.meet(blocks, short, "block", add_short, PARTLY_SCORED)) as partly:
+        long = _answers(partly, long_grams, model.ngrams.where("length > 2"), shards)
+        return pin(exchange.meet(partly, long, "block", add_long, SCORES))
+
+
+def _answers(
+    blocks: DataFrame, grams_of: Callable[[pa.Table], np.ndarray], ngrams: DataFrame, shards: int
+) -> DataFrame:
+    """The weights in ``ngrams`` of each block's distinct n-grams, with a row from each shard."""
 
     def deal(batches):
         for batch in batches:
@@ -84,30 +116,18 @@ def _score(docs: DataFrame, model: LanguageModel, shards: int) -> DataFrame:
             yield from bundles.to_batches()
 
     def ask(block):
-        ids = arrays.from_binary(block["ids"])[1].view(np.uint16)
-        grams = np.sort(np.concatenate(ngrams_ending_at(ids, order)))
+        grams = np.sort(grams_of(block))
         grams = grams[arrays.run_starts(grams)]
         return exchange.bundle("shard", exchange.shard_of(grams, shards), block=block["block"][0].as_py(), gram=grams)
 
-    def add_up(block, answers):
-        offsets, data = arrays.from_binary(block["ids"])
-        offsets, ids = offsets // 2, data.view(np.uint16)
-        weights = exchange.answers_for(np.concatenate(ngrams_ending_at(ids, order)), answers, "weight", shards)
-        totals = arrays.run_sums(word_weights[ids] + weights.reshape(order - 1, -1).sum(axis=0), offsets)
-        predicted = np.diff(offsets) - 1
-        columns = [block["doc_id"], block["lang"], predicted - 1, np.exp(-totals / predicted)]
-        return pa.table(columns, ["doc_id", "lang", "n_words", "perplexity"])
-
-    blocks = docs.mapInArrow(encode, "block int, doc_id long, lang string, ids binary")
-    known = model.ngrams.mapInArrow(deal, "shard int, gram array<long>, weight array<float>")
+    known = ngrams.select("gram", "weight").mapInArrow(deal, "shard int, gram array<long>, weight array<float>")
     asked = blocks.groupBy("block").applyInArrow(ask, "shard int, block int, gram array<long>")
-    answers = exchange.meet(asked, known, "shard", _look_up, "shard int, block int, weight array<float>")
-    return exchange.meet(blocks, answers, "block", add_up, SCORES)
+    return exchange.meet(asked, known, "shard", _look_up, "shard int, block int, weight array<float>")
 
 
 def _look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
-    """Answer each block's n-grams, in their order, with their weights in one shard of the model."""
+    """Answer each block's n-grams, in their order, with their weights in one shard of the model, or else with NaN."""
     places = pd.Index(arrays.flat(known["gram"])).get_indexer(arrays.flat(asked["gram"]))
-    weights = np.append(arrays.flat(known["weight"]), np.float32(0))[places]  # an absent n-gram has place -1
+    weights = np.append(arrays.flat(known["weight"]), np.float32("nan"))[places]  # an absent n-gram has place -1
     offsets = arrays.offsets_of(arrays.list_lengths(asked["gram"]))
     return asked.select(["shard", "block"]).append_column("weight", arrays.as_lists(offsets, weights))

@@ -9,19 +9,18 @@ from cohortloom.llm.kneser_ney import LanguageModel
 from cohortloom.llm.language_id import BUCKETS, TextModel
 from cohortloom.operators.frames import small_table
 
-WORDS = "order int, vocabulary array<long>, word_weights array<double>"
+CONSTANTS = "order int, unknown_weight double"
 TRIGRAMS = "language string, log_probabilities array<float>"
 
 
 def save_language_model(spark: SparkSession, model: LanguageModel, folder: str) -> None:
     model.ngrams.write.parquet(f"{folder}/ngrams")
-    small_table(spark, WORDS, [model.order], [model.vocabulary], [model.word_weights]).write.parquet(f"{folder}/words")
+    small_table(spark, CONSTANTS, [model.order], [model.unknown_weight]).write.parquet(f"{folder}/constants")
 
 
 def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
-    words, ngrams = spark.read.parquet(f"{folder}/words").toArrow(), spark.read.parquet(f"{folder}/ngrams")
-    order = words["order"][0].as_py()
-    return LanguageModel(order, flat(words["vocabulary"]), flat(words["word_weights"]), ngrams, ngrams.count())
+    constants, ngrams = spark.read.parquet(f"{folder}/constants").first(), spark.read.parquet(f"{folder}/ngrams")
+    return LanguageModel(constants["order"], constants["unknown_weight"], ngrams, ngrams.count())
 
 
 def save_text_model(spark: SparkSession, model: TextModel, folder: str) -> None:

@@ -16,11 +16,11 @@ from tests.support import rows_of, session_settings
 
 
 class Textbook:
-    """Interpolated modified Kneser-Ney with dictionaries and recursion. Words outside ``known`` are one class."""
+    """Interpolated modified Kneser-Ney with dictionaries and recursion. Words outside the texts are "?"."""
 
-    def __init__(self, texts, order, min_count, known):
-        self.order, self.min_count, self.known = order, min_count, known
-        self.unknown_words = max(len({word for text in texts for word in text.split()} - known), 1)
+    def __init__(self, texts, order, min_count):
+        self.order, self.min_count = order, min_count
+        self.known = {word for text in texts for word in text.split()}
         longest = [gram for text in texts for gram in self.grams(text)]
         self.uses = collections.Counter(gram[start:] for gram in longest for start in range(order))
         self.counts = collections.Counter({gram: uses for gram, uses in self.uses.items() if len(gram) == order})
@@ -49,7 +49,7 @@ class Textbook:
         return own.get(gram, 0) + (1 - sum(own.values())) * self.probability(gram[1:])
 
     def perplexity(self, text):
-        shares = [self.probability(gram) / (self.unknown_words if gram[-1] == "?" else 1) for gram in self.grams(text)]
+        shares = [self.probability(gram) for gram in self.grams(text)]
         return math.exp(-np.mean(np.log(shares)))
 
 
@@ -71,19 +71,29 @@ def test_discounts_by_hand():
 @pytest.mark.parametrize(("order", "min_count"), [(2, 1), (3, 2), (4, 1)])
 def test_sharded_joins_give_the_textbook_perplexity(spark, order, min_count):
     texts = [chatter(seed) for seed in range(260)]
-    textbook = Textbook(texts[:200], order, min_count, set(COMMON))
+    textbook = Textbook(texts[:200], order, min_count)
     for context in (("<s>",) * 3, ("w0",) * 3, ("w39", "w38", "?")):
-        total = sum(textbook.probability((*context, word)[-order:]) for word in [*COMMON, "?", "</s>"])
+        total = sum(textbook.probability((*context, word)[-order:]) for word in [*textbook.known, "?", "</s>"])
         assert total == pytest.approx(1)
 
-    model = kneser_ney.train(documents(spark, enumerate(texts[:200])), order, len(COMMON), min_count)
     with session_settings(spark, {BLOCK_BYTES: "1200"}):
+        model = kneser_ney.train(documents(spark, enumerate(texts[:200])), order, min_count=min_count)
         found = rows_of(perplexities(documents(spark, enumerate(texts)), model))
     assert [row[2] for row in found] == [len(text.split()) for text in texts]
     assert [row[3] for row in found] == pytest.approx(list(map(textbook.perplexity, texts)), rel=1e-5)
     assert not list(Path(urlparse(shared_folder(spark)).path).glob("table-*"))
 
 
+def test_every_word_of_a_large_vocabulary_is_likelier_than_an_unseen_one(spark):
+    # Made up for the test: 70,000 different words, each used once, and then a word that no trusted text has.
+    words = [f"w{n}" for n in range(70_000)]
+    model = kneser_ney.train(documents(spark, [(0, " ".join(words))]))
+    texts = [" ".join(words[start : start + 100]) for start in range(0, len(words), 100)] + ["unseen " * 100]
+    *seen, unseen = (row[3] for row in rows_of(perplexities(documents(spark, enumerate(texts)), model)))
+    assert seen == pytest.approx([1 / (0.5 / 70_001 + 0.5 / 70_002)] * 700, rel=1e-5)
+    assert unseen > 1.9 * max(seen)
+
+
 def test_a_saved_model_rejects_held_out_junk_and_keeps_held_out_prose(spark, data_dir, tmp_path):
     docs, labels = queries.read(spark, data_dir), queries.read(spark, data_dir, "labels")
     trained = kneser_ney.train(trusted_documents(docs, labels.where("doc_id % 2 = 0")))
