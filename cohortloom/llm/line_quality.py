@@ -23,15 +23,14 @@ class Rules:
     """When a document fails, and when a line is boilerplate.
 
     A document fails outright with fewer than ``min_words`` words or with more than ``max_repeat_percent`` of them in
-    repeated five-word windows. A line goes if more than ``max_line_documents`` documents of its host have it and they
-    are more than the share ``max_line_share`` of that host. A document is depleted if what is left has fewer than
-    ``min_words`` words or less than the share ``min_left_share`` of its words.
+    repeated five-word windows. A line goes if more than ``max_line_documents`` documents of its host have it, however
+    large the host. A document is depleted if what is left has fewer than ``min_words`` words or less than the share
+    ``min_left_share`` of its words.
     """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     max_line_documents: int = 5
-    max_line_share: float = 0.005
     min_left_share: float = 0.5
 
 
@@ -141,9 +140,7 @@ def _losses(measured: DataFrame, rules: Rules) -> DataFrame:
     lines = measured.select("doc_id", "version", "host", F.posexplode("lines").alias("number", "summary"))
     lines = lines.select("doc_id", "version", "host", "number", "summary.*").where("words > 0")
     counted = lines.groupBy("host", "line").agg(F.count_distinct("doc_id").alias("documents"))
-    hosts = measured.groupBy("host").agg(F.count_distinct("doc_id").alias("host_documents"))
-    frequent = counted.where(F.col("documents") > rules.max_line_documents).join(hosts, "host")
-    boilerplate = frequent.where(F.col("documents") > rules.max_line_share * F.col("host_documents"))
+    boilerplate = counted.where(F.col("documents") > rules.max_line_documents)
     removed = lookup_join(lines, boilerplate.select("host", "line"), ["host", "line"], "left_semi")
     own_lines = F.sort_array(F.collect_set(F.struct("number", "words")))
     lost = removed.groupBy("doc_id", "version").agg(own_lines.alias("lost"))

@@ -11,18 +11,16 @@ FROM payloads"""
 
 LINE_FREQUENCY_VERDICTS = r"""
 WITH texts AS (
-    SELECT doc_id, source, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-        count(*) OVER (PARTITION BY source) AS source_documents
+    SELECT doc_id, source, coalesce(text, '') AS body, regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ),
 lines AS (
     SELECT *, regexp_extract_all(line, '[^\x20\x09-\x0D]+') AS words,
         regexp_replace(lower(array_to_string(words, ' ')), '[0-9]+', '0', 'g') AS normalized
-    FROM (SELECT doc_id, source, source_documents, unnest(string_split(body, chr(10))) AS line FROM texts)
+    FROM (SELECT doc_id, source, unnest(string_split(body, chr(10))) AS line FROM texts)
 ),
 judged_lines AS (
-    SELECT *,
-        count(DISTINCT doc_id) OVER (PARTITION BY source, normalized) > greatest(5, source_documents / 200) AS goes
+    SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, normalized) > 5 AS goes
     FROM lines WHERE len(words) > 0
 ),
 line_counts AS (

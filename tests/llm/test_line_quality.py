@@ -18,14 +18,14 @@ def by_brute_force(rows, rules=Rules()):
         return host, re.sub("[0-9]+", "0", " ".join(words_of(line)).lower())
 
     for doc_id, lines, host in rows:
-        for group in [host, *(key(host, line) for line in lines if words_of(line))]:
+        for group in (key(host, line) for line in lines if words_of(line)):
             holders[group].add(doc_id)
     for doc_id, lines, host in rows:
         words, worded = words_of("\n".join(lines)), [line for line in lines if words_of(line)]
         windows = list(zip(*(words[start:] for start in range(5))))
         uses = collections.Counter(windows)
         repeated = len({start + n for start, window in enumerate(windows) if uses[window] > 1 for n in range(5)})
-        limit = max(rules.max_line_documents, rules.max_line_share * len(holders[host]))
+        limit = rules.max_line_documents
         removed = [number for number, line in enumerate(lines) if len(holders[key(host, line)]) > limit]
         left = len(words) - sum(len(words_of(lines[number])) for number in removed)
         failed = len(words) < 10 or 100 * repeated > 20 * len(words)
@@ -52,11 +52,21 @@ def test_odd_and_random_rows(spark):
         for n in range(400)
     ]
     rows += [(300, None, None, None), (None, "a", "en", "x"), *rows[:30], (301, f"{prose(0, 60_000)}\n" * 2, "en", "x")]
-    rules = Rules(max_line_documents=2, max_line_share=0.02)
+    rules = Rules(max_line_documents=2)
     assert rows_of(judge(with_clashing_columns(documents(spark, rows)), rules)) == sorted(by_brute_force(rows, rules))
     assert judge(documents(spark, [])).isEmpty() and clean(documents(spark, [])).isEmpty()
 
 
+def test_a_group_gets_the_same_verdicts_on_a_small_and_on_a_large_host(spark):
+    # Made up for the test: six copies of a template, six texts with one footer, and five copies, which are too few.
+    group = [prose(0, 20)] * 6 + [f"{prose(n, 20)}\nAll rights reserved" for n in range(1, 7)] + [prose(7, 20)] * 5
+    rows = [(n, text, "en", "small") for n, text in enumerate(group)]
+    rows += [(100 + n, text, "en", "large") for n, text in enumerate(group)]
+    rows += [(n, prose(n, 10), "en", "large") for n in range(200, 20_200)]
+    verdicts = judge(documents(spark, rows)).where("doc_id < 200").select("doc_id", "kept", "removed_lines")
+    assert [row[1:] for row in rows_of(verdicts)] == 2 * ([(False, [0])] * 6 + [(True, [1])] * 6 + [(True, [])] * 5)
+
+
 def test_boilerplate_goes_from_its_own_host_only_and_takes_depleted_documents_with_it(spark):
     rows = [(n, f"{prose(n, 20)}\n\nPage {n} of  99", "en", "shop") for n in range(5)]
     rows += [(5, f"PAGE 7 OF 12\n{prose(5, 9)}", "en", "shop"), (6, f"{prose(6, 20)}\nPage 1 of 99", "en", "blog")]
