@@ -50,28 +50,25 @@ class Chains:
     skipped: str = SKIPPED
     spacing: int = 1
     length: int = 3
+    sparse_words: int = 25
 
     def signatures(self, texts: pa.Array) -> pa.ListArray:
         """Each text's distinct signatures in ascending order.
 
-        In a text that would have none, every word is both anchor and content, so only texts without words have none.
+        A text that would have none, or at most one per ``sparse_words`` words, is not described by them: they may all
+        come from one line of its frame. There every word is both anchor and content, so only texts without words have
+        no signature.
         """
         offsets, words = hashed_words(texts, strip_punctuation=True)
         (_, anchors, _), listed = hashed_words(pa.array([self.anchors, self.skipped]))
         places = pc.index_in(words, pa.array(listed)).fill_null(len(listed)).to_numpy()
         is_anchor, is_content = places < anchors, places == len(listed)
-        bounds, signatures = self._chain(offsets, words, is_anchor, is_content, shortest=1)
-        bare = np.repeat(np.diff(bounds) == 0, np.diff(offsets))
+        sets = _distinct(*self._chain(offsets, words, is_anchor, is_content, shortest=1))
+        bare = np.repeat(self.sparse_words * arrays.list_lengths(sets) <= np.diff(offsets), np.diff(offsets))
         if bare.any():
             is_anchor, is_content = is_anchor | bare, is_content | bare
-            bounds, signatures = self._chain(offsets, words, is_anchor, is_content, shortest=1 - bare[is_anchor])
-
-        for start, stop in pairwise(bounds.tolist()):
-            signatures[start:stop].sort()
-        is_new = np.ones(len(signatures) + 1, bool)
-        is_new[1:-1] = signatures[1:] != signatures[:-1]
-        is_new[bounds] = True
-        return arrays.as_lists(arrays.offsets_of(is_new)[bounds], signatures[is_new[:-1]])
+            sets = _distinct(*self._chain(offsets, words, is_anchor, is_content, shortest=1 - bare[is_anchor]))
+        return sets
 
     def _chain(
         self,
@@ -94,6 +91,15 @@ class Chains:
         return arrays.offsets_of(counts)[first_spots], signatures[counts].view(np.int64)
 
 
+def _distinct(bounds: np.ndarray, signatures: np.ndarray) -> pa.ListArray:
+    for start, stop in pairwise(bounds.tolist()):
+        signatures[start:stop].sort()
+    is_new = np.ones(len(signatures) + 1, bool)
+    is_new[1:-1] = signatures[1:] != signatures[:-1]
+    is_new[bounds] = True
+    return arrays.as_lists(arrays.offsets_of(is_new)[bounds], signatures[is_new[:-1]])
+
+
 def with_signatures(rows: DataFrame, texts: Mapping[str, str], chains: Chains = Chains()) -> DataFrame:
     """Replace text columns by their sets of signatures; ``texts`` maps each text column to the name of its set.
 

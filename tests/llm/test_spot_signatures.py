@@ -31,7 +31,10 @@ def spots(text: str | None, chains: Chains = Chains()) -> set[tuple[str, ...]]:
         for place, word in enumerate(words)
         if word in anchors
     }
-    return {spot for spot in found if spot[1:]} or {(word, *chain(words[n + 1 :])) for n, word in enumerate(words)}
+    anchored = {spot for spot in found if spot[1:]}
+    if chains.sparse_words * len(anchored) > len(words):
+        return anchored
+    return {(word, *chain(words[n + 1 :])) for n, word in enumerate(words)}
 
 
 def likeness(first: set, second: set) -> float:
@@ -41,7 +44,7 @@ def likeness(first: set, second: set) -> float:
 @settings(deadline=None, max_examples=300)
 @given(
     st.lists(st.lists(st.sampled_from(["The", "a", "of", "cat,", "dög", "|"]), max_size=12).map(" ".join), max_size=5),
-    st.builds(Chains, spacing=st.integers(1, 3), length=st.integers(1, 3)),
+    st.builds(Chains, spacing=st.integers(1, 3), length=st.integers(1, 3), sparse_words=st.sampled_from([3, 25])),
 )
 def test_signatures_are_anchors_with_their_chains(texts, chains):
     found = list(map(set, chains.signatures(pa.array(texts, pa.string())).to_pylist()))
@@ -55,6 +58,15 @@ def test_menus_around_an_article_do_not_change_its_fingerprint():
     assert plain == framed and len(plain) == 4
 
 
+@pytest.mark.parametrize("repeats", [1, 30])
+def test_one_shared_line_with_anchors_does_not_make_unrelated_texts_alike(repeats):
+    # Made up for the test: long texts without anchors under one footer. The third is a near copy of the first.
+    footer = "\nRead the full privacy policy" * repeats
+    texts = pa.array([prose(1, 300) + footer, prose(2, 300) + footer, prose(1, 295) + footer])
+    first, unrelated, copy = map(set, Chains().signatures(texts).to_pylist())
+    assert likeness(first, unrelated) < 0.05 and likeness(first, copy) > 0.9
+
+
 def test_likeness_of_odd_texts_and_pruning_by_size(spark):
     long = " the ".join(prose(0, 60_000).split())
     rows = [(1, None, ""), (2, "?!", "word"), (3, "a b c d e", "A b, c d e"), (4, "x y z", "w y z"), (5, long, long)]
