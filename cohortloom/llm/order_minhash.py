@@ -29,11 +29,12 @@ class Sketching:
     """``sketches`` independent samples of ``minima`` shingles of ``shingle_words`` words each.
 
     Texts whose shingles have Jaccard similarity J, in the same order, agree on a sketch with chance about
-    J ** minima. With the defaults, a pair with J of 0.8 is missed less than once in 10**28 times, a pair with every
-    tenth word changed at random once in 10**5 times, and a pair with every fifth word changed once in twelve.
+    J ** minima. With the defaults, a pair with J of 0.8 is missed less than once in 10**28 times. An edit spoils
+    up to ``shingle_words`` shingles, so these must be short: a long copy with exactly every fifth word changed, the
+    worst case at edit similarity 0.8, keeps J of 0.25 and is missed about once in sixty. It shares no five words.
     """
 
-    shingle_words: int = 5
+    shingle_words: int = 3
     minima: int = 2
     sketches: int = 64
     seed: int = 0

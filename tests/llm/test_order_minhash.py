@@ -89,6 +89,19 @@ def test_the_threshold_itself_is_enough(spark):
     assert rows_of(near_duplicate_classes(documents(spark, rows))) == [(0, 0, True), (1, 0, False), (2, 2, True)]
 
 
+@pytest.mark.parametrize("step", [5, 6, 7])
+def test_copies_with_evenly_scattered_edits_become_candidates(step):
+    # Made up for the test: copies with every fifth, sixth or seventh word replaced.
+    found = []
+    for seed in range(300):
+        words = prose(seed, 210).split()
+        copy = [word if place % step else f"edit{place}" for place, word in enumerate(words, start=1)]
+        assert alike(words, copy)
+        sketches = [Sketching().buckets(hashed_words(pa.array([" ".join(text)]))[1]) for text in (words, copy)]
+        found.append(np.equal(*sketches).any())
+    assert np.mean(found) > 0.95
+
+
 def test_one_row_of_each_class_stays_among_odd_rows(spark):
     long = prose(0, 120_000)
     rows = [(5, None, None, None), (6, ""), (7, " \n"), (None, "lost"), (8, "one"), (8, "one"), (9, "ONE"), (10, "two")]
