@@ -8,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortloom import limits, scratch
-from cohortloom.operators import joins, member_features, metrics, ordering, splits
+from cohortloom.operators import blocks, joins, member_features, metrics, ordering, splits
 from cohortloom.operators.joins import lookup_join, many_to_many_join
 from cohortloom.plans import evaluation, features, samples, statistics, windows
 from cohortloom.sources import svmlight
@@ -72,6 +72,25 @@ def test_a_table_is_broadcast_only_if_its_measured_size_allows(spark, capsys):
             assert ("BroadcastHashJoin" in plan_of(lookup_join(rows, table, "id"), capsys)) == broadcast
 
 
+@pytest.mark.parametrize(("tasks", "width"), [(2, 16_000), (12, 16_000), (5, blocks.CHUNK_LENGTH + 7)])
+def test_a_pass_brings_back_one_sum_however_many_tasks_share_it(spark, monkeypatch, tasks, width):
+    def kernel(block):
+        return np.random.default_rng(block.indices[0]).normal(size=width)
+
+    def collect(frame):
+        rows = plain_collect(frame)
+        collected.extend(len(row.total) for row in rows)
+        return rows
+
+    rows = spark.range(tasks, numPartitions=tasks).selectExpr("array(id) AS indices", "array(1D) AS feature_values")
+    collected, plain_collect = [], type(rows).collect
+    with session_settings(spark, {limits.TASK_ENTRIES: "1"}), blocks.Passes.over(blocks.pin_rows(rows)) as passes:
+        monkeypatch.setattr(type(rows), "collect", collect)
+        total = passes.total(kernel, width)
+    assert passes.partitions == tasks and sum(collected) == 8 * width
+    assert np.array_equal(total, sum(np.random.default_rng(task).normal(size=width) for task in range(tasks)))
+
+
 def test_rows_are_numbered_across_many_ranges(spark, as_if_huge):
     codes = spark.range(500).select(F.concat(F.lit("é"), F.col("id")).alias("code"))
     numbered = ordering.number_rows(codes, ["code"], "idx", start=10)
