@@ -61,6 +61,38 @@ def test_a_relay_of_legs_equals_one_pass(spark, small_dir, step):
     assert_allclose(rows_of(trained.predicted.select("line_no", "probability")), np.c_[keys, predicted], atol=1e-12)
 
 
+def test_a_leg_is_learned_one_batch_at_a_time(spark, monkeypatch):
+    def run_leg(steps, batches, run=sgd._run_leg):
+        waiting = []
+
+        def watched():
+            for batch in batches:
+                waiting.append(batch.num_rows - batch["position"].null_count)
+                if sum(waiting) > 7:
+                    raise MemoryError("more than a batch of samples is held")
+                yield batch
+
+        for result in run(steps, watched()):
+            waiting.append(result["position"].null_count - result.num_rows)
+            yield result
+
+    rows = [(n, n % 3 % 2, [n % 5, 5 + n // 4][: n % 7], [1.0, n / 50][: n % 7]) for n in range(100)]
+    schema = "line_no long, label int, indices array<int>, feature_values array<double>"
+    saved = [(model_id, idx, idx / 40 * model_id) for model_id in (1, 2, 3) for idx in range(0, 40, 2)]
+    start = spark.createDataFrame(saved, "model_id long, idx long, weight double")
+    monkeypatch.setattr(sgd, "_run_leg", run_leg)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        lines, steps = spark.createDataFrame(rows[::-1], schema), dict.fromkeys((1, 2, 3), sgd.Step())
+        trained = sgd.train(lines, steps, bags=F.lit([1, 2]), start=start)
+    _, x, y = brute_force.dense(rows, 40)
+    for model_id in steps:
+        expected = vector(of_model(start, model_id), 40)
+        for features, label in zip(x, y) if model_id < 3 else ():
+            expected += 0.01 * (label - brute_force.sigmoid(features @ expected)) * features
+        assert_allclose(vector(of_model(trained.weights, model_id), 40), expected, atol=1e-12)
+    assert trained.predicted.count() == 200
+
+
 def test_each_bagged_model_learns_only_its_own_lines(spark, data_dir, tmp_path):
     keys, x, y = brute_force.samples(data_dir, "train")
     path = export_samples(data_dir, "train", tmp_path / "train")
