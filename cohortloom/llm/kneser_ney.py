@@ -23,7 +23,7 @@ from cohortloom.llm import arrays, exchange
 from cohortloom.llm.texts import hashed_words, slices, whole_text
 from cohortloom.operators.frames import union_all
 from cohortloom.operators.joins import spread_join
-from cohortloom.scratch import pin_sized, temporary_table
+from cohortloom.scratch import temporary_table, written_table
 
 START, END = arrays.scramble(np.array([1, 2], np.uint64)).view(np.int64).tolist()
 ROTATION = 21
@@ -82,8 +82,9 @@ def train(trusted: DataFrame, order: int = 3, *, min_count: int = 2, waves: int
             terms.append(shorter.select(F.lit(length).alias("length"), "gram", "weight"))
             terms.append(contexts.select(F.lit(length - 1).alias("length"), F.col("context").alias("gram"), "weight"))
         weight = F.sum("weight").cast("float").alias("weight")
-        weights = pin_sized(union_all(terms).groupBy("gram").agg(F.min("length").alias("length"), weight))
-    return LanguageModel(order, math.log(unknown), weights.frame, weights.rows)
+        summed = union_all(terms).groupBy("gram").agg(F.min("length").alias("length"), weight)
+        ngrams = written_table(summed, "ngrams")
+    return LanguageModel(order, math.log(unknown), ngrams, ngrams.count())
 
 
 def marked_words(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

@@ -71,7 +71,10 @@ def keep_by_quantiles(scores: DataFrame, low: float = 0.25, high: float = 0.75,
 
 
 def _score(blocks: DataFrame, model: LanguageModel, shards: int) -> DataFrame:
-    """Weigh words and pairs first, and then only the longer n-grams that end in two known pairs, as known ones do."""
+    """Weigh words and pairs first, and then only the longer n-grams that end in two known pairs, as known ones do.
+
+    Looking up words and pairs takes the most disk, so it ends and frees its shuffles before any score is written.
+    """
     order, unknown_weight = model.order, model.unknown_weight
 
     def short_grams(block):
@@ -83,7 +86,7 @@ def _score(blocks: DataFrame, model: LanguageModel, shards: int) -> DataFrame:
     def add_short(block, answers):
         offsets, words = marked_words(block["text"])
         grams = np.stack(ngrams_ending_at(words, order))
-        weights = exchange.answers_for(grams[:2].ravel(), answers, "weight", shards).reshape(2, -1)
+        weights = _weights_of(grams[:2].ravel(), answers, shards).reshape(2, -1)
         totals = arrays.run_sums(np.nansum(weights, axis=0, dtype=np.float64), offsets)
         known_pair = ~np.isnan(weights[1])
         possible = known_pair & preceding(known_pair, words)
@@ -93,13 +96,15 @@ def _score(blocks: DataFrame, model: LanguageModel, shards: int) -> DataFrame:
 
     def add_long(block, answers):
         offsets, data = arrays.from_binary(block["grams"])
-        weights = exchange.answers_for(data.view(np.int64), answers, "weight", shards)
+        weights = _weights_of(data.view(np.int64), answers, shards)
         totals = block["total"].to_numpy() + arrays.run_sums(np.nan_to_num(weights), offsets // 8)
         perplexity = np.exp(-unknown_weight - totals / (block["n_words"].to_numpy() + 1))
         return block.select(["doc_id", "lang", "n_words"]).append_column("perplexity", pa.array(perplexity))
 
-    short = _answers(blocks, short_grams, model.ngrams.where("length <= 2"), shards)
-    with temporary_table(exchange.meet(blocks, short, "block", add_short, PARTLY_SCORED)) as partly:
+    with (
+        temporary_table(_answers(blocks, short_grams, model.ngrams.where("length <= 2"), shards)) as short,
+        temporary_table(exchange.meet(blocks, short, "block", add_short, PARTLY_SCORED)) as partly,
+    ):
         long = _answers(partly, long_grams, model.ngrams.where("length > 2"), shards)
         return pin(exchange.meet(partly, long, "block", add_long, SCORES))
 
@@ -122,7 +127,7 @@ def _answers(
 
     known = ngrams.select("gram", "weight").mapInArrow(deal, "shard int, gram array<long>, weight array<float>")
     asked = blocks.groupBy("block").applyInArrow(ask, "shard int, block int, gram array<long>")
-    return exchange.meet(asked, known, "shard", _look_up, "shard int, block int, weight array<float>")
+    return exchange.meet(asked, known, "shard", _look_up, "shard int, block int, weights binary")
 
 
 def _look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
@@ -130,4 +135,11 @@ def _look_up(asked: pa.Table, known: pa.Table) -> pa.Table:
     places = pd.Index(arrays.flat(known["gram"])).get_indexer(arrays.flat(asked["gram"]))
     weights = np.append(arrays.flat(known["weight"]), np.float32("nan"))[places]  # an absent n-gram has place -1
     offsets = arrays.offsets_of(arrays.list_lengths(asked["gram"]))
-    return asked.select(["shard", "block"]).append_column("weight", arrays.as_lists(offsets, weights))
+    return asked.select(["shard", "block"]).append_column("weights", arrays.as_binary(4 * offsets, weights))
+
+
+def _weights_of(grams: np.ndarray, answers: pa.Table, shards: int) -> np.ndarray:
+    """The weight of each of a block's n-grams. They come as raw floats, which Spark moves without looking at each."""
+    offsets, data = arrays.from_binary(answers["weights"])
+    unpacked = pa.table({"shard": answers["shard"], "weight": arrays.as_lists(offsets // 4, data.view(np.float32))})
+    return exchange.answers_for(grams, unpacked, "weight", shards)

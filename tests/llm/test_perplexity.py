@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import numpy as np
 import pytest
 
-from cohortloom.llm import kneser_ney, queries, saved_models
+from cohortloom.llm import kneser_ney, perplexity, queries, saved_models
 from cohortloom.llm.exchange import BLOCK_BYTES
 from cohortloom.llm.perplexity import SCORES, keep_by_quantiles, perplexities, trusted_documents
 from cohortloom.scratch import shared_folder
@@ -94,6 +94,26 @@ def test_every_word_of_a_large_vocabulary_is_likelier_than_an_unseen_one(spark):
     assert unseen > 1.9 * max(seen)
 
 
+def test_a_model_takes_little_more_disk_than_its_keys_and_weights(spark):
+    # Made up for the test: 20,000 different words, each used once.
+    model = kneser_ney.train(documents(spark, [(0, " ".join(f"w{n}" for n in range(20_000)))]))
+    stored = sum(Path(urlparse(file).path).stat().st_size for file in model.ngrams.inputFiles())
+    assert model.size == 20_001 and 0 < stored < 12 * model.size
+
+
+def test_the_lookup_of_pairs_ends_before_scores_are_written(spark, monkeypatch, capsys):
+    def temporary_table(rows, write=perplexity.temporary_table):
+        rows.explain()
+        plans.append(capsys.readouterr().out)
+        return write(rows)
+
+    plans, docs = [], documents(spark, [(seed, chatter(seed)) for seed in range(20)])
+    monkeypatch.setattr(perplexity, "temporary_table", temporary_table)
+    ngrams = table(spark, "gram long, length int, weight float", [(kneser_ney.END, 1, 0.5)])
+    assert perplexities(docs, kneser_ney.LanguageModel(3, -1.0, ngrams, 1)).count() == 20
+    assert [("_look_up" in plan, "add_short" in plan) for plan in plans] == [(True, False), (False, True)]
+
+
 def test_a_saved_model_rejects_held_out_junk_and_keeps_held_out_prose(spark, data_dir, tmp_path):
     docs, labels = queries.read(spark, data_dir), queries.read(spark, data_dir, "labels")
     trained = kneser_ney.train(trusted_documents(docs, labels.where("doc_id % 2 = 0")))
